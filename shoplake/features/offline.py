@@ -2,12 +2,11 @@
 
 import logging
 from collections.abc import Mapping, Sequence
-from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.features.views import STAMP, VIEWS, FeatureView, resolve
+from shoplake.features.views import STAMP, VIEWS, FeatureView, Span, resolve, stamped_within
 from shoplake.functions.temporal import timestamp_of
 from shoplake.operators.asof import History, as_of_join
 from shoplake.session import run_concurrently
@@ -54,23 +53,23 @@ class OfflineStore:
 
     def replace_history(self, view: FeatureView, rows: DataFrame) -> None:
         """Replace the view's whole history."""
-        self._write_history(view, rows, F.trunc(F.col(STAMP).cast("date"), "month"), "static")
+        self._write_history(view, rows, _month_of(F.col(STAMP)), "static")
 
     def replace_snapshots(self, view: FeatureView, rows: DataFrame) -> None:
         """Replace the snapshot dates that ``rows`` has and leave all others as they are."""
         self._write_history(view, rows, F.col(STAMP).cast("date"), "dynamic")
 
-    def history(self, view: FeatureView, span: tuple[datetime, datetime] | None = None) -> DataFrame:
-        """The view's stored history, or the part stamped within ``span``, both ends included."""
+    def history(self, view: FeatureView, span: Span | None = None) -> DataFrame:
+        """The view's stored history, or its part within ``span``, whose periods alone are read."""
         folder, reader = self._lake.feature_history / view.name, self._lake.spark.read
         if not any(name.startswith(PERIOD) for name in folder.names()):
             reader = reader.schema(ddl({**view.columns, PERIOD: "date"}))
         rows = reader.parquet(folder.path)
-        if span:
-            start, end = span
-            rows = rows.where(F.col(PERIOD).between(start.date().replace(day=1), end.date()))
-            rows = rows.where(F.col(STAMP).between(timestamp_of(start), timestamp_of(end)))
-        return view.conform(rows)
+        if not span:
+            return view.conform(rows)
+        start, end = map(timestamp_of, span)
+        periods = F.col(PERIOD).between(_month_of(start), end.cast("date"))
+        return stamped_within(view.conform(rows.where(periods)), span)
 
     def historical_features(self, entities: DataFrame, selectors: Sequence[str]) -> DataFrame:
         """Add ``view:feature`` columns with the values known at each row's ``event_timestamp``.
@@ -89,3 +88,7 @@ class OfflineStore:
         writer.mode("overwrite").option("partitionOverwriteMode", mode).parquet(
             (self._lake.feature_history / view.name).path
         )
+
+
+def _month_of(moment: Column) -> Column:
+    return F.trunc(moment.cast("date"), "month")

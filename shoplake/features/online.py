@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.features.offline import OfflineStore
-from shoplake.features.views import STAMP, VIEWS, FeatureView, resolve
+from shoplake.features.views import STAMP, VIEWS, FeatureView, resolve, stamped_within
 from shoplake.sources.files import Location
 from shoplake.sources.lake import Lake
 
@@ -24,20 +24,32 @@ class OnlineStore:
         saved = self._progress(view).read_json()
         return datetime.fromisoformat(saved["end"]) if saved else None
 
-    def materialize(self, view: FeatureView, end: datetime, start: datetime | None = None) -> None:
-        """Merge the history stamped from ``start`` to ``end`` into the view's table.
+    def next_start(self, view: FeatureView, end: datetime) -> datetime:
+        """Where a run starts: at the last run's end or, if it is the first, a time to live back."""
+        return self.materialized_until(view) or end - view.time_to_live
 
-        By default a run starts where the last one ended, and the first one a time to live before
-        its end. An older row never replaces a newer one and nothing is evicted. The end is saved
-        after the merge, so a run that was stopped is simply done again.
+    def materialize(
+        self,
+        view: FeatureView,
+        end: datetime,
+        start: datetime | None = None,
+        source: DataFrame | None = None,
+    ) -> None:
+        """Merge the rows from ``start`` to ``end`` of ``source``, or else of the stored history.
+
+        An older row never replaces a newer one and nothing is evicted. The end is saved after the
+        merge, so a run that was stopped is simply done again.
         """
-        previous_end = self.materialized_until(view)
-        start = start or previous_end or end - view.time_to_live
+        start = start or self.next_start(view, end)
         if start > end:
             return
-        rows = self._offline.history(view, (start, end)).where(F.col(view.key).isNotNull())
-        self._tables[view].upsert(rows, view.key, order_by=[STAMP])
-        self._progress(view).write_json({"end": max(end, previous_end or end).isoformat()})
+        if source is None:
+            rows = self._offline.history(view, (start, end))
+        else:
+            rows = stamped_within(view.conform(source), (start, end))
+        self._tables[view].upsert(rows.dropna(subset=view.key), [view.key], order_by=[STAMP])
+        reached = max(end, self.materialized_until(view) or end)
+        self._progress(view).write_json({"end": reached.isoformat()})
 
     def latest(self, view: FeatureView) -> DataFrame:
         """The rows that the view serves."""

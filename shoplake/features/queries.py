@@ -1,7 +1,7 @@
 """Feature queries over a data folder.
 
-Those that retrieve or serve features first backfill the history they need into the lake, so that
-each can be run on its own.
+Those that retrieve or serve features first rebuild the history that they need, so that each can be
+run on its own.
 """
 
 from collections.abc import Sequence
@@ -23,6 +23,7 @@ from shoplake.features.views import (
     VIEWS,
     FeatureView,
     stack,
+    stamped_within,
 )
 from shoplake.marts.customers import MODEL_FEATURES
 from shoplake.marts.live import LiveMarts
@@ -190,13 +191,13 @@ def materialize_online_features(
     run_ends: Sequence[datetime] = RUN_ENDS,
 ) -> DataFrame:
     """Bring the latest-value tables up to each end time in turn and return what they then hold."""
-    lake, shop = Lake(spark, lake_dir), LiveMarts(spark, data_dir)
-    online = OnlineStore(lake)
+    shop, online = LiveMarts(spark, data_dir, max(run_ends)), OnlineStore(Lake(spark, lake_dir))
 
     def catch_up(view: FeatureView) -> None:
-        backfill(lake, shop, [view])
+        needed = online.next_start(view, run_ends[0]), max(run_ends)
+        source = checkpointed(stamped_within(history.rebuild(view, shop), needed))
         for end in run_ends:
-            online.materialize(view, end)
+            online.materialize(view, end, source=source)
 
     run_concurrently(spark, catch_up, VIEWS)
     return stack({view: online.latest(view) for view in VIEWS})
@@ -287,8 +288,8 @@ def _serving_customers(lake: Lake, shop: LiveMarts) -> OnlineStore:
 
     def fill(view: FeatureView) -> None:
         if online.materialized_until(view) is None:
-            backfill(lake, shop, [view])
-            online.materialize(view, RUN_ENDS[-1], start=RUN_ENDS[0] - view.time_to_live)
+            start = online.next_start(view, RUN_ENDS[0])
+            online.materialize(view, RUN_ENDS[-1], start, history.rebuild(view, shop))
 
     run_concurrently(lake.spark, fill, _CUSTOMER_VIEWS)
     return online

@@ -2,16 +2,21 @@
 
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shoplake.errors import UnknownFeatureError
+from shoplake.functions.temporal import timestamp_of
 from shoplake.operators.rows import labelled, union_all
 from shoplake.sources.schemas import Columns, conform, require_types
 
 STAMP = "event_timestamp"
 
+# A start and an end, both included.
+Span = tuple[datetime, datetime]
+
 
 @dataclass(frozen=True)
 class FeatureView:
@@ -107,6 +112,11 @@ def resolve(
     return resolved
 
 
+def stamped_within(rows: DataFrame, span: Span) -> DataFrame:
+    """The feature rows whose stamp lies in the span."""
+    return rows.where(F.col(STAMP).between(*map(timestamp_of, span)))
+
+
 def stack(rows_by_view: Mapping[FeatureView, DataFrame]) -> DataFrame:
     """The rows of several views in one frame, under ``view_name`` and ``entity_id``."""
     return union_all(

@@ -10,50 +10,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.operators.latest import latest_per_key
-from shoplake.operators.rows import union_all
-from shoplake.sources.catalog import Table
+from shoplake.sources.table import DELETED, Table
 
 CHANGE_TYPES = ("insert", "update", "delete")
 LAST_CHANGE = "last_change_seq"
 
-_DELETED = "_deleted"
 
-
-def with_changes(rows: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+def with_changes(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows as they are after a complete feed, without storing anything."""
-    deciding = latest_per_key(_versions(changes, rows.columns), [key], [LAST_CHANGE])
-    return rows.join(deciding, key, "left_anti").unionByName(
-        deciding.where(~F.col(_DELETED)).select(*rows.columns)
-    )
+    deciding = latest_per_key(_versions(changes, rows.columns), keys, [LAST_CHANGE])
+    untouched = rows.join(deciding, list(keys), "left_anti")
+    return deciding.where(~F.col(DELETED)).select(*rows.columns).unionByName(untouched)
 
 
-class ChangeMerger:
-    """Keeps a stored table current from a feed that arrives in any number of batches.
+def merge_changes(
+    target: Table, changes: DataFrame, keys: Sequence[str], columns: Sequence[str]
+) -> None:
+    """Merge one batch of a feed into a stored table, which stays as it was if this fails.
 
-    Each row remembers its ``last_change_seq``, and deletes are logged in a table beside it. A
-    change that comes batches late can so neither overwrite a newer row nor revive a deleted one.
+    The table remembers each key's ``last_change_seq``, that of a delete too. A change that comes
+    batches late can so neither overwrite a newer row nor revive a deleted one.
     """
-
-    def __init__(self, target: Table, deletes: Table, key: str, columns: Sequence[str]) -> None:
-        self.target = target
-        self._deletes = deletes
-        self._key = key
-        self._columns = columns
-
-    def merge(self, changes: DataFrame) -> None:
-        """Merge one batch of the feed. If this fails, the table stays as it was."""
-        versions = _versions(changes, self._columns)
-        self._deletes.append(versions.where(_DELETED).select(self._key, LAST_CHANGE).distinct())
-        deletes = self._deletes.read().join(
-            versions.select(self._key).distinct(), self._key, "left_semi"
-        )
-        incoming = union_all([versions, deletes.withColumn(_DELETED, F.lit(True))])
-        self.target.upsert(incoming, self._key, order_by=[LAST_CHANGE], deleted=_DELETED)
+    target.upsert(_versions(changes, columns), keys, order_by=[LAST_CHANGE])
 
 
 def _versions(changes: DataFrame, columns: Sequence[str]) -> DataFrame:
     return changes.where(F.col("change_type").isin(*CHANGE_TYPES)).select(
         *columns,
         F.col("change_seq").alias(LAST_CHANGE),
-        (F.col("change_type") == "delete").alias(_DELETED),
+        (F.col("change_type") == "delete").alias(DELETED),
     )

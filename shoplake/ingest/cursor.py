@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.functions.temporal import timestamp_of
-from shoplake.sources.catalog import Table
+from shoplake.sources.table import Table
 
 _CURSOR_FILE = "_cursor.json"
 
@@ -15,7 +15,7 @@ _CURSOR_FILE = "_cursor.json"
 def sync_by_cursor(
     target: Table,
     deliveries: DataFrame,
-    key: str,
+    keys: Sequence[str],
     cursor_column: str,
     tie_break: Sequence[str] = (),
 ) -> None:
@@ -38,6 +38,6 @@ def sync_by_cursor(
         rows = deliveries.where(F.col("sync_date") == sync_date).drop("sync_date")
         if cursor:
             rows = rows.where(F.col(cursor_column) >= timestamp_of(cursor))
-        target.upsert(rows, key, order_by=[cursor_column, *tie_break])
+        target.upsert(rows, keys, order_by=[cursor_column, *tie_break])
         cursor = max(cursor or newest, newest)
         state.write_json({"sync_date": sync_date.isoformat(), "cursor": cursor.isoformat()})

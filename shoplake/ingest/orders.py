@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.ingest.changes import ChangeMerger
-from shoplake.sources.catalog import Table
+from shoplake.ingest.changes import merge_changes
 from shoplake.sources.lake import Lake
 from shoplake.sources.parquet import read_dataset
 from shoplake.sources.schemas import SHOP_TABLES
+from shoplake.sources.table import Table
 
+ORDER_KEY = ("order_id",)
 ORDER_COLUMNS = tuple(SHOP_TABLES["orders"])
 
 
@@ -20,15 +21,13 @@ def orders_table(lake: Lake, data_dir: str) -> Table:
     return table
 
 
-def tracked_orders(table: Table, column: str, kind: str) -> DataFrame:
+def merge_order_changes(orders: Table, changes: DataFrame) -> None:
+    """Merge a batch of the order change feed into the stored orders."""
+    merge_changes(orders, changes, ORDER_KEY, ORDER_COLUMNS)
+
+
+def tracked_orders(orders: Table, column: str, kind: str) -> DataFrame:
     """The stored orders with a column that their first change adds, and that is null until then."""
-    rows = table.read()
+    rows = orders.read()
     tracked = F.col(column) if column in rows.columns else F.lit(None).cast(kind).alias(column)
     return rows.select(*ORDER_COLUMNS, tracked)
-
-
-def order_merger(lake: Lake, data_dir: str) -> ChangeMerger:
-    """What applies the order change feed to that table."""
-    return ChangeMerger(
-        orders_table(lake, data_dir), lake.raw.table("orders_deletes"), "order_id", ORDER_COLUMNS
-    )

@@ -6,7 +6,13 @@ from pyspark.sql import functions as F
 from shoplake.ingest import full, gate
 from shoplake.ingest.changes import with_changes
 from shoplake.ingest.cursor import sync_by_cursor
-from shoplake.ingest.orders import ORDER_COLUMNS, order_merger, orders_table, tracked_orders
+from shoplake.ingest.orders import (
+    ORDER_COLUMNS,
+    ORDER_KEY,
+    merge_order_changes,
+    orders_table,
+    tracked_orders,
+)
 from shoplake.operators import rows as row_operators
 from shoplake.operators.rows import labelled, union_all
 from shoplake.session import run_concurrently
@@ -52,7 +58,7 @@ def reconcile_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the raw copies' row counts with the source's, whose orders have since changed."""
     copies = _shop_tables(spark, data_dir)
     changes = read_dataset(spark, data_dir, "order_changes")
-    orders_now = with_changes(copies["orders"].select("order_id"), changes, "order_id")
+    orders_now = with_changes(copies["orders"].select(*ORDER_KEY), changes, ORDER_KEY)
     return gate.reconcile(copies, {**copies, "orders": orders_now})
 
 
@@ -60,9 +66,9 @@ def apply_order_changes(
     spark: SparkSession, data_dir: str, *, lake_dir: str | None = None
 ) -> DataFrame:
     """Merge the feed of inserts, updates and deletes into the stored orders, and return those."""
-    merger = order_merger(Lake(spark, lake_dir), data_dir)
-    merger.merge(read_dataset(spark, data_dir, "order_changes"))
-    return merger.target.read().select(*ORDER_COLUMNS)
+    orders = orders_table(Lake(spark, lake_dir), data_dir)
+    merge_order_changes(orders, read_dataset(spark, data_dir, "order_changes"))
+    return orders.read().select(*ORDER_COLUMNS)
 
 
 def sync_orders_by_cursor(
@@ -75,7 +81,7 @@ def sync_orders_by_cursor(
         .select(*ORDER_COLUMNS, "changed_at", "change_seq", "sync_date")
     )
     orders = orders_table(Lake(spark, lake_dir), data_dir)
-    sync_by_cursor(orders, visible, "order_id", "changed_at", tie_break=["change_seq"])
+    sync_by_cursor(orders, visible, ORDER_KEY, "changed_at", tie_break=["change_seq"])
     return tracked_orders(orders, "changed_at", "timestamp_ntz")
 
 

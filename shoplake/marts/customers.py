@@ -61,9 +61,10 @@ class ChurnRule:
     min_return_rate: float = 0.30
 
     def label(self) -> Column:
-        """1 for a churned customer, else 0."""
+        """1 for a churned customer, else 0. One without a recency has never ordered."""
+        recency = F.coalesce("days_since_last_order", F.lit(NEVER_ORDERED_DAYS))
         churned = (
-            (F.col("days_since_last_order") > self.max_inactive_days)
+            (recency > self.max_inactive_days)
             | (F.col("support_tickets") >= self.min_tickets)
             | (F.col("return_rate") >= self.min_return_rate)
         )

@@ -82,7 +82,9 @@ class ChurnModel:
         classifier = RandomForestClassifier(
             numTrees=forest.num_trees, maxDepth=forest.max_depth, seed=forest.seed
         )
-        return cls(Pipeline(stages=[feature_assembler(features), classifier]).fit(examples))
+        fitted = Pipeline(stages=[feature_assembler(features), classifier]).fit(examples)
+        # The copy has no training summary, which holds the session and cannot always be shipped.
+        return cls(fitted.copy())
 
     @property
     def features(self) -> list[str]:

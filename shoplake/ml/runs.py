@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shoplake.ml.evaluation import evaluate
 from shoplake.operators.latest import latest_per_key
 from shoplake.operators.ordering import with_position
-from shoplake.operators.rows import literal_rows, union_all
+from shoplake.operators.rows import literal_rows
 from shoplake.sources.lake import Lake
 
 RUN_KEY = ["experiment", "run_name"]
@@ -52,6 +52,10 @@ class TrainingLog:
         """One row per ``run_id``; of a run that was retried, its last attempt."""
         return latest_per_key(self._table.read(), ["run_id"], ["logged_at"])
 
+    def run(self, run_id: str) -> DataFrame:
+        """The row of one run."""
+        return self.runs().where(F.col("run_id") == run_id)
+
 
 def distinct_predictions(log: DataFrame, *columns: str) -> DataFrame:
     """The id and the given columns of each logged prediction, however often it was delivered."""
@@ -74,13 +78,14 @@ def record_outcomes(lake: Lake, log: DataFrame, notes: Sequence[RunNotes] = ())
     spans = log.groupBy(RUN_KEY).agg(
         F.min("scored_at").alias("first_scored_at"), F.max("scored_at").alias("last_scored_at")
     )
-    measured = metrics.join(spans, RUN_KEY)
     noted = literal_rows(lake.spark, [each.as_row() for each in notes], _NOTES_SCHEMA)
 
     table = lake.ml.table("run_outcomes")
     if table.exists():
-        measured, noted = (_added_to(table.read(), rows) for rows in (measured, noted))
-    return table.replace(measured.join(noted, RUN_KEY, "left"))
+        kept = table.read().select(*noted.columns).join(noted, RUN_KEY, "left_anti")
+        noted = noted.unionByName(kept)
+    table.upsert(metrics.join(spans, RUN_KEY).join(noted, RUN_KEY, "left"), RUN_KEY)
+    return table.read()
 
 
 def rank_runs(runs: DataFrame) -> DataFrame:
@@ -91,7 +96,3 @@ def rank_runs(runs: DataFrame) -> DataFrame:
         runs.withColumn("shortfall", shortfall), ["shortfall", "run_name"], group_by=["experiment"]
     )
     return ranked.select(*runs.columns, F.col("row_position").cast("int").alias("place"))
-
-
-def _added_to(stored: DataFrame, rows: DataFrame) -> DataFrame:
-    return union_all([rows, stored.select(*rows.columns).join(rows, RUN_KEY, "left_anti")])

@@ -8,7 +8,7 @@ WITH whole_rows AS (
     UNION ALL SELECT 'prediction_log', [*COLUMNS(*)]
     FROM (
         SELECT COLUMNS(*)::VARCHAR
-        FROM (SELECT * REPLACE (if(isnan(score), NULL, score) AS score) FROM prediction_log)
+        FROM (SELECT * REPLACE (if(isnan(score), NULL, score + 0) AS score) FROM prediction_log)
     )
 ), records AS (
     SELECT table_name, cells[2:] AS cells FROM whole_rows

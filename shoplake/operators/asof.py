@@ -63,16 +63,15 @@ def as_of_join(requests: DataFrame, time: str, *histories: History) -> DataFrame
 
 
 def _versions(history: History, time: str) -> DataFrame:
-    version = F.struct(
-        F.col(history.time).alias("_valid_from"),
-        *(F.col(source).alias(name) for name, source in history.columns.items()),
-    )
+    fields = [F.col(source).alias(name) for name, source in history.columns.items()]
+    if history.max_age is not None:
+        fields.append((F.col(history.time) + F.lit(history.max_age)).alias("_valid_until"))
     return history.rows.dropna(subset=[*history.keys, history.time]).select(
         *history.keys,
         F.col(history.time).alias(time),
         F.lit(None).cast("bigint").alias("_request"),
         (F.col(history.tie_break) if history.tie_break else F.lit(0)).alias("_tie"),
-        version.alias("_version"),
+        F.struct(*fields).alias("_version"),
     )
 
 
@@ -92,7 +91,7 @@ def _carry_forward(
     )
     version = F.col("_version")
     if history.max_age is not None:
-        version = F.when(version["_valid_from"] >= F.col(time) - F.lit(history.max_age), version)
+        version = F.when(F.col(time) <= version["_valid_until"], version)
     return (
         timeline.withColumn("_version", F.last("_version", ignorenulls=True).over(so_far))
         .where(F.col("_request").isNotNull())

@@ -1,6 +1,8 @@
 """Reducing versions of a row to the newest one."""
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,24 +19,8 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]
     return rows.groupBy(*keys).agg(newest).select(*keys, "_newest.*").select(*rows.columns)
 
 
-def merge_rows(
-    stored: DataFrame,
-    incoming: DataFrame,
-    key: str,
-    order_by: Sequence[str] = (),
-    deleted: str | None = None,
-) -> DataFrame:
-    """Upsert ``incoming`` into ``stored``, each of which has at most one row per key.
-
-    Of two rows with the same key the later by ``order_by`` stays, and on a tie the incoming one.
-    If it has true in the column named by ``deleted``, the key is removed instead. A column that
-    only one side has is null in the other's rows. The only shuffle is by key range, which is also
-    the layout in which the result is best stored.
-    """
-    both = stored.withColumn("_incoming", F.lit(False)).unionByName(
-        incoming.withColumn("_incoming", F.lit(True)), allowMissingColumns=True
-    )
-    merged = latest_per_key(both.repartitionByRange(key), [key], [*order_by, "_incoming"])
-    if deleted:
-        merged = merged.where(~F.col(deleted).eqNullSafe(True)).drop(deleted)
-    return merged.drop("_incoming")
+def matching(rows: DataFrame, others: DataFrame, keys: Sequence[str], keep: bool = True) -> DataFrame:
+    """The rows whose key occurs in ``others`` or, without ``keep``, doesn't. Null is a key too."""
+    theirs = others.select(*(F.col(key).alias(f"_other_{key}") for key in keys))
+    same_key = reduce(operator.and_, (F.col(k).eqNullSafe(F.col(f"_other_{k}")) for k in keys))
+    return rows.join(theirs, same_key, "left_semi" if keep else "left_anti")

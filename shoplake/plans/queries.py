@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.defaults import SNAPSHOT_DATE
-from shoplake.ingest.orders import order_merger
+from shoplake.ingest.orders import orders_table
 from shoplake.marts.customers import LABEL, ORDER_MEASURES
 from shoplake.marts.live import LiveMarts
 from shoplake.ml.runs import TrainingLog
@@ -65,7 +65,7 @@ def publish_features_and_train(
 
     parameters, metrics = F.col("parameters"), F.col("metrics")
     counts = ("usable_rows", "rejected_rows", "train_rows", "test_rows")
-    logged = TrainingLog(lake).runs().where(F.col("run_id") == run.run_id)
+    logged = TrainingLog(lake).run(run.run_id)
     return logged.select(
         *(parameters[name].cast("int").alias(name) for name in ("num_trees", "max_depth")),
         *(metrics[name].cast("bigint").alias(name) for name in counts),
@@ -116,7 +116,7 @@ def refresh_marts_from_changes(
         mart.replace(shop.customer_360())
     changes = read_dataset(spark, data_dir, "order_changes")
     refreshed = refresh_customer_mart(
-        lake, order_merger(lake, data_dir), changes, shop.staged("payments"), refresh_date
+        lake, orders_table(lake, data_dir), changes, shop.staged("payments"), refresh_date
     )
     return refreshed.select(
         "customer_id", *ORDER_MEASURES, "successful_payments", LABEL, "previous_churn_label"

@@ -5,15 +5,16 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.ingest.changes import ChangeMerger
+from shoplake.ingest.orders import merge_order_changes
 from shoplake.marts.customers import LABEL, with_new_orders
 from shoplake.marts.staging import stage
 from shoplake.plans.build import run_mart_tests
 from shoplake.sources.lake import Lake
+from shoplake.sources.table import Table
 
 
 def refresh_customer_mart(
-    lake: Lake, orders: ChangeMerger, changes: DataFrame, payments: DataFrame, snapshot_date: date
+    lake: Lake, orders: Table, changes: DataFrame, payments: DataFrame, snapshot_date: date
 ) -> DataFrame:
     """Merge the changes into the stored orders, then update and test the stored ``customer_360``.
 
@@ -22,8 +23,8 @@ def refresh_customer_mart(
     """
     mart = lake.analytics.table("customer_360")
     before = mart.read()
-    orders.merge(changes)
-    merged = stage("orders", orders.target.read())
+    merge_order_changes(orders, changes)
+    merged = stage("orders", orders.read())
     after = mart.replace(with_new_orders(before, merged, payments, snapshot_date))
     run_mart_tests(lake)
     previous = before.select("customer_id", F.col(LABEL).alias("previous_churn_label"))

@@ -1,183 +1,13 @@
-"""Catalog tables on plain Parquet that stay readable while they are rebuilt.
+"""Namespaces of the Spark catalog."""
 
-Spark's overwrite removes a Parquet table before it writes the new one, and cannot overwrite what
-it is reading. So new rows go to a new folder, and only then is the table pointed at it. The pointer
-is saved beside the data too, so that a session without a metastore finds the tables again. A table
-takes one writer at a time.
-"""
+from collections.abc import Sequence
+from dataclasses import dataclass, field
 
-import uuid
-from collections.abc import Iterable, Sequence
-from dataclasses import asdict, dataclass, field
+from pyspark.sql import DataFrame, SparkSession
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from shoplake.errors import MissingTablesError, ShoplakeError
-from shoplake.operators.latest import latest_per_key, merge_rows
-from shoplake.operators.rows import labelled, literal_rows
-from shoplake.scratch import cached
-from shoplake.sources.files import Location, OwnFolders
-from shoplake.sources.schemas import Columns, conform, ddl, require_types
-
-# Upserted tables are partitioned into ranges of 2**22 consecutive keys. Ids follow arrival, so the
-# changes of a day fall into few ranges. Range numbers wrap around, which bounds their count.
-KEY_RANGE = "key_range"
-KEY_RANGE_BITS = 22
-MAX_KEY_RANGES = 2**14
-
-_POINTER = "_current.json"
-_STREAM_FOLDER = "stream"
-
-
-@dataclass(frozen=True)
-class _Pointer:
-    """Where a table's rows are: in ``folder`` or, once it has a ``key``, in a folder per range."""
-
-    columns: Columns
-    folder: str
-    key: str | None = None
-    ranges: dict[str, str] = field(default_factory=dict)
-
-    def folders(self) -> set[str]:
-        return {self.folder, *self.ranges.values()}
-
-
-class Table:
-    """One stored table, known to SQL as ``name``."""
-
-    def __init__(self, name: str, home: Location) -> None:
-        self.name = name
-        self.home = home
-        self.spark = home.spark
-        self._own_folders = OwnFolders(home)
-
-    def exists(self) -> bool:
-        """Whether a write to the table has ever completed."""
-        return (self.home / _POINTER).exists()
-
-    def read(self) -> DataFrame:
-        """The rows that the table holds now."""
-        pointer = self._pointer()
-        return self._scan(pointer, pointer.ranges)
-
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Create or replace the table and return its stored rows. A failure changes nothing."""
-        pointer = _Pointer(dict(rows.dtypes), self._own_folders.new())
-        rows.write.parquet((self.home / pointer.folder).path)
-        self._point_to(pointer)
-        return self._scan(pointer)
-
-    def append(self, rows: DataFrame) -> None:
-        """Add rows, matching columns by name, without rewriting the stored ones.
-
-        A new column widens the table and is null in older rows. A column of an incompatible type
-        is refused before anything is written.
-        """
-        if not self.exists():
-            self.replace(rows)
-            return
-        pointer = self._pointer()
-        if pointer.key or pointer.folder == _STREAM_FOLDER:
-            raise ShoplakeError(f"{self.name} is kept by upserts or a stream, not by appends")
-        spelling = {name.lower(): name for name in pointer.columns}
-        rows = rows.toDF(*(spelling.get(name.lower(), name) for name in rows.columns))
-        require_types(rows, pointer.columns, f"The batch for {self.name}")
-        columns = {name: pointer.columns.get(name, kind) for name, kind in rows.dtypes}
-        if columns.keys() - pointer.columns.keys():
-            self._point_to(_Pointer({**pointer.columns, **columns}, pointer.folder))
-        writer = conform(rows, columns, self.name).write.mode("append")
-        writer.parquet((self.home / pointer.folder).path)
-        self.refresh()
-
-    def append_run(self, results: DataFrame, run_id: str | None = None) -> DataFrame:
-        """Append one run's results with its ``run_id`` and ``logged_at``; return them as stored."""
-        run_id = run_id or uuid.uuid4().hex
-        self.append(labelled(results, run_id=run_id, logged_at=F.current_timestamp()))
-        return self.read().where(F.col("run_id") == run_id).select(*results.columns)
-
-    def upsert(
-        self, rows: DataFrame, key: str, order_by: Sequence[str] = (), deleted: str | None = None
-    ) -> None:
-        """Merge rows by an integer key, as ``merge_rows`` does, rewriting only the ranges they hit.
-
-        The first upsert into a table that was written whole lays all of it out by key range.
-        """
-        with cached(latest_per_key(rows, [key], order_by) if order_by else rows) as incoming:
-            touched = {
-                f"{KEY_RANGE}={number}"
-                for (number,) in incoming.select(_key_range(key)).distinct().collect()
-            }
-            stored, kept = incoming.limit(0), {}
-            if self.exists():
-                if not touched:
-                    return
-                stored, kept = self._split_off(touched, key)
-            merged = merge_rows(stored, incoming, key, order_by, deleted)
-            folder = self._own_folders.new()
-            writer = merged.withColumn(KEY_RANGE, _key_range(key)).write.partitionBy(KEY_RANGE)
-            writer.parquet((self.home / folder).path)
-        written = [name for name in (self.home / folder).names() if name.startswith(KEY_RANGE)]
-        ranges = kept | dict.fromkeys(written, folder)
-        self._point_to(_Pointer(dict(merged.dtypes), folder, key, ranges))
-
-    def stream_folder(self, columns: Columns) -> str:
-        """The folder for a streaming file sink that fills this table, which starts empty."""
-        if not self.exists():
-            self._point_to(_Pointer(columns, _STREAM_FOLDER))
-        elif self._pointer().folder != _STREAM_FOLDER:
-            raise ShoplakeError(f"{self.name} holds rows that a stream did not write")
-        return (self.home / _STREAM_FOLDER).path
-
-    def refresh(self) -> None:
-        """Make the catalog show the stored table, as after another session has written to it."""
-        self._register(self._pointer())
-
-    def unused_folders(self) -> list[str]:
-        """Folders of replaced versions and failed writes, for a retention policy to expire."""
-        unused = {name for name in self.home.names() if name.startswith("data-")}
-        return [(self.home / name).path for name in sorted(unused - self._pointer().folders())]
-
-    def _pointer(self) -> _Pointer:
-        saved = (self.home / _POINTER).read_json()
-        if saved is None:
-            raise MissingTablesError(f"{self.name} has not been built")
-        return _Pointer(**saved)
-
-    def _scan(self, pointer: _Pointer, ranges: Iterable[str] = ()) -> DataFrame:
-        folders = [f"{pointer.ranges[name]}/{name}" for name in ranges]
-        paths = [(self.home / each).path for each in (folders if pointer.key else [pointer.folder])]
-        return self.spark.read.schema(ddl(pointer.columns)).parquet(*paths)
-
-    def _split_off(self, touched: set[str], key: str) -> tuple[DataFrame, dict[str, str]]:
-        """The stored rows that an upsert must rewrite, and the ranges that it leaves alone."""
-        pointer = self._pointer()
-        if pointer.key != key:
-            return self._scan(pointer, pointer.ranges), {}
-        kept = {name: folder for name, folder in pointer.ranges.items() if name not in touched}
-        return self._scan(pointer, touched & pointer.ranges.keys()), kept
-
-    def _point_to(self, pointer: _Pointer) -> None:
-        """Switch the table over. The version before stays, since it may still be being read."""
-        previous = self._pointer().folders() if self.exists() else set()
-        (self.home / _POINTER).write_json(asdict(pointer))
-        self._register(pointer)
-        self._own_folders.remove_except(previous | pointer.folders())
-
-    def _register(self, pointer: _Pointer) -> None:
-        """Declare the table as external, so that the catalog never removes its files."""
-        partitioning = f"PARTITIONED BY ({KEY_RANGE} int)" if pointer.key else ""
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
-        self.spark.sql(
-            f"CREATE TABLE {self.name} ({ddl(pointer.columns)}) USING parquet {partitioning} "
-            f"LOCATION {_quoted(self.home / pointer.folder)}"
-        )
-        if pointer.ranges:
-            partitions = " ".join(
-                f"PARTITION ({name}) LOCATION {_quoted(self.home / folder / name)}"
-                for name, folder in pointer.ranges.items()
-            )
-            self.spark.sql(f"ALTER TABLE {self.name} ADD {partitions}")
+from shoplake.operators.rows import literal_rows
+from shoplake.sources.files import Location
+from shoplake.sources.table import Table
 
 
 class Namespace:
@@ -187,17 +17,15 @@ class Namespace:
         self.name = name
         self.home = home.absolute()
         self.spark = home.spark
-        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {name} LOCATION {_quoted(self.home)}")
+        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {name} LOCATION {self.home.as_sql()}")
 
     def table(self, name: str) -> Table:
         """The table of that name, stored or not."""
         return Table(f"{self.name}.{name}", self.home / name)
 
-    def attach(self) -> None:
-        """Enter every stored table in the session's catalog."""
-        for table in map(self.table, self.home.names()):
-            if table.exists():
-                table.refresh()
+    def stored_tables(self) -> list[Table]:
+        """The tables that storage holds, whether or not this session's catalog knows them."""
+        return [table for table in map(self.table, self.home.names()) if table.exists()]
 
 
 @dataclass(frozen=True)
@@ -223,14 +51,9 @@ def list_tables(spark: SparkSession, namespaces: Sequence[str] | None = None) ->
     """``namespace`` and ``table_name`` of every table in the given namespaces, or in all."""
     if namespaces is None:
         namespaces = [each.name for each in spark.catalog.listDatabases()]
-    rows = [(each, name) for each in namespaces for name in CatalogTables(spark, each).table_names()]
-    return literal_rows(spark, rows, "namespace string, table_name string")
-
-
-def _key_range(key: str) -> Column:
-    block = F.shiftright(F.coalesce(F.col(key), F.lit(0)), KEY_RANGE_BITS)
-    return F.pmod(block, F.lit(MAX_KEY_RANGES)).cast("int")
-
-
-def _quoted(location: Location) -> str:
-    return "'" + location.path.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    listed = [
+        (namespace, name)
+        for namespace in namespaces
+        for name in CatalogTables(spark, namespace).table_names()
+    ]
+    return literal_rows(spark, listed, "namespace string, table_name string")

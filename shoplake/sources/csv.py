@@ -32,14 +32,17 @@ def write_snapshot(rows: DataFrame, folder: Location, name: str) -> None:
     writer.csv((folder / name).path)
 
 
-def read_snapshot(folder: Location, pattern: str, schema: StructType | str) -> DataFrame:
+def read_snapshot(
+    folder: Location, pattern: str, schema: StructType | str | None = None
+) -> DataFrame:
     """The rows of the snapshots whose name matches a glob pattern; other files are not opened.
 
-    A header that disagrees with ``schema``, or a malformed row, fails the read.
+    A header that disagrees with ``schema``, or a malformed row, fails the read. Without a schema
+    the types are guessed, at the cost of a second pass.
     """
     # Spark reads text equal to ``nullValue`` as null, and by default that is the empty text. With
     # a value that no file holds, only fields with nothing at all in them become null.
-    reader = folder.spark.read.schema(schema).options(
+    reader = folder.spark.read.options(
         **_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST", nullValue=uuid.uuid4().hex
     )
-    return reader.csv((folder / pattern).path)
+    return reader.csv((folder / pattern).path, schema, inferSchema=schema is None)

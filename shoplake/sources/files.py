@@ -23,6 +23,10 @@ class Location:
         system, path = self._resolve()
         return Location(self.spark, system.makeQualified(path).toString())
 
+    def as_sql(self) -> str:
+        """The path as an SQL string literal."""
+        return "'" + self.path.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
     def exists(self) -> bool:
         """Whether a file or folder is there."""
         system, path = self._resolve()
@@ -34,6 +38,16 @@ class Location:
         entries = system.listStatus(path) if system.exists(path) else []
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def size(self) -> int:
+        """The bytes in all files here."""
+        system, path = self._resolve()
+        return system.getContentSummary(path).getLength()
+
+    def create_folder(self) -> None:
+        """Make this folder and its parents, unless they exist."""
+        system, path = self._resolve()
+        system.mkdirs(path)
+
     def read_json(self) -> Any:
         """The document stored here, or None if there is none."""
         system, path = self._resolve()
@@ -68,17 +82,19 @@ class Location:
 class OwnFolders:
     """Hands out new, uniquely named folders, and can remove those but nothing else."""
 
+    PREFIX = "data-"
+
     def __init__(self, parent: Location) -> None:
         self._parent = parent
         self._names: set[str] = set()
 
     def new(self) -> str:
         """The name of a folder inside the parent that no one else uses."""
-        name = f"data-{uuid.uuid4().hex}"
+        name = self.PREFIX + uuid.uuid4().hex
         self._names.add(name)
         return name
 
-    def remove_except(self, in_use: set[str]) -> None:
+    def remove_except(self, in_use: set[str | None]) -> None:
         """Remove the folders handed out by this object that are not named in ``in_use``."""
         for name in self._names - in_use:
             system, path = (self._parent / name)._resolve()

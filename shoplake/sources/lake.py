@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 from shoplake.scratch import shared_folder
 from shoplake.sources.catalog import Namespace
 from shoplake.sources.files import Location
+from shoplake.sources.table import Table
 
 RAW_NAMESPACE = "retail_raw"
 
@@ -57,10 +58,15 @@ class Lake:
         """Results of builds, expectation suites and monitoring."""
         return self._namespace("quality")
 
+    def stored_tables(self) -> list[Table]:
+        """The tables of all namespaces."""
+        namespaces = (self.raw, self.analytics, self.online, self.ml, self.quality)
+        return [table for namespace in namespaces for table in namespace.stored_tables()]
+
     def attach(self) -> None:
-        """Make all stored tables available to SQL in this session."""
-        for namespace in (self.raw, self.analytics, self.online, self.ml, self.quality):
-            namespace.attach()
+        """Make all stored tables available to SQL in a session that has no metastore."""
+        for table in self.stored_tables():
+            table.refresh()
 
     def _namespace(self, name: str) -> Namespace:
         return Namespace(name + self._suffix, self.root / name)

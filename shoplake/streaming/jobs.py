@@ -4,25 +4,25 @@ None has a watermark: no row is too late, so the drained result equals that of t
 whatever the order of arrival, the batch boundaries and the restarts.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoplake.features.views import STAMP
 from shoplake.functions.numeric import nan_to_null
-from shoplake.ingest.changes import ChangeMerger
+from shoplake.ingest.orders import merge_order_changes
 from shoplake.marts.behavior import engagement
 from shoplake.ml.model import PROBABILITY, ChurnModel
 from shoplake.ml.requests import respond
-from shoplake.sources.catalog import Table
+from shoplake.sources.table import Table
 from shoplake.streaming.sinks import append_to, merge_into
 
 
-def apply_changes(
-    changes: DataFrame, merger: ChangeMerger, every: str | None = None
-) -> StreamingQuery:
-    """Keep a table current from a feed of inserts, updates and deletes."""
-    return merge_into(merger.target, changes, merger.merge, every)
+def maintain_orders(changes: DataFrame, table: Table, every: str | None = None) -> StreamingQuery:
+    """Keep the orders current from their feed of inserts, updates and deletes."""
+    return merge_into(table, changes, partial(merge_order_changes, table), every)
 
 
 def maintain_engagement(events: DataFrame, table: Table, every: str | None = None) -> StreamingQuery:
@@ -31,7 +31,7 @@ def maintain_engagement(events: DataFrame, table: Table, every: str | None = Non
     The counts live in Spark's state, a row per customer. A batch upserts the changed customers'
     totals rather than increments, so repeating it counts nothing twice.
     """
-    return merge_into(table, engagement(events), lambda rows: table.upsert(rows, "customer_id"), every)
+    return merge_into(table, engagement(events), partial(table.upsert, keys=["customer_id"]), every)
 
 
 def maintain_latest_scores(
@@ -45,10 +45,7 @@ def maintain_latest_scores(
         "run_name",
         nan_to_null(F.col("score")).alias("score"),
     )
-
-    def upsert(batch: DataFrame) -> None:
-        table.upsert(batch, "customer_id", order_by=[STAMP, "prediction_id"])
-
+    upsert = partial(table.upsert, keys=["customer_id"], order_by=[STAMP, "prediction_id"])
     return merge_into(table, scores, upsert, every)
 
 

@@ -1,17 +1,18 @@
 """Streaming queries: each drains what has landed in a data folder and returns the table it keeps.
 
-Called again with the same ``lake_dir``, a query resumes and takes in only the new files.
+Called again with the same ``lake_dir``, a query resumes and takes in only the new files. With
+``every``, such as "1 minute", it keeps running and looks for new files at that interval.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from shoplake.ingest.changes import LAST_CHANGE
-from shoplake.ingest.orders import order_merger, tracked_orders
+from shoplake.ingest.orders import orders_table, tracked_orders
 from shoplake.marts.live import LiveMarts
 from shoplake.ml.registry import MODEL_VERSION
 from shoplake.ml.training import served_model
-from shoplake.sources.catalog import Table
+from shoplake.sources.table import Table
 from shoplake.sources.lake import Lake
 from shoplake.sources.parquet import stream_dataset
 from shoplake.streaming import jobs
@@ -24,11 +25,12 @@ def stream_ingest_events(
     *,
     lake_dir: str | None = None,
     files_per_batch: int | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Append each newly landed file of site events to the raw table, exactly once."""
     events = stream_dataset(spark, data_dir, "raw_events", files_per_batch)
     table = Lake(spark, lake_dir).raw.table("events")
-    return _drained(append_to(table, events), table)
+    return _drained(append_to(table, events, every), table)
 
 
 def stream_apply_order_changes(
@@ -37,12 +39,13 @@ def stream_apply_order_changes(
     *,
     lake_dir: str | None = None,
     files_per_batch: int | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Keep the raw orders current from the change feed, with each order's last change."""
     changes = stream_dataset(spark, data_dir, "order_changes", files_per_batch)
-    merger = order_merger(Lake(spark, lake_dir), data_dir)
-    jobs.apply_changes(changes, merger).awaitTermination()
-    return tracked_orders(merger.target, LAST_CHANGE, "bigint")
+    orders = orders_table(Lake(spark, lake_dir), data_dir)
+    jobs.maintain_orders(changes, orders, every).awaitTermination()
+    return tracked_orders(orders, LAST_CHANGE, "bigint")
 
 
 def stream_customer_behavior(
@@ -51,11 +54,12 @@ def stream_customer_behavior(
     *,
     lake_dir: str | None = None,
     files_per_batch: int | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Keep the engagement mart current from the event stream, instead of rebuilding it daily."""
     events = stream_dataset(spark, data_dir, "raw_events", files_per_batch)
     table = Lake(spark, lake_dir).analytics.table("customer_behavior_live")
-    return _drained(jobs.maintain_engagement(events, table), table)
+    return _drained(jobs.maintain_engagement(events, table, every), table)
 
 
 def stream_materialize_features(
@@ -64,11 +68,12 @@ def stream_materialize_features(
     *,
     lake_dir: str | None = None,
     files_per_batch: int | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Keep each customer's newest churn score in a latest-value table."""
     predictions = stream_dataset(spark, data_dir, "prediction_log", files_per_batch)
     table = Lake(spark, lake_dir).online.table("churn_scores")
-    return _drained(jobs.maintain_latest_scores(predictions, table), table)
+    return _drained(jobs.maintain_latest_scores(predictions, table, every), table)
 
 
 def stream_score_checkouts(
@@ -77,6 +82,7 @@ def stream_score_checkouts(
     *,
     lake_dir: str | None = None,
     files_per_batch: int | None = None,
+    every: str | None = None,
     version: str = MODEL_VERSION,
 ) -> DataFrame:
     """Score customers as they check out, with the stored training mart and a saved model."""
@@ -87,7 +93,7 @@ def stream_score_checkouts(
     model = served_model(lake, mart.read(), version)
     events = stream_dataset(spark, data_dir, "raw_events", files_per_batch)
     table = lake.ml.table("checkout_scores")
-    return _drained(jobs.score_checkouts(events, mart.read(), model, table), table)
+    return _drained(jobs.score_checkouts(events, mart.read(), model, table, every), table)
 
 
 def stream_score_requests(
@@ -96,6 +102,7 @@ def stream_score_requests(
     *,
     lake_dir: str | None = None,
     files_per_batch: int | None = None,
+    every: str | None = None,
     version: str = MODEL_VERSION,
 ) -> DataFrame:
     """Answer each arriving inference request exactly once, with a saved model."""
@@ -103,7 +110,7 @@ def stream_score_requests(
     model = served_model(lake, LiveMarts(spark, data_dir).churn_training_dataset(), version)
     requests = stream_dataset(spark, data_dir, "inference_requests", files_per_batch)
     table = lake.ml.table("responses")
-    return _drained(jobs.answer_requests(requests, model, table), table)
+    return _drained(jobs.answer_requests(requests, model, table, every), table)
 
 
 def _drained(query: StreamingQuery, table: Table) -> DataFrame:

@@ -9,7 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from shoplake.sources.catalog import Table
+from shoplake.sources.table import Table
 
 
 def append_to(table: Table, rows: DataFrame, every: str | None = None) -> StreamingQuery:

@@ -1,13 +1,15 @@
 """Helpers for building small inputs and comparing results."""
 
+import io
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -30,7 +32,10 @@ def land(data_dir: Path, name: str, rows: Iterable[Mapping] | pa.Table) -> None:
     if not isinstance(rows, pa.Table):
         schema = to_arrow_schema(StructType.fromDDL(ddl(DATASETS[name])))
         rows = pa.Table.from_pylist(list(rows), schema)
-    pq.write_table(rows, folder / f"part-{len(list(folder.iterdir())):04}.parquet")
+    # Spark ignores the draft's name, so a running stream never sees half a file.
+    target, draft = folder / f"part-{len(list(folder.iterdir())):04}.parquet", folder / "_draft"
+    pq.write_table(rows, draft)
+    draft.rename(target)
 
 
 def make_data(data_dir: Path, **datasets: Iterable[Mapping]) -> str:
@@ -54,6 +59,26 @@ def by_key(rows: DataFrame, key: str) -> dict:
     return keyed
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as ``explain`` prints it: the final one if the rows were collected."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Change session settings for a block."""
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """The same rows in any order, with floats equal up to rounding noise."""
     actual, expected = (sorted(map(tuple, rows), key=_sort_key) for rows in (actual, expected))
