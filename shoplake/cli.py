@@ -199,7 +199,7 @@ def _add_command(
     summary = description.splitlines()[0].replace("%", "%%")
     command = add_parser(name, help=summary, description=description)
     command.add_argument("--show", type=int, default=50, metavar="ROWS", help="rows to print")
-    command.add_argument("--save", metavar="FOLDER", help="write the result to a new Parquet folder")
+    command.add_argument("--save", metavar="FOLDER", help="new Parquet folder for the result")
     return command
 
 
@@ -215,6 +215,7 @@ def _add_query_options(command: argparse.ArgumentParser, query: Callable[..., Da
         command.add_argument(flag, type=_OPTION_TYPES[option.annotation], default=option.default)
 
     def run(spark: SparkSession, given: Arguments) -> DataFrame:
-        return query(spark, given.data, **{each.name: getattr(given, each.name) for each in options})
+        values = {option.name: getattr(given, option.name) for option in options}
+        return query(spark, given.data, **values)
 
     command.set_defaults(run=run)

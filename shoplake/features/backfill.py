@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from shoplake.features import history
 from shoplake.features.offline import OfflineStore
-from shoplake.features.views import CUSTOMER_STATS, VIEWS, FeatureView
+from shoplake.features.views import VIEWS, FeatureView
 from shoplake.marts.live import LiveMarts
 from shoplake.session import run_concurrently
 from shoplake.sources.lake import Lake
@@ -15,8 +15,7 @@ def backfill(lake: Lake, shop: LiveMarts, views: Sequence[FeatureView] = VIEWS)
     store = OfflineStore(lake)
 
     def write(view: FeatureView) -> None:
-        replace = store.replace_snapshots if view == CUSTOMER_STATS else store.replace_history
-        replace(view, history.rebuild(view, shop))
+        store.store_history(view, history.rebuild(view, shop))
 
     run_concurrently(lake.spark, write, views)
     return store

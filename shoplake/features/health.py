@@ -29,7 +29,8 @@ def freshness(view: FeatureView, entities: DataFrame, history: DataFrame, at: da
 def serving_skew(
     view: FeatureView, training: DataFrame, served: DataFrame, features: Sequence[str]
 ) -> DataFrame:
-    """Per feature, the training rows that the view doesn't serve, serves alike, or serves unlike."""
+    """Per feature, the training rows for which the view serves no value, the same, or another."""
+    served_values = served.select(view.key, F.struct(*features).alias("_served"))
     held = F.col("_served").isNotNull()
 
     def tally(name: str) -> Column:
@@ -43,7 +44,7 @@ def serving_skew(
         )
 
     return (
-        training.join(served.select(view.key, F.struct(*features).alias("_served")), view.key, "left")
+        training.join(served_values, view.key, "left")
         .agg(F.array(*map(tally, features)).alias("tallies"))
         .select(F.inline("tallies"))
     )

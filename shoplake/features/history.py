@@ -119,11 +119,12 @@ def product_stats_history(products: DataFrame, items: DataFrame, orders: DataFra
     dated = orders.dropna(subset="order_date").select(
         "order_id", next_midnight(F.col("order_date")).alias(STAMP)
     )
+    so_far = _so_far("product_id", STAMP)
     totals = (
         items.join(dated, "order_id")
         .groupBy("product_id", STAMP)
         .agg(*sales_totals())
-        .withColumns({name: F.sum(name).over(_so_far("product_id", STAMP)) for name in SALES_TOTALS})
+        .withColumns({name: F.sum(name).over(so_far) for name in SALES_TOTALS})
     )
     return PRODUCT_STATS.conform(with_revenue(totals).join(products, "product_id"))
 

@@ -1,4 +1,4 @@
-"""Feature views as Parquet folders: the published snapshot, and the history behind training sets."""
+"""Feature views as Parquet folders: the published snapshot, and the history for training sets."""
 
 import logging
 from collections.abc import Mapping, Sequence
@@ -51,13 +51,12 @@ class OfflineStore:
         path = (self._lake.features / view.name).path
         return self._lake.spark.read.schema(ddl(view.columns)).parquet(path)
 
-    def replace_history(self, view: FeatureView, rows: DataFrame) -> None:
-        """Replace the view's whole history."""
-        self._write_history(view, rows, _month_of(F.col(STAMP)), "static")
-
-    def replace_snapshots(self, view: FeatureView, rows: DataFrame) -> None:
-        """Replace the snapshot dates that ``rows`` has and leave all others as they are."""
-        self._write_history(view, rows, F.col(STAMP).cast("date"), "dynamic")
+    def store_history(self, view: FeatureView, rows: DataFrame) -> None:
+        """Replace the view's history or, if it has snapshots, only the dates that ``rows`` has."""
+        period = F.col(STAMP).cast("date") if view.snapshots else _month_of(F.col(STAMP))
+        writer = view.conform(rows).withColumn(PERIOD, period).write.partitionBy(PERIOD)
+        writer = writer.option("partitionOverwriteMode", "dynamic" if view.snapshots else "static")
+        writer.mode("overwrite").parquet((self._lake.feature_history / view.name).path)
 
     def history(self, view: FeatureView, span: Span | None = None) -> DataFrame:
         """The view's stored history, or its part within ``span``, whose periods alone are read."""
@@ -71,24 +70,22 @@ class OfflineStore:
         periods = F.col(PERIOD).between(_month_of(start), end.cast("date"))
         return stamped_within(view.conform(rows.where(periods)), span)
 
-    def historical_features(self, entities: DataFrame, selectors: Sequence[str]) -> DataFrame:
+    def historical_features(
+        self, entities: DataFrame, selectors: Sequence[str], from_published: bool = False
+    ) -> DataFrame:
         """Add ``view:feature`` columns with the values known at each row's ``event_timestamp``.
 
         Each view is matched on its own key and within its own time to live, and no value comes
-        from a later stamp: a model trained on the result has seen nothing of the future.
+        from a later stamp: a model trained on the result has seen nothing of the future. With
+        ``from_published`` the published snapshot is searched instead of the history.
         """
+        rows_of = self.published if from_published else self.history
         histories = [
-            History(self.history(view), [view.key], STAMP, columns, view.time_to_live)
+            History(rows_of(view), [view.key], STAMP, columns, view.time_to_live)
             for view, columns in resolve(selectors, entities.columns, self._views).items()
         ]
         return as_of_join(entities, STAMP, *histories)
 
-    def _write_history(self, view: FeatureView, rows: DataFrame, period: Column, mode: str) -> None:
-        writer = view.conform(rows).withColumn(PERIOD, period).write.partitionBy(PERIOD)
-        writer.mode("overwrite").option("partitionOverwriteMode", mode).parquet(
-            (self._lake.feature_history / view.name).path
-        )
-
 
 def _month_of(moment: Column) -> Column:
     return F.trunc(moment.cast("date"), "month")

@@ -110,7 +110,7 @@ def backfill_customer_stats(
     snapshots = history.customer_stats_history(
         staged("customers"), staged("orders"), history.month_starts(snapshot_date, months)
     )
-    store.replace_snapshots(CUSTOMER_STATS, snapshots)
+    store.store_history(CUSTOMER_STATS, snapshots)
     return store.history(CUSTOMER_STATS)
 
 
@@ -139,7 +139,9 @@ def historical_features(
 ) -> DataFrame:
     """Every order with its customer's features as they were known when it was placed."""
     shop = LiveMarts(spark, data_dir)
-    orders = shop.staged("orders").select("order_id", "customer_id", F.col("order_date").alias(STAMP))
+    orders = shop.staged("orders").select(
+        "order_id", "customer_id", F.col("order_date").alias(STAMP)
+    )
     store = backfill(Lake(spark, lake_dir), shop, _CUSTOMER_VIEWS)
     return store.historical_features(orders, features)
 
@@ -254,7 +256,7 @@ def normalize_features(
     snapshot_date: date = SNAPSHOT_DATE,
     signups_before: date = TRAINING_SIGNUPS_BEFORE,
 ) -> DataFrame:
-    """The model features scaled by z-score and min-max, fitted on the customers of long standing."""
+    """The model features scaled by z-score and min-max, as fitted on the earlier signups."""
     profile = LiveMarts(spark, data_dir, snapshot_date).churn_profile()
     rows = checkpointed(profile.select("customer_id", "signup_date", *MODEL_FEATURES))
     training = F.col("signup_date") < signups_before

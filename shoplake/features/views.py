@@ -27,12 +27,15 @@ class FeatureView:
         key: The entity's integer id column.
         time_to_live: For how long after its stamp a row may be used.
         fields: The features and their types.
+        snapshots: Whether the history consists of snapshots of all entities, rather than of a row
+            whenever an entity changed.
     """
 
     name: str
     key: str
     time_to_live: timedelta
     fields: Columns = field(hash=False)
+    snapshots: bool = False
 
     @property
     def columns(self) -> Columns:
@@ -40,7 +43,7 @@ class FeatureView:
         return {self.key: "bigint", STAMP: "timestamp_ntz", **self.fields}
 
     def conform(self, rows: DataFrame) -> DataFrame:
-        """``rows`` in that schema. Extra columns are dropped; a missing or unfit one is an error."""
+        """``rows`` in that schema. Extra columns are dropped; missing or unfit ones raise."""
         subject = f"The source of {self.name}"
         require_types(rows, self.columns, subject)
         return conform(rows, self.columns, subject)
@@ -59,6 +62,7 @@ CUSTOMER_STATS = FeatureView(
         "days_since_last_order": "bigint",
         "avg_order_value": "double",
     },
+    snapshots=True,
 )
 CUSTOMER_BEHAVIOR = FeatureView(
     "customer_behavior",

@@ -29,7 +29,7 @@ def latest_gauge(
 def series_count(
     spark: SparkSession, data_dir: str, *, metric: str = "up", until: datetime = DASHBOARD_END
 ) -> DataFrame:
-    """The number of monitored targets, those with a recent sample, at each step of the dashboard."""
+    """The number of monitored targets, those with a recent sample, at each dashboard step."""
     return series.live_series_counts(_samples(spark, data_dir, metric), _ending(until), LOOKBACK)
 
 

@@ -16,7 +16,6 @@ from shoplake.ml.registry import MODEL_VERSION, ModelRegistry
 from shoplake.ml.runs import RUN_KEY, RunNotes
 from shoplake.ml.training import TrainingSet
 from shoplake.operators import splits
-from shoplake.operators.ordering import with_position
 from shoplake.operators.rows import literal_rows
 from shoplake.scratch import checkpointed
 from shoplake.sources.lake import Lake
@@ -68,8 +67,7 @@ def export_sorted_training_set(
     """Export the training mart in customer order, and return it with each row's position."""
     dataset = checkpointed(_dataset(spark, data_dir, snapshot_date).drop("event_timestamp"))
     folder = Lake(spark, lake_dir).exports / "churn_training_dataset"
-    exported = write_sorted(dataset, "customer_id", folder.path)
-    return with_position(exported, ["customer_id"]).select("row_position", *exported.columns)
+    return write_sorted(dataset, "customer_id", folder.path)
 
 
 def train_and_score_customers(
@@ -152,9 +150,10 @@ def compare_forest_sizes(
     # ``max`` keeps the first of equals, so a tie goes to the smaller forest.
     best = max(results, key=lambda size: results[size]["auc"] or 0.0)
     shown = ("usable_rows", "test_rows", "accuracy", "auc", "f1_score")
+    rows = [(size, *map(results[size].get, shown), size == best) for size in results]
     return literal_rows(
         spark,
-        [(size, *(metrics[name] for name in shown), size == best) for size, metrics in results.items()],
+        rows,
         "num_trees int, usable_rows bigint, test_rows bigint, accuracy double, auc double, "
         "f1_score double, is_best boolean",
     )

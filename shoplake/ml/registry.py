@@ -29,9 +29,8 @@ class ModelRegistry:
         folder = f"fitted/{uuid.uuid4().hex}"
         model.pipeline.save((self._home / folder).path)
         if version:
-            self._document(version).write_json(
-                {"name": self.name, "version": version, "features": model.features, "folder": folder}
-            )
+            card = {"name": self.name, "version": version, "features": model.features}
+            self._document(version).write_json({**card, "folder": folder})
         return (self._home / folder).path
 
     def versions(self) -> list[str]:

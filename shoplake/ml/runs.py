@@ -45,8 +45,8 @@ class TrainingLog:
     ) -> None:
         """Append a run."""
         schema = f"{_NOTES_SCHEMA}, metrics map<string,double>, model_path string"
-        row = literal_rows(self._table.spark, [(*notes.as_row(), dict(metrics), model_path)], schema)
-        self._table.append_run(row, run_id)
+        row = (*notes.as_row(), dict(metrics), model_path)
+        self._table.append_run(literal_rows(self._table.spark, [row], schema), run_id)
 
     def runs(self) -> DataFrame:
         """One row per ``run_id``; of a run that was retried, its last attempt."""

@@ -12,13 +12,16 @@ from shoplake.ml.evaluation import evaluate
 from shoplake.ml.model import DAILY_FOREST, PROBABILITY, ChurnModel, Forest, has_all_features
 from shoplake.ml.registry import MODEL_VERSION, ModelRegistry
 from shoplake.ml.runs import RunNotes, TrainingLog
+from shoplake.operators.rows import union_all
 from shoplake.operators.splits import TEST, TRAIN, random_split, stratified_split
 from shoplake.scratch import checkpointed
+from shoplake.session import run_together
 from shoplake.sources.csv import read_snapshot, write_snapshot
 from shoplake.sources.lake import Lake
 from shoplake.sources.schemas import conform, ddl
 
 EXPERIMENT = "customer_churn"
+REJECTED_TABLE = "rejected_customers"
 
 SCORED_DATASET = "scored_dataset"
 SCORED_COLUMNS = {
@@ -42,18 +45,21 @@ class TrainingSet:
     def prepare(cls, lake: Lake, dataset: DataFrame, stratified: bool = False) -> "TrainingSet":
         """Split a training mart. Customers with a missing feature are set aside in a table."""
         dataset = checkpointed(dataset.select("customer_id", *MODEL_FEATURES, LABEL))
-        rejected = lake.ml.table("rejected_customers").replace(dataset.where(~has_all_features()))
-        usable = dataset.where(has_all_features())
+        usable, unusable = dataset.where(has_all_features()), dataset.where(~has_all_features())
         if stratified:
             rows = checkpointed(stratified_split(usable, "customer_id", LABEL))
         else:
             rows = random_split(usable, "customer_id")
-        counts = rows.agg(
-            F.count("*").alias("usable_rows"),
+        counting = union_all([rows, unusable]).agg(
+            F.count("split").alias("usable_rows"),
+            F.count_if(F.col("split").isNull()).alias("rejected_rows"),
             F.count_if(F.col("split") == TRAIN).alias("train_rows"),
             F.count_if(F.col("split") == TEST).alias("test_rows"),
-        ).first()
-        return cls(rows, stratified, {**counts.asDict(), "rejected_rows": rejected.count()})
+        )
+        counts, _ = run_together(
+            lake.spark, counting.first, lambda: lake.ml.table(REJECTED_TABLE).replace(unusable)
+        )
+        return cls(rows, stratified, counts.asDict())
 
     def side(self, split: str) -> DataFrame:
         """The training rows or the test rows."""
@@ -102,8 +108,10 @@ def train(
     held_out = model.score(data.side(TEST)).select(
         F.col(PROBABILITY).alias("score"), F.col(LABEL).alias("outcome")
     )
-    metrics = {**data.counts, **evaluate(held_out).first().asDict()}
-    path = registry.save(model, version)
+    measured, path = run_together(
+        lake.spark, lambda: evaluate(held_out).first(), lambda: registry.save(model, version)
+    )
+    metrics = {**data.counts, **measured.asDict()}
     run = TrainingRun(run_id or uuid.uuid4().hex, data, model, path, metrics)
 
     parameters = {

@@ -19,7 +19,9 @@ DECIMALS = 6
 BINS = 10
 
 
-def number_counts(batches: DataFrame, columns: Sequence[str], weight: str | None = None) -> DataFrame:
+def number_counts(
+    batches: DataFrame, columns: Sequence[str], weight: str | None = None
+) -> DataFrame:
     """``column_name``, ``value``, ``baseline_count`` and ``current_count`` for numeric columns.
 
     Missing values are left out. Each column also gets one row with a null value and no counts, so
@@ -66,7 +68,7 @@ def binned(counts: DataFrame, bins: int = BINS) -> DataFrame:
     A bin includes its lower edge, and the last one the maximum too. Edges are found in decimal
     arithmetic, so a value on an edge never falls to the wrong side.
     """
-    exact = counts.withColumn("value", F.col("value").cast(f"decimal(32,{DECIMALS})"))
+    exact = checkpointed(counts).withColumn("value", F.col("value").cast(f"decimal(32,{DECIMALS})"))
     ranges = exact.groupBy("column_name").agg(
         F.min("value").alias("low"), (F.max("value") - F.min("value")).alias("span")
     )
@@ -82,6 +84,7 @@ def binned(counts: DataFrame, bins: int = BINS) -> DataFrame:
 
 def shares(counts: DataFrame) -> DataFrame:
     """Each value as a ``bucket`` with its count and its share in either batch."""
+    counts = checkpointed(counts)
     return (
         counts.where(F.col("value").isNotNull())
         .join(column_totals(counts), "column_name")
@@ -114,7 +117,7 @@ def _value_counts(
         [(name, None, 0, 0) for name in columns],
         f"column_name string, value {kind}, baseline_count bigint, current_count bigint",
     )
-    return checkpointed(
+    return (
         counted.unionByName(listed)
         .groupBy("column_name", "value")
         .agg(*(F.sum(name).alias(name) for name in tallies))

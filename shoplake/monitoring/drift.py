@@ -14,12 +14,13 @@ from shoplake.functions.tails import chi_square_tail, kolmogorov_tail, two_sided
 from shoplake.monitoring.batches import BATCH, in_baseline
 from shoplake.monitoring.distributions import column_totals
 from shoplake.operators.ordering import with_running_totals
+from shoplake.scratch import checkpointed
 
 # A column has drifted when a test's p-value is below the first, or a distance reaches the second.
 SIGNIFICANCE = 0.05
 DISTANCE_THRESHOLD = 0.1
 
-# The Wasserstein distance is measured in baseline deviations, but never in a smaller unit than this.
+# The Wasserstein distance is measured in baseline deviations, or in this unit if that is larger.
 MIN_DEVIATION = 0.001
 
 # With more baseline rows than this any test finds drift, so the report uses distances instead.
@@ -78,7 +79,7 @@ def proportions(batches: DataFrame, flags: Sequence[str], by: Sequence[str] = ()
 
 
 def drift_report(counts: DataFrame) -> DataFrame:
-    """Judge each numeric column by the method that suits it, and the data set by its columns.
+    """Assess each numeric column by the method that suits it, and the data set by its columns.
 
     A small baseline is tested and a large one measured by distance; a column with few distinct
     values is treated as categories. A column with an empty batch has not drifted.
@@ -126,9 +127,12 @@ def _measure(counts: DataFrame, ordered: bool = False, **statistics: Column) ->
 
     The aggregates can use the column's totals and, if ``ordered``, the counts up to each value.
     """
-    values = counts
+    values = counts = checkpointed(counts)
     if ordered:
-        so_far = {"baseline_so_far": F.col("baseline_count"), "current_so_far": F.col("current_count")}
+        so_far = {
+            "baseline_so_far": F.col("baseline_count"),
+            "current_so_far": F.col("current_count"),
+        }
         values = with_running_totals(counts, so_far, ["value"], group_by=["column_name"])
     return (
         values.join(column_totals(counts), "column_name")

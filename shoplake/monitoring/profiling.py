@@ -87,11 +87,12 @@ def _summarize(rows: DataFrame) -> DataFrame:
 
 
 def _value_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The ``rows`` per column and value, held in ``number`` or ``text``; no column goes unlisted."""
+    """The ``rows`` per column and value, in ``number`` or ``text``. Every column has a row."""
 
     def cell(field: StructField) -> Column:
-        value, nothing = present_value(field), F.lit(None)
-        number, text = (value, nothing) if isinstance(field.dataType, NumericType) else (nothing, value)
+        number, text = F.lit(None), present_value(field)
+        if isinstance(field.dataType, NumericType):
+            number, text = text, number
         return F.struct(
             F.lit(field.name).alias("column_name"),
             number.cast("double").alias("number"),

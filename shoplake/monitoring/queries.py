@@ -77,14 +77,17 @@ def compare_distributions(
     orders = batches.split_at(raw("orders"), "order_date", cutoff)
     buyers = _with_customers(orders, raw("customers"))
     numbers = [number_counts(orders, ["total_amount"]), number_counts(buyers, ["age"], "count")]
-    categories = [category_counts(orders, ["status"]), category_counts(buyers, ["country"], "count")]
+    categories = [
+        category_counts(orders, ["status"]),
+        category_counts(buyers, ["country"], "count"),
+    ]
     return shares(union_all([binned(union_all(numbers)), *categories]))
 
 
 def ks_drift(
     spark: SparkSession, data_dir: str, *, snapshot_date: date = SNAPSHOT_DATE
 ) -> DataFrame:
-    """Test each model feature for a difference between the older and the newer half of customers."""
+    """Test each model feature for a difference between the older and the newer customers."""
     dataset = checkpointed(LiveMarts(spark, data_dir, snapshot_date).churn_training_dataset())
     halves = batches.split_by_position(dataset, ["customer_id"])
     return drift.kolmogorov_smirnov(number_counts(halves, MODEL_FEATURES))
@@ -97,7 +100,10 @@ def wasserstein_drift(
     raw = LiveMarts(spark, data_dir).raw
     orders = batches.split_at(raw("orders"), "order_date", cutoff)
     lines = raw("order_items").join(orders, "order_id")
-    counts = [number_counts(orders, ["total_amount"]), number_counts(lines, ["quantity", "unit_price"])]
+    counts = [
+        number_counts(orders, ["total_amount"]),
+        number_counts(lines, ["quantity", "unit_price"]),
+    ]
     return drift.wasserstein(union_all(counts))
 
 

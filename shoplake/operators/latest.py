@@ -19,7 +19,9 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]
     return rows.groupBy(*keys).agg(newest).select(*keys, "_newest.*").select(*rows.columns)
 
 
-def matching(rows: DataFrame, others: DataFrame, keys: Sequence[str], keep: bool = True) -> DataFrame:
+def matching(
+    rows: DataFrame, others: DataFrame, keys: Sequence[str], keep: bool = True
+) -> DataFrame:
     """The rows whose key occurs in ``others`` or, without ``keep``, doesn't. Null is a key too."""
     theirs = others.select(*(F.col(key).alias(f"_other_{key}") for key in keys))
     same_key = reduce(operator.and_, (F.col(k).eqNullSafe(F.col(f"_other_{k}")) for k in keys))

@@ -58,8 +58,8 @@ def approximate_neighbors(
 
     Sampled vectors serve as the pivots of cells. Each vector is filed in its nearest few cells and
     looks for neighbours only in the cells nearest to it. How many it probes is measured on a trial
-    sample: the fewest that find the share ``recall`` of the exact neighbours and ``similarity_share``
-    of their summed similarity. Clustered data needs very few. A rerun gives the same rows.
+    sample: the fewest that find ``recall`` of the exact neighbours and ``similarity_share`` of
+    their summed similarity. Clustered data needs very few. A rerun gives the same rows.
     """
     vectors = vectors.select("id", "vector")
     # Of identical vectors only the lowest ids can be anyone's neighbours, so leaving out the others
@@ -92,7 +92,8 @@ def approximate_neighbors(
 
 def _ranked(pairs: DataFrame, k: int, digits: int) -> DataFrame:
     order = [F.rint(F.col("similarity") * 10**digits).desc(), "neighbor_id"]
-    return top_k_per_group(pairs, ["id"], order, k).select("id", "place", "neighbor_id", "similarity")
+    best = top_k_per_group(pairs, ["id"], order, k)
+    return best.select("id", "place", "neighbor_id", "similarity")
 
 
 def _scan(queries: pa.Table, vectors: DataFrame, k: int) -> DataFrame:
@@ -137,8 +138,9 @@ def _search_cells(probes: DataFrame, members: DataFrame, k: int, digits: int) ->
     def search(probe_rows: pa.Table, member_rows: pa.Table) -> pa.Table:
         return cosine.best_pairs(probe_rows, member_rows, k, digits)
 
-    probe_tiles, member_tiles = tiles("probe", "member"), tiles("member", "probe")
-    return probe_tiles.groupBy("tile").cogroup(member_tiles.groupBy("tile")).applyInArrow(search, _PAIRS)
+    probe_tiles = tiles("probe", "member").groupBy("tile")
+    member_tiles = tiles("member", "probe").groupBy("tile")
+    return probe_tiles.cogroup(member_tiles).applyInArrow(search, _PAIRS)
 
 
 def _with_cells(vectors: DataFrame, pivots: Broadcast, count: int) -> DataFrame:

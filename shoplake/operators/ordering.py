@@ -42,7 +42,8 @@ def with_running_totals(
     """
     sliced = Slices.fit(rows, [*group_by, *order_by]).assign(rows).withColumns(dict(amounts))
 
-    earlier = Window.partitionBy(*group_by).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    by_slice = Window.partitionBy(*group_by).orderBy(SLICE)
+    earlier = by_slice.rowsBetween(Window.unboundedPreceding, -1)
     openings = (
         sliced.groupBy(*group_by, SLICE)
         .agg(*(F.sum(name).alias(name) for name in amounts))

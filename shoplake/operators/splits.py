@@ -31,11 +31,12 @@ def stratified_split(
     """
     drawn = rows.withColumns({"_draw": seeded_draw(F.col(key), seed), "_class": F.struct(label)})
     held_out = F.round(F.count("*") * F.lit(Decimal(str(test_share)))).cast("bigint")
+    counted = rows.groupBy(label).agg(
+        F.count("*").alias("class_rows"), held_out.alias("class_test_rows")
+    )
     # Joining on a struct lets a null label be a class too. The sizes are checkpointed so that the
     # join has a plain input, which adaptive execution can broadcast or split for a hot label.
-    sizes = checkpointed(
-        drawn.groupBy(label).agg(F.count("*").alias("class_rows"), held_out.alias("class_test_rows"))
-    ).select(F.struct(label).alias("_class"), "class_rows", "class_test_rows")
+    sizes = checkpointed(counted).withColumn("_class", F.struct(label)).drop(label)
     return (
         with_position(drawn, ["_draw", key], group_by=[label])
         .join(sizes, "_class")

@@ -23,7 +23,9 @@ from shoplake.sources.lake import Lake
 logger = logging.getLogger(__name__)
 
 
-def run_daily(lake: Lake, source: TableSource, snapshot_date: date, retry_seconds: float = 0) -> None:
+def run_daily(
+    lake: Lake, source: TableSource, snapshot_date: date, retry_seconds: float = 0
+) -> None:
     """Check the delivery, build and test the marts, publish and train, and confirm the manifest.
 
     Nothing is written if a raw table is missing, and nothing is published if a test fails. A task

@@ -23,14 +23,16 @@ def monitor(lake: Lake) -> DataFrame:
 
     The report is stored together with each half's summary, column profiles and distributions.
     """
-    probability = F.col(PROBABILITY)
+    scored = split_by_position(checkpointed(read_scored_dataset(lake)), ["customer_id"])
+    exported = F.col(PROBABILITY)
+    probability = F.when(in_baseline(), exported).otherwise(capped(exported, 1.0))
     halves = checkpointed(
-        split_by_position(checkpointed(read_scored_dataset(lake)), ["customer_id"])
-        .withColumn(PROBABILITY, F.when(in_baseline(), probability).otherwise(capped(probability, 1)))
-        .select(BATCH, *MONITORED_COLUMNS)
+        scored.withColumn(PROBABILITY, probability).select(BATCH, *MONITORED_COLUMNS)
     )
-    by_batch = {name: halves.where(F.col(BATCH) == name).drop(BATCH) for name in (BASELINE, CURRENT)}
-    counts = distributions.number_counts(halves, MONITORED_COLUMNS)
+    by_batch = {
+        name: halves.where(F.col(BATCH) == name).drop(BATCH) for name in (BASELINE, CURRENT)
+    }
+    counts = checkpointed(distributions.number_counts(halves, MONITORED_COLUMNS))
     reports: dict[str, Callable[[], DataFrame]] = {
         "scored_summary": lambda: profiling.dataset_summary(by_batch),
         "scored_profiles": lambda: profiling.column_profile(by_batch),

@@ -1,10 +1,15 @@
 """What follows the marts: publishing features and training the model that is served."""
 
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame
+
 from shoplake.features.offline import OfflineStore
 from shoplake.features.views import CUSTOMER_BEHAVIOR, CUSTOMER_STATS, PRODUCT_STATS, STAMP
 from shoplake.ml.model import LARGE_FOREST
 from shoplake.ml.registry import MODEL_VERSION
 from shoplake.ml.training import SCORED_DATASET, TrainingRun, TrainingSet, train, train_and_score
+from shoplake.plans.build import MARTS
 from shoplake.session import run_concurrently
 from shoplake.sources.lake import Lake
 
@@ -26,14 +31,18 @@ RETRAINING_FOLDERS = {
 }
 
 
-def publish_and_train(lake: Lake, run_id: str | None = None) -> TrainingRun:
-    """From the stored marts, publish the feature views, then train, score and log the model.
+def publish_and_train(
+    lake: Lake, run_id: str | None = None, marts: Mapping[str, DataFrame] | None = None
+) -> TrainingRun:
+    """Publish the feature views, then train, score and log the model.
 
-    The manifest is written last, so one with this run's id proves that all of it is in place.
+    The marts are the stored ones unless others are given. The manifest is written last, so one with
+    this run's id proves that everything is in place.
     """
-    marts = {view: lake.analytics.table(name).read() for view, name in SOURCE_MARTS.items()}
-    published = OfflineStore(lake).publish(marts)
-    run = train_and_score(lake, lake.analytics.table("churn_training_dataset").read(), run_id)
+    marts = marts or {name: lake.analytics.table(name).read() for name in MARTS}
+    sources = {view: marts[name] for view, name in SOURCE_MARTS.items()}
+    published = OfflineStore(lake).publish(sources)
+    run = train_and_score(lake, marts["churn_training_dataset"], run_id)
     lake.manifest.write_json(
         {
             "run_id": run.run_id,

@@ -1,6 +1,6 @@
 """The scheduled jobs as queries over a data folder.
 
-Each first stores what its job expects to find in the lake, so that it can be run on its own.
+Each first prepares what its job expects of the jobs before it, so that it can be run on its own.
 """
 
 from datetime import date
@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from shoplake.defaults import SNAPSHOT_DATE
 from shoplake.ingest.orders import orders_table
-from shoplake.marts.customers import LABEL, ORDER_MEASURES
+from shoplake.marts.customers import LABEL, ORDER_MEASURES, churn_profile
 from shoplake.marts.live import LiveMarts
 from shoplake.ml.runs import TrainingLog
 from shoplake.ml.training import SCORED_DATASET, train_and_score
-from shoplake.plans.build import MARTS, build_and_test
+from shoplake.plans.build import build_and_test
 from shoplake.plans.daily import run_daily, stored_outputs
 from shoplake.plans.monitor import monitor
 from shoplake.plans.publish import publish_and_train, retrain
@@ -58,10 +58,17 @@ def publish_features_and_train(
     snapshot_date: date = SNAPSHOT_DATE,
 ) -> DataFrame:
     """Publish the feature views, train and score the churn model, and return the logged run."""
-    lake, marts = Lake(spark, lake_dir), LiveMarts(spark, data_dir, snapshot_date)
-    analytics = lake.analytics
-    run_concurrently(spark, lambda name: analytics.table(name).replace(getattr(marts, name)()), MARTS)
-    run = publish_and_train(lake)
+    lake, shop = Lake(spark, lake_dir), LiveMarts(spark, data_dir, snapshot_date)
+    stats, behavior = run_concurrently(
+        spark, checkpointed, [shop.customer_stats(), shop.customer_behavior()]
+    )
+    marts = {
+        "customer_360": stats,
+        "customer_behavior": behavior,
+        "product_performance": shop.product_performance(),
+        "churn_training_dataset": churn_profile(stats, shop.staged("support_tickets"), behavior),
+    }
+    run = publish_and_train(lake, marts=marts)
 
     parameters, metrics = F.col("parameters"), F.col("metrics")
     counts = ("usable_rows", "rejected_rows", "train_rows", "test_rows")

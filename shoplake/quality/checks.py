@@ -4,11 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-
-
-def value_frequencies(rows: DataFrame, column: str) -> DataFrame:
-    """Each ``value`` of a column, null included, and the ``n_records`` that hold it."""
-    return rows.groupBy(F.col(column).alias("value")).agg(F.count("*").alias("n_records"))
+from pyspark.sql.types import IntegralType
 
 
 def not_null_failures(rows: DataFrame, row_id: str, columns: Sequence[str]) -> DataFrame:
@@ -25,15 +21,29 @@ def not_null_failures(rows: DataFrame, row_id: str, columns: Sequence[str]) -> D
 def unique_failures(rows: DataFrame, column: str) -> DataFrame:
     """Every non-null value that occurs more than once, as text, with its number of rows."""
     return (
-        value_frequencies(rows.where(F.col(column).isNotNull()), column)
+        _frequencies(rows.where(F.col(column).isNotNull()), column)
         .where(F.col("n_records") > 1)
         .select(F.col("value").cast("string").alias("unique_field"), "n_records")
     )
 
 
+def may_repeat(rows: DataFrame, column: str) -> bool:
+    """False if a cheap test proves that no non-null value occurs twice.
+
+    Integers are grouped into blocks of 64, each with a bit per value; a block with more rows than
+    bits has a repeat. For serial ids this shuffles a small part of what counting each id would.
+    """
+    if not isinstance(rows.schema[column].dataType, IntegralType):
+        return True
+    value = F.col(column).cast("bigint")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), value.bitwiseAND(63).cast("int"))
+    surplus = (F.count(value) - F.bit_count(F.bit_or(bit))).alias("surplus")
+    return rows.groupBy(F.shiftright(value, 6)).agg(surplus).where("surplus > 0").count() > 0
+
+
 def accepted_values_failures(rows: DataFrame, column: str, accepted: Sequence) -> DataFrame:
     """Every non-null value outside ``accepted``, as text, with its number of rows."""
-    outside = value_frequencies(rows.where(~F.col(column).isin(*accepted)), column)
+    outside = _frequencies(rows.where(~F.col(column).isin(*accepted)), column)
     return outside.select(F.col("value").cast("string").alias("value_field"), "n_records")
 
 
@@ -49,3 +59,7 @@ def orphan_rows(
     )
     known = parents.select(F.col(parent_key).alias("missing_key"))
     return keyed.join(known, "missing_key", "left_anti").select("row_id", "missing_key")
+
+
+def _frequencies(rows: DataFrame, column: str) -> DataFrame:
+    return rows.groupBy(F.col(column).alias("value")).agg(F.count("*").alias("n_records"))

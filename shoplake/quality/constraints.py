@@ -1,19 +1,16 @@
-"""Constraints, which a lake does not enforce, and an audit that counts their violations.
-
-A constraint is judged on its column's value frequencies, so a hot value is one row by the time
-anything is shuffled or joined.
-"""
+"""Constraints, which a lake does not enforce, and an audit that counts their violations."""
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.operators.rows import labelled, literal_rows, union_all
-from shoplake.quality.checks import value_frequencies
+from shoplake.operators.rows import labelled, literal_rows, table_row_counts, union_all
+from shoplake.quality import checks
+from shoplake.session import run_concurrently
 
 Tables = Mapping[str, DataFrame]
 
@@ -26,13 +23,9 @@ class Constraint(ABC):
     table: str
     column: str
 
-    def frequencies(self, tables: Tables) -> DataFrame:
-        """``value`` and ``n_records`` for the whole column, and whatever ``failures`` needs."""
-        return value_frequencies(tables[self.table], self.column)
-
     @abstractmethod
-    def failures(self, value: Column, rows: Column) -> Column:
-        """How many failures a value held by that many rows makes; null if it is fine."""
+    def violations(self, tables: Tables) -> DataFrame:
+        """What breaks the rule, as rows that count ``failures`` and their ``failing_rows``."""
 
 
 @dataclass(frozen=True)
@@ -41,12 +34,9 @@ class NotNull(Constraint):
 
     kind = "not_null"
 
-    def frequencies(self, tables: Tables) -> DataFrame:
-        filled = F.when(F.col(self.column).isNotNull(), True).alias("filled")
-        return value_frequencies(tables[self.table].select(filled), "filled")
-
-    def failures(self, value: Column, rows: Column) -> Column:
-        return F.when(value.isNull(), rows)
+    def violations(self, tables: Tables) -> DataFrame:
+        nulls = tables[self.table].where(F.col(self.column).isNull())
+        return nulls.selectExpr("1 AS failures", "1 AS failing_rows")
 
 
 @dataclass(frozen=True)
@@ -55,8 +45,9 @@ class Unique(Constraint):
 
     kind = "unique"
 
-    def failures(self, value: Column, rows: Column) -> Column:
-        return F.when(value.isNotNull() & (rows > 1), 1)
+    def violations(self, tables: Tables) -> DataFrame:
+        repeated = checks.unique_failures(tables[self.table], self.column)
+        return repeated.selectExpr("1 AS failures", "n_records AS failing_rows")
 
 
 @dataclass(frozen=True)
@@ -65,8 +56,11 @@ class PrimaryKey(Constraint):
 
     kind = "primary_key"
 
-    def failures(self, value: Column, rows: Column) -> Column:
-        return F.when(value.isNull(), rows).when(rows > 1, 1)
+    def violations(self, tables: Tables) -> DataFrame:
+        parts = [NotNull(self.table, self.column)]
+        if checks.may_repeat(tables[self.table], self.column):
+            parts.append(Unique(self.table, self.column))
+        return union_all(part.violations(tables) for part in parts)
 
 
 @dataclass(frozen=True)
@@ -76,8 +70,9 @@ class AcceptedValues(Constraint):
     kind = "accepted_values"
     accepted: tuple
 
-    def failures(self, value: Column, rows: Column) -> Column:
-        return F.when(~value.isin(*self.accepted), 1)
+    def violations(self, tables: Tables) -> DataFrame:
+        outside = checks.accepted_values_failures(tables[self.table], self.column, self.accepted)
+        return outside.selectExpr("1 AS failures", "n_records AS failing_rows")
 
 
 @dataclass(frozen=True)
@@ -87,41 +82,33 @@ class ForeignKey(Constraint):
     kind = "foreign_key"
     parent: str
 
-    def frequencies(self, tables: Tables) -> DataFrame:
-        keys = tables[self.parent].select(F.col(self.column).alias("parent_key")).distinct()
-        return super().frequencies(tables).join(keys, F.col("value") == F.col("parent_key"), "left")
-
-    def failures(self, value: Column, rows: Column) -> Column:
-        return F.when(value.isNotNull() & F.col("parent_key").isNull(), rows)
+    def violations(self, tables: Tables) -> DataFrame:
+        used = tables[self.table].where(F.col(self.column).isNotNull()).groupBy(self.column).count()
+        unknown = used.join(tables[self.parent], self.column, "left_anti")
+        return unknown.selectExpr("count AS failures", "count AS failing_rows")
 
 
 def audit(tables: Tables, constraints: Sequence[Constraint]) -> DataFrame:
     """One row per constraint: the rows checked, its failures, the rows in them, and ``passed``."""
     spark = next(iter(tables.values())).sparkSession
+
+    def located(rule: Constraint) -> DataFrame:
+        names = {"table_name": rule.table, "column_name": rule.column, "constraint_type": rule.kind}
+        return labelled(rule.violations(tables), **names)
+
     listed = literal_rows(
         spark,
-        [(each.table, each.column, each.kind, 0) for each in constraints],
-        "table_name string, column_name string, constraint_type string, n_records bigint",
+        [(rule.table, rule.column, rule.kind) for rule in constraints],
+        "table_name string, column_name string, constraint_type string",
     )
-    judged = [
-        labelled(
-            each.frequencies(tables).select(
-                "n_records", each.failures(F.col("value"), F.col("n_records")).alias("failed")
-            ),
-            table_name=each.table,
-            column_name=each.column,
-            constraint_type=each.kind,
-        )
-        for each in constraints
-    ]
-    failing = F.when(F.col("failed").isNotNull(), F.col("n_records")).otherwise(0)
+    sizes = table_row_counts({rule.table: tables[rule.table] for rule in constraints})
+    sized = listed.join(sizes, "table_name")
     return (
-        union_all([listed, *judged])
-        .groupBy("table_name", "column_name", "constraint_type")
+        union_all([sized, *run_concurrently(spark, located, constraints)])
+        .groupBy(listed.columns)
         .agg(
-            F.sum("n_records").alias("checked_rows"),
-            F.sum(F.zeroifnull("failed")).alias("failures"),
-            F.sum(failing).alias("failing_rows"),
+            F.max("row_count").alias("checked_rows"),
+            *(F.zeroifnull(F.sum(name)).alias(name) for name in ("failures", "failing_rows")),
         )
         .withColumn("passed", F.col("failures") == 0)
     )

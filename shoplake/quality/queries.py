@@ -29,10 +29,11 @@ def not_null_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unique_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated emails, orders paid or shipped more than once, and changes delivered again."""
-    return union_all(
-        _located(rule, checks.unique_failures(read_dataset(spark, data_dir, rule.table), rule.column))
-        for rule in rules.USUALLY_UNIQUE
-    )
+    failures = []
+    for rule in rules.USUALLY_UNIQUE:
+        rows = read_dataset(spark, data_dir, rule.table)
+        failures.append(_located(rule, checks.unique_failures(rows, rule.column)))
+    return union_all(failures)
 
 
 def accepted_values_failures(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,12 @@
 """Analysts' own SQL over the marts and the analyst views."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame
 
 from shoplake.marts.live import LiveMarts
 from shoplake.reports import views
-from shoplake.sources.parquet import LandedFiles
 
 # Where do churned repeat customers have trouble paying? An example of an analyst's statement.
 FAILED_PAYMENTS_BY_COUNTRY = """
@@ -28,38 +27,32 @@ GROUP BY country
 """
 
 
-def register_views(shop: LiveMarts) -> list[str]:
-    """Name every mart and analyst view whose tables have landed as a temporary view."""
-    marts = {
-        "customer_360": (
-            shop.customer_360,
-            ("customers", "orders", "payments", "support_tickets", "events"),
+def named_views(shop: LiveMarts) -> dict[str, Callable[[], DataFrame]]:
+    """The marts and analyst views by the names that SQL knows them under."""
+    raw = shop.raw
+    return {
+        "customer_360": shop.customer_360,
+        "customer_behavior": shop.customer_behavior,
+        "churn_training_dataset": shop.churn_training_dataset,
+        "product_performance": shop.product_performance,
+        "customer_summary": lambda: views.customer_summary(
+            raw("customers"), raw("orders"), raw("events")
         ),
-        "customer_behavior": (shop.customer_behavior, ("events",)),
-        "churn_training_dataset": (
-            shop.churn_training_dataset,
-            ("customers", "orders", "support_tickets", "events"),
+        "product_sales_view": lambda: views.product_sales(raw("products"), raw("order_items")),
+        "order_ops_overview": lambda: views.order_ops_overview(
+            raw("orders"), raw("payments"), raw("shipments")
         ),
-        "product_performance": (shop.product_performance, ("products", "order_items")),
     }
-    analyst_views = {
-        "customer_summary": (views.customer_summary, ("customers", "orders", "events")),
-        "product_sales_view": (views.product_sales, ("products", "order_items")),
-        "order_ops_overview": (views.order_ops_overview, ("orders", "payments", "shipments")),
-    }
-    landed = set(LandedFiles(shop.spark, shop.data_dir).table_names())
-    registered = []
-    for name, (build, tables) in (marts | analyst_views).items():
-        if landed.issuperset(tables):
-            rows = build() if name in marts else build(*map(shop.raw, tables))
-            rows.createOrReplaceTempView(name)
-            registered.append(name)
-    return registered
 
 
 def run_sql(
     shop: LiveMarts, statement: str, parameters: Mapping[str, Any] | None = None
 ) -> DataFrame:
-    """Run a query over those views. Spark binds ``:name`` parameters as values, never as text."""
-    register_views(shop)
+    """Run a query, with each of those names that it mentions set up as a temporary view.
+
+    Spark binds the ``:name`` parameters as values, never as text.
+    """
+    for name, build in named_views(shop).items():
+        if name in statement.lower():
+            build().createOrReplaceTempView(name)
     return shop.spark.sql(statement, args=dict(parameters or {}))

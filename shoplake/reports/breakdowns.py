@@ -36,7 +36,7 @@ def label_distribution(rows: DataFrame, label: str) -> DataFrame:
 
 
 def value_at_risk_by_country(mart: DataFrame, predictions: DataFrame) -> DataFrame:
-    """Per country, the customers whose latest real score predicts churn, and what they are worth."""
+    """Per country, the customers whose latest real score predicts churn, and their value."""
     scores = predictions.where(is_finite(F.col("score"))).select(
         "customer_id", "scored_at", "prediction_id", "score"
     )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.operators.ordering import top_k, top_k_per_group
+from shoplake.scratch import checkpointed
 
 
 def top_customers(mart: DataFrame, k: int) -> DataFrame:
@@ -25,11 +26,14 @@ def top_orders(orders: DataFrame, payments: DataFrame, shipments: DataFrame, k:
     first ``k`` payments and shipments. These are picked first, and no table is shuffled.
     """
     by_amount = [F.desc_nulls_last("total_amount"), "order_id"]
-    largest = orders.select("order_id", "status", "total_amount").orderBy(*by_amount).limit(k)
+    largest = checkpointed(
+        orders.select("order_id", "status", "total_amount").orderBy(*by_amount).limit(k)
+    )
 
     def first_statuses(rows: DataFrame, status: str) -> DataFrame:
         own = rows.join(F.broadcast(largest), "order_id", "left_semi").select("order_id", status)
-        return top_k_per_group(own, ["order_id"], [F.asc_nulls_last(status)], k).drop("place")
+        at_most_k_each = top_k_per_group(own, ["order_id"], [F.asc_nulls_last(status)], k)
+        return F.broadcast(at_most_k_each.drop("place"))
 
     shown = (
         largest.withColumnRenamed("status", "order_status")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shoplake.marts.behavior import event_counts
 from shoplake.marts.customers import completed_amount
-from shoplake.operators.rows import repeat_rows
+from shoplake.operators.rows import has_hot_key, repeat_rows, union_all
 
 _EXACT_TOTAL = "decimal(38,2)"
 
@@ -74,18 +74,22 @@ def product_sales(products: DataFrame, items: DataFrame) -> DataFrame:
 def order_ops_overview(orders: DataFrame, payments: DataFrame, shipments: DataFrame) -> DataFrame:
     """A row per order, payment and shipment, with a null status where the order has none.
 
-    Only the statuses are shown, so payments and shipments are joined as counts per status and the
-    rows are repeated afterwards. An order with very many of them cannot overload a join task.
+    Spark cannot split a hot key on the right of a left join. If an order has very many payments or
+    shipments, these are therefore joined as counts per status, and the rows repeated afterwards.
     """
-    paid = payments.groupBy("order_id", "payment_status").agg(F.count("*").alias("payments"))
-    sent = shipments.groupBy("order_id", "shipment_status").agg(F.count("*").alias("shipments"))
-    combinations = (
-        orders.withColumnRenamed("status", "order_status")
-        .join(paid, "order_id", "left")
-        .join(sent, "order_id", "left")
+
+    def joined(paid: DataFrame, sent: DataFrame) -> DataFrame:
+        renamed = orders.withColumnRenamed("status", "order_status")
+        return renamed.join(paid, "order_id", "left").join(sent, "order_id", "left")
+
+    if not has_hot_key(union_all([payments, shipments]), "order_id"):
+        return joined(payments, shipments).select(*ORDER_OPS_COLUMNS)
+    counted = joined(
+        payments.groupBy("order_id", "payment_status").agg(F.count("*").alias("payments")),
+        shipments.groupBy("order_id", "shipment_status").agg(F.count("*").alias("shipments")),
     )
     copies = _rows_joined("payments") * _rows_joined("shipments")
-    return repeat_rows(combinations, copies).select(*ORDER_OPS_COLUMNS)
+    return repeat_rows(counted, copies).select(*ORDER_OPS_COLUMNS)
 
 
 def _rows_joined(count: str) -> Column:

@@ -6,7 +6,7 @@ from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -79,7 +79,8 @@ def _footer_types(spark: SparkSession, path: str, names: list[str]) -> DataFrame
 
     def describe(uri: str) -> Iterator[dict[str, str]]:
         scheme, _, rest = uri.partition(":")
-        footer = pq.read_schema(unquote(rest) if scheme == "file" else uri.replace("s3a:", "s3:", 1))
+        source = unquote(rest) if scheme == "file" else uri.replace("s3a:", "s3:", 1)
+        footer = pq.read_schema(source)
         for name in names:
             found = "missing"
             if name in footer.names:
@@ -97,6 +98,20 @@ def _footer_types(spark: SparkSession, path: str, names: list[str]) -> DataFrame
 
 
 def write_sorted(rows: DataFrame, key: str, path: str) -> DataFrame:
-    """Overwrite a folder whose files, read in name order, ascend by ``key``; return its rows."""
-    rows.orderBy(key).write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    """Overwrite a folder whose files, read in name order, ascend by ``key``.
+
+    Returns the written rows with their ``row_position`` in that reading, from 1. That is a row's
+    place in its file plus the rows of the earlier files, so numbering moves only one count per
+    file; and the sort leaves no more files than the session has shuffle partitions.
+    """
+    rows.orderBy(key).write.mode("overwrite").option("maxRecordsPerFile", 0).parquet(path)
+    written = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    placed = written.withColumns(
+        {"_file": F.col("_metadata.file_name"), "_index": F.col("_metadata.row_index")}
+    )
+    before = F.sum("count").over(Window.orderBy("_file")) - F.col("count")
+    offsets = placed.groupBy("_file").count().select("_file", before.alias("_before"))
+    position = F.col("_before") + F.col("_index") + 1
+    return placed.join(F.broadcast(offsets), "_file").select(
+        position.alias("row_position"), *rows.columns
+    )

@@ -46,6 +46,9 @@ class _Pointer:
     recent: str | None = None
     keys: Sequence[str] = ()
 
+    def folders(self) -> set[str]:
+        return {self.bulk, self.recent} if self.recent else {self.bulk}
+
 
 class Table:
     """One stored table, known to SQL as ``name``."""
@@ -149,8 +152,7 @@ class Table:
     def unused_folders(self) -> list[str]:
         """Folders of replaced versions and failed writes, for a retention policy to expire."""
         written = {name for name in self.home.names() if name.startswith(OwnFolders.PREFIX)}
-        pointer = self._pointer()
-        return [(self.home / name).path for name in sorted(written - {pointer.bulk, pointer.recent})]
+        return [(self.home / name).path for name in sorted(written - self._pointer().folders())]
 
     def _pointer(self) -> _Pointer:
         saved = (self.home / _POINTER).read_json()
@@ -174,7 +176,8 @@ class Table:
         rows = rows.toDF(*(spelling.get(name.lower(), name) for name in rows.columns))
         subject = f"The batch for {self.name}"
         require_types(rows, pointer.columns, subject)
-        return conform(rows, {name: pointer.columns.get(name, kind) for name, kind in rows.dtypes}, subject)
+        types = {name: pointer.columns.get(name, kind) for name, kind in rows.dtypes}
+        return conform(rows, types, subject)
 
     def _write(self, rows: DataFrame) -> str:
         folder = self._own_folders.new()
@@ -186,7 +189,7 @@ class Table:
         previous = self._pointer() if self.exists() else pointer
         self._register(pointer)
         (self.home / _POINTER).write_json(asdict(pointer))
-        self._own_folders.remove_except({previous.bulk, previous.recent, pointer.bulk, pointer.recent})
+        self._own_folders.remove_except(previous.folders() | pointer.folders())
 
     def _register(self, pointer: _Pointer) -> None:
         """Give SQL the same rows as ``read``: as a table if they lie in one folder, else a view."""

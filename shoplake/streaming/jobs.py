@@ -25,7 +25,9 @@ def maintain_orders(changes: DataFrame, table: Table, every: str | None = None)
     return merge_into(table, changes, partial(merge_order_changes, table), every)
 
 
-def maintain_engagement(events: DataFrame, table: Table, every: str | None = None) -> StreamingQuery:
+def maintain_engagement(
+    events: DataFrame, table: Table, every: str | None = None
+) -> StreamingQuery:
     """Keep each customer's event counts current.
 
     The counts live in Spark's state, a row per customer. A batch upserts the changed customers'
@@ -50,7 +52,11 @@ def maintain_latest_scores(
 
 
 def score_checkouts(
-    events: DataFrame, features: DataFrame, model: ChurnModel, table: Table, every: str | None = None
+    events: DataFrame,
+    features: DataFrame,
+    model: ChurnModel,
+    table: Table,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Append a churn score for every checkout, from the customer's stored features."""
     checkouts = events.where(F.col("event_type") == "checkout")

@@ -14,8 +14,8 @@ from shoplake.sources.table import Table
 
 def append_to(table: Table, rows: DataFrame, every: str | None = None) -> StreamingQuery:
     """Append through Spark's file sink, whose log shows each batch's files exactly once."""
-    writer = rows.writeStream.format("parquet").option("path", table.stream_folder(dict(rows.dtypes)))
-    return _start(writer, table, every)
+    folder = table.stream_folder(dict(rows.dtypes))
+    return _start(rows.writeStream.format("parquet").option("path", folder), table, every)
 
 
 def merge_into(

@@ -25,12 +25,12 @@ AWKWARD_TEXT = (
     "dos\r\nline",
     "bare\rreturn",
     "#hash",
-    "Zoë",
-    "Zoë",
-    "Ａ",
+    "Zo\u00eb",
+    "Zoe\u0308",
+    "\uff21",
     "\U0001f600",
 )
-AMOUNTS = tuple(map(Decimal, ("-30.00", "-1.00", "0.00", "0.10", "0.20", "10.00", "19.99", "70.00")))
+AMOUNTS = tuple(map(Decimal, ("-30", "-1", "0", "0.10", "0.20", "10", "19.99", "70")))
 NOT_FINITE = (math.nan, math.inf, -math.inf)
 
 _DAYS_BACK = (-2, 0, 1, 7, 8, 14, 15, 29, 30, 31, 35, 36, 43, 44, 59, 60, 61, 90, 335, 355, 400)
@@ -129,9 +129,10 @@ def _order_item(dice: _Dice) -> dict:
 
 
 def _event(dice: _Dice) -> dict:
+    kinds = ("checkout", "page_view", "add_to_cart", "support_ticket", "search")
     return {
         "customer_id": dice.key(CUSTOMERS),
-        "event_type": dice.coded("checkout", "page_view", "add_to_cart", "support_ticket", "search"),
+        "event_type": dice.coded(*kinds),
         "event_ts": dice.moment(),
         "metadata": dice.maybe("{}"),
     }
@@ -191,7 +192,8 @@ def _request(dice: _Dice) -> dict:
 def _prediction(dice: _Dice) -> dict:
     experiment, run_name = dice.choice(("x", "x", "y")), dice.choice(("a", "a", "a", "B", "c", "d"))
     times = (datetime(2024, 1, 31, 23, 59), datetime(2024, 2, 1), datetime(2024, 2, 9, 12))
-    score = dice.maybe(-0.0, 0.0, 0.5, 0.5, 1.0, 1.5, *NOT_FINITE, *(dice.random() for _ in "abcde"))
+    ordinary = [dice.random() for _ in range(5)]
+    score = dice.maybe(-0.0, 0.0, 0.5, 0.5, 1.0, 1.5, *NOT_FINITE, *ordinary)
     return {
         "experiment": experiment,
         "run_name": run_name,
@@ -225,4 +227,5 @@ def _embedding(dice: _Dice) -> dict:
     vector = [dice.gauss(0, 1) for _ in range(64)]
     copies = [[0.5, -1.0] * 32] * 8 + [[1.0, -2.0] * 32]
     unusable = ([0.0] * 64, vector[1:], [], *([bad, *vector[1:]] for bad in (None, *NOT_FINITE)))
-    return {"embedding": dice.maybe(*[vector] * 14, *copies, *unusable), "label": dice.maybe(0, 1, 2)}
+    embedding = dice.maybe(*[vector] * 14, *copies, *unusable)
+    return {"embedding": embedding, "label": dice.maybe(0, 1, 2)}

@@ -20,7 +20,8 @@ def hours(count: float) -> datetime:
 
 def history(spark, versions, max_age=None) -> History:
     rows = spark.createDataFrame(versions, VERSIONS)
-    return History(rows, ["key"], "since", {"number": "number", "found": "value"}, max_age, "number")
+    columns = {"number": "number", "found": "value"}
+    return History(rows, ["key"], "since", columns, max_age, tie_break="number")
 
 
 @pytest.mark.parametrize("max_age", [None, timedelta(0), timedelta(hours=9)])

@@ -14,7 +14,7 @@ from shoplake.sources.table import Table
 from tests.support import make_data, plan_of, tuples
 
 VISITS = FeatureView("visits", "customer_id", timedelta(days=7), {"count": "bigint"})
-CALLS = FeatureView("calls", "customer_id", timedelta(days=1), {"count": "bigint", "topic": "string"})
+CALLS = FeatureView("calls", "customer_id", timedelta(1), {"count": "bigint", "topic": "string"})
 
 
 def day(number: int, month: int = 2) -> datetime:
@@ -53,6 +53,14 @@ def test_publishing_conforms_replaces_and_reports(spark, lake):
     assert tuples(stored) == [(None, day(2), 5)]
 
 
+def test_published_features_can_be_retrieved_until_they_expire(spark, lake):
+    store = OfflineStore(lake, [VISITS])
+    store.publish({VISITS: visits(spark, (1, day(2), 5))})
+    entities = visits(spark, *((1, day(number), 0) for number in (1, 2, 9, 10))).drop("count")
+    found = store.historical_features(entities, ["visits:count"], from_published=True)
+    assert [count for _, _, count in tuples(found)] == [None, 5, 5, None]
+
+
 def test_an_unfit_source_stops_publishing_before_any_write(spark, lake):
     store, good = OfflineStore(lake, [VISITS, CALLS]), visits(spark, (1, day(1), 1))
     with pytest.raises(SchemaError, match="calls lacks the columns: topic"):
@@ -73,7 +81,9 @@ def test_backfilling_one_month_again_replaces_only_that_snapshot(spark, tmp_path
     assert found == [(day(1, 1), 1), (day(1, 2), 2), (day(1, 3), 1)]
 
 
-@pytest.mark.parametrize("query", [queries.backfill_customer_behavior, queries.backfill_product_stats])
+@pytest.mark.parametrize(
+    "query", [queries.backfill_customer_behavior, queries.backfill_product_stats]
+)
 def test_backfilling_again_adds_no_rows(spark, messy_dir, lake, query):
     first = tuples(query(spark, messy_dir, lake_dir=lake.root.path))
     assert tuples(query(spark, messy_dir, lake_dir=lake.root.path)) == first
@@ -85,7 +95,7 @@ def test_month_starts_cross_the_turn_of_the_year():
 
 def test_a_span_of_history_prunes_the_other_periods(spark, lake):
     store = OfflineStore(lake, [VISITS])
-    store.replace_history(VISITS, visits(spark, *((1, day(15, month), month) for month in (1, 2, 3))))
+    store.store_history(VISITS, visits(spark, *((1, day(15, month), month) for month in (1, 2, 3))))
     rows = store.history(VISITS, (day(15), day(14, 3)))
     assert tuples(rows, "count") == [(2,)]
     assert "PartitionFilters: [isnotnull(period" in plan_of(rows)
@@ -93,7 +103,7 @@ def test_a_span_of_history_prunes_the_other_periods(spark, lake):
 
 def test_materializing_goes_on_from_the_stored_end(spark, lake, monkeypatch):
     rows = [(1, day(2), 1), (2, day(3), 2), (3, day(10), 3), (3, day(12), None), (None, day(9), 0)]
-    OfflineStore(lake, [VISITS]).replace_history(VISITS, visits(spark, *rows, (4, day(21), 9)))
+    OfflineStore(lake, [VISITS]).store_history(VISITS, visits(spark, *rows, (4, day(21), 9)))
 
     def run(end: datetime, start: datetime | None = None) -> list[tuple]:
         online = OnlineStore(lake, [VISITS])
@@ -114,7 +124,7 @@ def test_materializing_goes_on_from_the_stored_end(spark, lake, monkeypatch):
 
 def test_recency_buckets_and_logarithms_at_their_edges(spark):
     rows = spark.createDataFrame(
-        [(days, value, 0) for days, value in ((7, 0.0), (8, -1.0), (30, -2.0), (31, 0.0), (None, 0.0))],
+        [(7, 0.0, 0), (8, -1.0, 0), (30, -2.0, 0), (31, 0.0, 0), (None, 0.0, 0)],
         "days_since_last_order int, lifetime_value double, total_orders int",
     )
     shown = ("days_since_last_order", "recency_bucket", "log_lifetime_value")

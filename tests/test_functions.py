@@ -79,7 +79,8 @@ def test_normal_tail_matches_the_error_function(values):
 def test_kolmogorov_tail_matches_the_long_series_on_both_sides_of_one(values):
     tested = (0.1, 0.5, 0.999, 1.0, 1.3581, 3.0)
     series = [
-        2 * sum((-1) ** (k - 1) * math.exp(-2 * (k * x) ** 2) for k in range(1, 500)) for x in tested
+        2 * sum((-1) ** (k - 1) * math.exp(-2 * (k * x) ** 2) for k in range(1, 500))
+        for x in tested
     ]
     found = values(*(tails.kolmogorov_tail(number(x)) for x in tested))
     assert found == pytest.approx(series, rel=1e-12)

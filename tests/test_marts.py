@@ -135,8 +135,9 @@ def test_countries_come_by_falling_mean_value_rounded_half_up(shop):
 
 
 def test_sql_sees_every_mart_and_view_and_binds_parameters_as_values(shop):
-    assert len(adhoc.register_views(shop)) == 7
-    statement = "WITH c AS (SELECT * FROM customer_summary) SELECT 1 FROM c WHERE country = :country"
+    for name in adhoc.named_views(shop):
+        assert not adhoc.run_sql(shop, f"SELECT * FROM {name.upper()}").isEmpty()
+    statement = "WITH c AS (SELECT * FROM customer_360) SELECT 1 FROM c WHERE country = :country"
     assert adhoc.run_sql(shop, statement, {"country": "North"}).count() == 2
     assert adhoc.run_sql(shop, statement, {"country": "x' OR '1' = '1"}).count() == 0
 

@@ -22,7 +22,7 @@ def two_batches(spark, baseline, current, kind="double"):
 def gaps(baseline, current) -> tuple[np.ndarray, np.ndarray]:
     """All distinct values, and the gap between the two distribution functions at each."""
     values = np.union1d(baseline, current)
-    first, second = (np.searchsorted(np.sort(x), values, "right") / len(x) for x in (baseline, current))
+    first, second = (np.sort(x).searchsorted(values, "right") / len(x) for x in (baseline, current))
     return values, np.abs(first - second)
 
 

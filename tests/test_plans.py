@@ -60,7 +60,8 @@ def test_a_failed_model_keeps_its_table_and_skips_only_its_dependants(spark, sma
     statuses = unsuccessful(lake)
     assert statuses.pop("stg_payments") == "error"
     assert set(statuses.values()) == {"skipped"}
-    assert len(statuses.keys() - {"customer_360", "churn_training_dataset"}) == len(statuses) - 2 == 5
+    tests = {f"{test.kind}_{test.column}" for test in MART_TESTS}
+    assert statuses.keys() == {"customer_360", "churn_training_dataset", *tests}
     assert lake.analytics.table("stg_payments").read().count() == 3
     assert lake.analytics.table("product_performance").exists()
 
@@ -80,7 +81,7 @@ def test_nothing_is_published_when_a_test_fails(spark, small_dir, lake):
     assert not any(place.exists() for place in (lake.features, lake.models, lake.manifest))
 
 
-def test_a_stopped_run_resumes_and_a_second_run_changes_nothing(spark, small_dir, lake, monkeypatch):
+def test_a_stopped_run_resumes_and_a_rerun_changes_nothing(spark, small_dir, lake, monkeypatch):
     builds = []
     build, publish = daily.build_and_test, daily.publish_and_train
     monkeypatch.setattr(daily, "build_and_test", lambda *given: builds.append(build(*given)))
@@ -121,7 +122,8 @@ def test_a_task_is_retried_once_and_another_date_starts_anew(spark, small_dir, l
 
 
 def test_publishing_and_training_logs_a_good_run_and_a_manifest(spark, sample_dir, lake):
-    (run,) = queries.publish_features_and_train(spark, sample_dir, lake_dir=lake.root.path).collect()
+    logged = queries.publish_features_and_train(spark, sample_dir, lake_dir=lake.root.path)
+    (run,) = logged.collect()
     assert (run.num_trees, run.max_depth) == (20, 5)
     assert run.usable_rows == run.train_rows + run.test_rows == 1200 - run.rejected_rows
     assert run.usable_rows == read_scored_dataset(lake).count()

@@ -44,7 +44,8 @@ SUITE = Suite(
 def audited(spark, ids: list, kind: str = "bigint") -> list[tuple]:
     child = spark.createDataFrame([(each,) for each in ids], f"id {kind}")
     parent = spark.createDataFrame([(1,), (1,), (64,), (None,)], f"id {kind}")
-    return tuples(audit({"child": child, "parent": parent}, CONSTRAINTS).drop("table_name", "column_name"))
+    report = audit({"child": child, "parent": parent}, CONSTRAINTS)
+    return tuples(report.drop("table_name", "column_name"))
 
 
 @pytest.mark.parametrize("kind", ["bigint", "int", "string"])

@@ -10,10 +10,12 @@ from shoplake.sources.schemas import DATASETS, ddl
 from tests.support import assert_same_rows
 
 ROW = "[30, 2, 1.5e2, 75.0, -1, 0, 0, 0.25]"
+NOT_NUMBERS = ("null", '"30"', '"NaN"', "NaN", "Infinity", "1e999", "true", "[30]", "{}", "030")
 
 
 def payload(data: str = f"[{ROW}]", shape: str = "[1, 8]", datatype: str = '"FP64"') -> str:
-    return f'{{"inputs": [{{"name": "x", "data": {data}, "shape": {shape}, "datatype": {datatype}}}]}}'
+    tensor = f'{{"name": "x", "data": {data}, "shape": {shape}, "datatype": {datatype}}}'
+    return f'{{"inputs": [{tensor}]}}'
 
 
 GOOD = payload()
@@ -57,10 +59,7 @@ INVALID = [
     payload(f"[{ROW}, null]", "[2, 8]"),
     payload(f"[{ROW.replace('30, ', '')}]"),
     *(payload(shape=shape) for shape in ("[2, 8]", "[8]", "[1, 8, 1]", '["1", 8]', "null", "8")),
-    *(
-        payload(f"[{ROW.replace('30', value)}]")
-        for value in ("null", '"30"', '"NaN"', "NaN", "Infinity", "1e999", "true", "[30]", "{}", "030")
-    ),
+    *(payload(f"[{ROW.replace('30', value)}]") for value in NOT_NUMBERS),
 ]
 
 
@@ -73,7 +72,7 @@ def feature_lists(text: str | None) -> list[list[float]] | None:
     try:
         (tensor,) = json.loads(text, parse_constant=int)["inputs"]
         data = tensor["data"]
-        rows_fit = all(type(row) is list and len(row) == 8 and all(map(is_number, row)) for row in data)
+        rows_fit = all(len(row) == 8 and all(map(is_number, row)) for row in data)
         if data and rows_fit and tensor["datatype"] == "FP64" and tensor["shape"] == [len(data), 8]:
             return [list(map(float, row)) for row in data]
     except (TypeError, ValueError, KeyError):

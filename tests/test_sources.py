@@ -4,6 +4,7 @@ import uuid
 from datetime import datetime
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -17,11 +18,12 @@ from shoplake.sources.catalog import CatalogTables
 from shoplake.sources.csv import read_snapshot, write_snapshot
 from shoplake.sources.jdbc import Database, Ranges
 from shoplake.sources.lake import Lake
+from shoplake.sources.parquet import write_sorted
 from shoplake.sources.schemas import SHOP_TABLES
 from tests.messy_shop import AWKWARD_TEXT
-from tests.support import plan_of, tuples
+from tests.support import configured, plan_of, tuples
 
-TRICKY_TEXT = st.text(st.sampled_from(' ",\\\n\r\t#\0﻿ a') | st.characters(codec="utf-8"))
+TRICKY_TEXT = st.text(st.sampled_from(' ",\\\n\r\t#\0\ufeff\u2028a') | st.characters(codec="utf-8"))
 
 
 @settings(max_examples=8, deadline=None, database=None)
@@ -29,7 +31,8 @@ TRICKY_TEXT = st.text(st.sampled_from(' ",\\\n\r\t#\0﻿ a') | st.characters(c
 def test_any_text_survives_a_snapshot(spark, texts):
     texts = [*texts, *AWKWARD_TEXT, "long " * 300_000]
     data = [(text, number, text) for number, text in enumerate(texts)]
-    rows, folder = spark.createDataFrame(data, "first string, id int, last string"), Lake(spark).root
+    rows = spark.createDataFrame(data, "first string, id int, last string")
+    folder = Lake(spark).snapshots
     write_snapshot(rows, folder, "texts")
     assert tuples(read_snapshot(folder, "texts", rows.schema)) == tuples(rows)
 
@@ -123,3 +126,14 @@ def test_the_clusters_own_scratch_folder_is_used():
 def test_a_cluster_never_falls_back_to_a_folder_on_one_machine():
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         shared_folder(session_on("yarn", {}))
+
+
+def test_a_sorted_export_ascends_through_its_files_in_name_order(spark, tmp_path):
+    shuffled = spark.range(5000).orderBy(F.xxhash64("id")).repartition(3)
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        write_sorted(spark.range(-9, 0), "id", str(tmp_path))
+        numbered = write_sorted(shuffled, "id", str(tmp_path))
+    files = sorted(tmp_path.glob("*.parquet"))
+    assert len(files) > 1
+    assert [n for file in files for n in pq.read_table(file)["id"].to_pylist()] == list(range(5000))
+    assert tuples(numbered) == [(number + 1, number) for number in range(5000)]

@@ -74,7 +74,8 @@ def test_each_checkout_gets_its_customers_batch_score(spark, sample_dir, tmp_pat
 def test_each_request_is_answered_once_with_its_batch_predictions(spark, messy_dir, tmp_path):
     query = queries.stream_score_requests
     stored = drain_with_interruptions(spark, query, "inference_requests", messy_dir, tmp_path)
-    instances = ml_queries.score_inference_requests(spark, messy_dir, lake_dir=str(tmp_path / "lake"))
+    lake_dir = str(tmp_path / "lake")
+    instances = ml_queries.score_inference_requests(spark, messy_dir, lake_dir=lake_dir)
     answers = defaultdict(list)
     for row in instances.orderBy("instance_index").collect():
         answers[row.request_id, row.is_valid, row.error] += [row.prediction] * row.is_valid

@@ -33,7 +33,7 @@ def held(table: Table) -> list[tuple]:
 
 
 def failing(rows):
-    return rows.withColumn("id", F.when(F.col("id") < 7, F.col("id")).otherwise(F.raise_error("boom")))
+    return rows.withColumn("id", F.expr("IF(id < 7, id, raise_error('boom'))"))
 
 
 def test_reading_a_table_that_was_never_built_says_so(table):
@@ -76,11 +76,14 @@ def test_an_incompatible_batch_is_refused_whole(spark, table):
 
 
 @pytest.mark.parametrize("compaction_bytes", [table_module.COMPACTION_BYTES, 0])
-def test_upserts_in_any_order_end_in_the_newest_versions(spark, table, monkeypatch, compaction_bytes):
+def test_upserts_in_any_order_end_in_the_newest_versions(
+    spark, table, monkeypatch, compaction_bytes
+):
     monkeypatch.setattr(table_module, "COMPACTION_BYTES", compaction_bytes)
     dice = random.Random(5)
+    keys, values = [None, *range(12)], [None, "a", "b"]
     versions = [
-        (dice.choice([None, *range(12)]), number, dice.choice([None, "a", "b"]), dice.random() < 0.3)
+        (dice.choice(keys), number, dice.choice(values), dice.random() < 0.3)
         for number in dice.sample(range(48), 48)
     ]
     newest = {}

@@ -16,7 +16,6 @@ from shoplake.ml.registry import ModelRegistry
 from shoplake.ml.requests import named_features
 from shoplake.ml.runs import TrainingLog
 from shoplake.ml.training import read_scored_dataset, served_model
-from shoplake.sources.lake import Lake
 from tests.support import by_key, tuples
 
 SCORES = ("customer_id", "prediction", PROBABILITY)
@@ -54,7 +53,8 @@ def test_a_loaded_model_scores_exactly_as_before_it_was_saved(trained_lake, data
     assert model.features == list(MODEL_FEATURES)
     assert model.forest == Forest(20, 5, 42)
     scored = model.score(dataset.select(*reversed(dataset.columns)))
-    assert tuples(scored.where("scored"), *SCORES) == tuples(read_scored_dataset(trained_lake), *SCORES)
+    exported = read_scored_dataset(trained_lake)
+    assert tuples(scored.where("scored"), *SCORES) == tuples(exported, *SCORES)
     assert set(tuples(scored.where("NOT scored"), "age", *SCORES[1:])) == {(None, None, None)}
 
 
