@@ -1,8 +1,6 @@
 """Reducing versions of a row to the newest one."""
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,12 +15,3 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]
     others = [name for name in rows.columns if name not in keys]
     newest = F.max_by(F.struct(*others), F.struct(*order_by)).alias("_newest")
     return rows.groupBy(*keys).agg(newest).select(*keys, "_newest.*").select(*rows.columns)
-
-
-def matching(
-    rows: DataFrame, others: DataFrame, keys: Sequence[str], keep: bool = True
-) -> DataFrame:
-    """The rows whose key occurs in ``others`` or, without ``keep``, doesn't. Null is a key too."""
-    theirs = others.select(*(F.col(key).alias(f"_other_{key}") for key in keys))
-    same_key = reduce(operator.and_, (F.col(k).eqNullSafe(F.col(f"_other_{k}")) for k in keys))
-    return rows.join(theirs, same_key, "left_semi" if keep else "left_anti")

@@ -10,8 +10,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 COPIES_PER_CHUNK = 10_000
-HOT_KEY_ROWS = 1_000
-_HOT_KEY_SAMPLES = 10
 
 
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
@@ -39,15 +37,6 @@ def table_row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def has_hot_key(rows: DataFrame, key: str) -> bool:
-    """Whether some non-null key seems to have ``HOT_KEY_ROWS`` rows or more.
-
-    This looks at a sample, so use it only to choose between plans that give the same result.
-    """
-    sample = rows.select(key).dropna().sample(_HOT_KEY_SAMPLES / HOT_KEY_ROWS, seed=0)
-    return sample.groupBy(key).count().where(F.col("count") >= _HOT_KEY_SAMPLES).count() > 0
-
-
 def repeat_rows(rows: DataFrame, copies: Column, chunk: int = COPIES_PER_CHUNK) -> DataFrame:
     """Emit each row ``copies`` times.
 

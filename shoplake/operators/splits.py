@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from shoplake.defaults import SEED
 from shoplake.functions.numeric import seeded_draw
+from shoplake.operators.joins import broadcast_if_few
 from shoplake.operators.ordering import with_position
-from shoplake.scratch import checkpointed
 
 TRAIN, TEST = "train", "test"
 TEST_SHARE = 0.3
@@ -34,12 +34,11 @@ def stratified_split(
     counted = rows.groupBy(label).agg(
         F.count("*").alias("class_rows"), held_out.alias("class_test_rows")
     )
-    # Joining on a struct lets a null label be a class too. The sizes are checkpointed so that the
-    # join has a plain input, which adaptive execution can broadcast or split for a hot label.
-    sizes = checkpointed(counted).withColumn("_class", F.struct(label)).drop(label)
+    # Joining on a struct lets a null label be a class too.
+    sizes = counted.withColumn("_class", F.struct(label)).drop(label)
     return (
         with_position(drawn, ["_draw", key], group_by=[label])
-        .join(sizes, "_class")
+        .join(broadcast_if_few(sizes), "_class")
         .withColumn("split", _side(F.col("row_position") <= F.col("class_test_rows")))
         .select(*rows.columns, "class_rows", "class_test_rows", "split")
     )

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from shoplake.marts.behavior import event_counts
 from shoplake.marts.customers import completed_amount
-from shoplake.operators.rows import has_hot_key, repeat_rows, union_all
+from shoplake.operators.joins import has_hot_key
+from shoplake.operators.rows import repeat_rows, union_all
 
 _EXACT_TOTAL = "decimal(38,2)"
 

@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.errors import MissingTablesError, ShoplakeError
-from shoplake.operators.latest import latest_per_key, matching
+from shoplake.operators.joins import anti_join, semi_join
+from shoplake.operators.latest import latest_per_key
 from shoplake.operators.rows import labelled, union_all
 from shoplake.sources.entries import declare_table, declare_view
 from shoplake.sources.files import Location, OwnFolders
@@ -117,7 +118,7 @@ class Table:
             versions.append(labelled(self._scan(pointer, pointer.recent), _arrival=1))
         if order_by:
             ordered = self._scan(pointer, pointer.bulk).select(*keys, *order_by)
-            rivals = matching(
+            rivals = semi_join(
                 ordered.dropna("all", subset=order_by), rows.select(*keys).distinct(), keys
             )
             versions.append(labelled(rivals, _arrival=0))
@@ -168,7 +169,7 @@ class Table:
         if not pointer.recent:
             return bulk
         recent = self._scan(pointer, pointer.recent)
-        return matching(bulk, recent, pointer.keys, keep=False).unionByName(recent)
+        return anti_join(bulk, recent, pointer.keys).unionByName(recent)
 
     def _fitted(self, rows: DataFrame, pointer: _Pointer) -> DataFrame:
         """``rows`` with the spelling and the types that its columns have in the table."""

@@ -16,8 +16,9 @@ from shoplake.ingest.orders import merge_order_changes
 from shoplake.marts.behavior import engagement
 from shoplake.ml.model import PROBABILITY, ChurnModel
 from shoplake.ml.requests import respond
+from shoplake.operators.joins import broadcast_if_few
 from shoplake.sources.table import Table
-from shoplake.streaming.sinks import append_to, merge_into
+from shoplake.streaming.sinks import append_once, merge_into
 
 
 def maintain_orders(changes: DataFrame, table: Table, every: str | None = None) -> StreamingQuery:
@@ -58,29 +59,29 @@ def score_checkouts(
     table: Table,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Append a churn score for every checkout, from the customer's stored features."""
+    """Append a churn score for every checkout, from the customer's stored features.
+
+    A batch's customers are picked out of the feature table while it is scanned, so that large table
+    is not shuffled for every batch, and each customer is scored once.
+    """
+
+    def score(batch: DataFrame) -> DataFrame:
+        customers = broadcast_if_few(batch.select("customer_id").distinct())
+        scores = model.score(features.join(customers, "customer_id", "left_semi"))
+        return (
+            batch.join(scores, "customer_id", "left")
+            .select(*batch.columns, "scored", "prediction", PROBABILITY)
+            .fillna(False, "scored")
+        )
+
     checkouts = events.where(F.col("event_type") == "checkout")
-    scores = model.score(checkouts.join(features, "customer_id", "left")).select(
-        "event_id", "customer_id", "event_ts", "scored", "prediction", PROBABILITY
+    return append_once(
+        table, checkouts.select("event_id", "customer_id", "event_ts"), "event_id", score, every
     )
-    return append_to(table, scores, every)
 
 
 def answer_requests(
     requests: DataFrame, model: ChurnModel, table: Table, every: str | None = None
 ) -> StreamingQuery:
-    """Append one response per request, however often and however late it arrives.
-
-    The stored responses say what has been answered, which covers a repeated batch as well as a
-    repeated request, and needs no state that grows for ever. Only those within the batch's range
-    of ids are read.
-    """
-
-    def answer(batch: DataFrame) -> None:
-        if table.exists():
-            lowest, highest = batch.agg(F.min("request_id"), F.max("request_id")).first()
-            answered = table.read().where(F.col("request_id").between(lowest, highest))
-            batch = batch.dropDuplicates(["request_id"]).join(answered, "request_id", "left_anti")
-        table.append(respond(model, batch))
-
-    return merge_into(table, requests, answer, every)
+    """Append one response per request, however often and however late it arrives."""
+    return append_once(table, requests, "request_id", partial(respond, model), every)

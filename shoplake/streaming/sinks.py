@@ -7,6 +7,7 @@ looks for new input at that interval; without, it stops once it has caught up.
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shoplake.sources.table import Table
@@ -29,6 +30,35 @@ def merge_into(
     return _start(writer, table, every)
 
 
+def append_once(
+    table: Table,
+    rows: DataFrame,
+    key: str,
+    process: Callable[[DataFrame], DataFrame],
+    every: str | None = None,
+) -> StreamingQuery:
+    """Append what ``process`` makes of each batch's rows whose ``key`` the table doesn't have yet.
+
+    The table itself says what has been done. That covers a repeated batch as well as a repeated
+    row, however late, without state that grows for ever. Only the stored keys within the batch's
+    range are read, and as ids follow arrival those are few.
+    """
+
+    def append_new(batch: DataFrame) -> None:
+        new = batch.dropDuplicates([key])
+        if table.exists():
+            lowest, highest = batch.agg(F.min(key), F.max(key)).first()
+            done = table.read().where(F.col(key).between(lowest, highest))
+            new = new.join(done, key, "left_anti")
+        new.persist()
+        try:
+            table.append(process(new))
+        finally:
+            new.unpersist()
+
+    return merge_into(table, rows, append_new, every)
+
+
 def _start(writer: DataStreamWriter, table: Table, every: str | None) -> StreamingQuery:
     writer = writer.option("checkpointLocation", (table.home / "_checkpoint").path)
     trigger = {"processingTime": every} if every else {"availableNow": True}
