@@ -114,7 +114,7 @@ def drift_report(counts: DataFrame) -> DataFrame:
         measured.select(*_SIZES, method.alias("method"), score.alias("score"))
         .withColumns({"threshold": threshold, "drifted": drifted.eqNullSafe(True)})
         .agg(
-            F.collect_list(F.struct("*")).alias("columns"),
+            F.sort_array(F.collect_list(F.struct("*"))).alias("columns"),
             F.avg(F.col("drifted").cast("int")).alias("drifted_share"),
         )
         .select(F.inline("columns"), "drifted_share")

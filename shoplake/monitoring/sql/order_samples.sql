@@ -1,11 +1,10 @@
-SELECT column_name, order_date < TIMESTAMP '2024-01-01' AS in_baseline, value::DOUBLE AS value
+SELECT
+    column_name,
+    order_date < TIMESTAMP '2024-01-01' AS in_baseline,
+    if(order_date IS NULL, NULL, number::DOUBLE) AS value
 FROM (
     SELECT 'total_amount', order_date, total_amount FROM raw_orders
     UNION ALL
-    SELECT 'quantity', order_date, quantity
-    FROM raw_order_items JOIN raw_orders USING (order_id)
-    UNION ALL
-    SELECT 'unit_price', order_date, unit_price
-    FROM raw_order_items JOIN raw_orders USING (order_id)
-) cells(column_name, order_date, value)
-WHERE order_date IS NOT NULL
+    SELECT unnest(['quantity', 'unit_price']), order_date, unnest([quantity, unit_price])
+    FROM raw_order_items LEFT JOIN raw_orders USING (order_id)
+) cells(column_name, order_date, number)

@@ -46,6 +46,7 @@ def build_and_test(lake: Lake, source: TableSource, snapshot_date: date) -> Data
     has a row per model, with its stored rows, and per test, with its failures. It is stored before
     a ``BuildError`` reports any model or test that failed.
     """
+    analytics = lake.analytics
     built: dict[str, DataFrame] = {}
     errors: list[Exception] = []
 
@@ -54,7 +55,7 @@ def build_and_test(lake: Lake, source: TableSource, snapshot_date: date) -> Data
             return "model", model.name, None, "skipped"
         try:
             rows = model.select(*(built[name] for name in model.inputs))
-            built[model.name] = lake.analytics.table(model.name).replace(rows)
+            built[model.name] = analytics.table(model.name).replace(rows)
         except Exception as error:
             logger.exception("Could not build %s", model.name)
             errors.append(error)

@@ -69,8 +69,8 @@ def stored_outputs(lake: Lake) -> DataFrame:
 def _with_one_retry(name: str, task: Callable[[], object], retry_seconds: float) -> None:
     try:
         task()
-    except Exception:
-        logger.exception("The task %s failed and is tried again in %g s", name, retry_seconds)
+    except Exception as error:
+        logger.warning("The task %s is tried again in %g s after: %s", name, retry_seconds, error)
         time.sleep(retry_seconds)
         task()
 
