@@ -24,6 +24,7 @@ from shoplake.marts.behavior import EVENT_COUNTS, event_counts, with_checkout_ra
 from shoplake.marts.customers import ORDER_MEASURES, completed_amount
 from shoplake.marts.live import LiveMarts
 from shoplake.marts.products import SALES_TOTALS, sales_totals, with_revenue
+from shoplake.operators.joins import lookup_join
 
 BACKFILL_MONTHS = 12
 TRAILING_COUNTS = ("page_views_30d", "add_to_cart_30d", "checkout_events_30d")
@@ -121,7 +122,7 @@ def product_stats_history(products: DataFrame, items: DataFrame, orders: DataFra
     )
     so_far = _so_far("product_id", STAMP)
     totals = (
-        items.join(dated, "order_id")
+        lookup_join(items, dated, "order_id", "inner")
         .groupBy("product_id", STAMP)
         .agg(*sales_totals())
         .withColumns({name: F.sum(name).over(so_far) for name in SALES_TOTALS})

@@ -2,12 +2,14 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.features.offline import OfflineStore
 from shoplake.features.views import STAMP, VIEWS, FeatureView, resolve, stamped_within
+from shoplake.operators.joins import lookup_join
 from shoplake.sources.files import Location
 from shoplake.sources.lake import Lake
 
@@ -57,11 +59,20 @@ class OnlineStore:
 
     def lookup(self, entities: DataFrame, selectors: Sequence[str]) -> DataFrame:
         """Add the served ``view:feature`` values to each row; null for a key that isn't held."""
-        for view, columns in resolve(selectors, entities.columns, self._tables).items():
+        resolved = resolve(selectors, entities.columns, self._tables)
+        # Views of the same entity are joined first, so the rows are shuffled once per entity.
+        by_key: dict[str, DataFrame] = {}
+        for view, columns in resolved.items():
             wanted = [F.col(feature).alias(name) for name, feature in columns.items()]
             served = self.latest(view).select(view.key, *wanted)
-            entities = entities.join(served, view.key, "left").select(*entities.columns, *columns)
-        return entities
+            if view.key in by_key:
+                served = served.join(by_key[view.key], view.key, "full")
+            by_key[view.key] = served
+
+        found = entities
+        for key, served in by_key.items():
+            found = lookup_join(found, served, key)
+        return found.select(*entities.columns, *chain.from_iterable(resolved.values()))
 
     def _progress(self, view: FeatureView) -> Location:
         return self._tables[view].home / "_materialized.json"

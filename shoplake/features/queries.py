@@ -22,6 +22,7 @@ from shoplake.features.views import (
     STAMP,
     VIEWS,
     FeatureView,
+    resolve,
     stack,
     stamped_within,
 )
@@ -29,6 +30,7 @@ from shoplake.marts.customers import MODEL_FEATURES
 from shoplake.marts.live import LiveMarts
 from shoplake.operators import neighbors
 from shoplake.operators.asof import History, as_of_join
+from shoplake.operators.joins import lookup_join
 from shoplake.operators.rows import union_all
 from shoplake.scratch import checkpointed
 from shoplake.session import run_concurrently
@@ -142,7 +144,7 @@ def historical_features(
     orders = shop.staged("orders").select(
         "order_id", "customer_id", F.col("order_date").alias(STAMP)
     )
-    store = backfill(Lake(spark, lake_dir), shop, _CUSTOMER_VIEWS)
+    store = backfill(Lake(spark, lake_dir), shop, list(resolve(features, orders.columns)))
     return store.historical_features(orders, features)
 
 
@@ -155,12 +157,11 @@ def order_line_features(
 ) -> DataFrame:
     """Every order line with the features of its product and its customer at the order's time."""
     shop = LiveMarts(spark, data_dir)
-    lines = (
-        shop.staged("order_items")
-        .join(shop.staged("orders").withColumnRenamed("order_date", STAMP), "order_id", "left")
-        .select("item_id", "product_id", "customer_id", STAMP, "unit_price")
+    orders = shop.staged("orders").withColumnRenamed("order_date", STAMP)
+    lines = lookup_join(shop.staged("order_items"), orders, "order_id").select(
+        "item_id", "product_id", "customer_id", STAMP, "unit_price"
     )
-    store = backfill(Lake(spark, lake_dir), shop, [PRODUCT_STATS, CUSTOMER_STATS])
+    store = backfill(Lake(spark, lake_dir), shop, list(resolve(features, lines.columns)))
     return store.historical_features(checkpointed(lines), features)
 
 

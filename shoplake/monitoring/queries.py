@@ -16,6 +16,7 @@ from shoplake.ml.runs import RUN_KEY, distinct_predictions
 from shoplake.monitoring import batches, drift, profiling, sketches
 from shoplake.monitoring.batches import BATCH
 from shoplake.monitoring.distributions import binned, category_counts, number_counts, shares
+from shoplake.operators.joins import lookup_join
 from shoplake.operators.rows import union_all
 from shoplake.scratch import checkpointed
 from shoplake.sources.parquet import read_dataset
@@ -99,7 +100,7 @@ def wasserstein_drift(
     """How far order amounts, line quantities and line prices have moved since a date."""
     raw = LiveMarts(spark, data_dir).raw
     orders = batches.split_at(raw("orders"), "order_date", cutoff)
-    lines = raw("order_items").join(orders, "order_id")
+    lines = lookup_join(raw("order_items"), orders, "order_id", "inner")
     counts = [
         number_counts(orders, ["total_amount"]),
         number_counts(lines, ["quantity", "unit_price"]),

@@ -11,10 +11,9 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType
 
 from shoplake.operators.latest import latest_per_key
-from shoplake.operators.rows import union_all
+from shoplake.operators.rows import row_hash, union_all
 from shoplake.operators.slices import MAX_SLICES, SLICE, Slices
 
 
@@ -49,8 +48,7 @@ def as_of_join(requests: DataFrame, time: str, *histories: History) -> DataFrame
     """
     # ``_request`` is null on versions, which so sort before the requests of their instant. On
     # requests it is a hash, by which those with one key and time can still be cut into slices.
-    hashable = [field.name for field in requests.schema if isinstance(field.dataType, AtomicType)]
-    marked = requests.withColumn("_request", F.pmod(F.xxhash64(*hashable), MAX_SLICES))
+    marked = requests.withColumn("_request", F.pmod(row_hash(requests), MAX_SLICES))
     joined = marked
     for history in histories:
         if clashes := sorted(set(history.columns) & set(joined.columns)):

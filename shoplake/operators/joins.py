@@ -1,4 +1,4 @@
-"""Small helpers for joins."""
+"""Joins that hold up when a key is hot or one side is small."""
 
 import operator
 from collections.abc import Sequence
@@ -7,10 +7,43 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplake.operators.rows import row_hash
+
 MAX_BROADCAST_ROWS = 1_000_000
 
-HOT_KEY_ROWS = 1_000
-_HOT_KEY_SAMPLES = 10
+# A key is hot from this many rows on. Only the hottest are treated here; should a lesser one still
+# make an oversized partition, adaptive execution splits that.
+HOT_KEY_ROWS = 2_000
+MAX_HOT_KEYS = 100
+_SAMPLE_SHARE = 0.01
+
+
+def lookup_join(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """Join rows that must all be kept apart to a table that has one row per key.
+
+    The rows of a hot key are salted with a hash of their content, so they should include an id, and
+    the table's row for that key is copied to every salt. All other keys join as usual. ``how`` is
+    any join that does not keep the table's unmatched rows.
+    """
+    hot = hot_keys(rows, key)
+    if not hot:
+        return rows.join(table, key, how)
+    ways = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    is_hot = F.col(key).isin(hot)
+    salt = F.when(is_hot | F.col(key).isNull(), F.pmod(row_hash(rows), ways)).otherwise(0)
+    salts = F.sequence(F.lit(0), F.when(is_hot, ways - 1).otherwise(0).cast("bigint"))
+    copied = table.withColumn("_salt", F.explode(salts))
+    return rows.withColumn("_salt", salt).join(copied, [key, "_salt"], how).drop("_salt")
+
+
+def hot_keys(rows: DataFrame, key: str) -> list:
+    """The hottest values of a column, which can include null.
+
+    They are found in a sample, so use them only to choose between plans with the same result.
+    """
+    counts = rows.select(key).sample(_SAMPLE_SHARE, seed=0).groupBy(key).count()
+    frequent = counts.where(F.col("count") >= HOT_KEY_ROWS * _SAMPLE_SHARE)
+    return [value for value, _ in frequent.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
 
 
 def broadcast_if_few(rows: DataFrame) -> DataFrame:
@@ -22,15 +55,6 @@ def broadcast_if_few(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
 
 
-def has_hot_key(rows: DataFrame, key: str) -> bool:
-    """Whether some non-null key seems to have ``HOT_KEY_ROWS`` rows or more.
-
-    This looks at a sample, so use it only to choose between plans that give the same result.
-    """
-    sample = rows.select(key).dropna().sample(_HOT_KEY_SAMPLES / HOT_KEY_ROWS, seed=0)
-    return sample.groupBy(key).count().where(F.col("count") >= _HOT_KEY_SAMPLES).count() > 0
-
-
 def semi_join(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``others``, null being a key like any other."""
     return _filter_by(rows, others, keys, "left_semi")

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import AtomicType, StructType
 
 COPIES_PER_CHUNK = 10_000
 
@@ -29,6 +29,11 @@ def labelled(rows: DataFrame, /, **labels: object) -> DataFrame:
     return rows.select(*(F.lit(value).alias(name) for name, value in labels.items()), "*")
 
 
+def row_hash(rows: DataFrame) -> Column:
+    """A hash of a row's plain columns. Unlike ``rand``, it is the same when a task runs again."""
+    return F.xxhash64(*(each.name for each in rows.schema if isinstance(each.dataType, AtomicType)))
+
+
 def table_row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """``table_name`` and ``row_count`` for each table, empty ones included."""
     return union_all(

@@ -64,14 +64,14 @@ class Slices:
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add each row's slice number by a binary search that settles one bit per step."""
-        key = F.struct(*self.sort_key.names)
-        rows = rows.withColumn(SLICE, F.lit(0))
+        rows = rows.withColumns({"_key": F.struct(*self.sort_key.names), SLICE: F.lit(0)})
         width = len(self.bounds) + 1
         while width > 1:
             middle = F.get(self._literal(self.bounds[width // 2 - 1 :: width]), F.col(SLICE))
-            rows = rows.withColumn(SLICE, 2 * F.col(SLICE) + F.when(key >= middle, 1).otherwise(0))
+            upper_half = F.when(F.col("_key") >= middle, 1).otherwise(0)
+            rows = rows.withColumn(SLICE, 2 * F.col(SLICE) + upper_half)
             width //= 2
-        return rows
+        return rows.drop("_key")
 
     def starts(self, spark: SparkSession) -> DataFrame:
         """One row per slice but the first: its number and the sort key at which it starts."""

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from shoplake.operators.joins import lookup_join
+
 
 def not_null_failures(rows: DataFrame, row_id: str, columns: Sequence[str]) -> DataFrame:
     """``column_name`` and ``row_id`` of every null in the given columns, found in one scan."""
@@ -50,15 +52,12 @@ def accepted_values_failures(rows: DataFrame, column: str, accepted: Sequence) -
 def orphan_rows(
     children: DataFrame, row_id: str, foreign_key: str, parents: DataFrame, parent_key: str
 ) -> DataFrame:
-    """``row_id`` and ``missing_key`` of every child whose non-null key has no parent.
-
-    Both sides reach the join unaggregated, which lets adaptive execution split a hot key.
-    """
+    """``row_id`` and ``missing_key`` of every child whose non-null key has no parent."""
     keyed = children.where(F.col(foreign_key).isNotNull()).select(
         F.col(row_id).alias("row_id"), F.col(foreign_key).alias("missing_key")
     )
     known = parents.select(F.col(parent_key).alias("missing_key"))
-    return keyed.join(known, "missing_key", "left_anti").select("row_id", "missing_key")
+    return lookup_join(keyed, known, "missing_key", "left_anti").select("row_id", "missing_key")
 
 
 def _frequencies(rows: DataFrame, column: str) -> DataFrame:

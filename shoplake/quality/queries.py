@@ -9,10 +9,11 @@ from shoplake.marts.customers import churn_training_dataset
 from shoplake.marts.live import LiveMarts
 from shoplake.operators.rows import labelled, union_all
 from shoplake.quality import checks, rules
-from shoplake.quality.constraints import Constraint, audit
+from shoplake.quality.constraints import Constraint, ForeignKey, audit
 from shoplake.quality.expectations import validate
 from shoplake.quality.snapshots import validate_snapshots
 from shoplake.scratch import checkpointed
+from shoplake.session import run_concurrently
 from shoplake.sources.lake import Lake
 from shoplake.sources.parquet import read_dataset
 
@@ -48,12 +49,13 @@ def accepted_values_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw rows whose foreign key points to no parent row."""
-    failures = []
-    for rule in rules.FOREIGN_KEYS:
+
+    def orphans_of(rule: ForeignKey) -> DataFrame:
         rows, parents = (read_dataset(spark, data_dir, name) for name in (rule.table, rule.parent))
         orphans = checks.orphan_rows(rows, rows.columns[0], rule.column, parents, rule.column)
-        failures.append(_located(rule, orphans))
-    return union_all(failures)
+        return _located(rule, orphans)
+
+    return union_all(run_concurrently(spark, orphans_of, rules.FOREIGN_KEYS))
 
 
 def check_source_constraints(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shoplake.marts.behavior import event_counts
 from shoplake.marts.customers import completed_amount
-from shoplake.operators.joins import has_hot_key
+from shoplake.operators.joins import hot_keys
 from shoplake.operators.rows import repeat_rows, union_all
 
 _EXACT_TOTAL = "decimal(38,2)"
@@ -83,7 +83,7 @@ def order_ops_overview(orders: DataFrame, payments: DataFrame, shipments: DataFr
         renamed = orders.withColumnRenamed("status", "order_status")
         return renamed.join(paid, "order_id", "left").join(sent, "order_id", "left")
 
-    if not has_hot_key(union_all([payments, shipments]), "order_id"):
+    if not hot_keys(union_all([payments, shipments]).dropna(subset="order_id"), "order_id"):
         return joined(payments, shipments).select(*ORDER_OPS_COLUMNS)
     counted = joined(
         payments.groupBy("order_id", "payment_status").agg(F.count("*").alias("payments")),

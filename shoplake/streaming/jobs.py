@@ -16,7 +16,7 @@ from shoplake.ingest.orders import merge_order_changes
 from shoplake.marts.behavior import engagement
 from shoplake.ml.model import PROBABILITY, ChurnModel
 from shoplake.ml.requests import respond
-from shoplake.operators.joins import broadcast_if_few
+from shoplake.operators.joins import broadcast_if_few, lookup_join
 from shoplake.sources.table import Table
 from shoplake.streaming.sinks import append_once, merge_into
 
@@ -69,7 +69,7 @@ def score_checkouts(
         customers = broadcast_if_few(batch.select("customer_id").distinct())
         scores = model.score(features.join(customers, "customer_id", "left_semi"))
         return (
-            batch.join(scores, "customer_id", "left")
+            lookup_join(batch, scores, "customer_id")
             .select(*batch.columns, "scored", "prediction", PROBABILITY)
             .fillna(False, "scored")
         )

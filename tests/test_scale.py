@@ -1,26 +1,30 @@
-"""What keeps the queries fast on large, skewed data, checked on their plans."""
+"""What keeps the queries fast on large, skewed data, checked on plans and tasks."""
 
 import re
+from collections import Counter
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from shoplake.cli import all_queries
-from shoplake.features.history import product_stats_history
 from shoplake.features.online import OnlineStore
 from shoplake.features.views import CUSTOMER_STATS
+from shoplake.metrics.series import counter_rates
+from shoplake.operators import joins
+from shoplake.operators.asof import History, as_of_join
+from shoplake.operators.joins import lookup_join
+from shoplake.operators.ordering import with_position
 from shoplake.quality.checks import orphan_rows
 from shoplake.reports.views import order_ops_overview
 from shoplake.sources.schemas import SHOP_TABLES
 from tests.support import configured, plan_of, tuples
 
-# Nothing may be broadcast, and a partition counts as oversized from a few kilobytes on.
+# Nothing is small enough to broadcast, and Spark neither merges nor splits partitions by itself.
 AS_IF_HUGE = {
     "spark.sql.autoBroadcastJoinThreshold": -1,
     "spark.sql.shuffle.partitions": 64,
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": False,
+    "spark.sql.adaptive.enabled": False,
 }
 HOT_KEY = "IF(id % 3 = 0, 7, id)"
 
@@ -36,9 +40,10 @@ def generated(spark, columns, **expressions: str):
     )
 
 
-def final_plan(rows) -> str:
-    rows.collect()
-    return plan_of(rows)
+def busiest_task_share(rows) -> float:
+    """The largest share of the rows that one task of the last stage emits."""
+    tasks = rows.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pylist()
+    return max(Counter(tasks).values()) / len(tasks)
 
 
 @pytest.mark.parametrize(
@@ -82,27 +87,62 @@ def test_each_table_of_the_training_mart_is_shuffled_once(spark, small_dir):
     assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) == 4
 
 
-def test_a_hot_foreign_key_is_split_in_the_search_for_orphans(spark):
-    events = generated(spark, SHOP_TABLES["events"], customer_id=HOT_KEY)
+@pytest.mark.parametrize("how", ["left", "inner", "left_anti"])
+def test_a_salted_lookup_equals_the_plain_join_and_no_task_gets_a_hot_key(spark, how):
+    key = "CASE id % 4 WHEN 0 THEN 7 WHEN 1 THEN -1 WHEN 2 THEN 2 * id END"
+    rows = generated(spark, {"row": "bigint", "key": "bigint"}, key=key)
+    table = generated(spark, {"key": "bigint", "value": "string"}, key="NULLIF(id, 8)")
+    with configured(spark, AS_IF_HUGE):
+        joined = lookup_join(rows, table, "key", how)
+        assert tuples(joined) == tuples(rows.join(table, "key", how))
+        assert busiest_task_share(joined) < 0.1 < busiest_task_share(rows.join(table, "key", how))
+
+
+def test_only_counted_inputs_are_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 10)
+    with configured(spark, AS_IF_HUGE):
+        for size in (10, 11):
+            plan = plan_of(spark.range(99).join(joins.broadcast_if_few(spark.range(size)), "id"))
+            assert ("Broadcast" in plan) == (size == 10)
+
+
+def test_a_hot_missing_key_is_spread_in_the_search_for_orphans(spark):
+    events = generated(spark, SHOP_TABLES["events"], customer_id=f"-{HOT_KEY}")
     customers = generated(spark, SHOP_TABLES["customers"])
     with configured(spark, AS_IF_HUGE):
         orphans = orphan_rows(events, "event_id", "customer_id", customers, "customer_id")
-        assert "skew=true" in final_plan(orphans)
+        assert busiest_task_share(orphans) < 0.1
 
 
-def test_a_hot_customer_is_split_in_an_online_lookup(spark, lake):
+def test_a_hot_customer_is_spread_in_an_online_lookup(spark, lake):
     lake.online.table(CUSTOMER_STATS.name).replace(generated(spark, CUSTOMER_STATS.columns))
     tickets = generated(spark, SHOP_TABLES["support_tickets"], customer_id=HOT_KEY)
     with configured(spark, AS_IF_HUGE):
-        assert "skew=true" in final_plan(OnlineStore(lake).lookup(tickets, ["customer_stats:age"]))
+        assert busiest_task_share(OnlineStore(lake).lookup(tickets, ["customer_stats:age"])) < 0.1
 
 
-def test_an_order_with_a_third_of_all_lines_is_split_in_the_product_history(spark):
-    items = generated(spark, SHOP_TABLES["order_items"], order_id=HOT_KEY)
-    orders = generated(spark, SHOP_TABLES["orders"])
-    products = generated(spark, SHOP_TABLES["products"]).withColumn("unit_price", F.lit(1.0))
+def test_a_hot_customer_is_spread_in_an_as_of_join_even_within_one_instant(spark):
+    events = generated(spark, SHOP_TABLES["events"], customer_id=HOT_KEY)
+    orders = generated(spark, SHOP_TABLES["orders"], customer_id=HOT_KEY)
+    latest = History(orders, ["customer_id"], "order_date", {"last": "order_id"}, None, "order_id")
     with configured(spark, AS_IF_HUGE):
-        assert "skew=true" in final_plan(product_stats_history(products, items, orders))
+        assert busiest_task_share(as_of_join(events, "event_ts", latest)) < 0.2
+
+
+def test_a_hot_group_is_spread_when_its_rows_are_numbered(spark):
+    rows = generated(spark, {"id": "bigint", "label": "int"}, label="id % 2")
+    with configured(spark, AS_IF_HUGE):
+        assert busiest_task_share(with_position(rows, ["id"], group_by=["label"])) < 0.2
+
+
+def test_a_single_dense_series_is_spread_in_the_counter_rate(spark):
+    every_second = "TIMESTAMP_NTZ '2024-01-01 00:00:00' + id * INTERVAL 1 SECOND"
+    columns = {"series_id": "bigint", "sampled_at": "timestamp_ntz", "sample_value": "double"}
+    samples = generated(spark, columns, series_id="1", sampled_at=every_second)
+    with configured(spark, AS_IF_HUGE):
+        rates = counter_rates(samples, timedelta(minutes=5))
+        assert tuples(rates.groupBy("rate").agg(F.max("sample_count"))) == [(None, 1), (1.0, 301)]
+        assert busiest_task_share(rates) < 0.1
 
 
 def test_an_order_with_a_third_of_all_payments_is_emitted_whole_by_several_tasks(spark):
@@ -116,7 +156,5 @@ def test_an_order_with_a_third_of_all_payments_is_emitted_whole_by_several_tasks
     plain = orders.join(payments, "order_id", "left").join(shipments, "order_id", "left")
     shown = ("order_id", "payment_status", "shipment_status")
     assert tuples(overview, *shown) == tuples(plain, *shown)
-
-    with configured(spark, {**AS_IF_HUGE, "spark.sql.adaptive.coalescePartitions.enabled": False}):
-        placed = overview.withColumn("task", F.spark_partition_id())
-        assert placed.where("order_id = 7").select("task").distinct().count() > 1
+    with configured(spark, AS_IF_HUGE):
+        assert busiest_task_share(overview) < 0.2 < busiest_task_share(plain)
