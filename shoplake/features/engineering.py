@@ -34,6 +34,7 @@ def normalize(rows: DataFrame, key: str, features: Sequence[str], training: Colu
         return chosen.select(key, *values).unpivot(key, list(features), "feature_name", "raw_value")
 
     raw = F.col("raw_value")
+    # One row per feature, which bounds the broadcast.
     statistics = (
         one_row_per_feature(rows.where(training))
         .groupBy("feature_name")

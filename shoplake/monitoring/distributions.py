@@ -69,6 +69,7 @@ def binned(counts: DataFrame, bins: int = BINS) -> DataFrame:
     arithmetic, so a value on an edge never falls to the wrong side.
     """
     exact = checkpointed(counts).withColumn("value", F.col("value").cast(f"decimal(32,{DECIMALS})"))
+    # One row per column, which bounds the broadcast.
     ranges = exact.groupBy("column_name").agg(
         F.min("value").alias("low"), (F.max("value") - F.min("value")).alias("span")
     )

@@ -33,6 +33,7 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     filled = number.isNotNull() | F.col("text").isNotNull()
     value_count = F.zeroifnull(F.sum(F.when(filled, rows)))
     mode = F.min(F.when(filled, F.struct(-rows, "number", "text")))
+    # This and ``spread`` have one row per column, which bounds their broadcasts.
     overview = checkpointed(
         counts.groupBy(_COLUMN).agg(
             value_count.alias("value_count"),

@@ -173,7 +173,7 @@ def _cells_to_probe(
     """The fewest cells with which the trial queries' search is as good as asked.
 
     Their exact neighbours are fetched well beyond the first ``k``, to see what a search would
-    return in place of those that it misses.
+    return in place of those that it misses. That is a fixed number of rows per trial query.
     """
     depth = 5 * k
     others = _scan(trial, vectors, depth + 1).where(F.col("id") != F.col("neighbor_id"))

@@ -21,6 +21,7 @@ from shoplake.plans.publish import publish_and_train, retrain
 from shoplake.plans.refresh import refresh_customer_mart
 from shoplake.scratch import checkpointed
 from shoplake.session import run_concurrently
+from shoplake.sources.csv import has_snapshot
 from shoplake.sources.lake import Lake
 from shoplake.sources.parquet import LandedFiles, read_dataset
 
@@ -104,7 +105,7 @@ def monitor_scored_dataset(
 ) -> DataFrame:
     """Report drift of features, label and predictions between older and newer scored customers."""
     lake = Lake(spark, lake_dir)
-    if not (lake.snapshots / SCORED_DATASET).exists():
+    if not has_snapshot(lake.snapshots, SCORED_DATASET):
         train_and_score(lake, LiveMarts(spark, data_dir, snapshot_date).churn_training_dataset())
     return monitor(lake)
 

@@ -32,6 +32,11 @@ def write_snapshot(rows: DataFrame, folder: Location, name: str) -> None:
     writer.csv((folder / name).path)
 
 
+def has_snapshot(folder: Location, name: str) -> bool:
+    """Whether the snapshot was written to its end."""
+    return (folder / name / "_SUCCESS").exists()
+
+
 def read_snapshot(
     folder: Location, pattern: str, schema: StructType | str | None = None
 ) -> DataFrame:

@@ -6,7 +6,7 @@ is saved beside the data too, so that a session without a metastore finds the ta
 
 Parquet has no MERGE either, and rewriting a large table for every small batch would not scale. An
 upsert therefore writes only the recently changed rows, and the table is a view that lays those over
-the bulk until they are many enough to be folded in.
+the bulk until it pays to fold them in.
 
 A table takes one writer at a time.
 """
@@ -30,9 +30,10 @@ from shoplake.sources.schemas import Columns, conform, ddl, require_types
 # older version which arrives later cannot bring the key back.
 DELETED = "_deleted"
 
-# Recent rows are folded into the bulk once they exceed both this size and this share of it.
-COMPACTION_BYTES = 64 * 2**20
-COMPACTION_SHARE = 0.2
+# Each upsert writes all recent rows anew. They are folded into the bulk once those writes add up to
+# both this size and this share of the bulk, which balances the two costs for batches of any size.
+COMPACTION_BYTES = 128 * 2**20
+COMPACTION_SHARE = 0.5
 
 _POINTER = "_current.json"
 _STREAM_FOLDER = "stream"
@@ -46,6 +47,7 @@ class _Pointer:
     bulk: str
     recent: str | None = None
     keys: Sequence[str] = ()
+    upserted_bytes: int = 0
 
     def folders(self) -> set[str]:
         return {self.bulk, self.recent} if self.recent else {self.bulk}
@@ -112,22 +114,10 @@ class Table:
         pointer = self._pointer()
         rows = self._fitted(rows, pointer)
         pointer = replace(pointer, columns={**pointer.columns, **dict(rows.dtypes)}, keys=keys)
-
-        versions = [labelled(rows, _arrival=2)]
-        if pointer.recent:
-            versions.append(labelled(self._scan(pointer, pointer.recent), _arrival=1))
-        if order_by:
-            ordered = self._scan(pointer, pointer.bulk).select(*keys, *order_by)
-            rivals = semi_join(
-                ordered.dropna("all", subset=order_by), rows.select(*keys).distinct(), keys
-            )
-            versions.append(labelled(rivals, _arrival=0))
-        winners = latest_per_key(union_all(versions), keys, [*order_by, "_arrival"])
-        recent = self._write(winners.where("_arrival > 0").drop("_arrival"))
-        self._point_to(replace(pointer, recent=recent))
-
-        size = (self.home / recent).size()
-        if size > COMPACTION_BYTES and size > COMPACTION_SHARE * (self.home / pointer.bulk).size():
+        recent = self._write(self._recent_after(rows, pointer, order_by))
+        written = pointer.upserted_bytes + (self.home / recent).size()
+        self._point_to(replace(pointer, recent=recent, upserted_bytes=written))
+        if written > max(COMPACTION_BYTES, COMPACTION_SHARE * (self.home / pointer.bulk).size()):
             self.compact()
 
     def compact(self) -> None:
@@ -171,6 +161,21 @@ class Table:
         recent = self._scan(pointer, pointer.recent)
         return anti_join(bulk, recent, pointer.keys).unionByName(recent)
 
+    def _recent_after(
+        self, rows: DataFrame, pointer: _Pointer, order_by: Sequence[str]
+    ) -> DataFrame:
+        """Per key the winner among ``rows`` and the recent rows, unless the bulk's row is later."""
+        keys = pointer.keys
+        versions = [labelled(rows, _arrival=2)]
+        if pointer.recent:
+            versions.append(labelled(self._scan(pointer, pointer.recent), _arrival=1))
+        if order_by:
+            bulk = self._scan(pointer, pointer.bulk).dropna("all", subset=order_by)
+            rivals = semi_join(bulk.select(*keys, *order_by), rows.select(*keys).distinct(), keys)
+            versions.append(labelled(rivals, _arrival=0))
+        winners = latest_per_key(union_all(versions), keys, [*order_by, "_arrival"])
+        return winners.where("_arrival > 0").drop("_arrival")
+
     def _fitted(self, rows: DataFrame, pointer: _Pointer) -> DataFrame:
         """``rows`` with the spelling and the types that its columns have in the table."""
         spelling = {name.lower(): name for name in pointer.columns}

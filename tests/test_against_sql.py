@@ -1,16 +1,32 @@
 """Every query with an exact result returns what its plain SQL says."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from shoplake import plain_sql
 from shoplake.cli import all_queries
 from tests.support import assert_matches_sql
 
-EXACT_QUERIES = sorted(all_queries().keys() & plain_sql.sql_files().keys())
+QUERIES = all_queries()
+
+
+@pytest.fixture(scope="module", params=["sample_dir", "messy_dir"])
+def comparisons(spark, request) -> Iterator[dict[str, Future]]:
+    """The selected queries' comparisons on one shop, a few at a time: each leaves cores idle."""
+    data_dir = request.getfixturevalue(request.param)
+    cases = [item.callspec.params for item in request.session.items if item.path == request.path]
+    names = [case["name"] for case in cases if case["comparisons"] == request.param]
+
+    def compare(name: str) -> None:
+        assert_matches_sql(QUERIES[name](spark, data_dir), plain_sql.load(name), data_dir)
+
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(compare, name) for name in names}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", EXACT_QUERIES)
-@pytest.mark.parametrize("folder", ["sample_dir", "messy_dir"])
-def test_query_matches_its_sql(spark, request, folder, name):
-    data_dir = request.getfixturevalue(folder)
-    assert_matches_sql(all_queries()[name](spark, data_dir), plain_sql.load(name), data_dir)
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() & plain_sql.sql_files().keys()))
+def test_query_matches_its_sql(comparisons, name):
+    comparisons[name].result()
