@@ -269,7 +269,7 @@ def nearest_vectors(
 ) -> DataFrame:
     """The ``k`` entities most similar to each segment's mean vector, found exactly."""
     usable = vectors.usable_vectors(read_dataset(spark, data_dir, "embeddings"), dimensions)
-    return neighbors.exact_neighbors(vectors.segment_means(usable, dimensions), usable, k).select(
+    return neighbors.exact_neighbors(vectors.segment_means(usable), usable, k).select(
         F.col("id").cast("int").alias("query_label"),
         "place",
         F.col("neighbor_id").alias("vec_id"),

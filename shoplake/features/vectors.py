@@ -22,12 +22,14 @@ def usable_vectors(embeddings: DataFrame, dimensions: int) -> DataFrame:
     )
 
 
-def segment_means(vectors: DataFrame, dimensions: int) -> DataFrame:
+def segment_means(vectors: DataFrame) -> DataFrame:
     """The mean ``vector`` of each label, with the label as its ``id``; none if it is all zero."""
-    means = [F.sum(F.get("vector", at)) / F.count("*") for at in range(dimensions)]
     return (
         vectors.where(F.col("label").isNotNull())
-        .groupBy(F.col("label").cast("bigint").alias("id"))
-        .agg(F.array(*means).alias("vector"))
+        .select(F.col("label").cast("bigint").alias("id"), F.posexplode("vector"))
+        .groupBy("id", "pos")
+        .agg(F.avg("col").alias("mean"))
+        .groupBy("id")
+        .agg(F.sort_array(F.collect_list(F.struct("pos", "mean")))["mean"].alias("vector"))
         .where(F.exists("vector", lambda element: element != 0))
     )

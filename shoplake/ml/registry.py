@@ -1,6 +1,7 @@
 """Saved models, found by name and version."""
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
 
@@ -25,13 +26,18 @@ class ModelRegistry:
         self._home = home / name
 
     def save(self, model: ChurnModel, version: str | None = None) -> str:
-        """Save the model, as ``version`` if one is given, and return its path."""
-        folder = f"fitted/{uuid.uuid4().hex}"
-        model.pipeline.save((self._home / folder).path)
+        """Save the model, serve it as ``version`` if one is given, and return its path."""
+        path = (self._home / "fitted" / uuid.uuid4().hex).path
+        model.pipeline.save(path)
         if version:
-            card = {"name": self.name, "version": version, "features": model.features}
-            self._document(version).write_json({**card, "folder": folder})
-        return (self._home / folder).path
+            self.serve(version, path, model.features)
+        return path
+
+    def serve(self, version: str, path: str, features: Sequence[str]) -> None:
+        """Point a version to a model that ``save`` has stored, a newer or an earlier one."""
+        folder = "fitted/" + path.rpartition("/")[2]
+        document = {"name": self.name, "version": version, "features": features, "folder": folder}
+        self._document(version).write_json(document)
 
     def versions(self) -> list[str]:
         """The versions that can be loaded."""

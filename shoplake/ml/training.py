@@ -101,15 +101,15 @@ def train(
 ) -> TrainingRun:
     """Fit on the training rows, measure on the test rows, save the model and log the run.
 
-    With a ``version`` the model is served under it from now on. A retry that passes the same
-    ``run_id`` stays one run in the log.
+    With a ``version`` the model is served under it, but only once it is logged. A retry that
+    passes the same ``run_id`` stays one run in the log.
     """
     model, registry = ChurnModel.fit(data.side(TRAIN), forest), ModelRegistry(lake.models)
     held_out = model.score(data.side(TEST)).select(
         F.col(PROBABILITY).alias("score"), F.col(LABEL).alias("outcome")
     )
     measured, path = run_together(
-        lake.spark, lambda: evaluate(held_out).first(), lambda: registry.save(model, version)
+        lake.spark, lambda: evaluate(held_out).first(), lambda: registry.save(model)
     )
     metrics = {**data.counts, **measured.asDict()}
     run = TrainingRun(run_id or uuid.uuid4().hex, data, model, path, metrics)
@@ -122,7 +122,9 @@ def train(
     }
     tags = {"framework": "pyspark.ml", "model_name": registry.name, "model_version": version or ""}
     notes = RunNotes(EXPERIMENT, run_name, parameters, tags)
-    TrainingLog(lake).record(run.run_id, notes, metrics, run.model_path)
+    TrainingLog(lake).record(run.run_id, notes, metrics, path)
+    if version:
+        registry.serve(version, path, model.features)
     return run
 
 

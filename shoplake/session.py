@@ -11,10 +11,12 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 SETTINGS = {
-    # Joins on a hot key rely on adaptive execution to split the oversized partition.
+    # Joins salt only their hottest keys and leave any other oversized partition to these.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Otherwise a cached micro-batch, however small, is written as a file per shuffle partition.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Streaming state holds a row per customer, which should not have to fit in the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -39,3 +39,10 @@ def test_help_lists_every_query(capsys):
         main(["query", "--help"])
     listed = capsys.readouterr().out
     assert all(name in listed for name in all_queries())
+
+
+def test_the_list_of_queries_is_up_to_date(pytestconfig):
+    lines = (pytestconfig.rootpath / "QUERIES.md").read_text(encoding="utf-8").splitlines()
+    assert {line for line in lines if line.startswith("- ")} == {
+        f"- `{name}`: {query.__doc__.splitlines()[0]}" for name, query in all_queries().items()
+    }

@@ -89,4 +89,4 @@ def test_approximate_search_among_fewer_vectors_than_asked_for(spark, count):
 def test_a_segment_whose_mean_has_no_direction_is_not_a_query(spark):
     rows = [(1, [1.0, 2.0], 0), (2, [-1.0, -2.0], 0), (3, [1.0, 0.0], 1), (4, [5.0, 5.0], None)]
     vectors = spark.createDataFrame(rows, SCHEMA + ", label int")
-    assert tuples(segment_means(vectors, 2)) == [(1, [1.0, 0.0])]
+    assert tuples(segment_means(vectors)) == [(1, [1.0, 0.0])]
