@@ -33,7 +33,7 @@ from shoplake.operators.asof import History, as_of_join
 from shoplake.operators.joins import lookup_join
 from shoplake.operators.rows import union_all
 from shoplake.scratch import checkpointed
-from shoplake.session import run_concurrently
+from shoplake.session import run_concurrently, run_together
 from shoplake.sources.lake import Lake
 from shoplake.sources.parquet import read_dataset
 
@@ -161,8 +161,11 @@ def order_line_features(
     lines = lookup_join(shop.staged("order_items"), orders, "order_id").select(
         "item_id", "product_id", "customer_id", STAMP, "unit_price"
     )
-    store = backfill(Lake(spark, lake_dir), shop, list(resolve(features, lines.columns)))
-    return store.historical_features(checkpointed(lines), features)
+    views = list(resolve(features, lines.columns))
+    store, joined = run_together(
+        spark, lambda: backfill(Lake(spark, lake_dir), shop, views), lambda: checkpointed(lines)
+    )
+    return store.historical_features(joined, features)
 
 
 def events_with_latest_order(spark: SparkSession, data_dir: str, *, days: int = 30) -> DataFrame:

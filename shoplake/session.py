@@ -15,14 +15,13 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Otherwise a cached micro-batch, however small, is written as a file per shuffle partition.
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Streaming state holds a row per customer, which should not have to fit in the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     # Syncs and micro-batches run the same many-stage plans again and again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A stream runs for long, and must not keep the checkpoints of all its batches.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

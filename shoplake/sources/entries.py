@@ -13,18 +13,23 @@ def declare_table(name: str, columns: Columns, folder: Location) -> None:
     if kind == "TABLE" and spark.table(name).dtypes == list(columns.items()):
         spark.sql(f"ALTER TABLE {name} SET LOCATION {folder.as_sql()}")
         return
-    if kind:
-        spark.sql(f"DROP {kind} {name}")
+    withdraw(spark, name)
     spark.sql(f"CREATE TABLE {name} ({ddl(columns)}) USING parquet LOCATION {folder.as_sql()}")
 
 
 def declare_view(spark: SparkSession, name: str, query: str) -> None:
     """Make ``name`` a view."""
     if _replaceable_kind(spark, name) == "TABLE":
-        spark.sql(f"DROP TABLE {name}")
+        withdraw(spark, name)
     spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
 
 
+def withdraw(spark: SparkSession, name: str) -> None:
+    """Take an external table or a view out of the catalog, if it is there."""
+    if kind := _replaceable_kind(spark, name):
+        spark.sql(f"DROP {kind} {name}")
+
+
 def _replaceable_kind(spark: SparkSession, name: str) -> str | None:
     """'TABLE', 'VIEW' or None. A managed table is refused, since dropping it removes its files."""
     if not spark.catalog.tableExists(name):

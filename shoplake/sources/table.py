@@ -22,7 +22,7 @@ from shoplake.errors import MissingTablesError, ShoplakeError
 from shoplake.operators.joins import anti_join, semi_join
 from shoplake.operators.latest import latest_per_key
 from shoplake.operators.rows import labelled, union_all
-from shoplake.sources.entries import declare_table, declare_view
+from shoplake.sources.entries import declare_table, declare_view, withdraw
 from shoplake.sources.files import Location, OwnFolders
 from shoplake.sources.schemas import Columns, conform, ddl, require_types
 
@@ -199,16 +199,24 @@ class Table:
 
     def _register(self, pointer: _Pointer) -> None:
         """Give SQL the same rows as ``read``: as a table if they lie in one folder, else a view."""
-        if not pointer.recent and DELETED not in pointer.columns:
-            declare_table(self.name, pointer.columns, self.home / pointer.bulk)
-            return
         bulk, recent = f"{self.name}__bulk", f"{self.name}__recent"
-        declare_table(bulk, pointer.columns, self.home / pointer.bulk)
-        query = f"SELECT * FROM {bulk} bulk"
-        if pointer.recent:
-            declare_table(recent, pointer.columns, self.home / pointer.recent)
-            same_key = " AND ".join(f"bulk.`{key}` <=> recent.`{key}`" for key in pointer.keys)
-            query += f" ANTI JOIN {recent} recent ON {same_key} UNION ALL SELECT * FROM {recent}"
-        if DELETED in pointer.columns:
-            query = f"SELECT * EXCEPT ({DELETED}) FROM ({query}) WHERE {DELETED} IS NOT TRUE"
-        declare_view(self.spark, self.name, query)
+        if pointer.recent or DELETED in pointer.columns:
+            declare_table(bulk, pointer.columns, self.home / pointer.bulk)
+            if pointer.recent:
+                declare_table(recent, pointer.columns, self.home / pointer.recent)
+            declare_view(self.spark, self.name, _view_query(pointer, bulk, recent))
+        else:
+            declare_table(self.name, pointer.columns, self.home / pointer.bulk)
+            withdraw(self.spark, bulk)
+        if not pointer.recent:
+            withdraw(self.spark, recent)
+
+
+def _view_query(pointer: _Pointer, bulk: str, recent: str) -> str:
+    query = f"SELECT * FROM {bulk} bulk"
+    if pointer.recent:
+        same_key = " AND ".join(f"bulk.`{key}` <=> recent.`{key}`" for key in pointer.keys)
+        query += f" ANTI JOIN {recent} recent ON {same_key} UNION ALL SELECT * FROM {recent}"
+    if DELETED in pointer.columns:
+        query = f"SELECT * EXCEPT ({DELETED}) FROM ({query}) WHERE {DELETED} IS NOT TRUE"
+    return query

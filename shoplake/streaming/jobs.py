@@ -17,6 +17,7 @@ from shoplake.marts.behavior import engagement
 from shoplake.ml.model import PROBABILITY, ChurnModel
 from shoplake.ml.requests import respond
 from shoplake.operators.joins import broadcast_if_few, lookup_join
+from shoplake.scratch import checkpointed
 from shoplake.sources.table import Table
 from shoplake.streaming.sinks import append_once, merge_into
 
@@ -65,7 +66,8 @@ def score_checkouts(
     is not shuffled for every batch, and each customer is scored once.
     """
 
-    def score(batch: DataFrame) -> DataFrame:
+    def score(new_checkouts: DataFrame) -> DataFrame:
+        batch = checkpointed(new_checkouts)
         customers = broadcast_if_few(batch.select("customer_id").distinct())
         scores = model.score(features.join(customers, "customer_id", "left_semi"))
         return (

@@ -103,6 +103,16 @@ def test_an_upsert_does_not_rewrite_the_bulk(spark, table, tmp_path):
     assert tuples(table.read().groupBy("value").count()) == [("new", 2), ("old", 9998)]
 
 
+def test_compacting_leaves_a_plain_table_with_the_same_rows(spark):
+    analytics = Lake(spark).analytics
+    table = analytics.table("things")
+    table.replace(spark.range(2).withColumn("value", F.lit("old")))
+    table.upsert(spark.range(1, 3).withColumn("value", F.lit("new")), ["id"])
+    table.compact()
+    assert held(table) == [(0, "old"), (1, "new"), (2, "new")]
+    assert tuples(list_tables(spark, [analytics.name]), "table_name") == [("things",)]
+
+
 def test_only_folders_written_by_the_same_run_are_ever_removed(spark, lake, table):
     table.replace(spark.range(1))
     (earlier,) = {Path(file).parent.name for file in table.read().inputFiles()}
