@@ -91,9 +91,9 @@ def _value_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The ``rows`` per column and value, in ``number`` or ``text``. Every column has a row."""
 
     def cell(field: StructField) -> Column:
-        number, text = F.lit(None), present_value(field)
-        if isinstance(field.dataType, NumericType):
-            number, text = text, number
+        is_number = isinstance(field.dataType, NumericType)
+        number = present_value(field) if is_number else F.lit(None)
+        text = F.lit(None) if is_number else present_value(field)
         return F.struct(
             F.lit(field.name).alias("column_name"),
             number.cast("double").alias("number"),

@@ -41,7 +41,7 @@ SKETCHED_COLUMNS = {
 
 
 def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Size, missing cells and duplicates of the large tables, judged without their id column.
+    """Size, missing cells and duplicates of the large tables, taken without their id column.
 
     Leaving out the id is what makes a row that was submitted twice show as a duplicate.
     """

@@ -66,13 +66,13 @@ def build_and_test(lake: Lake, source: TableSource, snapshot_date: date) -> Data
     for layer in _layers(source, snapshot_date):
         outcomes += run_concurrently(lake.spark, build, layer)
     results = union_all([literal_rows(lake.spark, outcomes, _RESULTS_SCHEMA), _tests(lake, built)])
-    return _store_and_judge(lake, results, next(iter(errors), None))
+    return _store_and_enforce(lake, results, next(iter(errors), None))
 
 
 def run_mart_tests(lake: Lake) -> DataFrame:
     """Only test the stored customer mart; store the results and raise if a test failed."""
     stored = {"customer_360": lake.analytics.table("customer_360").read()}
-    return _store_and_judge(lake, _tests(lake, stored))
+    return _store_and_enforce(lake, _tests(lake, stored))
 
 
 def _layers(source: TableSource, snapshot_date: date) -> list[list[_Model]]:
@@ -108,7 +108,7 @@ def _tests(lake: Lake, built: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def _store_and_judge(lake: Lake, results: DataFrame, cause: Exception | None = None) -> DataFrame:
+def _store_and_enforce(lake: Lake, results: DataFrame, cause: Exception | None = None) -> DataFrame:
     stored = lake.quality.table(RESULTS_TABLE).append_run(results)
     failed = stored.where(F.col("status").isin("error", "fail")).select("node_name").collect()
     if failed:

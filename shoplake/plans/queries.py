@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shoplake.defaults import SNAPSHOT_DATE
 from shoplake.ingest.orders import orders_table
-from shoplake.marts.customers import LABEL, ORDER_MEASURES, churn_profile
+from shoplake.marts.customers import LABEL, ORDER_MEASURES, churn_profile, churn_training_dataset
 from shoplake.marts.live import LiveMarts
 from shoplake.ml.runs import TrainingLog
 from shoplake.ml.training import SCORED_DATASET, train_and_score
@@ -64,11 +64,13 @@ def publish_features_and_train(
     stats, behavior = run_concurrently(
         spark, checkpointed, [shop.customer_stats(), shop.customer_behavior()]
     )
+    profile = churn_profile(stats, shop.staged("support_tickets"), behavior)
     marts = {
+        # Of this mart the job uses only the columns that come from customers and orders.
         "customer_360": stats,
         "customer_behavior": behavior,
         "product_performance": shop.product_performance(),
-        "churn_training_dataset": churn_profile(stats, shop.staged("support_tickets"), behavior),
+        "churn_training_dataset": churn_training_dataset(profile),
     }
     run = publish_and_train(lake, marts=marts)
 

@@ -23,7 +23,7 @@ _RESULT_SCHEMA = (
 
 @dataclass(frozen=True)
 class Expectation(ABC):
-    """A rule for the values of one column. Null and NaN are missing, and only filled is judged."""
+    """A rule for the values of one column. Null and NaN both count as missing."""
 
     kind: ClassVar[str]
     column: str
@@ -32,8 +32,8 @@ class Expectation(ABC):
     def is_broken(self, value: Column) -> Column:
         """True where the value, which is null if missing, breaks the rule."""
 
-    def judged_rows(self, value: Column) -> Column:
-        """The number of rows that the rule applies to."""
+    def applicable_rows(self, value: Column) -> Column:
+        """The number of rows that the rule applies to: by default those with a value."""
         return F.count(value)
 
 
@@ -46,7 +46,7 @@ class ExpectNotNull(Expectation):
     def is_broken(self, value: Column) -> Column:
         return value.isNull()
 
-    def judged_rows(self, value: Column) -> Column:
+    def applicable_rows(self, value: Column) -> Column:
         return F.count("*")
 
 
@@ -118,6 +118,6 @@ def _result(rule: Expectation, value: Column) -> Column:
         F.count("*").alias("element_count"),
         F.count_if(value.isNull()).alias("missing_count"),
         unexpected.alias("unexpected_count"),
-        F.try_divide(unexpected, rule.judged_rows(value)).alias("unexpected_share"),
+        F.try_divide(unexpected, rule.applicable_rows(value)).alias("unexpected_share"),
         (unexpected == 0).alias("success"),
     )

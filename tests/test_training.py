@@ -63,6 +63,14 @@ def test_the_same_customers_give_the_same_model_in_any_layout(trained_lake, lake
     assert tuples(scored, *SCORES) == tuples(read_scored_dataset(trained_lake), *SCORES)
 
 
+def test_a_version_can_be_pointed_at_the_model_of_any_logged_run(trained_lake):
+    registry = ModelRegistry(trained_lake.models)
+    (run,) = TrainingLog(trained_lake).runs().collect()
+    registry.serve("fallback", run.model_path, MODEL_FEATURES)
+    assert registry.versions() == ["fallback", "v1"]
+    assert registry.load("fallback").pipeline.uid == registry.load("v1").pipeline.uid
+
+
 def test_an_unknown_version_or_a_missing_feature_is_refused(trained_lake, dataset):
     registry = ModelRegistry(trained_lake.models)
     with pytest.raises(UnknownModelError, match="no version 'v9'"):
