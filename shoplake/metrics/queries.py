@@ -6,6 +6,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplake.metrics import series
+from shoplake.metrics.counters import counter_rates
 from shoplake.sources.parquet import read_dataset
 
 DASHBOARD_END = datetime(2024, 3, 1)
@@ -37,7 +38,7 @@ def counter_rate(
     spark: SparkSession, data_dir: str, *, metric: str = "process_cpu_seconds_total"
 ) -> DataFrame:
     """CPU seconds used per second over the five minutes up to each sample, allowing for resets."""
-    return series.counter_rates(_samples(spark, data_dir, metric), LOOKBACK)
+    return counter_rates(_samples(spark, data_dir, metric), LOOKBACK)
 
 
 def gauge_series(

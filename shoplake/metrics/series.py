@@ -1,4 +1,4 @@
-"""Gauges, counters and liveness from samples with ``series_id``, ``sampled_at``, ``sample_value``.
+"""Gauges and liveness from samples with ``series_id``, ``sampled_at`` and ``sample_value``.
 
 Samples may repeat and come in any order. Where a value is needed only finite ones count, and of
 several for one instant the largest.
@@ -6,20 +6,15 @@ several for one instant the largest.
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from datetime import date, datetime, timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplake.functions.numeric import floor_divide, is_finite
-from shoplake.functions.temporal import MICROS_PER_SECOND, micros_between, micros_in, timestamp_of
+from shoplake.functions.temporal import micros_between, micros_in, timestamp_of
 from shoplake.operators.latest import latest_per_key
 
-# A counter's samples are processed in blocks of time that are this many windows long.
-WINDOWS_PER_BLOCK = 2
-
-_EPOCH = date(1970, 1, 1)
-
 
 @dataclass(frozen=True)
 class TimeRange:
@@ -50,7 +45,7 @@ def select_series(
 
 def latest_values(samples: DataFrame, at: datetime) -> DataFrame:
     """Each series' last real sample at or before a moment, however old it is."""
-    known = _real(samples).where(F.col("sampled_at") <= timestamp_of(at))
+    known = real_samples(samples).where(F.col("sampled_at") <= timestamp_of(at))
     return latest_per_key(known, ["series_id"], ["sampled_at", "sample_value"])
 
 
@@ -58,7 +53,7 @@ def downsample(samples: DataFrame, span: TimeRange) -> DataFrame:
     """The last value of each series in each step before the range's end. Gaps are not filled."""
     time = F.col("sampled_at")
     stepped = (
-        _real(samples)
+        real_samples(samples)
         .where((time >= timestamp_of(span.start)) & (time < timestamp_of(span.end)))
         .withColumn("step_start", span.start_of(span.step_of(time)))
     )
@@ -97,71 +92,6 @@ def live_series_counts(samples: DataFrame, span: TimeRange, lookback: timedelta)
     )
 
 
-def counter_rates(samples: DataFrame, window: timedelta) -> DataFrame:
-    """At each sample, the counter's increase per second over the trailing window, ends included.
-
-    A value below the one before is a reset, after which the counter started from zero. The rate is
-    taken between the window's first and last sample, and is null if that is a single one.
-
-    A series is cut into blocks of time, each with a copy of the last window before it, so a long
-    series spreads over many tasks. Within a block the work is linear in the samples.
-    """
-    reach, block = micros_in(window), WINDOWS_PER_BLOCK * micros_in(window)
-    at = F.col("at")
-    in_blocks = (
-        _real(samples)
-        .groupBy("series_id", "sampled_at")
-        .agg(F.max("sample_value").alias("value"))
-        .withColumn("at", micros_between(timestamp_of(_EPOCH), F.col("sampled_at")))
-        .withColumn(
-            "block", F.explode(F.sequence(floor_divide(at, block), floor_divide(at + reach, block)))
-        )
-    )
-    first, last = F.col("first"), F.col("reading")
-    increase = (last["value"] - first["value"]) + (last["lost"] - first["lost"])
-    return (
-        _with_window_start(_with_readings(in_blocks), reach)
-        .where(floor_divide(at, block) == F.col("block"))
-        .select(
-            "series_id",
-            "sampled_at",
-            (last["number"] - first["number"] + 1).cast("bigint").alias("sample_count"),
-            F.try_divide(increase, (last["at"] - first["at"]) / MICROS_PER_SECOND).alias("rate"),
-        )
-    )
-
-
-def _with_readings(samples: DataFrame) -> DataFrame:
-    """Add ``reading``: a sample's number in its block, its time and value, and what resets lost."""
-    in_order = Window.partitionBy("series_id", "block").orderBy("at")
-    previous = F.col("previous")
-    lost = F.sum(F.when(F.col("value") < previous, previous).otherwise(0.0)).over(in_order)
-    number = F.row_number().over(in_order)
-    return samples.withColumn("previous", F.lag("value").over(in_order)).withColumn(
-        "reading", F.struct(number.alias("number"), "at", "value", lost.alias("lost"))
-    )
-
-
-def _with_window_start(samples: DataFrame, reach: int) -> DataFrame:
-    """Add ``first``: the earliest reading that is at most ``reach`` microseconds older.
-
-    A sliding frame would go through all of its rows for every sample. Instead each sample leaves a
-    marker at the time when it drops out of the window, which names its successor as the first.
-    """
-    block = Window.partitionBy("series_id", "block")
-    timeline = block.orderBy(F.col("at") + F.col("marker") * reach, "marker").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    named = F.when(F.col("marker") == 1, F.col("successor")).when(
-        F.col("reading.number") == 1, F.col("reading")
-    )
-    return (
-        samples.withColumn("successor", F.lead("reading").over(block.orderBy("at")))
-        .withColumn("marker", F.explode(F.lit([0, 1]).cast("array<bigint>")))
-        .withColumn("first", F.last(named, ignorenulls=True).over(timeline))
-        .where(F.col("marker") == 0)
-    )
-
-
-def _real(samples: DataFrame) -> DataFrame:
+def real_samples(samples: DataFrame) -> DataFrame:
+    """The samples whose value is finite."""
     return samples.where(is_finite(F.col("sample_value")))

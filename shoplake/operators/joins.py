@@ -36,13 +36,13 @@ def lookup_join(rows: DataFrame, table: DataFrame, key: str, how: str = "left")
     return rows.withColumn("_salt", salt).join(copied, [key, "_salt"], how).drop("_salt")
 
 
-def hot_keys(rows: DataFrame, key: str) -> list:
-    """The hottest values of a column, which can include null.
+def hot_keys(rows: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS) -> list:
+    """The most frequent values of a column, null included, that have ``min_rows`` or more.
 
     They are found in a sample, so use them only to choose between plans with the same result.
     """
     counts = rows.select(key).sample(_SAMPLE_SHARE, seed=0).groupBy(key).count()
-    frequent = counts.where(F.col("count") >= HOT_KEY_ROWS * _SAMPLE_SHARE)
+    frequent = counts.where(F.col("count") >= min_rows * _SAMPLE_SHARE)
     return [value for value, _ in frequent.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
 
 

@@ -7,10 +7,11 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from shoplake import plain_sql
 from shoplake.cli import all_queries
 from shoplake.features.online import OnlineStore
 from shoplake.features.views import CUSTOMER_STATS
-from shoplake.metrics.series import counter_rates
+from shoplake.metrics import counters
 from shoplake.operators import joins
 from shoplake.operators.asof import History, as_of_join
 from shoplake.operators.joins import lookup_join
@@ -18,7 +19,7 @@ from shoplake.operators.ordering import with_position
 from shoplake.quality.checks import orphan_rows
 from shoplake.reports.views import order_ops_overview
 from shoplake.sources.schemas import SHOP_TABLES
-from tests.support import configured, plan_of, tuples
+from tests.support import assert_matches_sql, configured, plan_of, tuples
 
 # Nothing is small enough to broadcast, and Spark neither merges nor splits partitions by itself.
 AS_IF_HUGE = {
@@ -135,14 +136,25 @@ def test_a_hot_group_is_spread_when_its_rows_are_numbered(spark):
         assert busiest_task_share(with_position(rows, ["id"], group_by=["label"])) < 0.2
 
 
-def test_a_single_dense_series_is_spread_in_the_counter_rate(spark):
-    every_second = "TIMESTAMP_NTZ '2024-01-01 00:00:00' + id * INTERVAL 1 SECOND"
+@pytest.mark.parametrize("per_second", [1, 1000])
+def test_one_series_is_spread_in_the_counter_rate_whether_long_or_dense(
+    spark, monkeypatch, per_second
+):
+    monkeypatch.setattr(counters, "CROWDED_BLOCK_ROWS", 10_000)
+    times = f"TIMESTAMP_NTZ '2024-01-01 00:00:00' + id * INTERVAL 1 SECOND / {per_second}"
     columns = {"series_id": "bigint", "sampled_at": "timestamp_ntz", "sample_value": "double"}
-    samples = generated(spark, columns, series_id="1", sampled_at=every_second)
+    samples = generated(spark, columns, series_id="1", sampled_at=times)
     with configured(spark, AS_IF_HUGE):
-        rates = counter_rates(samples, timedelta(minutes=5))
-        assert tuples(rates.groupBy("rate").agg(F.max("sample_count"))) == [(None, 1), (1.0, 301)]
-        assert busiest_task_share(rates) < 0.1
+        rates = counters.counter_rates(samples, timedelta(minutes=5))
+        by_rate = rates.groupBy(F.round("rate", 9)).count()
+        assert tuples(by_rate) == [(None, 1), (per_second, 59_999)]
+        assert busiest_task_share(rates) < 0.2
+
+
+def test_the_counter_plan_for_dense_series_gives_the_same_rates(spark, monkeypatch, messy_dir):
+    monkeypatch.setattr(counters, "hot_keys", lambda *_: ["a crowded block"])
+    rates = all_queries()["counter_rate"](spark, messy_dir)
+    assert_matches_sql(rates, plain_sql.load("counter_rate"), messy_dir)
 
 
 def test_an_order_with_a_third_of_all_payments_is_emitted_whole_by_several_tasks(spark):
