@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from shoplake.llm.arrays import bounded_slices, changes, run_offsets, sums
+from shoplake.llm.arrays import bounded_slices, changes, run_firsts, run_offsets, sums
 
 KEY = ["id", "digest"]
 NULL_ID = (1 << 63) - 1
@@ -108,25 +108,70 @@ def small_batches(batches: Batches, column: str = "text", limit: int = BATCH_BYT
             yield batch[part]
 
 
-def whole_groups(batches: Batches, keys: list[str], column: str, limit: int) -> Batches:
-    """Like ``small_batches`` for rows sorted by ``keys``, but never cutting through a group."""
+def map_groups(
+    rows: DataFrame,
+    keys: list[str],
+    compute: Callable[[pa.RecordBatch], Iterable[Columns]],
+    schema: str,
+    payload: str,
+    order: Iterable[str] = (),
+) -> DataFrame:
+    """Shuffle by integer ``keys`` and give ``compute`` as many whole groups at once as fit a batch.
+
+    That spares a call for each of millions of small groups. The caller must bound a group's size,
+    which is measured by its ``payload`` column.
+    """
+
+    def task(batches: Batches) -> Iterator[Columns]:
+        for batch in _whole_groups(batches, keys, payload):
+            yield from compute(batch)
+
+    return transform(rows.repartition(*keys).sortWithinPartitions(*keys, *order), task, schema)
+
+
+def group_starts(batch: pa.RecordBatch, keys: Iterable[str]) -> np.ndarray:
+    """Flags the rows whose ``keys`` differ from those of the row before."""
+    return changes(*(batch[key].to_numpy() for key in keys))
+
+
+def first_rows(batches: Batches, count: int) -> Batches:
+    """Of neighbours with the same ``KEY``, the first ``count``: a combiner for repeated rows."""
+    for batch in batches:
+        kept = np.arange(len(batch)) - run_firsts(group_starts(batch, KEY)) < count
+        yield batch if kept.all() else batch.filter(kept)
+
+
+def per_document(rows: DataFrame, name: str) -> DataFrame:
+    """One row for each ``KEY``, with its distinct rows as a list of structs."""
+    fields = [column for column in rows.columns if column not in KEY]
+    return rows.groupBy(*KEY).agg(F.collect_set(F.struct(*fields)).alias(name))
+
+
+def unnested(lists: pa.Array) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+    """For all structs in a column of lists: their row numbers, and their fields by name."""
+    structs = lists.flatten()
+    fields = {field.name: np.asarray(structs.field(field.name)) for field in structs.type}
+    return np.repeat(np.arange(len(lists)), _sizes(lists)), fields
+
+
+def keys_at(batch: pa.RecordBatch, rows: np.ndarray) -> dict[str, pa.Array]:
+    """``KEY`` of the given rows of a batch."""
+    return {name: batch[name].take(rows) for name in KEY}
+
+
+def _whole_groups(batches: Batches, keys: list[str], payload: str) -> Batches:
     held = None
     for batch in batches:
         if held is not None:
             batch = pa.concat_batches([held, batch])
-        groups = run_offsets(changes(*(batch[key].to_numpy() for key in keys)))
-        parts = bounded_slices(sums(_sizes(batch[column]), groups), limit)
+        groups = run_offsets(group_starts(batch, keys))
+        parts = bounded_slices(sums(_sizes(batch[payload]) + 1, groups), BATCH_BYTES)
         *complete, held = [batch[groups[part.start] : groups[part.stop]] for part in parts]
         yield from complete
     if held is not None:
         yield held
 
 
-def keys_at(batch: pa.RecordBatch, rows: np.ndarray) -> dict[str, pa.Array]:
-    """``KEY`` of the given rows of a batch."""
-    return {name: batch[name].take(rows) for name in KEY}
-
-
 def _others(rows: DataFrame, name: str) -> Column:
     """All columns but one, named by position. The constant keeps the struct from being empty."""
     fields = [

@@ -7,13 +7,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.llm import bpe
+from shoplake.llm.language_model import fit_language_model
+from shoplake.llm.lines import remove_repeated_lines
+from shoplake.llm.near_duplicates import jaccard_classes
+from shoplake.llm.packing import pack, token_pieces
 from shoplake.llm.quality import ACCEPTED_SCORE, QualityModel, fit_quality_model
+from shoplake.llm.repeats import remove_repeated_bytes
 from shoplake.llm.search import quantised, top_inner_products
+from shoplake.llm.substrings import remove_repeated_passages
 from shoplake.llm.vocabulary import tokenizer_file
 
 BYTE_PAIR_RANKS = "byte_bpe_multi_50k.tiktoken"
+PACKING_TOKENIZER = "word_bpe_49k.json"
 
 QUALITY_FOLDS = 5
+LANGUAGE_MODEL_FOLDS = 10
 QUANTISATION_SCALE = 256
 QUERY_SPACING = 50
 
@@ -71,3 +79,63 @@ def exact_top_k(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
         "vec_id", quantised("embedding", QUANTISATION_SCALE).alias("vector")
     )
     return top_inner_products(vectors, vectors.where(F.col("vec_id") % QUERY_SPACING == 0), k)
+
+
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that are within two edits of an earlier line."""
+    return remove_repeated_lines(read_texts(spark, data_dir)).select(
+        "doc_id",
+        "n_lines",
+        F.size("removed_lines").cast("long").alias("n_removed"),
+        "removed_lines",
+        "text",
+    )
+
+
+def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class of near duplicates, and how many documents it is similar to."""
+    return jaccard_classes(read_texts(spark, data_dir))
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the 50-word passages of earlier documents."""
+    single_spaced = F.trim(F.regexp_replace("text", r"[ \t-\r]{2,}|[\t-\r]", " "))
+    digest = F.sha2(F.coalesce(single_spaced, F.lit("")), 256)
+    return remove_repeated_passages(read_texts(spark, data_dir)).select(
+        "doc_id", "n_words", "n_removed", digest.alias("kept_sha256")
+    )
+
+
+def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the 400-byte strings that occur twice."""
+    return remove_repeated_bytes(read_texts(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def lm_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log probability under a model of the documents that are not held out."""
+    docs = read_texts(spark, data_dir)
+    model = fit_language_model(docs.where(~held_out(LANGUAGE_MODEL_FOLDS)))
+    return model.score(docs).select(
+        "doc_id",
+        held_out(LANGUAGE_MODEL_FOLDS).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.train_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def best_fit_packing(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Where each piece of each document lies in the training sequences, with its ids' checksum."""
+    tokenizer = tokenizer_file(PACKING_TOKENIZER, tokenizer_dir)
+    pieces = token_pieces(read_texts(spark, data_dir), tokenizer)
+    return pack(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"))

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from shoplake.llm.arrays import offsets_of
+from shoplake.llm.arrays import offsets_of, ranges
 from shoplake.llm.hashing import SubstringHashes
 
 # Polynomial hashes collide on some very regular long strings, so longer words use xxHash.
@@ -51,10 +51,25 @@ class Texts:
         buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(self.symbols))]
         return pa.Array.from_buffers(pa.binary(), len(self), buffers)
 
+    def to_strings(self, original: pa.Array) -> pa.Array:
+        """UTF-8 texts as an Arrow column that is null where ``original`` is."""
+        return pc.if_else(original.is_valid(), self.to_binary().view(pa.string()), None)
+
     def to_lists(self) -> pa.Array:
         """The texts as an Arrow column of lists of symbols."""
         return pa.ListArray.from_arrays(self.offsets.astype(np.int32), self.symbols)
 
+    def cut(self, starts: np.ndarray, lengths: np.ndarray) -> "Texts":
+        """The given stretches of ``symbols`` as texts of their own."""
+        return Texts(self.symbols[ranges(starts, lengths)], offsets_of(lengths))
+
+    def without(self, starts: np.ndarray, ends: np.ndarray) -> "Texts":
+        """The texts less some ascending, disjoint stretches of ``symbols``, each inside one text."""
+        lengths = np.diff(np.column_stack([starts, ends]).ravel(), prepend=0, append=self.offsets[-1])
+        kept = np.repeat(np.arange(len(lengths)) % 2 == 0, lengths)
+        removed = offsets_of(ends - starts)[np.searchsorted(starts, self.offsets)]
+        return Texts(self.symbols[kept], self.offsets - removed)
+
     def lower(self) -> "Texts":
         """The texts with A to Z in lower case."""
         capital = self.symbols - ord("A") < 26
@@ -93,3 +108,9 @@ class Words:
         bounds = np.append(np.column_stack([self.starts, self.ends]), len(self.symbols))
         words_and_gaps = Texts(self.symbols, bounds).to_binary()
         return words_and_gaps.take(np.arange(0, len(words_and_gaps), 2))
+
+    def joined(self, firsts: np.ndarray, counts: np.ndarray) -> pa.Array:
+        """The given stretches of words, each joined by single spaces."""
+        chosen = self.spelled().take(ranges(firsts, counts))
+        stretches = pa.ListArray.from_arrays(offsets_of(counts).astype(np.int32), chosen)
+        return pc.binary_join(stretches, b" ")

@@ -3,7 +3,8 @@
 import random
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 Document = tuple[int | None, str | None]
@@ -11,7 +12,7 @@ Document = tuple[int | None, str | None]
 SYLLABLES = "ka lo mi ten ra sho vu ze pa ö ñi qué".split()
 
 # Names that the operators use for their own work, and names that need quoting.
-CLASHING = ("id", "digest", "rest", "row", "node", "spans", "count", "start", "a.b", "c0", "KEY")
+CLASHING = ("id", "digest", "rest", "row", "node", "runs", "count", "start", "a.b", "c0", "KEY")
 
 
 def words(seed: int, count: int) -> list[str]:
@@ -48,16 +49,29 @@ def odd_documents() -> list[Document]:
 
 def corpus(spark: SparkSession, documents: Iterable[Document]) -> DataFrame:
     """The documents in a few partitions, with extra columns whose names invite clashes."""
-    rows = spark.createDataFrame(list(documents), "doc_id long, text string").coalesce(3)
+    schema = pa.schema({"doc_id": pa.int64(), "text": pa.string()})
+    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in documents], schema)
+    rows = spark.createDataFrame(table).coalesce(2)
     return rows.withColumns({name: F.lit(name) for name in CLASHING})
 
 
-def assert_extras_kept(rows: DataFrame) -> None:
-    """The columns of ``corpus`` come first and the extra ones are unchanged."""
-    assert rows.columns[: 2 + len(CLASHING)] == ["doc_id", "text", *CLASHING]
-    assert tuple(rows.first())[2 : 2 + len(CLASHING)] == CLASHING
+def assert_extras_kept(result: DataFrame) -> list[Row]:
+    """The result's rows, in which the columns of ``corpus`` come first and are unchanged."""
+    assert result.columns[: 2 + len(CLASHING)] == ["doc_id", "text", *CLASHING]
+    rows = result.collect()
+    assert {row[2 : 2 + len(CLASHING)] for row in rows} == {CLASHING}
+    return rows
 
 
 def id_order(doc_id: int | None) -> float:
     """Where an id stands among the others."""
     return float("inf") if doc_id is None else doc_id
+
+
+def overlapping_documents() -> list[Document]:
+    """Copies, edited copies, and a passage that many otherwise different documents share."""
+    passage, original = prose(1, 30), words(2, 60)
+    documents = [(n, f"{prose(100 + n, 15)} {passage}\n{prose(200 + n // 2, 15)}") for n in range(40)]
+    documents += [(100 + n, " ".join(original)) for n in range(20)]
+    documents += [(200 + n, "\t ".join([*original[:n], "x", *original[n:]])) for n in range(60)]
+    return [*documents, (300, prose(3, 20)), (301, prose(4, 20)), (302, prose(3, 5) + prose(4, 5))]
