@@ -42,12 +42,14 @@ class Slices:
     bounds: tuple[str, ...]
 
     @classmethod
-    def fit(cls, rows: DataFrame, order_by: Sequence[str]) -> "Slices":
+    def fit(
+        cls, rows: DataFrame, order_by: Sequence[str], rows_per_slice: int = ROWS_PER_SLICE
+    ) -> "Slices":
         """Choose the bounds. This reads the sort columns twice, to count and to sample them."""
         keys = rows.select(*order_by)
         total = max(keys.count(), 1)
         cores = rows.sparkSession.sparkContext.defaultParallelism
-        wanted = min(max(total / ROWS_PER_SLICE, SLICES_PER_CORE * cores), MAX_SLICES)
+        wanted = min(max(total / rows_per_slice, SLICES_PER_CORE * cores), MAX_SLICES)
         count = 2 ** math.ceil(math.log2(wanted))
 
         def bound(number: Column) -> Column:
