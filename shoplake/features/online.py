@@ -23,7 +23,7 @@ class OnlineStore:
 
     def materialized_until(self, view: FeatureView) -> datetime | None:
         """The end of the view's last completed run."""
-        saved = self._progress(view).read_json()
+        saved = self._tables[view].exists() and self._progress(view).read_json()
         return datetime.fromisoformat(saved["end"]) if saved else None
 
     def next_start(self, view: FeatureView, end: datetime) -> datetime:
@@ -75,4 +75,4 @@ class OnlineStore:
         return found.select(*entities.columns, *chain.from_iterable(resolved.values()))
 
     def _progress(self, view: FeatureView) -> Location:
-        return self._tables[view].home / "_materialized.json"
+        return self._tables[view].progress("materialized.json")

@@ -1,7 +1,6 @@
 """Incremental syncs by a change-time cursor."""
 
 from collections.abc import Sequence
-from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,8 +8,6 @@ from pyspark.sql import functions as F
 from shoplake.functions.temporal import timestamp_of
 from shoplake.sources.table import Table
 
-_CURSOR_FILE = "_cursor.json"
-
 
 def sync_by_cursor(
     target: Table,
@@ -19,25 +16,22 @@ def sync_by_cursor(
     cursor_column: str,
     tie_break: Sequence[str] = (),
 ) -> None:
-    """Run one sync per ``sync_date`` of ``deliveries``, going on from the last one completed.
+    """Run one sync per ``sync_date`` of ``deliveries``, skipping those that bring nothing.
 
-    A sync upserts its rows that changed at or after the cursor: the highest ``cursor_column``
-    loaded before. As with any cursor, deletes and rows that come late are missed; a change feed
-    has neither gap. The cursor is saved after the rows, so a stop in between only repeats a sync,
-    which changes nothing.
+    A sync upserts its rows that changed at or after the cursor: the highest ``cursor_column`` in
+    the target. As with any cursor, deletes and rows that come late are missed; a change feed has
+    neither gap. Since the rows themselves are the cursor, it is right after any stop, and starts
+    over when the target is loaded anew.
     """
-    state = target.home / _CURSOR_FILE
-    cursor = None
-    if saved := state.read_json():
-        cursor = datetime.fromisoformat(saved["cursor"])
-        deliveries = deliveries.where(F.col("sync_date") >= date.fromisoformat(saved["sync_date"]))
+    stored = target.read()
+    cursor = stored.agg(F.max(cursor_column)).first()[0] if cursor_column in stored.columns else None
+
+    def from_cursor(rows: DataFrame) -> DataFrame:
+        return rows.where(F.col(cursor_column) >= timestamp_of(cursor)) if cursor else rows
 
     deliveries = deliveries.dropna(subset=["sync_date", cursor_column])
-    newest_per_sync = deliveries.groupBy("sync_date").agg(F.max(cursor_column)).collect()
-    for sync_date, newest in sorted(newest_per_sync):
+    newest_per_sync = from_cursor(deliveries).groupBy("sync_date").agg(F.max(cursor_column))
+    for sync_date, newest in sorted(newest_per_sync.collect()):
         rows = deliveries.where(F.col("sync_date") == sync_date).drop("sync_date")
-        if cursor:
-            rows = rows.where(F.col(cursor_column) >= timestamp_of(cursor))
-        target.upsert(rows, keys, order_by=[cursor_column, *tie_break])
+        target.upsert(from_cursor(rows), keys, order_by=[cursor_column, *tie_break])
         cursor = max(cursor or newest, newest)
-        state.write_json({"sync_date": sync_date.isoformat(), "cursor": cursor.isoformat()})

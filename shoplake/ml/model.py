@@ -64,13 +64,14 @@ class ChurnModel:
         rows: DataFrame,
         forest: Forest = DAILY_FOREST,
         features: Sequence[str] = MODEL_FEATURES,
+        count: int | None = None,
     ) -> "ChurnModel":
-        """Learn the churn label from customers who have all features.
+        """Learn the churn label from customers who have all features; ``count`` of them, if known.
 
         Bagging draws by partition and position, so the rows are first put in a layout that depends
         on the customers alone. The same customers then give the same forest on any cluster.
         """
-        count = rows.count()
+        count = rows.count() if count is None else count
         if not count:
             raise BuildError("There is no customer to train the churn model on")
         tasks = max(MIN_TRAINING_TASKS, math.ceil(count / ROWS_PER_TRAINING_TASK))

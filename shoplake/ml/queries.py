@@ -12,7 +12,7 @@ from shoplake.marts.customers import LABEL, MODEL_FEATURES
 from shoplake.marts.live import LiveMarts
 from shoplake.ml import evaluation, requests, runs, training
 from shoplake.ml.model import PROBABILITY, ChurnModel, Forest, feature_assembler, has_all_features
-from shoplake.ml.registry import MODEL_VERSION, ModelRegistry
+from shoplake.ml.registry import MODEL_NAME, MODEL_VERSION, ModelRegistry
 from shoplake.ml.runs import RUN_KEY, RunNotes
 from shoplake.ml.training import TrainingSet
 from shoplake.operators import splits
@@ -21,6 +21,7 @@ from shoplake.scratch import checkpointed
 from shoplake.sources.lake import Lake
 from shoplake.sources.parquet import read_dataset, write_sorted
 
+EARLIER_MODEL_NAME = "churn_month_old"
 EARLIER_TRAINING_DATE = date(2024, 2, 1)
 EARLY_FEATURES_DATE = date(2024, 1, 1)
 
@@ -76,10 +77,11 @@ def train_and_score_customers(
     *,
     lake_dir: str | None = None,
     snapshot_date: date = SNAPSHOT_DATE,
+    model_name: str = MODEL_NAME,
 ) -> DataFrame:
     """Train and save the served churn model, and return its exported score of every customer."""
     lake = Lake(spark, lake_dir)
-    training.train_and_score(lake, _dataset(spark, data_dir, snapshot_date))
+    training.train_and_score(lake, _dataset(spark, data_dir, snapshot_date), name=model_name)
     return training.read_scored_dataset(lake)
 
 
@@ -89,15 +91,17 @@ def batch_score_saved_model(
     *,
     lake_dir: str | None = None,
     snapshot_date: date = SNAPSHOT_DATE,
+    model_name: str = EARLIER_MODEL_NAME,
     version: str = MODEL_VERSION,
     trained_on: date = EARLIER_TRAINING_DATE,
 ) -> DataFrame:
     """Score today's customers with a saved model version, and replace the stored scores.
 
-    A lake without any model first gets one, fitted on the shop as it was on ``trained_on``.
+    A lake without a model of that name first gets one, fitted on the shop as it was on
+    ``trained_on``. It has a name of its own, so that the daily job does not replace it.
     """
     lake = Lake(spark, lake_dir)
-    registry = ModelRegistry(lake.models)
+    registry = ModelRegistry(lake.models, model_name)
     if not registry.versions():
         past = LiveMarts(spark, data_dir, trained_on, rewound=True).churn_training_dataset()
         registry.save(ChurnModel.fit(checkpointed(past.where(has_all_features()))), MODEL_VERSION)
@@ -127,9 +131,9 @@ def train_point_in_time_model(
     early = LiveMarts(spark, data_dir, features_date, rewound=True).churn_training_dataset()
     labels = _dataset(spark, data_dir, snapshot_date).select("customer_id", LABEL)
     data = TrainingSet.prepare(lake, early.drop(LABEL).join(labels, "customer_id"))
-    model = training.train(lake, data, "point_in_time_forest").model
+    scored = training.train(lake, data, "point_in_time_forest").scored
     features = [F.col(name).cast("double") for name in MODEL_FEATURES]
-    return model.score(data.rows).select("customer_id", *features, LABEL, "split", PROBABILITY)
+    return scored.select("customer_id", *features, LABEL, "split", PROBABILITY)
 
 
 def compare_forest_sizes(
@@ -160,11 +164,16 @@ def compare_forest_sizes(
 
 
 def score_inference_requests(
-    spark: SparkSession, data_dir: str, *, lake_dir: str | None = None, version: str = MODEL_VERSION
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    lake_dir: str | None = None,
+    model_name: str = MODEL_NAME,
+    version: str = MODEL_VERSION,
 ) -> DataFrame:
     """Predict churn for each feature list in the logged requests, and explain the bad requests."""
     dataset = _dataset(spark, data_dir, SNAPSHOT_DATE)
-    model = training.served_model(Lake(spark, lake_dir), dataset, version)
+    model = training.served_model(Lake(spark, lake_dir), dataset, version, model_name)
     logged = read_dataset(spark, data_dir, "inference_requests")
     return requests.score_instances(model, logged).drop("received_at")
 

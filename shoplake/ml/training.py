@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shoplake.marts.customers import LABEL, MODEL_FEATURES
 from shoplake.ml.evaluation import evaluate
 from shoplake.ml.model import DAILY_FOREST, PROBABILITY, ChurnModel, Forest, has_all_features
-from shoplake.ml.registry import MODEL_VERSION, ModelRegistry
+from shoplake.ml.registry import MODEL_NAME, MODEL_VERSION, ModelRegistry
 from shoplake.ml.runs import RunNotes, TrainingLog
 from shoplake.operators.rows import union_all
 from shoplake.operators.splits import TEST, TRAIN, random_split, stratified_split
@@ -68,10 +68,10 @@ class TrainingSet:
 
 @dataclass(frozen=True)
 class TrainingRun:
-    """A fitted model with its data and what was logged about it."""
+    """A fitted model with its scores of all usable customers and what was logged about it."""
 
     run_id: str
-    data: TrainingSet
+    scored: DataFrame
     model: ChurnModel
     model_path: str
     metrics: Mapping[str, float | None]
@@ -79,15 +79,11 @@ class TrainingRun:
     def per_label(self) -> DataFrame:
         """Each label's training, test and rightly predicted test rows, beside the run's metrics."""
         is_test = F.col("split") == TEST
-        return (
-            self.model.score(self.data.rows)
-            .groupBy(LABEL)
-            .agg(
-                F.count_if(~is_test).alias("train_rows"),
-                F.count_if(is_test).alias("test_rows"),
-                F.count_if(is_test & (F.col("prediction") == F.col(LABEL))).alias("correct_rows"),
-                *(F.lit(self.metrics[n]).cast("double").alias(n) for n in ("accuracy", "f1_score")),
-            )
+        return self.scored.groupBy(LABEL).agg(
+            F.count_if(~is_test).alias("train_rows"),
+            F.count_if(is_test).alias("test_rows"),
+            F.count_if(is_test & (F.col("prediction") == F.col(LABEL))).alias("correct_rows"),
+            *(F.lit(self.metrics[n]).cast("double").alias(n) for n in ("accuracy", "f1_score")),
         )
 
 
@@ -98,21 +94,23 @@ def train(
     forest: Forest = DAILY_FOREST,
     version: str | None = None,
     run_id: str | None = None,
+    name: str = MODEL_NAME,
 ) -> TrainingRun:
     """Fit on the training rows, measure on the test rows, save the model and log the run.
 
-    With a ``version`` the model is served under it, but only once it is logged. A retry that
-    passes the same ``run_id`` stays one run in the log.
+    With a ``version`` the model of that ``name`` is served under it, but only once it is logged.
+    A retry that passes the same ``run_id`` stays one run in the log.
     """
-    model, registry = ChurnModel.fit(data.side(TRAIN), forest), ModelRegistry(lake.models)
-    held_out = model.score(data.side(TEST)).select(
+    model = ChurnModel.fit(data.side(TRAIN), forest, count=data.counts["train_rows"])
+    scored, registry = checkpointed(model.score(data.rows)), ModelRegistry(lake.models, name)
+    held_out = scored.where(F.col("split") == TEST).select(
         F.col(PROBABILITY).alias("score"), F.col(LABEL).alias("outcome")
     )
     measured, path = run_together(
         lake.spark, lambda: evaluate(held_out).first(), lambda: registry.save(model)
     )
     metrics = {**data.counts, **measured.asDict()}
-    run = TrainingRun(run_id or uuid.uuid4().hex, data, model, path, metrics)
+    run = TrainingRun(run_id or uuid.uuid4().hex, scored, model, path, metrics)
 
     parameters = {
         "model_type": "random_forest",
@@ -128,11 +126,13 @@ def train(
     return run
 
 
-def train_and_score(lake: Lake, dataset: DataFrame, run_id: str | None = None) -> TrainingRun:
+def train_and_score(
+    lake: Lake, dataset: DataFrame, run_id: str | None = None, name: str = MODEL_NAME
+) -> TrainingRun:
     """Train the served model, and export its scores of all usable customers for monitoring."""
     data = TrainingSet.prepare(lake, dataset)
-    run = train(lake, data, "daily_forest", version=MODEL_VERSION, run_id=run_id)
-    scored = conform(run.model.score(data.rows), SCORED_COLUMNS, "The scored data set")
+    run = train(lake, data, "daily_forest", version=MODEL_VERSION, run_id=run_id, name=name)
+    scored = conform(run.scored, SCORED_COLUMNS, "The scored data set")
     write_snapshot(scored, lake.snapshots, SCORED_DATASET)
     return run
 
@@ -142,9 +142,11 @@ def read_scored_dataset(lake: Lake) -> DataFrame:
     return read_snapshot(lake.snapshots, SCORED_DATASET, ddl(SCORED_COLUMNS))
 
 
-def served_model(lake: Lake, dataset: DataFrame, version: str = MODEL_VERSION) -> ChurnModel:
-    """Load a saved version. A lake without any model first gets one, trained on ``dataset``."""
-    registry = ModelRegistry(lake.models)
+def served_model(
+    lake: Lake, dataset: DataFrame, version: str = MODEL_VERSION, name: str = MODEL_NAME
+) -> ChurnModel:
+    """Load a saved version. A lake without that model first gets one, trained on ``dataset``."""
+    registry = ModelRegistry(lake.models, name)
     if not registry.versions():
         usable = dataset.where(has_all_features())
         rows = random_split(usable, "customer_id").where(F.col("split") == TRAIN)

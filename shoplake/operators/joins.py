@@ -1,9 +1,5 @@
 """Joins that hold up when a key is hot or one side is small."""
 
-import operator
-from collections.abc import Sequence
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -53,19 +49,3 @@ def broadcast_if_few(rows: DataFrame) -> DataFrame:
     before it found out. Beyond the limit the join is left to Spark.
     """
     return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
-
-
-def semi_join(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key occurs in ``others``, null being a key like any other."""
-    return _filter_by(rows, others, keys, "left_semi")
-
-
-def anti_join(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key does not occur in ``others``, null being a key like any other."""
-    return _filter_by(rows, others, keys, "left_anti")
-
-
-def _filter_by(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    theirs = others.select(*(F.col(key).alias(f"_other_{key}") for key in keys))
-    same_key = reduce(operator.and_, (F.col(k).eqNullSafe(F.col(f"_other_{k}")) for k in keys))
-    return rows.join(theirs, same_key, how)

@@ -6,6 +6,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplake.operators.rows import literal_rows
+from shoplake.sources.entries import PARTS_NAMESPACE
 from shoplake.sources.files import Location
 from shoplake.sources.table import Table
 
@@ -50,7 +51,7 @@ class CatalogTables:
 def list_tables(spark: SparkSession, namespaces: Sequence[str] | None = None) -> DataFrame:
     """``namespace`` and ``table_name`` of every table in the given namespaces, or in all."""
     if namespaces is None:
-        namespaces = [each.name for each in spark.catalog.listDatabases()]
+        namespaces = sorted({each.name for each in spark.catalog.listDatabases()} - {PARTS_NAMESPACE})
     listed = [
         (namespace, name)
         for namespace in namespaces

@@ -1,36 +1,74 @@
-"""Creating or replacing the catalog's entry for a name. No files are touched."""
+"""The catalog's entries for stored tables. No files are touched.
 
-from pyspark.sql import SparkSession
+A stored table is a view for all its life, so one statement switches it to any new version. The
+folders that it reads are external tables in a namespace of their own, out of the users' way.
+"""
+
+import hashlib
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
 
 from shoplake.errors import ShoplakeError
 from shoplake.sources.files import Location
 from shoplake.sources.schemas import Columns, ddl
 
+PARTS_NAMESPACE = "shoplake_parts"
+
+# The keys of a bucketed row as one struct. Unlike the keys themselves it is never null, so plain
+# equality matches null keys too, and only a join by plain equality can use buckets.
+BUCKET_KEY = "_key"
+
 
-def declare_table(name: str, columns: Columns, folder: Location) -> None:
-    """Make ``name`` an external table over a Parquet folder; in one step if its columns stay."""
-    spark, kind = folder.spark, _replaceable_kind(folder.spark, name)
-    if kind == "TABLE" and spark.table(name).dtypes == list(columns.items()):
-        spark.sql(f"ALTER TABLE {name} SET LOCATION {folder.as_sql()}")
-        return
-    withdraw(spark, name)
-    spark.sql(f"CREATE TABLE {name} ({ddl(columns)}) USING parquet LOCATION {folder.as_sql()}")
+@dataclass(frozen=True)
+class Part:
+    """A Parquet folder with fixed columns, hashed by ``BUCKET_KEY`` if it has ``buckets``."""
 
+    folder: Location
+    columns: Columns
+    buckets: int = 0
 
-def declare_view(spark: SparkSession, name: str, query: str) -> None:
-    """Make ``name`` a view."""
-    if _replaceable_kind(spark, name) == "TABLE":
-        withdraw(spark, name)
-    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
+    @property
+    def name(self) -> str:
+        """Its name in the catalog, which follows from all that it is."""
+        identity = f"{self.folder.path} {ddl(self.columns)}".encode()
+        return f"{PARTS_NAMESPACE}.part_{hashlib.sha256(identity).hexdigest()[:24]}"
 
+    def write_buckets(self, rows: DataFrame) -> None:
+        """Fill the folder with one sorted file per bucket."""
+        self._create_namespace()
+        writer = rows.repartition(self.buckets, BUCKET_KEY).write.format("parquet")
+        writer = writer.bucketBy(self.buckets, BUCKET_KEY).sortBy(BUCKET_KEY)
+        writer.option("path", self.folder.path).saveAsTable(self.name)
 
-def withdraw(spark: SparkSession, name: str) -> None:
-    """Take an external table or a view out of the catalog, if it is there."""
-    if kind := _replaceable_kind(spark, name):
-        spark.sql(f"DROP {kind} {name}")
+    def declare(self, refresh: bool = False) -> None:
+        """Enter it in the catalog unless it is there; with ``refresh``, notice added files."""
+        spark = self.folder.spark
+        if not spark.catalog.tableExists(self.name):
+            layout = "OPTIONS (recursiveFileLookup true)"
+            if self.buckets:
+                layout = f"CLUSTERED BY ({BUCKET_KEY}) INTO {self.buckets} BUCKETS"
+            self._create_namespace()
+            spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {self.name} ({ddl(self.columns)}) "
+                f"USING parquet {layout} LOCATION {self.folder.as_sql()}"
+            )
+        elif refresh:
+            spark.catalog.refreshTable(self.name)
 
+    def withdraw(self) -> None:
+        """Take it out of the catalog. Queries that are already planned go on reading its files."""
+        self.folder.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
 
-def _replaceable_kind(spark: SparkSession, name: str) -> str | None:
+    def _create_namespace(self) -> None:
+        if not self.folder.spark.catalog.databaseExists(PARTS_NAMESPACE):
+            home = self.folder.parent() / f"_{PARTS_NAMESPACE}"
+            self.folder.spark.sql(
+                f"CREATE NAMESPACE IF NOT EXISTS {PARTS_NAMESPACE} LOCATION {home.as_sql()}"
+            )
+
+
+def entry_kind(spark: SparkSession, name: str) -> str | None:
     """'TABLE', 'VIEW' or None. A managed table is refused, since dropping it removes its files."""
     if not spark.catalog.tableExists(name):
         return None
@@ -38,3 +76,10 @@ def _replaceable_kind(spark: SparkSession, name: str) -> str | None:
     if kind == "MANAGED":
         raise ShoplakeError(f"{name} is someone's managed table; drop it or use another namespace")
     return "VIEW" if kind == "VIEW" else "TABLE"
+
+
+def declare_view(spark: SparkSession, name: str, kind: str | None, query: str) -> None:
+    """Make ``name``, now of that ``entry_kind``, a view of the query."""
+    if kind == "TABLE":
+        spark.sql(f"DROP TABLE {name}")
+    spark.sql(f"{'ALTER' if kind == 'VIEW' else 'CREATE'} VIEW {name} AS {query}")

@@ -18,6 +18,10 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    def parent(self) -> "Location":
+        """The folder that holds this place."""
+        return Location(self.spark, self.path.rstrip("/").rpartition("/")[0])
+
     def absolute(self) -> "Location":
         """The same place with its scheme, so that the catalog resolves it as readers do."""
         system, path = self._resolve()
@@ -82,21 +86,17 @@ class Location:
 class OwnFolders:
     """Hands out new, uniquely named folders, and can remove those but nothing else."""
 
-    PREFIX = "data-"
-
     def __init__(self, parent: Location) -> None:
         self._parent = parent
-        self._names: set[str] = set()
-
-    def new(self) -> str:
-        """The name of a folder inside the parent that no one else uses."""
-        name = self.PREFIX + uuid.uuid4().hex
-        self._names.add(name)
-        return name
-
-    def remove_except(self, in_use: set[str]) -> None:
-        """Remove the folders handed out by this object that are not named in ``in_use``."""
-        for name in self._names - in_use:
-            system, path = (self._parent / name)._resolve()
+        self._folders: list[Location] = []
+
+    def new(self) -> Location:
+        """A folder inside the parent that no one else uses."""
+        self._folders.append(self._parent / f"scratch-{uuid.uuid4().hex}")
+        return self._folders[-1]
+
+    def remove_all(self) -> None:
+        """Remove the folders handed out by this object."""
+        while self._folders:
+            system, path = self._folders.pop()._resolve()
             system.delete(path, True)
-        self._names &= in_use

@@ -1,29 +1,30 @@
 """A catalog table on plain Parquet that stays readable while it is changed.
 
 Spark's overwrite removes a Parquet table before it writes the new one, and cannot overwrite what
-it is reading. So new rows go to a new folder, and only then is the table pointed at it. The pointer
-is saved beside the data too, so that a session without a metastore finds the table again.
+it is reading. So new rows go to a new folder, and only then is the table pointed at it. No write
+removes a file, so a reader keeps its rows however long it takes. The pointer is saved beside the
+data, so that a session without a metastore finds the table again.
 
-Parquet has no MERGE either, and rewriting a large table for every small batch would not scale. An
-upsert therefore writes only the recently changed rows, and the table is a view that lays those over
-the bulk until it pays to fold them in.
+Parquet has no MERGE either, and rewriting a large table for every small batch would not scale. The
+first upsert therefore buckets the table by key, and later ones write only the recently changed
+rows, in the same buckets. Readers lay those over the bulk without a shuffle.
 
 A table takes one writer at a time.
 """
 
+import math
 import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.errors import MissingTablesError, ShoplakeError
-from shoplake.operators.joins import anti_join, semi_join
 from shoplake.operators.latest import latest_per_key
 from shoplake.operators.rows import labelled, union_all
-from shoplake.sources.entries import declare_table, declare_view, withdraw
-from shoplake.sources.files import Location, OwnFolders
+from shoplake.sources.entries import BUCKET_KEY, Part, declare_view, entry_kind
+from shoplake.sources.files import Location
 from shoplake.sources.schemas import Columns, conform, ddl, require_types
 
 # An upserted row with true in this column removes its key. The row is kept, hidden, so that an
@@ -35,22 +36,37 @@ DELETED = "_deleted"
 COMPACTION_BYTES = 128 * 2**20
 COMPACTION_SHARE = 0.5
 
+BUCKET_BYTES = 64 * 2**20
+MIN_BUCKETS = 4
+
+# A table that is ranged by an integer column has a subfolder for every 2 ** RANGE_BITS values.
+RANGE_BITS = 22
+
 _POINTER = "_current.json"
+_DATA_PREFIX = "data-"
 _STREAM_FOLDER = "stream"
+_RANGE = "id_range"
 
 
 @dataclass(frozen=True)
 class _Pointer:
-    """The table's columns and folders. Rows in ``recent`` replace those with their ``keys``."""
+    """The table's columns and folders, and the ``load`` (replacement) that they stem from.
+
+    An upserted table has ``buckets``, and rows in ``recent`` replace those with their ``keys``.
+    """
 
     columns: Columns
     bulk: str
+    load: str = ""
+    ranged_by: str | None = None
     recent: str | None = None
     keys: Sequence[str] = ()
+    order_by: Sequence[str] = ()
+    buckets: int = 0
     upserted_bytes: int = 0
 
-    def folders(self) -> set[str]:
-        return {self.bulk, self.recent} if self.recent else {self.bulk}
+    def folders(self) -> list[str]:
+        return [self.bulk, self.recent] if self.recent else [self.bulk]
 
 
 class Table:
@@ -60,7 +76,6 @@ class Table:
         self.name = name
         self.home = home
         self.spark = home.spark
-        self._own_folders = OwnFolders(home)
 
     def exists(self) -> bool:
         """Whether a write to the table has ever completed."""
@@ -69,32 +84,47 @@ class Table:
     def read(self) -> DataFrame:
         """The rows that the table holds now."""
         pointer = self._pointer()
-        rows = self._all_rows(pointer)
-        if DELETED in pointer.columns:
-            rows = rows.where(f"{DELETED} IS NOT TRUE").drop(DELETED)
-        return rows
+        if not pointer.buckets:
+            return self._scan(pointer, self.home / pointer.bulk)
+        return self.spark.sql(_visible(pointer, self._declared(pointer)))
+
+    def read_near(self, values: DataFrame) -> DataFrame:
+        """Of a ranged table, the ranges in which ``values`` lie. No other range is even listed."""
+        pointer = self._pointer()
+        if not pointer.ranged_by:
+            return self.read()
+        touched = values.select(_range_of(pointer.ranged_by)).distinct().collect()
+        folders = [self.home / pointer.bulk / f"{_RANGE}={number}" for (number,) in touched]
+        return self._scan(pointer, *filter(Location.exists, folders))
 
-    def replace(self, rows: DataFrame) -> DataFrame:
+    def replace(self, rows: DataFrame, ranged_by: str | None = None) -> DataFrame:
         """Create or replace the table and return its stored rows. A failure changes nothing."""
-        self._point_to(_Pointer(dict(rows.dtypes), self._write(rows)))
-        return self.read()
+        pointer = _Pointer(dict(rows.dtypes), _new_folder(), f"-{uuid.uuid4().hex}", ranged_by)
+        self._add_files(rows, pointer)
+        self._point_to(pointer)
+        return self._scan(pointer, self.home / pointer.bulk)
+
+    def create(self, like: DataFrame, ranged_by: str | None = None) -> None:
+        """Start the table with the columns of ``like`` and no rows, unless it exists."""
+        self._start_empty(_Pointer(dict(like.dtypes), _new_folder(), ranged_by=ranged_by))
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, matching columns by name, without rewriting the stored ones.
 
         A new column widens the table and is null in older rows. A column of an incompatible type
-        is refused before anything is written.
+        is refused before anything is written. SQL sees the rows added to a ranged table only
+        after ``refresh``, which lists all of its files.
         """
         if not self.exists():
             self.replace(rows)
             return
         pointer = self._pointer()
-        if pointer.recent or pointer.bulk == _STREAM_FOLDER:
+        if pointer.buckets or pointer.bulk == _STREAM_FOLDER:
             raise ShoplakeError(f"{self.name} is kept by upserts or a stream, not by appends")
-        rows = self._fitted(rows, pointer)
-        widened = replace(pointer, columns={**pointer.columns, **dict(rows.dtypes)})
-        rows.write.mode("append").parquet((self.home / pointer.bulk).path)
-        self._point_to(widened)
+        rows, widened = self._fitted(rows, pointer)
+        self._add_files(rows, pointer)
+        if widened != pointer or not pointer.ranged_by:
+            self._point_to(widened)
 
     def append_run(self, results: DataFrame, run_id: str | None = None) -> DataFrame:
         """Append one run's results with its ``run_id`` and ``logged_at``; return them as stored."""
@@ -106,44 +136,50 @@ class Table:
         """Per key, keep the last row by ``order_by`` among the stored and the given ones.
 
         On a tie a given row wins, so repeating an upsert changes nothing; nor does one that fails.
-        Columns are matched as in ``append``. Of the bulk only keys and order columns are read.
+        Columns are matched as in ``append``. Versions of two orders cannot be compared, so until
+        the table is replaced all upserts must name the same ``keys`` and ``order_by``.
         """
-        if not self.exists():
-            self.replace(latest_per_key(rows, keys, order_by))
-            return
-        pointer = self._pointer()
-        rows = self._fitted(rows, pointer)
-        pointer = replace(pointer, columns={**pointer.columns, **dict(rows.dtypes)}, keys=keys)
-        recent = self._write(self._recent_after(rows, pointer, order_by))
-        written = pointer.upserted_bytes + (self.home / recent).size()
-        self._point_to(replace(pointer, recent=recent, upserted_bytes=written))
-        if written > max(COMPACTION_BYTES, COMPACTION_SHARE * (self.home / pointer.bulk).size()):
-            self.compact()
+        stored = self._pointer() if self.exists() else _Pointer({}, "")
+        rows, pointer = self._fitted(rows, stored)
+        pointer = replace(pointer, keys=list(keys), order_by=list(order_by))
+        given = labelled(_keyed(rows, keys), _arrival=2)
+        if not stored.buckets:
+            bulk = self._scan(pointer, *(self.home / name for name in stored.folders() if name))
+            self._fold(_newest([labelled(_keyed(bulk, keys), _arrival=1), given], pointer), pointer)
+        elif (stored.keys, stored.order_by) == (pointer.keys, pointer.order_by):
+            self._overlay(given, pointer)
+        else:
+            raise ShoplakeError(
+                f"{self.name} is kept by another job, which orders versions of {stored.keys} by "
+                f"{stored.order_by}; load it anew before changing over"
+            )
 
     def compact(self) -> None:
         """Fold the recently upserted rows into the bulk, which makes reading a plain scan again."""
         pointer = self._pointer()
         if pointer.recent:
-            self.replace(self._all_rows(pointer))
+            self._fold(self.spark.sql(_overlaid(self._declared(pointer), "MERGE")), pointer)
 
     def stream_folder(self, columns: Columns) -> str:
         """The folder for a streaming file sink that fills this table, which starts empty."""
-        folder = self.home / _STREAM_FOLDER
-        if not self.exists():
-            folder.create_folder()
-            self._point_to(_Pointer(columns, _STREAM_FOLDER))
-        elif self._pointer().bulk != _STREAM_FOLDER:
+        self._start_empty(_Pointer(columns, _STREAM_FOLDER))
+        if self._pointer().bulk != _STREAM_FOLDER:
             raise ShoplakeError(f"{self.name} holds rows that a stream did not write")
-        return folder.path
+        return (self.home / _STREAM_FOLDER).path
+
+    def progress(self, name: str) -> Location:
+        """Where a job notes how far it has brought these rows. A replaced table starts afresh."""
+        return self.home / f"_{name}{self._pointer().load}"
 
     def refresh(self) -> None:
         """Make the catalog show the stored table, as after another session has written to it."""
-        self._register(self._pointer())
+        pointer, kind = self._pointer(), entry_kind(self.spark, self.name)
+        declare_view(self.spark, self.name, kind, _visible(pointer, self._declared(pointer)))
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced versions and failed writes, for a retention policy to expire."""
-        written = {name for name in self.home.names() if name.startswith(OwnFolders.PREFIX)}
-        return [(self.home / name).path for name in sorted(written - self._pointer().folders())]
+        unused = sorted(set(self.home.names()).difference(self._pointer().folders()))
+        return [(self.home / name).path for name in unused if name.startswith(_DATA_PREFIX)]
 
     def _pointer(self) -> _Pointer:
         saved = (self.home / _POINTER).read_json()
@@ -151,72 +187,126 @@ class Table:
             raise MissingTablesError(f"{self.name} has not been built")
         return _Pointer(**saved)
 
-    def _scan(self, pointer: _Pointer, folder: str) -> DataFrame:
-        return self.spark.read.schema(ddl(pointer.columns)).parquet((self.home / folder).path)
-
-    def _all_rows(self, pointer: _Pointer) -> DataFrame:
-        bulk = self._scan(pointer, pointer.bulk)
-        if not pointer.recent:
-            return bulk
-        recent = self._scan(pointer, pointer.recent)
-        return anti_join(bulk, recent, pointer.keys).unionByName(recent)
-
-    def _recent_after(
-        self, rows: DataFrame, pointer: _Pointer, order_by: Sequence[str]
-    ) -> DataFrame:
-        """Per key the winner among ``rows`` and the recent rows, unless the bulk's row is later."""
-        keys = pointer.keys
-        versions = [labelled(rows, _arrival=2)]
-        if pointer.recent:
-            versions.append(labelled(self._scan(pointer, pointer.recent), _arrival=1))
-        if order_by:
-            bulk = self._scan(pointer, pointer.bulk).dropna("all", subset=order_by)
-            rivals = semi_join(bulk.select(*keys, *order_by), rows.select(*keys).distinct(), keys)
-            versions.append(labelled(rivals, _arrival=0))
-        winners = latest_per_key(union_all(versions), keys, [*order_by, "_arrival"])
-        return winners.where("_arrival > 0").drop("_arrival")
-
-    def _fitted(self, rows: DataFrame, pointer: _Pointer) -> DataFrame:
-        """``rows`` with the spelling and the types that its columns have in the table."""
+    def _parts(self, pointer: _Pointer) -> list[Part]:
+        columns = dict(pointer.columns)
+        if pointer.buckets:
+            columns[BUCKET_KEY] = f"struct<{','.join(f'{k}:{columns[k]}' for k in pointer.keys)}>"
+        return [Part(self.home / name, columns, pointer.buckets) for name in pointer.folders()]
+
+    def _declared(self, pointer: _Pointer) -> list[str]:
+        """The catalog's names for the bulk and, if there are any, the recent rows."""
+        parts = self._parts(pointer)
+        for part in parts:
+            part.declare(refresh=not pointer.buckets)
+        return [part.name for part in parts]
+
+    def _scan(self, pointer: _Pointer, *folders: Location) -> DataFrame:
+        reader = self.spark.read.schema(ddl(pointer.columns)).option("recursiveFileLookup", True)
+        return reader.parquet(*(folder.path for folder in folders))
+
+    def _fitted(self, rows: DataFrame, pointer: _Pointer) -> tuple[DataFrame, _Pointer]:
+        """``rows`` spelled and typed as the table is, and the table widened by their new columns."""
         spelling = {name.lower(): name for name in pointer.columns}
         rows = rows.toDF(*(spelling.get(name.lower(), name) for name in rows.columns))
         subject = f"The batch for {self.name}"
         require_types(rows, pointer.columns, subject)
         types = {name: pointer.columns.get(name, kind) for name, kind in rows.dtypes}
-        return conform(rows, types, subject)
+        return conform(rows, types, subject), replace(pointer, columns={**pointer.columns, **types})
+
+    def _start_empty(self, pointer: _Pointer) -> None:
+        if not self.exists():
+            (self.home / pointer.bulk).create_folder()
+            self._point_to(pointer)
+
+    def _add_files(self, rows: DataFrame, pointer: _Pointer) -> None:
+        writer = rows.write
+        if pointer.ranged_by:
+            ranged = rows.withColumn(_RANGE, _range_of(pointer.ranged_by))
+            writer = ranged.hint("rebalance", _RANGE).write.partitionBy(_RANGE)
+        writer.mode("append").parquet((self.home / pointer.bulk).path)
+
+    def _overlay(self, given: DataFrame, pointer: _Pointer) -> None:
+        """Write the recent rows anew. Of the bulk, only keys and order columns are read."""
+        bulk, *recent = map(self.spark.table, self._declared(pointer))
+        versions = [given, *(labelled(rows, _arrival=1) for rows in recent), bulk.limit(0)]
+        if pointer.order_by:
+            versioned = bulk.dropna("all", subset=pointer.order_by)
+            rivals = versioned.join(given.select(BUCKET_KEY).distinct(), BUCKET_KEY, "left_semi")
+            versions.append(labelled(rivals.select(BUCKET_KEY, *pointer.order_by), _arrival=0))
+        pointer = replace(pointer, recent=_new_folder())
+        written = pointer.upserted_bytes + self._write_part(_newest(versions, pointer), pointer)
+        self._point_to(replace(pointer, upserted_bytes=written))
+        if written > max(COMPACTION_BYTES, COMPACTION_SHARE * (self.home / pointer.bulk).size()):
+            self.compact()
 
-    def _write(self, rows: DataFrame) -> str:
-        folder = self._own_folders.new()
-        rows.write.parquet((self.home / folder).path)
-        return folder
+    def _fold(self, rows: DataFrame, pointer: _Pointer) -> None:
+        """Write ``rows`` as the new bulk, and once more if they outgrow the expected buckets."""
+        buckets = self._buckets_for(sum((self.home / f).size() for f in pointer.folders() if f))
+        folded = replace(pointer, bulk=_new_folder(), recent=None, buckets=buckets, upserted_bytes=0)
+        size = self._write_part(rows, folded)
+        self._point_to(folded)
+        if self._buckets_for(size) > 2 * buckets:
+            self._fold(self.spark.table(*self._declared(folded)), folded)
+
+    def _buckets_for(self, size: int) -> int:
+        allowed = int(self.spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+        return min(max(MIN_BUCKETS, math.ceil(size / BUCKET_BYTES)), allowed)
+
+    def _write_part(self, rows: DataFrame, pointer: _Pointer) -> int:
+        """Fill the pointer's newest folder, and return its size."""
+        part = self._parts(pointer)[-1]
+        part.write_buckets(rows.select(*part.columns))
+        return part.folder.size()
 
     def _point_to(self, pointer: _Pointer) -> None:
-        """Switch the table over. The version before stays, since it may still be being read."""
+        """Switch the table over, or leave it as it was if the catalog refuses.
+
+        Should the process die between pointer and view, SQL shows the previous version, which is
+        still whole, until the next write or ``refresh``.
+        """
         previous = self._pointer() if self.exists() else pointer
-        self._register(pointer)
+        kind, parts = entry_kind(self.spark, self.name), self._declared(pointer)
         (self.home / _POINTER).write_json(asdict(pointer))
-        self._own_folders.remove_except(previous.folders() | pointer.folders())
-
-    def _register(self, pointer: _Pointer) -> None:
-        """Give SQL the same rows as ``read``: as a table if they lie in one folder, else a view."""
-        bulk, recent = f"{self.name}__bulk", f"{self.name}__recent"
-        if pointer.recent or DELETED in pointer.columns:
-            declare_table(bulk, pointer.columns, self.home / pointer.bulk)
-            if pointer.recent:
-                declare_table(recent, pointer.columns, self.home / pointer.recent)
-            declare_view(self.spark, self.name, _view_query(pointer, bulk, recent))
-        else:
-            declare_table(self.name, pointer.columns, self.home / pointer.bulk)
-            withdraw(self.spark, bulk)
-        if not pointer.recent:
-            withdraw(self.spark, recent)
-
-
-def _view_query(pointer: _Pointer, bulk: str, recent: str) -> str:
-    query = f"SELECT * FROM {bulk} bulk"
-    if pointer.recent:
-        same_key = " AND ".join(f"bulk.`{key}` <=> recent.`{key}`" for key in pointer.keys)
-        query += f" ANTI JOIN {recent} recent ON {same_key} UNION ALL SELECT * FROM {recent}"
-    if DELETED in pointer.columns:
-        query = f"SELECT * EXCEPT ({DELETED}) FROM ({query}) WHERE {DELETED} IS NOT TRUE"
-    return query
+        try:
+            declare_view(self.spark, self.name, kind, _visible(pointer, parts))
+        except Exception:
+            (self.home / _POINTER).write_json(asdict(previous))
+            raise
+        for part in self._parts(previous):
+            if part.name not in parts:
+                part.withdraw()
+
+
+def _new_folder() -> str:
+    return _DATA_PREFIX + uuid.uuid4().hex
+
+
+def _range_of(column: str) -> Column:
+    return F.shiftright(F.zeroifnull(column).cast("bigint"), RANGE_BITS)
+
+
+def _keyed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.withColumn(BUCKET_KEY, F.struct(*keys))
+
+
+def _newest(versions: Sequence[DataFrame], pointer: _Pointer) -> DataFrame:
+    """Per key the last version, unless that is one of those marked as arrival 0."""
+    winners = latest_per_key(union_all(versions), [BUCKET_KEY], [*pointer.order_by, "_arrival"])
+    return winners.where("_arrival > 0")
+
+
+def _overlaid(parts: Sequence[str], strategy: str) -> str:
+    if len(parts) == 1:
+        return f"SELECT * FROM {parts[0]}"
+    bulk, recent = parts
+    return (
+        f"SELECT /*+ {strategy}(recent) */ * FROM {bulk} bulk ANTI JOIN {recent} recent "
+        f"ON bulk.{BUCKET_KEY} = recent.{BUCKET_KEY} UNION ALL SELECT * FROM {recent}"
+    )
+
+
+def _visible(pointer: _Pointer, parts: Sequence[str]) -> str:
+    """The table's query. Folding keeps a bucket's recent keys few enough for a hash join."""
+    shown = ", ".join(f"`{name}`" for name in pointer.columns if name != DELETED)
+    query = f"SELECT {shown} FROM ({_overlaid(parts, 'SHUFFLE_HASH')})"
+    return f"{query} WHERE {DELETED} IS NOT TRUE" if DELETED in pointer.columns else query

@@ -19,7 +19,7 @@ from shoplake.ml.requests import respond
 from shoplake.operators.joins import broadcast_if_few, lookup_join
 from shoplake.scratch import checkpointed
 from shoplake.sources.table import Table
-from shoplake.streaming.sinks import append_once, merge_into
+from shoplake.streaming.sinks import append_once, merge_into, upsert_into
 
 
 def maintain_orders(changes: DataFrame, table: Table, every: str | None = None) -> StreamingQuery:
@@ -35,7 +35,7 @@ def maintain_engagement(
     The counts live in Spark's state, a row per customer. A batch upserts the changed customers'
     totals rather than increments, so repeating it counts nothing twice.
     """
-    return merge_into(table, engagement(events), partial(table.upsert, keys=["customer_id"]), every)
+    return upsert_into(table, engagement(events), ["customer_id"], every=every)
 
 
 def maintain_latest_scores(
@@ -49,27 +49,28 @@ def maintain_latest_scores(
         "run_name",
         nan_to_null(F.col("score")).alias("score"),
     )
-    upsert = partial(table.upsert, keys=["customer_id"], order_by=[STAMP, "prediction_id"])
-    return merge_into(table, scores, upsert, every)
+    return upsert_into(table, scores, ["customer_id"], [STAMP, "prediction_id"], every)
+
+
+def store_customer_scores(features: DataFrame, model: ChurnModel, scores: Table) -> None:
+    """Score every customer once, for ``score_checkouts`` to look up by ranges of their ids."""
+    scored = model.score(features).select("customer_id", "scored", "prediction", PROBABILITY)
+    scores.replace(scored, ranged_by="customer_id")
 
 
 def score_checkouts(
-    events: DataFrame,
-    features: DataFrame,
-    model: ChurnModel,
-    table: Table,
-    every: str | None = None,
+    events: DataFrame, customer_scores: Table, table: Table, every: str | None = None
 ) -> StreamingQuery:
-    """Append a churn score for every checkout, from the customer's stored features.
+    """Append the customer's stored churn score for every checkout.
 
-    A batch's customers are picked out of the feature table while it is scanned, so that large table
-    is not shuffled for every batch, and each customer is scored once.
+    A batch reads only the ranges of scores that its customers are in, and picks those customers
+    out during the scan, so the scores are not shuffled.
     """
 
     def score(new_checkouts: DataFrame) -> DataFrame:
         batch = checkpointed(new_checkouts)
         customers = broadcast_if_few(batch.select("customer_id").distinct())
-        scores = model.score(features.join(customers, "customer_id", "left_semi"))
+        scores = customer_scores.read_near(batch).join(customers, "customer_id", "left_semi")
         return (
             lookup_join(batch, scores, "customer_id")
             .select(*batch.columns, "scored", "prediction", PROBABILITY)

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shoplake.ingest.changes import LAST_CHANGE
 from shoplake.ingest.orders import orders_table, tracked_orders
 from shoplake.marts.live import LiveMarts
-from shoplake.ml.registry import MODEL_VERSION
+from shoplake.ml.registry import MODEL_NAME, MODEL_VERSION
 from shoplake.ml.training import served_model
 from shoplake.sources.lake import Lake
 from shoplake.sources.parquet import stream_dataset
@@ -83,6 +83,7 @@ def stream_score_checkouts(
     lake_dir: str | None = None,
     files_per_batch: int | None = None,
     every: str | None = None,
+    model_name: str = MODEL_NAME,
     version: str = MODEL_VERSION,
 ) -> DataFrame:
     """Score customers as they check out, with the stored training mart and a saved model."""
@@ -90,10 +91,11 @@ def stream_score_checkouts(
     mart = lake.analytics.table("churn_training_dataset")
     if not mart.exists():
         mart.replace(LiveMarts(spark, data_dir).churn_training_dataset())
-    model = served_model(lake, mart.read(), version)
+    features, scores = mart.read(), lake.ml.table("checkout_customer_scores")
+    jobs.store_customer_scores(features, served_model(lake, features, version, model_name), scores)
     events = stream_dataset(spark, data_dir, "raw_events", files_per_batch)
     table = lake.ml.table("checkout_scores")
-    return _drained(jobs.score_checkouts(events, mart.read(), model, table, every), table)
+    return _drained(jobs.score_checkouts(events, scores, table, every), table)
 
 
 def stream_score_requests(
@@ -103,11 +105,13 @@ def stream_score_requests(
     lake_dir: str | None = None,
     files_per_batch: int | None = None,
     every: str | None = None,
+    model_name: str = MODEL_NAME,
     version: str = MODEL_VERSION,
 ) -> DataFrame:
     """Answer each arriving inference request exactly once, with a saved model."""
     lake = Lake(spark, lake_dir)
-    model = served_model(lake, LiveMarts(spark, data_dir).churn_training_dataset(), version)
+    dataset = LiveMarts(spark, data_dir).churn_training_dataset()
+    model = served_model(lake, dataset, version, model_name)
     requests = stream_dataset(spark, data_dir, "inference_requests", files_per_batch)
     table = lake.ml.table("responses")
     return _drained(jobs.answer_requests(requests, model, table, every), table)

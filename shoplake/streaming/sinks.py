@@ -1,15 +1,18 @@
 """Starting a stream into a stored table so that a restart neither loses nor doubles a row.
 
-A stream's checkpoint lies with the table that it fills. With ``every`` the stream keeps running and
-looks for new input at that interval; without, it stops once it has caught up.
+A stream's checkpoint belongs to the load of the table that it started from, so a stream into a
+table that was replaced reads its input again. With ``every`` the stream keeps running and looks
+for new input at that interval; without, it stops once it has caught up.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from shoplake.operators.rows import literal_rows
+from shoplake.sources.schemas import ddl
 from shoplake.sources.table import Table
 
 
@@ -30,6 +33,18 @@ def merge_into(
     return _start(writer, table, every)
 
 
+def upsert_into(
+    table: Table,
+    rows: DataFrame,
+    keys: Sequence[str],
+    order_by: Sequence[str] = (),
+    every: str | None = None,
+) -> StreamingQuery:
+    """Upsert each batch into the table, which starts empty if it is new."""
+    table.create(like=rows)
+    return merge_into(table, rows, partial(table.upsert, keys=keys, order_by=order_by), every)
+
+
 def append_once(
     table: Table,
     rows: DataFrame,
@@ -40,22 +55,21 @@ def append_once(
     """Append what ``process`` makes of each batch's rows whose ``key`` the table doesn't have yet.
 
     The table itself says what has been done. That covers a repeated batch as well as a repeated
-    row, however late, without state that grows for ever. Only the stored keys within the batch's
-    range are read, and as ids follow arrival those are few.
+    row, however late, without state that grows for ever. The table is stored in ranges of the key,
+    and a batch reads only those that its own keys are in, so its cost does not grow with history.
     """
+    if not table.exists():
+        nothing = literal_rows(table.spark, [], ddl(dict(rows.dtypes)))
+        table.create(like=process(nothing), ranged_by=key)
 
     def append_new(batch: DataFrame) -> None:
-        new = batch.dropDuplicates([key])
-        if table.exists():
-            lowest, highest = batch.agg(F.min(key), F.max(key)).first()
-            done = table.read().where(F.col(key).between(lowest, highest))
-            new = new.join(done, key, "left_anti")
+        new = batch.dropDuplicates([key]).join(table.read_near(batch), key, "left_anti")
         table.append(process(new))
 
     return merge_into(table, rows, append_new, every)
 
 
 def _start(writer: DataStreamWriter, table: Table, every: str | None) -> StreamingQuery:
-    writer = writer.option("checkpointLocation", (table.home / "_checkpoint").path)
+    writer = writer.option("checkpointLocation", table.progress("checkpoint").path)
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return writer.trigger(**trigger).start()

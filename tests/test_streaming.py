@@ -8,10 +8,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from shoplake import plain_sql
+from shoplake.cli import all_queries
 from shoplake.errors import ShoplakeError
 from shoplake.marts.queries import churn_training_dataset
 from shoplake.ml import queries as ml_queries
 from shoplake.ml.model import PROBABILITY
+from shoplake.ml.registry import ModelRegistry
 from shoplake.ml.training import read_scored_dataset
 from shoplake.sources.parquet import read_dataset, stream_dataset
 from shoplake.streaming import jobs, queries
@@ -37,7 +39,7 @@ def drain_with_interruptions(spark, query, dataset: str, source_dir: str, tmp_pa
         return query(spark, str(data_dir), lake_dir=str(lake_dir), files_per_batch=1)
 
     run(0, 1)
-    (commits,) = lake_dir.glob("*/*/_checkpoint/commits")
+    (commits,) = lake_dir.glob("*/*/_checkpoint*/commits")
     assert (commits / "1").exists()
     for note in commits.glob("*1*"):
         note.unlink()
@@ -103,3 +105,18 @@ def test_a_stream_refuses_a_table_whose_rows_it_would_hide(spark, messy_dir, lak
     lake.raw.table("events").replace(read_dataset(spark, messy_dir, "raw_events"))
     with pytest.raises(ShoplakeError, match="did not write"):
         queries.stream_ingest_events(spark, messy_dir, lake_dir=lake.root.path)
+
+
+@pytest.mark.parametrize("name", [name for name in all_queries() if name.startswith("stream_")])
+def test_a_stream_drains_a_folder_in_which_nothing_has_landed(
+    spark, small_dir, tmp_path, lake, trained_lake, name
+):
+    for dataset in ("raw_events", "order_changes", "prediction_log", "inference_requests"):
+        (tmp_path / f"{dataset}.parquet").mkdir()
+    for path in Path(small_dir).glob("raw_[!e]*.parquet"):
+        (tmp_path / path.name).symlink_to(path)
+    if "score" in name:
+        ModelRegistry(lake.models).save(ModelRegistry(trained_lake.models).load(), "v1")
+    stored = all_queries()[name](spark, str(tmp_path), lake_dir=lake.root.path)
+    copied = read_dataset(spark, small_dir, "raw_orders").count()
+    assert stored.count() == (copied if name == "stream_apply_order_changes" else 0)

@@ -1,6 +1,8 @@
 """Stored tables: what readers and SQL see after every kind of write, failed ones included."""
 
 import random
+import re
+from contextlib import suppress
 from pathlib import Path
 
 import pytest
@@ -13,7 +15,7 @@ from shoplake.sources import table as table_module
 from shoplake.sources.catalog import list_tables
 from shoplake.sources.lake import Lake
 from shoplake.sources.table import DELETED, Table
-from tests.support import tuples
+from tests.support import configured, plan_of, tuples
 
 VERSIONS = f"id bigint, version int, value string, {DELETED} boolean"
 
@@ -95,7 +97,7 @@ def test_upserts_in_any_order_end_in_the_newest_versions(
 
 
 def test_an_upsert_does_not_rewrite_the_bulk(spark, table, tmp_path):
-    table.replace(spark.range(10_000).withColumn("value", F.lit("old")))
+    table.upsert(spark.range(10_000).withColumn("value", F.lit("old")), ["id"])
     before = set(tmp_path.rglob("*.parquet"))
     table.upsert(spark.range(5, 7).withColumn("value", F.lit("new")), ["id"])
     written = set(tmp_path.rglob("*.parquet")) - before
@@ -103,25 +105,85 @@ def test_an_upsert_does_not_rewrite_the_bulk(spark, table, tmp_path):
     assert tuples(table.read().groupBy("value").count()) == [("new", 2), ("old", 9998)]
 
 
-def test_compacting_leaves_a_plain_table_with_the_same_rows(spark):
+def test_compacting_leaves_a_plain_scan_with_the_same_rows(spark):
     analytics = Lake(spark).analytics
     table = analytics.table("things")
-    table.replace(spark.range(2).withColumn("value", F.lit("old")))
+    table.upsert(spark.range(2).withColumn("value", F.lit("old")), ["id"])
     table.upsert(spark.range(1, 3).withColumn("value", F.lit("new")), ["id"])
+    assert tuples(list_tables(spark, [analytics.name]), "table_name") == [("things",)]
     table.compact()
+    assert "Join" not in plan_of(table.read())
     assert held(table) == [(0, "old"), (1, "new"), (2, "new")]
     assert tuples(list_tables(spark, [analytics.name]), "table_name") == [("things",)]
 
 
-def test_only_folders_written_by_the_same_run_are_ever_removed(spark, lake, table):
+def test_a_reader_keeps_its_rows_through_upserts_and_a_fold(spark, table, monkeypatch):
+    def write(version: int) -> None:
+        table.upsert(spark.range(version, version + 2).withColumn("version", F.lit(version)), ["id"])
+
+    write(0)
+    write(1)
+    readers = [table.read(), spark.table(table.name)]
+    for version in range(2, 6):
+        write(version)
+    monkeypatch.setattr(table_module, "COMPACTION_BYTES", 0)
+    write(6)
+    assert all(tuples(reader) == [(0, 0), (1, 1), (2, 1)] for reader in readers)
+    assert held(table) == [*((n, n) for n in range(7)), (7, 6)]
+    (in_use,) = {Path(file).parent.name for file in table.read().inputFiles()}
+    unused = [Path(folder).name for folder in table.unused_folders()]
+    assert len(unused) == 7 and in_use not in unused
+
+
+def test_reading_an_upserted_table_neither_shuffles_nor_sorts(spark, table):
+    table.replace(spark.range(1000).withColumn("value", F.lit("old")))
+    for start in (0, 500):
+        table.upsert(spark.range(start, start + 100).withColumn("value", F.lit("new")), ["id"])
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        for rows in (table.read(), spark.table(table.name)):
+            assert len(rows.collect()) == 1000
+            assert "LeftAnti" in plan_of(rows) and not re.search("Exchange|Sort", plan_of(rows))
+
+
+def test_a_table_gets_more_buckets_as_it_grows(spark, table, monkeypatch):
+    monkeypatch.setattr(table_module, "BUCKET_BYTES", 20_000)
+    table.upsert(spark.range(15_000).withColumn("value", F.xxhash64("id")), ["id"])
+    assert table.read().count() == 15_000
+    assert len(table.read().inputFiles()) > 2 * table_module.MIN_BUCKETS
+
+
+@pytest.mark.parametrize("statement", ["CREATE TABLE", "ALTER VIEW", "DROP TABLE"])
+def test_a_failure_in_the_catalog_leaves_one_whole_version(spark, table, monkeypatch, statement):
+    run_sql = spark.sql
+
+    def unreliable(text: str):
+        if text.startswith(statement):
+            raise ConnectionError
+        return run_sql(text)
+
+    def attempt(write, *arguments) -> list[tuple]:
+        with monkeypatch.context() as patched, suppress(ConnectionError):
+            patched.setattr(spark, "sql", unreliable)
+            write(*arguments)
+        return held(table)
+
     table.replace(spark.range(1))
-    (earlier,) = {Path(file).parent.name for file in table.read().inputFiles()}
-    later_run = lake.analytics.table("things")
-    for size in range(2, 6):
-        later_run.replace(spark.range(size))
-    unused = [Path(folder).name for folder in later_run.unused_folders()]
-    assert earlier in unused
-    assert len(unused) == 2
+    switched = statement == "DROP TABLE"
+    before = attempt(table.replace, spark.range(2))
+    assert before == ([(0,), (1,)] if switched else [(0,)])
+    after = attempt(table.upsert, spark.range(2).withColumn("value", F.lit(7)), ["id"])
+    assert after == (before if statement == "ALTER VIEW" else [(0, 7), (1, 7)])
+
+
+def test_a_ranged_table_is_read_only_where_it_is_asked_about(spark, table):
+    width = 2**table_module.RANGE_BITS
+    table.create(like=spark.range(0), ranged_by="id")
+    for start in (0, 1):
+        table.append(spark.range(start - width, 9 * width, width))
+    asked = spark.createDataFrame([(0,), (8 * width + 5,), (50 * width,)], "id bigint")
+    assert tuples(table.read_near(asked)) == [(0,), (1,), (8 * width,), (8 * width + 1,)]
+    table.refresh()
+    assert len(held(table)) == 20
 
 
 def test_someone_elses_managed_table_is_not_dropped(spark):
@@ -135,7 +197,7 @@ def test_someone_elses_managed_table_is_not_dropped(spark):
 def test_a_session_without_the_catalog_entries_finds_the_tables_again(spark, tmp_path):
     root = str(tmp_path / "it's a lake")
     Lake(spark, root).ml.table("kept").replace(spark.range(2))
-    spark.sql("DROP TABLE ml.kept")
+    spark.sql("DROP VIEW ml.kept")
     Lake(spark, root).attach()
     assert spark.table("ml.kept").count() == 2
     assert ("ml", "kept") in tuples(list_tables(spark, ["ml", "absent"]))
