@@ -16,15 +16,14 @@ def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFr
     Unlike a checkpoint, such a table can be read column by column. Whatever is needed after the
     block must be checkpointed inside it.
     """
-    parent = Location(spark, shared_folder(spark))
-    folders = OwnFolders(parent)
+    folders = OwnFolders(Location(spark, shared_folder(spark)))
 
     def stored(rows: DataFrame) -> DataFrame:
-        path = (parent / folders.new()).path
+        path = folders.new().path
         rows.write.parquet(path)
         return spark.read.schema(rows.schema).parquet(path)
 
     try:
         yield stored
     finally:
-        folders.remove_except(set())
+        folders.remove_all()
