@@ -1,25 +1,38 @@
 """Parquet input. In a data folder, data set NAME is the file or folder ``NAME.parquet``."""
 
-from collections.abc import Iterator
+import math
 from dataclasses import dataclass, field
-from urllib.parse import unquote
 
-import pyarrow as pa
-import pyarrow.parquet as pq
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
 
-from shoplake.errors import SchemaError
+from shoplake.errors import MissingTablesError
 from shoplake.sources.files import Location
-from shoplake.sources.schemas import DATASETS, RAW_PREFIX, Columns, compatible_types, ddl
+from shoplake.sources.footers import file_schemas, merged_columns, require_declared
+from shoplake.sources.schemas import ADDED_LATER, DATASETS, RAW_PREFIX, SHOP_TABLES, ddl
 
 SUFFIX = ".parquet"
 
+# Spark numbers its files with five digits, so the names of more files would not sort.
+MAX_SORTED_FILES = 100_000
+ROWS_PER_SORTED_FILE = 2_000_000
+
 
 def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One data set of a data folder, with its declared schema."""
-    return spark.read.schema(ddl(DATASETS[name])).parquet(f"{data_dir}/{name}{SUFFIX}")
+    """One data set of a data folder, with its declared schema.
+
+    Spark would fill a column that a file lacks with nulls, so such a file raises a ``SchemaError``.
+    """
+    path, declared = f"{data_dir}/{name}{SUFFIX}", DATASETS[name]
+    try:
+        rows = spark.read.schema(ddl(declared)).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            raise MissingTablesError(f"{path} has not been delivered") from error
+        raise
+    require_declared(file_schemas(rows), declared, optional=ADDED_LATER)
+    return rows
 
 
 def stream_dataset(
@@ -53,48 +66,17 @@ class LandedFiles:
         ]
 
     def read(self, name: str) -> DataFrame:
-        """One table, with the schema found in its files."""
-        return self.spark.read.parquet(self.path(name))
+        """One table, with every column that any of its files has.
 
-
-def require_file_schemas(spark: SparkSession, path: str, declared: Columns) -> None:
-    """Raise a ``SchemaError`` unless every file has every declared column in a compatible type.
-
-    Spark would fill a column that only some files lack with nulls, so each footer is inspected.
-    """
-    column, found = F.col("column_name"), F.col("found_type")
-    fits = F.lit(False)
-    for name, kind in declared.items():
-        fits |= (column == name) & found.isin(*compatible_types(kind))
-    misfit = _footer_types(spark, path, list(declared)).where(~fits).agg(F.min(F.struct("*")))
-    if example := misfit.first()[0]:
-        raise SchemaError(
-            f"In {example.file}, column {example.column_name} is {example.found_type}, "
-            f"but is declared as {declared[example.column_name]}"
-        )
-
-
-def _footer_types(spark: SparkSession, path: str, names: list[str]) -> DataFrame:
-    """The type of each named column in each file. Tasks read the footers only, not the rows."""
-
-    def describe(uri: str) -> Iterator[dict[str, str]]:
-        scheme, _, rest = uri.partition(":")
-        source = unquote(rest) if scheme == "file" else uri.replace("s3a:", "s3:", 1)
-        footer = pq.read_schema(source)
-        for name in names:
-            found = "missing"
-            if name in footer.names:
-                kind = from_arrow_type(footer.field(name).type, prefer_timestamp_ntz=True)
-                found = kind.simpleString()
-            yield {"file": uri, "column_name": name, "found_type": found}
-
-    def describe_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for uri in batch["file_path"].to_pylist():
-                yield pa.RecordBatch.from_pylist(list(describe(uri)))
-
-    files = spark.read.format("binaryFile").load(path).select("_metadata.file_path")
-    return files.mapInArrow(describe_all, "file string, column_name string, found_type string")
+        A column that the source added is null in the older files. It is a ``SchemaError`` if only
+        some files have one of the shop's own columns, or if files disagree on a type.
+        """
+        schemas = file_schemas(self.spark.read.schema("listed int").parquet(self.path(name)))
+        if not schemas:
+            raise MissingTablesError(f"{self.path(name)} holds no files")
+        columns = merged_columns(schemas)
+        require_declared(schemas, columns, optional=columns.keys() - SHOP_TABLES.get(name, ()))
+        return self.spark.read.schema(ddl(columns)).parquet(self.path(name))
 
 
 def write_sorted(rows: DataFrame, key: str, path: str) -> DataFrame:
@@ -102,9 +84,12 @@ def write_sorted(rows: DataFrame, key: str, path: str) -> DataFrame:
 
     Returns the written rows with their ``row_position`` in that reading, from 1. That is a row's
     place in its file plus the rows of the earlier files, so numbering moves only one count per
-    file; and the sort leaves no more files than the session has shuffle partitions.
+    file. Beyond ``MAX_SORTED_FILES`` the files grow instead of their number.
     """
-    rows.orderBy(key).write.mode("overwrite").option("maxRecordsPerFile", 0).parquet(path)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    files = min(max(cores, math.ceil(rows.count() / ROWS_PER_SORTED_FILE)), MAX_SORTED_FILES)
+    ordered = rows.repartitionByRange(files, key).sortWithinPartitions(key)
+    ordered.write.mode("overwrite").option("maxRecordsPerFile", 0).parquet(path)
     written = rows.sparkSession.read.schema(rows.schema).parquet(path)
     placed = written.withColumns(
         {"_file": F.col("_metadata.file_name"), "_index": F.col("_metadata.row_index")}

@@ -114,6 +114,9 @@ DATASETS: Mapping[str, Columns] = {
     "embeddings": {"vec_id": "bigint", "embedding": "array<float>", "label": "int"},
 }
 
+# Declared columns that the source has not always had, and that older files may therefore lack.
+ADDED_LATER = ("sales_channel",)
+
 # For a declared type, the narrower types that it holds without loss.
 _NARROWER = {
     "smallint": ("tinyint",),

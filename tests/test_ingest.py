@@ -4,16 +4,20 @@ from datetime import date, datetime
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from shoplake.errors import MissingTablesError, SchemaError
+from shoplake.errors import BuildError, MissingTablesError, SchemaError, ShoplakeError
 from shoplake.ingest import gate, queries
 from shoplake.ingest.orders import merge_order_changes, orders_table
+from shoplake.marts.queries import build_staging_tables, customer_360
+from shoplake.plans.queries import daily_retail_run
 from shoplake.sources.catalog import CatalogTables
-from shoplake.sources.files import Location
 from shoplake.sources.lake import Lake
 from shoplake.sources.parquet import read_dataset
 from shoplake.sources.schemas import SHOP_TABLES
+from shoplake.sources.table import Table
+from shoplake.streaming.queries import stream_apply_order_changes
 from tests.support import land, make_data, tuples
 
 
@@ -132,14 +136,61 @@ def test_the_cursor_is_kept_between_runs_and_survives_a_stop(spark, tmp_path, mo
     ]
     land(tmp_path, "order_changes", later)
 
-    write_json = Location.write_json
+    upsert = Table.upsert
 
-    def stop_before_the_cursor_is_saved(location: Location, document: dict) -> None:
-        if "cursor" in document:
-            raise InterruptedError
-        write_json(location, document)
+    def stop_after_the_first_sync(*arguments, **options) -> None:
+        upsert(*arguments, **options)
+        raise InterruptedError
 
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
-        patched.setattr(Location, "write_json", stop_before_the_cursor_is_saved)
+        patched.setattr(Table, "upsert", stop_after_the_first_sync)
         sync()
     assert sync() == sync() == [(1, "second"), (3, "at the cursor")]
+
+
+@pytest.mark.parametrize("keep_current", [queries.sync_orders_by_cursor, stream_apply_order_changes])
+def test_after_a_full_refresh_all_changes_are_taken_in_again(spark, tmp_path, keep_current):
+    feed = [change(1, "update", 1, "changed"), change(2, "insert", 2, "new", day=5, synced=6)]
+    data_dir = make_data(tmp_path, raw_orders=[{"order_id": 1}], order_changes=feed)
+    lake_dir = str(tmp_path / "lake")
+    first = tuples(keep_current(spark, data_dir, lake_dir=lake_dir))
+    queries.ingest_full_refresh(spark, data_dir, lake_dir=lake_dir)
+    again = keep_current(spark, data_dir, lake_dir=lake_dir)
+    assert tuples(again) == first
+    assert tuples(again, "order_id", "status") == [(1, "changed"), (2, "new")]
+
+
+def test_a_cursor_sync_cannot_revive_what_the_feed_deleted(spark, tmp_path, lake):
+    feed = [change(1, "update", 1, "changed"), change(2, "delete", 1)]
+    data_dir = make_data(tmp_path, raw_orders=[{"order_id": 1}], order_changes=feed)
+    for apply_feed in (queries.apply_order_changes, stream_apply_order_changes):
+        apply_feed(spark, data_dir, lake_dir=lake.root.path)
+        with pytest.raises(ShoplakeError, match="kept by another job"):
+            queries.sync_orders_by_cursor(spark, data_dir, lake_dir=lake.root.path)
+        assert lake.raw.table("orders").read().isEmpty()
+
+
+def one_order(data_dir: Path) -> pa.Table:
+    return pq.read_table(Path(make_data(data_dir, raw_orders=[{"order_id": 1}]), "raw_orders.parquet"))
+
+
+def test_a_full_refresh_keeps_a_column_that_only_later_files_have(spark, tmp_path, lake):
+    land(tmp_path, "raw_orders", one_order(tmp_path).append_column("channel", pa.array(["app"])))
+    queries.ingest_full_refresh(spark, str(tmp_path), lake_dir=lake.root.path)
+    assert tuples(lake.raw.table("orders").read(), "channel") == [(None,), ("app",)]
+
+
+@pytest.mark.parametrize(
+    ("job", "output"),
+    [
+        (build_staging_tables, "stg_orders"),
+        (customer_360, "customer_360"),
+        (daily_retail_run, "customer_360"),
+    ],
+)
+def test_a_file_without_a_column_is_refused_and_the_old_table_kept(spark, tmp_path, lake, job, output):
+    land(tmp_path, "raw_orders", one_order(tmp_path).drop_columns("status"))
+    lake.analytics.table(output).replace(spark.range(3))
+    with pytest.raises((SchemaError, BuildError), match="status is missing|Failed: stg_orders"):
+        job(spark, str(tmp_path), lake_dir=lake.root.path)
+    assert lake.analytics.table(output).read().count() == 3
