@@ -14,6 +14,7 @@ from shoplake.ingest.full import full_refresh
 from shoplake.marts.live import LiveMarts
 from shoplake.reports.federation import open_tickets
 from shoplake.scratch import CHECKPOINT_SETTING, shared_folder
+from shoplake.sources import parquet
 from shoplake.sources.catalog import CatalogTables
 from shoplake.sources.csv import read_snapshot, write_snapshot
 from shoplake.sources.jdbc import Database, Ranges, equals_exactly
@@ -85,6 +86,13 @@ def test_ranges_neither_lose_nor_double_a_row(spark, database, messy_dir, ranges
     assert tuples(rows) == tuples(original)
 
 
+def test_an_outlying_id_does_not_leave_all_rows_to_one_connection(spark):
+    url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+    spark.range(401).selectExpr("IF(id < 400, id, 1000000000000) AS ID").write.jdbc(url, "things")
+    rows = Database(spark, url, connections=4).read("things")
+    assert tuples(rows.groupBy(F.spark_partition_id()).count(), "count") == [(100,)] * 3 + [(101,)]
+
+
 def test_nonsensical_ranges_are_refused():
     with pytest.raises(ValueError, match="lower <= upper"):
         Ranges("id", 5, 4, 2)
@@ -138,3 +146,12 @@ def test_a_sorted_export_ascends_through_its_files_in_name_order(spark, tmp_path
     assert len(files) > 1
     assert [n for file in files for n in pq.read_table(file)["id"].to_pylist()] == list(range(5000))
     assert tuples(numbered) == [(number + 1, number) for number in range(5000)]
+
+
+def test_a_sorted_export_has_no_more_files_than_their_names_can_order(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(parquet, "MAX_SORTED_FILES", 3)
+    monkeypatch.setattr(parquet, "ROWS_PER_SORTED_FILE", 1)
+    with configured(spark, {"spark.sql.shuffle.partitions": 50}):
+        numbered = write_sorted(spark.range(100), "id", str(tmp_path))
+    assert len(list(tmp_path.glob("*.parquet"))) == 3
+    assert tuples(numbered) == [(number + 1, number) for number in range(100)]
