@@ -1,8 +1,8 @@
 """Totals of money that are exact to the cent.
 
 Staging holds amounts as doubles, and a sum of doubles depends on the order of its terms. Whole
-cents are integers, which doubles add exactly up to 2**53, so these totals are the same for every
-layout of the input and cost no decimal arithmetic.
+cents are 64-bit integers, so these totals are the same for every layout of the input and cost no
+decimal arithmetic. A total beyond that range is an error, never a wrong number.
 """
 
 from pyspark.sql import Column
@@ -15,12 +15,12 @@ CENTS_PER_UNIT = 100
 
 def to_cents(amount: Column) -> Column:
     """An amount with two decimals as a whole number of cents."""
-    return F.rint(amount.cast("double") * CENTS_PER_UNIT)
+    return F.rint(amount.cast("double") * CENTS_PER_UNIT).cast("bigint")
 
 
 def from_cents(cents: Column) -> Column:
     """A number of cents as an amount."""
-    return cents / CENTS_PER_UNIT
+    return cents.cast("double") / CENTS_PER_UNIT
 
 
 def mean_amount(cents: Column, count: Column) -> Column:

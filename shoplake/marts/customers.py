@@ -87,7 +87,7 @@ def order_stats(orders: DataFrame, snapshot_date: date) -> DataFrame:
     spent = to_cents(completed_amount())
     return orders.groupBy("customer_id").agg(
         F.count("*").alias("total_orders"),
-        from_cents(F.coalesce(F.sum(spent), F.lit(0.0))).alias("lifetime_value"),
+        from_cents(F.zeroifnull(F.sum(spent))).alias("lifetime_value"),
         mean_amount(F.sum(spent), F.count(spent)).alias("avg_order_value"),
         days_between(F.max("order_date"), timestamp_of(snapshot_date)).alias(
             "days_since_last_order"

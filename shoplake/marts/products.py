@@ -13,10 +13,12 @@ SALES_TOTALS = ("times_ordered", "units_sold", "revenue_cents")
 
 def sales_totals() -> list[Column]:
     """The aggregates over order lines. Revenue uses the price charged, not the catalogue's."""
+    # One line's cents can already exceed 64 bits.
+    cents = F.col("quantity").cast("decimal(10,0)") * to_cents(F.col("unit_price"))
     return [
         F.count("*").alias("times_ordered"),
         F.sum("quantity").alias("units_sold"),
-        F.sum(F.col("quantity") * to_cents(F.col("unit_price"))).alias("revenue_cents"),
+        F.sum(cents).alias("revenue_cents"),
     ]
 
 

@@ -1,8 +1,9 @@
 """Rates of counters that can be reset.
 
-Each sample gets a ``reading``: its number in the series, its time and value, and the sum of what
-resets have lost so far. The increase over a window is then the difference of two readings, so the
-work is linear in the samples, however many of them a window holds.
+Time is cut into periods one window long, so a window is the end of one period and the start of the
+next. Each sample gets a ``reading`` with the increase since its period's first sample and that up
+to the next period's first, and a window's increase is the sum of two of those. Nothing outside the
+window enters that sum, and the work is linear in the samples, however many a window holds.
 """
 
 from datetime import date, timedelta
@@ -38,7 +39,7 @@ def counter_rates(samples: DataFrame, window: timedelta) -> DataFrame:
     instants = (
         real.groupBy("series_id", "sampled_at")
         .agg(F.max("sample_value").alias("value"))
-        .withColumn("at", at)
+        .withColumns({"at": at, "period": floor_divide(at, reach)})
     )
     blocks = real.select(F.xxhash64("series_id", floor_divide(at, block)).alias("block"))
     if hot_keys(blocks, "block", CROWDED_BLOCK_ROWS):
@@ -47,7 +48,8 @@ def counter_rates(samples: DataFrame, window: timedelta) -> DataFrame:
         windows = _windows_by_blocks(instants, reach, block)
 
     first, last = F.col("first"), F.col("reading")
-    increase = (last["value"] - first["value"]) + (last["lost"] - first["lost"])
+    earlier_period = F.when(first["period"] < last["period"], first["onward"]).otherwise(0.0)
+    increase = earlier_period + last["so_far"]
     return windows.select(
         "series_id",
         "sampled_at",
@@ -65,6 +67,7 @@ def _windows_by_blocks(instants: DataFrame, reach: int, block: int) -> DataFrame
     at, marker = F.col("at"), F.col("marker")
     in_block = Window.partitionBy("series_id", "block")
     in_order = in_block.orderBy(at)
+    in_period = Window.partitionBy("series_id", "block", "period")
     timeline = in_block.orderBy(at + marker * reach, marker).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
@@ -72,8 +75,16 @@ def _windows_by_blocks(instants: DataFrame, reach: int, block: int) -> DataFrame
     named = F.when(marker == 1, F.col("successor")).when(F.col("number") == 1, F.col("reading"))
     return (
         instants.withColumn("block", F.explode(F.sequence(home_block, last_block)))
-        .withColumn("previous", F.lag("value").over(in_order))
-        .withColumns({name: F.sum(step).over(in_order) for name, step in _steps().items()})
+        .withColumns(
+            {
+                "number": F.row_number().over(in_order).cast("bigint"),
+                "previous": F.lag("value").over(in_order),
+                "previous_period": F.lag("period").over(in_order),
+                "next": F.lead("value").over(in_order),
+            }
+        )
+        .withColumn("so_far", F.sum(_step_in_period()).over(in_period.orderBy(at)))
+        .withColumn("onward", F.sum(_increase("value", "next")).over(in_period.orderBy(at.desc())))
         .withColumn("reading", _reading())
         .withColumn("successor", F.lead("reading").over(in_order))
         .withColumn("marker", F.explode(F.lit([0, 1]).cast("array<bigint>")))
@@ -83,26 +94,36 @@ def _windows_by_blocks(instants: DataFrame, reach: int, block: int) -> DataFrame
 
 
 def _windows_by_slices(instants: DataFrame, reach: int) -> DataFrame:
-    """The same in three sliced passes, which cost more but spread a series of any density."""
+    """The same in several sliced passes, which cost more but spread a series of any density."""
     at, keys = F.col("at"), ["series_id"]
-    instants = checkpointed(instants)
-    previous = {"previous": "value", "previous_at": "at"}
+    instants = checkpointed(instants.withColumn("backwards", -at))
+    previous = {"previous": "value", "previous_at": "at", "previous_period": "period"}
     earlier = History(instants.withColumn("since", at + 1), keys, "since", previous)
-    linked = checkpointed(as_of_join(instants, "at", earlier))
-    readings = checkpointed(
-        with_running_totals(linked, _steps(), ["at"], keys).withColumn("reading", _reading())
-    )
+    later = History(instants.withColumn("since", 1 - at), keys, "since", {"next": "value"})
+    readings = as_of_join(checkpointed(as_of_join(instants, "at", earlier)), "backwards", later)
+    for amounts, order, group in (
+        ({"number": F.lit(1)}, "at", keys),
+        ({"so_far": _step_in_period()}, "at", [*keys, "period"]),
+        ({"onward": _increase("value", "next")}, "backwards", [*keys, "period"]),
+    ):
+        readings = with_running_totals(checkpointed(readings), amounts, [order], group)
+    readings = checkpointed(readings.withColumn("reading", _reading()))
     # A reading is the first of all windows that start after its predecessor and not after itself.
     since = F.coalesce(F.col("previous_at") + 1, at - reach)
     firsts = History(readings.withColumn("since", since), keys, "since", {"first": "reading"})
     return as_of_join(readings.withColumn("start", at - reach), "start", firsts)
 
 
-def _steps() -> dict[str, Column]:
-    """What a sample adds to the running parts of the readings."""
-    previous = F.col("previous")
-    return {"number": F.lit(1), "lost": F.when(F.col("value") < previous, previous).otherwise(0.0)}
+def _increase(before: str, after: str) -> Column:
+    """From one value to the next: all of the later one after a reset, and 0 if one is missing."""
+    earlier, later = F.col(before), F.col(after)
+    return F.when(later < earlier, later).otherwise(F.zeroifnull(later - earlier))
+
+
+def _step_in_period() -> Column:
+    same_period = F.col("previous_period") == F.col("period")
+    return F.when(same_period, _increase("previous", "value")).otherwise(0.0)
 
 
 def _reading() -> Column:
-    return F.struct("number", "at", "value", "lost")
+    return F.struct("number", "at", "period", "so_far", "onward")

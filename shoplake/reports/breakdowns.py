@@ -42,7 +42,7 @@ def value_at_risk_by_country(mart: DataFrame, predictions: DataFrame) -> DataFra
     )
     latest = latest_per_key(scores, ["customer_id"], ["scored_at", "prediction_id"])
     at_risk = F.col("score") > DECISION_THRESHOLD
-    cents_at_risk = F.when(at_risk, to_cents(F.col("lifetime_value"))).otherwise(0.0)
+    cents_at_risk = F.when(at_risk, to_cents(F.col("lifetime_value"))).otherwise(0)
     return (
         mart.join(latest, "customer_id", "left")
         .groupBy("country")

@@ -95,3 +95,8 @@ def test_tails_of_nothing_are_null_and_negligible_ones_are_zero(values):
         tails.two_sided_normal_tail(number(7)),
         tails.chi_square_tail(number(1e15), F.lit(3)),
     ) == [None, None, 1.0, 0.0, 0.0, 0.0]
+
+
+def test_a_total_beyond_the_integers_of_a_double_is_exact(spark):
+    cents = F.sum(money.to_cents(number(99_999_999.99)))
+    assert spark.range(3_000_001).agg(cents).first()[0] == 3_000_001 * 9_999_999_999
