@@ -6,10 +6,11 @@ import json
 import logging
 import sys
 from argparse import Namespace as Arguments
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 from importlib import import_module
 from pathlib import Path
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,14 +19,16 @@ from shoplake.features.offline import OfflineStore
 from shoplake.features.online import OnlineStore
 from shoplake.features.views import VIEWS
 from shoplake.ingest.full import full_refresh
+from shoplake.marts.stored import StoredMarts
 from shoplake.ml.runs import TrainingLog
-from shoplake.operators.rows import table_row_counts
+from shoplake.operators.rows import literal_rows, table_row_counts
 from shoplake.plans.build import build_and_test
 from shoplake.plans.daily import run_daily, stored_outputs
 from shoplake.plans.monitor import monitor
 from shoplake.plans.publish import publish_and_train, retrain
 from shoplake.quality.rules import MART_SUITES
 from shoplake.quality.snapshots import validate_snapshots
+from shoplake.reports.adhoc import run_sql
 from shoplake.session import build_session
 from shoplake.sources import TableSource
 from shoplake.sources.catalog import CatalogTables, list_tables
@@ -54,6 +57,7 @@ _OPTION_TYPES = {
     int | None: int,
     date: date.fromisoformat,
     datetime: datetime.fromisoformat,
+    Mapping[str, Any] | None: json.loads,
 }
 
 
@@ -132,9 +136,15 @@ def _monitor(lake: Lake, _: Arguments) -> DataFrame:
 
 
 def _sql(lake: Lake, arguments: Arguments) -> DataFrame:
-    """Run a statement over the stored tables."""
+    """Run a statement over the stored tables, the marts by their short names and the views."""
     lake.attach()
-    return lake.spark.sql(arguments.statement, args=arguments.parameters)
+    return run_sql(StoredMarts(lake), arguments.statement, arguments.parameters)
+
+
+def _unused_folders(lake: Lake, _: Arguments) -> DataFrame:
+    """List the folders of replaced versions, which can be expired once no reader is that old."""
+    unused = [(each.name, path) for each in lake.stored_tables() for path in each.unused_folders()]
+    return literal_rows(lake.spark, unused, "table_name string, folder string")
 
 
 def _tables(lake: Lake, _: Arguments) -> DataFrame:
@@ -184,6 +194,7 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("statement")
     sql.add_argument("--parameters", type=json.loads, help="values of :name markers, as JSON")
     add_job("tables", _tables)
+    add_job("unused-folders", _unused_folders)
 
     query = commands.add_parser("query", help="Run one query over a data folder.")
     queries = query.add_subparsers(required=True, metavar="NAME")

@@ -16,6 +16,7 @@ from shoplake.ingest.orders import (
 from shoplake.operators import rows as row_operators
 from shoplake.operators.rows import labelled, union_all
 from shoplake.session import run_concurrently
+from shoplake.sources import catalog
 from shoplake.sources.catalog import Namespace
 from shoplake.sources.csv import read_snapshot, write_snapshot
 from shoplake.sources.lake import RAW_NAMESPACE, Lake
@@ -49,6 +50,25 @@ def load_landed_files(
     return union_all(labelled(_measure(rows), table_name=name) for name, rows in tables.items())
 
 
+def list_tables(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
+    """Every table that the catalog lists for the lake, with its namespace and its rows.
+
+    A lake that holds nothing yet first gets the raw tables.
+    """
+    lake = Lake(spark, lake_dir)
+    if not lake.stored_tables():
+        full.full_refresh(LandedFiles(spark, data_dir), lake.raw)
+    lake.attach()
+    layers = {namespace.name: layer for layer, namespace in lake.namespaces().items()}
+    return union_all(
+        labelled(
+            row_operators.table_row_counts({name: spark.table(f"{namespace}.{name}")}),
+            namespace=layers[namespace],
+        )
+        for namespace, name in catalog.list_tables(spark, list(layers)).collect()
+    )
+
+
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows in each of the shop's tables."""
     return row_operators.table_row_counts(_shop_tables(spark, data_dir))

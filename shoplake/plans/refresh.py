@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplake.functions.temporal import timestamp_of
 from shoplake.ingest.orders import merge_order_changes
 from shoplake.marts.customers import LABEL, with_new_orders
 from shoplake.marts.staging import stage
@@ -12,6 +13,8 @@ from shoplake.plans.build import run_mart_tests
 from shoplake.sources.lake import Lake
 from shoplake.sources.table import Table
 
+PREVIOUS_LABELS = "previous_churn_labels"
+
 
 def refresh_customer_mart(
     lake: Lake, orders: Table, changes: DataFrame, payments: DataFrame, snapshot_date: date
@@ -19,13 +22,20 @@ def refresh_customer_mart(
     """Merge the changes into the stored orders, then update and test the stored ``customer_360``.
 
     Returns the new mart with each customer's ``previous_churn_label``. Recency moves for everyone,
-    so all order measures are taken afresh; this also makes the job safe to repeat after a stop.
+    so all order measures are taken afresh. The previous labels are stored before the mart moves to
+    the new date and are kept while it has that date, so the job is safe to repeat after a stop.
     """
-    mart = lake.analytics.table("customer_360")
-    before = mart.read()
+    mart, previous = map(lake.analytics.table, ("customer_360", PREVIOUS_LABELS))
+    before, stamp = mart.read(), timestamp_of(snapshot_date)
+
+    def has_new_date(table: Table) -> bool:
+        return not table.read().limit(1).where(F.col("event_timestamp") == stamp).isEmpty()
+
+    if not (previous.exists() and has_new_date(previous) and has_new_date(mart)):
+        labels = before.select("customer_id", F.col(LABEL).alias("previous_churn_label"))
+        previous.replace(labels.withColumn("event_timestamp", stamp))
     merge_order_changes(orders, changes)
     merged = stage("orders", orders.read())
     after = mart.replace(with_new_orders(before, merged, payments, snapshot_date))
     run_mart_tests(lake)
-    previous = before.select("customer_id", F.col(LABEL).alias("previous_churn_label"))
-    return after.join(previous, "customer_id")
+    return after.join(previous.read().drop("event_timestamp"), "customer_id")

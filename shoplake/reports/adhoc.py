@@ -1,12 +1,15 @@
 """Analysts' own SQL over the marts and the analyst views."""
 
 from collections.abc import Callable, Mapping
+from functools import cache
 from typing import Any
 
 from pyspark.sql import DataFrame
 
-from shoplake.marts.live import LiveMarts
+from shoplake.errors import MissingTablesError
+from shoplake.marts.stored import Marts
 from shoplake.reports import views
+from shoplake.session import run_concurrently
 
 # Where do churned repeat customers have trouble paying? An example of an analyst's statement.
 FAILED_PAYMENTS_BY_COUNTRY = """
@@ -27,9 +30,9 @@ GROUP BY country
 """
 
 
-def named_views(shop: LiveMarts) -> dict[str, Callable[[], DataFrame]]:
+def named_views(shop: Marts) -> dict[str, Callable[[], DataFrame]]:
     """The marts and analyst views by the names that SQL knows them under."""
-    raw = shop.raw
+    raw = cache(shop.raw)
     return {
         "customer_360": shop.customer_360,
         "customer_behavior": shop.customer_behavior,
@@ -40,19 +43,24 @@ def named_views(shop: LiveMarts) -> dict[str, Callable[[], DataFrame]]:
         ),
         "product_sales_view": lambda: views.product_sales(raw("products"), raw("order_items")),
         "order_ops_overview": lambda: views.order_ops_overview(
-            raw("orders"), raw("payments"), raw("shipments")
+            raw("orders"), raw("payments"), raw("shipments"), skewed=True
         ),
     }
 
 
-def run_sql(
-    shop: LiveMarts, statement: str, parameters: Mapping[str, Any] | None = None
-) -> DataFrame:
-    """Run a query, with each of those names that it mentions set up as a temporary view.
+def run_sql(shop: Marts, statement: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
+    """Run a query, with all of those names set up as temporary views, which reads no rows.
 
-    Spark binds the ``:name`` parameters as values, never as text.
+    A name whose tables are missing is unset, so it never stands for an earlier call's data. Spark
+    binds the ``:name`` parameters as values, never as text.
     """
-    for name, build in named_views(shop).items():
-        if name in statement.lower():
-            build().createOrReplaceTempView(name)
+    builders = named_views(shop)
+
+    def register(name: str) -> None:
+        try:
+            builders[name]().createOrReplaceTempView(name)
+        except MissingTablesError:
+            shop.spark.catalog.dropTempView(name)
+
+    run_concurrently(shop.spark, register, builders)
     return shop.spark.sql(statement, args=dict(parameters or {}))

@@ -1,4 +1,7 @@
-"""Report queries over a data folder. They store nothing."""
+"""Report queries over a data folder. They store nothing.
+
+Given a ``lake_dir``, a report reads the marts stored there and does not compute them again.
+"""
 
 from collections.abc import Mapping
 from datetime import date
@@ -9,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from shoplake.defaults import SNAPSHOT_DATE
 from shoplake.marts.customers import LABEL
 from shoplake.marts.live import LiveMarts
+from shoplake.marts.stored import Marts, StoredMarts
 from shoplake.reports import adhoc, breakdowns, rankings, views
+from shoplake.sources.lake import Lake
 from shoplake.sources.parquet import read_dataset
 
 
@@ -42,36 +47,51 @@ def orders_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return breakdowns.orders_by_status(LiveMarts(spark, data_dir).raw("orders"))
 
 
-def ltv_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+def ltv_by_country(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
     """Customers and mean lifetime value per country, the highest mean first."""
-    return breakdowns.ltv_by_country(LiveMarts(spark, data_dir).customer_stats())
+    return breakdowns.ltv_by_country(_marts(spark, data_dir, lake_dir).customer_stats())
 
 
 def label_distribution(
-    spark: SparkSession, data_dir: str, *, snapshot_date: date = SNAPSHOT_DATE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    lake_dir: str | None = None,
+    snapshot_date: date = SNAPSHOT_DATE,
 ) -> DataFrame:
     """Customers per churn label, to see the class balance before training."""
-    dataset = LiveMarts(spark, data_dir, snapshot_date).churn_training_dataset()
+    dataset = _marts(spark, data_dir, lake_dir, snapshot_date).churn_training_dataset()
     return breakdowns.label_distribution(dataset, LABEL)
 
 
-def value_at_risk_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+def value_at_risk_by_country(
+    spark: SparkSession, data_dir: str, *, lake_dir: str | None = None
+) -> DataFrame:
     """Per country, the lifetime value of the customers whose latest score predicts churn."""
     return breakdowns.value_at_risk_by_country(
-        LiveMarts(spark, data_dir).customer_stats(), read_dataset(spark, data_dir, "prediction_log")
+        _marts(spark, data_dir, lake_dir).customer_stats(),
+        read_dataset(spark, data_dir, "prediction_log"),
     )
 
 
 def top_customers(
-    spark: SparkSession, data_dir: str, *, k: int = 20, snapshot_date: date = SNAPSHOT_DATE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    lake_dir: str | None = None,
+    k: int = 20,
+    snapshot_date: date = SNAPSHOT_DATE,
 ) -> DataFrame:
     """The most valuable customers, and whether they have churned."""
-    return rankings.top_customers(LiveMarts(spark, data_dir, snapshot_date).churn_profile(), k)
+    shop = _marts(spark, data_dir, lake_dir, snapshot_date)
+    return rankings.top_customers(shop.churn_profile(), k)
 
 
-def top_products(spark: SparkSession, data_dir: str, *, k: int = 10) -> DataFrame:
+def top_products(
+    spark: SparkSession, data_dir: str, *, lake_dir: str | None = None, k: int = 10
+) -> DataFrame:
     """The products with the highest revenue."""
-    return rankings.top_products(LiveMarts(spark, data_dir).product_performance(), k)
+    return rankings.top_products(_marts(spark, data_dir, lake_dir).product_performance(), k)
 
 
 def top_orders(spark: SparkSession, data_dir: str, *, k: int = 10) -> DataFrame:
@@ -84,6 +104,7 @@ def adhoc_sql_report(
     spark: SparkSession,
     data_dir: str,
     *,
+    lake_dir: str | None = None,
     statement: str = adhoc.FAILED_PAYMENTS_BY_COUNTRY,
     parameters: Mapping[str, Any] | None = None,
     snapshot_date: date = SNAPSHOT_DATE,
@@ -91,4 +112,11 @@ def adhoc_sql_report(
     """Run an analyst's SQL over the marts and views; by default, churners' failed payments."""
     if parameters is None:
         parameters = {"label": 1, "min_orders": 3}
-    return adhoc.run_sql(LiveMarts(spark, data_dir, snapshot_date), statement, parameters)
+    return adhoc.run_sql(_marts(spark, data_dir, lake_dir, snapshot_date), statement, parameters)
+
+
+def _marts(
+    spark: SparkSession, data_dir: str, lake_dir: str | None, snapshot_date: date = SNAPSHOT_DATE
+) -> Marts:
+    live = LiveMarts(spark, data_dir, snapshot_date)
+    return StoredMarts(Lake(spark, lake_dir), live) if lake_dir else live

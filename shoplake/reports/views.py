@@ -72,18 +72,22 @@ def product_sales(products: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
-def order_ops_overview(orders: DataFrame, payments: DataFrame, shipments: DataFrame) -> DataFrame:
+def order_ops_overview(
+    orders: DataFrame, payments: DataFrame, shipments: DataFrame, skewed: bool = False
+) -> DataFrame:
     """A row per order, payment and shipment, with a null status where the order has none.
 
     Spark cannot split a hot key on the right of a left join. If an order has very many payments or
     shipments, these are therefore joined as counts per status, and the rows repeated afterwards.
+    With ``skewed`` that plan is taken unseen, which spares the job that looks for such an order.
     """
 
     def joined(paid: DataFrame, sent: DataFrame) -> DataFrame:
         renamed = orders.withColumnRenamed("status", "order_status")
         return renamed.join(paid, "order_id", "left").join(sent, "order_id", "left")
 
-    if not hot_keys(union_all([payments, shipments]).dropna(subset="order_id"), "order_id"):
+    partners = union_all([payments, shipments]).dropna(subset="order_id")
+    if not (skewed or hot_keys(partners, "order_id")):
         return joined(payments, shipments).select(*ORDER_OPS_COLUMNS)
     counted = joined(
         payments.groupBy("order_id", "payment_status").agg(F.count("*").alias("payments")),

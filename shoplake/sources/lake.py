@@ -58,10 +58,14 @@ class Lake:
         """Results of builds, expectation suites and monitoring."""
         return self._namespace("quality")
 
+    def namespaces(self) -> dict[str, Namespace]:
+        """All namespaces, by their names without a trial lake's suffix."""
+        namespaces = (self.raw, self.analytics, self.online, self.ml, self.quality)
+        return {each.name.removesuffix(self._suffix): each for each in namespaces}
+
     def stored_tables(self) -> list[Table]:
         """The tables of all namespaces."""
-        namespaces = (self.raw, self.analytics, self.online, self.ml, self.quality)
-        return [table for namespace in namespaces for table in namespace.stored_tables()]
+        return [table for each in self.namespaces().values() for table in each.stored_tables()]
 
     def attach(self) -> None:
         """Make all stored tables available to SQL in a session that has no metastore."""

@@ -19,7 +19,12 @@ def test_the_jobs_hand_over_through_the_lake(spark, small_dir, tmp_path, capsys)
     assert "prediction_probability" in run("monitor")
     statement = "SELECT count(*) + :offset FROM online.customer_stats"
     assert "|1120 " in run("sql", statement, "--parameters", '{"offset": 1000}')
+    joined = "SELECT max(order_id) FROM customer_360 JOIN order_ops_overview USING (customer_id)"
+    assert "NULL" not in run("sql", joined)
     assert "training_runs" in run("tables")
+    run("materialize", "--until", "2024-03-03")
+    run("materialize", "--until", "2024-03-04")
+    assert "online.customer_stats" in run("unused-folders")
 
 
 def test_a_query_takes_its_parameters_as_options_and_can_be_saved(spark, small_dir, tmp_path):

@@ -126,13 +126,13 @@ def test_a_refresh_stores_orders_and_mart_tests_them_and_can_be_repeated(spark,
     def refresh() -> DataFrame:
         return queries.refresh_marts_from_changes(spark, messy_dir, lake_dir=lake.root.path)
 
-    refreshed = refresh().drop("previous_churn_label")
-    first = tuples(refreshed)
-    assert tuples(spark.table("analytics.customer_360"), *refreshed.columns) == first
+    refreshed = refresh()
+    first, stored = tuples(refreshed), refreshed.columns[:-1]
+    assert tuples(spark.table("analytics.customer_360"), *stored) == tuples(refreshed, *stored)
     orders = spark.table("retail_raw.orders").drop("last_change_seq")
     assert_matches_sql(orders, plain_sql.load("apply_order_changes"), messy_dir)
     assert tuples(lake.quality.table(RESULTS_TABLE).read(), "status") == [("pass",)] * 5
-    assert tuples(refresh(), *refreshed.columns) == first
+    assert tuples(refresh()) == first
 
 
 def test_publishing_and_training_logs_a_good_run_and_a_manifest(spark, sample_dir, lake):
