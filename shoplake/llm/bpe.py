@@ -6,6 +6,7 @@ in a hash table. Rows with nothing left to merge leave the matrix. Neither direc
 """
 
 import base64
+import heapq
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from itertools import chain
@@ -29,6 +30,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # Fills a row beyond its end, and is the rank of a pair that does not merge.
 PAD = np.iinfo(np.int32).max
 
+# A row takes time by the square of its width. A longer piece makes the same merges from a heap.
+WIDEST_ROW = 2048
+
 
 def read_ranks(path: str | Path) -> list[bytes]:
     """The tokens of a rank file, which has a token in Base64 and its rank on each line."""
@@ -41,8 +45,7 @@ def encode(docs: DataFrame, tokens: Sequence[bytes]) -> DataFrame:
     """Add or replace ``token_ids``: the whole ``text``, encoded with ``tokens`` in rank order.
 
     Every row gives one row. A null or empty text has no ids, and special tokens are ordinary
-    text. A piece takes time by the square of its length, which matters only for an unbroken run
-    of some hundred thousand letters.
+    text. Letters and digits are those of the Unicode version that the ``regex`` package has.
     """
     start_task = partial(text_encoder, PairMerges(tokens))
     return with_computed(docs, "text", start_task, "token_ids array<int>", ENCODING_BATCH_BYTES)
@@ -78,6 +81,7 @@ class PairMerges:
             for cut in range(1, len(token))
             if token[:cut] in ranks and token[cut:] in ranks
         }
+        self._ranks = ranks
         self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
         self._pairs = HashIndex(np.array(list(merged), np.int64))
         self._merged = np.array([*merged.values(), PAD], np.int32)
@@ -88,8 +92,13 @@ class PairMerges:
         ids = self._byte_ids[texts.symbols]
         starts, lengths = texts.offsets[:-1], texts.lengths
         buckets = np.ceil(2 * np.log2(lengths))
-        for bucket in np.unique(buckets):
-            members = np.flatnonzero(buckets == bucket)
+        too_wide = lengths > WIDEST_ROW
+        for piece in np.flatnonzero(too_wide):
+            merged = self._merge_from_heap(pieces[piece].as_py())
+            lengths[piece] = len(merged)
+            ids[starts[piece] : starts[piece] + len(merged)] = merged
+        for bucket in np.unique(buckets[~too_wide]):
+            members = np.flatnonzero((buckets == bucket) & ~too_wide)
             filled = np.arange(lengths[members].max() + 1) < lengths[members, None]
             matrix = np.full(filled.shape, PAD, np.int32)
             matrix[filled] = ids[ranges(starts[members], lengths[members])]
@@ -120,6 +129,26 @@ class PairMerges:
             # Before the first column comes the padding at the row's end, which merges with nothing.
             ranks[rows, at - 1] = self._rank(ids[rows, at - 1], best)
 
+    def _merge_from_heap(self, piece: bytes) -> list[int]:
+        """The token at ``start`` ends at ``ends[start]``, which is 0 once it has been absorbed."""
+        size, pairs = len(piece), []
+        ends, starts = [*range(1, size + 1), 0], list(range(-1, size))
+
+        def offer(middle: int) -> None:
+            start, end = starts[middle], ends[middle]
+            if 0 < middle < size and piece[start:end] in self._ranks:
+                heapq.heappush(pairs, (self._ranks[piece[start:end]], start, end))
+
+        for middle in range(size):
+            offer(middle)
+        while pairs:
+            _, start, end = heapq.heappop(pairs)
+            if (middle := ends[start]) and ends[middle] == end:
+                ends[start], ends[middle], starts[end] = end, 0, start
+                offer(start)
+                offer(end)
+        return [self._ranks[piece[start:end]] for start, end in enumerate(ends) if end]
+
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         return self._merged[self._pairs.find(left.astype(np.int64) << 32 | right)]
 

@@ -86,7 +86,7 @@ def fit_language_model(
     docs: DataFrame,
     max_context: int = 3,
     min_share: float = 5e-7,
-    min_count: int = 4,
+    min_count: int = 2,
     min_divergence: float = 1.0,
 ) -> LanguageModel:
     """Learn from every token of every row's ``text``: its words with A to Z lowered, then an end.

@@ -16,8 +16,8 @@ from shoplake.llm.hashing import HashIndex
 START, END = 0, 1
 
 # Smoothing: taken off each listed continuation's count, and the weight of the shorter context.
-DISCOUNT = 1.0
-PRIOR_TOKENS = 10.0
+DISCOUNT = 0.9
+PRIOR_TOKENS = 2.0
 
 
 @dataclass(frozen=True)

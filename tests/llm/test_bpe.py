@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from shoplake.llm import bpe, queries
 from shoplake.llm.vocabulary import tokenizer_file
-from tests.llm.corpora import assert_extras_kept, corpus, odd_documents
+from tests.llm.corpora import assert_extras_kept, corpus, odd_documents, words
 from tests.support import plan_of, tuples
 
 
@@ -37,6 +37,11 @@ def test_any_texts_are_encoded_as_tiktoken_does(encode_texts, library, texts):
     assert encode_texts(pa.array(texts)).to_pylist() == list(map(library.encode_ordinary, texts))
 
 
+def test_pieces_too_long_for_a_matrix_are_encoded_alike(encode_texts, library):
+    texts = ["a" * 30_001, "".join(words(1, 3000)), " " * 5000 + "x", "=" * (bpe.WIDEST_ROW + 1)]
+    assert encode_texts(pa.array(texts)).to_pylist() == list(map(library.encode_ordinary, texts))
+
+
 def test_the_leftmost_of_equal_pairs_merges_first():
     merges = bpe.PairMerges([*(bytes([byte]) for byte in range(256)), b"aa", b"ab", b"aaab"])
     encoded = merges.encode(pa.array([b"aaa", b"aaab", b"b"]))
