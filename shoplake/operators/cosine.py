@@ -43,9 +43,3 @@ def best_pairs(queries: pa.Table, targets: pa.Table, k: int, digits: int) -> pa.
     best, similarity = (np.concatenate(parts) for parts in zip(*blocks, strict=True))
     ids = np.repeat(queries["id"].to_numpy(), best.shape[1])
     return pa.table([ids, targets["id"].to_numpy()[best.ravel()], similarity.ravel()], schema=PAIRS)
-
-
-def nearest_cells(rows: pa.Table, pivots: np.ndarray, count: int, digits: int) -> np.ndarray:
-    """For each row, the numbers of the ``count`` pivots most similar to it."""
-    blocks = most_similar(unit_vectors(rows), pivots, count, digits)
-    return np.concatenate([best for best, _ in blocks])

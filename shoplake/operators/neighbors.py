@@ -9,24 +9,27 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, cloudpickle
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.defaults import SEED
 from shoplake.functions.numeric import seeded_draw
-from shoplake.operators import cosine
+from shoplake.operators import cells, cosine
+from shoplake.operators.cells import TRAINING_ROWS_PER_CENTROID, Cells
+from shoplake.operators.joins import broadcast_if_few
 from shoplake.operators.ordering import top_k_per_group
 from shoplake.scratch import checkpointed
 
-# Tasks get the module with their code, so the package need not be installed on the executors.
+# Tasks get these modules with their code, so the package need not be installed on the executors.
+cloudpickle.register_pickle_by_value(cells)
 cloudpickle.register_pickle_by_value(cosine)
 
 MAX_BROADCAST_QUERIES = 10_000
 TILE_ROWS = 8_192
 
-MAX_CELLS = 2**16
-CELLS_PER_VECTOR = 4
+CELL_ROWS = 96
+CELLS_PER_VECTOR = 3
 TRIAL_QUERIES = 256
 
 _EXACT_TIE_DIGITS = 9
@@ -52,35 +55,17 @@ def exact_neighbors(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame
 
 
 def approximate_neighbors(
-    vectors: DataFrame, k: int, recall: float = 0.65, similarity_share: float = 0.95
+    vectors: DataFrame, k: int, recall: float = 0.6, similarity_share: float = 0.93
 ) -> DataFrame:
     """Up to ``k`` similar other vectors for every vector, found through an inverted file.
 
-    Sampled vectors serve as the pivots of cells. Each vector is filed in its nearest few cells and
-    looks for neighbours only in the cells nearest to it. How many it probes is measured on a trial
-    sample: the fewest that find ``recall`` of the exact neighbours and ``similarity_share`` of
-    their summed similarity. Clustered data needs very few. A rerun gives the same rows.
+    Cells are trained on a sample and hold about ``CELL_ROWS`` vectors however many there are. Each
+    vector is filed in its nearest few and looks for neighbours only in the cells nearest to it. How
+    many it probes is measured on a trial sample: about the fewest that find ``recall`` of the exact
+    neighbours and ``similarity_share`` of their summed similarity. Clustered data needs very few,
+    so the work for one vector does not grow with the table. A rerun gives the same rows.
     """
-    vectors = vectors.select("id", "vector")
-    # Of identical vectors only the lowest ids can be anyone's neighbours, so leaving out the others
-    # changes no result and keeps a large group of copies from being compared with itself.
-    candidates = checkpointed(top_k_per_group(vectors, ["vector"], ["id"], k + 1).drop("place"))
-    total = candidates.count()
-    if not total:
-        return exact_neighbors(candidates, candidates, k)
-
-    cell_count = min(math.ceil(math.sqrt(total)), MAX_CELLS)
-    sample = _sample(candidates, total, cell_count + TRIAL_QUERIES)
-    pivots = vectors.sparkSession.sparkContext.broadcast(cosine.unit_vectors(sample[:cell_count]))
-    probed = _cells_to_probe(
-        sample[-TRIAL_QUERIES:], candidates, pivots.value, k, recall, similarity_share
-    )
-    pairs = _search_cells(
-        checkpointed(_with_cells(vectors, pivots, probed)),
-        checkpointed(_with_cells(candidates, pivots, CELLS_PER_VECTOR)),
-        k + 1,
-        _NOISE_DIGITS,
-    )
+    pairs = _search_cells(*inverted_file(vectors, k, recall, similarity_share), k + 1, _NOISE_DIGITS)
     distinct_pairs = (
         pairs.where(F.col("id") != F.col("neighbor_id"))
         .repartition("id")
@@ -90,6 +75,31 @@ def approximate_neighbors(
     return _ranked(distinct_pairs, k, _NOISE_DIGITS)
 
 
+def inverted_file(
+    vectors: DataFrame, k: int, recall: float, similarity_share: float
+) -> tuple[DataFrame, DataFrame]:
+    """The vectors with the ``cells`` that each probes, and with those that each is filed in."""
+    vectors = vectors.select("id", "vector")
+    # Of identical vectors only the lowest ids can be anyone's neighbours, so leaving out the others
+    # changes no result and keeps a large group of copies from being compared with itself.
+    candidates = checkpointed(top_k_per_group(vectors, ["vector"], ["id"], k + 1).drop("place"))
+    total = candidates.count()
+    if not total:
+        nothing = candidates.withColumn("cells", F.array(F.lit(0)))
+        return checkpointed(nothing), checkpointed(nothing)
+
+    count = math.ceil(total * CELLS_PER_VECTOR / CELL_ROWS)
+    training_rows = Cells.layout(count)[1] * TRAINING_ROWS_PER_CENTROID
+    sample = _sample(candidates, total, training_rows + TRIAL_QUERIES)
+    index = Cells.train(cosine.unit_vectors(sample[:training_rows]), count)
+    trial = sample[-TRIAL_QUERIES:]
+    probed = _cells_to_probe(trial, candidates, index, k, recall, similarity_share)
+    return (
+        checkpointed(_with_cells(vectors, index, probed)),
+        checkpointed(_with_cells(candidates, index, CELLS_PER_VECTOR)),
+    )
+
+
 def _ranked(pairs: DataFrame, k: int, digits: int) -> DataFrame:
     order = [F.rint(F.col("similarity") * 10**digits).desc(), "neighbor_id"]
     best = top_k_per_group(pairs, ["id"], order, k)
@@ -123,13 +133,14 @@ def _search_cells(probes: DataFrame, members: DataFrame, k: int, digits: int) ->
         rows.groupBy("cell").agg(F.ceil(F.count("*") / TILE_ROWS).alias(f"{side}_shards"))
         for side, rows in in_cells.items()
     )
-    # One row per cell, and so at most MAX_CELLS.
-    shards = F.broadcast(probe_shards.join(member_shards, "cell"))
+    crowded = probe_shards.join(member_shards, "cell").where("probe_shards + member_shards > 2")
+    crowded = broadcast_if_few(checkpointed(crowded))
 
     def tiles(side: str, other: str) -> DataFrame:
         return (
             in_cells[side]
-            .join(shards, "cell")
+            .join(crowded, "cell", "left")
+            .fillna(1, ["probe_shards", "member_shards"])
             .withColumn(side, F.pmod(F.xxhash64("id"), f"{side}_shards"))
             .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}_shards") - 1)))
             .select("id", "vector", F.struct("cell", *sides).alias("tile"))
@@ -143,14 +154,14 @@ def _search_cells(probes: DataFrame, members: DataFrame, k: int, digits: int) ->
     return probe_tiles.cogroup(member_tiles).applyInArrow(search, _PAIRS)
 
 
-def _with_cells(vectors: DataFrame, pivots: Broadcast, count: int) -> DataFrame:
-    """Add ``cells``, the numbers of each vector's ``count`` nearest pivots."""
+def _with_cells(vectors: DataFrame, index: Cells, count: int) -> DataFrame:
+    """Add ``cells``, the numbers of each vector's ``count`` nearest cells."""
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            cells = cosine.nearest_cells(pa.table(batch), pivots.value, count, _NOISE_DIGITS)
-            offsets = np.arange(0, cells.size + 1, cells.shape[1])
-            yield batch.append_column("cells", pa.ListArray.from_arrays(offsets, cells.ravel()))
+            nearest = index.nearest(cosine.unit_vectors(pa.table(batch)), count)
+            offsets = np.arange(0, nearest.size + 1, nearest.shape[1])
+            yield batch.append_column("cells", pa.ListArray.from_arrays(offsets, nearest.ravel()))
 
     vector_type = dict(vectors.dtypes)["vector"]
     return vectors.mapInArrow(assign, f"id bigint, vector {vector_type}, cells array<bigint>")
@@ -165,12 +176,12 @@ def _sample(vectors: DataFrame, total: int, size: int) -> pa.Table:
 def _cells_to_probe(
     trial: pa.Table,
     vectors: DataFrame,
-    pivots: np.ndarray,
+    index: Cells,
     k: int,
     recall: float,
     similarity_share: float,
 ) -> int:
-    """The fewest cells with which the trial queries' search is as good as asked.
+    """About the fewest cells with which the trial queries' search is as good as asked.
 
     Their exact neighbours are fetched well beyond the first ``k``, to see what a search would
     return in place of those that it misses. That is a fixed number of rows per trial query.
@@ -184,15 +195,13 @@ def _cells_to_probe(
     truth = truth.sort_by([("id", "ascending"), ("place", "ascending")])
     similarity = truth["similarity"].to_numpy().reshape(trial.num_rows, -1)
 
-    # For each query and exact neighbour, the turn at which the query first probes a cell of it.
-    turns = (-cosine.unit_vectors(trial.sort_by("id")) @ pivots.T).argsort(axis=1).argsort(axis=1)
-    cells = cosine.nearest_cells(truth, pivots, CELLS_PER_VECTOR, _NOISE_DIGITS)
-    cell_turns = np.take_along_axis(turns, cells.reshape(trial.num_rows, -1), axis=1)
-    first_turn = cell_turns.reshape(*similarity.shape, -1).min(axis=2)
-
-    for probed in range(1, len(pivots)):
-        seen = first_turn < probed
+    filed = index.nearest(cosine.unit_vectors(truth), CELLS_PER_VECTOR)
+    filed, queries = filed.reshape(*similarity.shape, -1), cosine.unit_vectors(trial.sort_by("id"))
+    probed = 1
+    while probed < len(index):
+        seen = np.array(list(map(np.isin, filed, index.nearest(queries, probed)))).any(axis=2)
         returned = similarity[seen & (seen.cumsum(axis=1) <= k)].sum()
         if seen[:, :k].mean() >= recall and returned >= similarity_share * similarity[:, :k].sum():
-            return probed
-    return len(pivots)
+            break
+        probed = math.ceil(probed * 1.25)
+    return probed

@@ -1,8 +1,9 @@
 """Vector search, against comparing all pairs in NumPy."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from shoplake.features import queries
@@ -60,7 +61,7 @@ def test_exact_search_is_the_same_by_broadcast_and_by_tiles(spark, monkeypatch,
     assert_same_rows(found.collect(), expected)
 
 
-@pytest.mark.parametrize("folder", ["sample_dir", "messy_dir"])
+@pytest.mark.parametrize("folder", ["small_dir", "sample_dir", "large_dir", "messy_dir"])
 def test_approximate_search_finds_most_neighbours(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     usable = tuples(usable_vectors(read_dataset(spark, data_dir, "embeddings"), 64), "id", "vector")
@@ -80,6 +81,22 @@ def test_approximate_search_ignores_the_layout_and_spreads_crowded_cells(spark,
     assert tuples(neighbors.approximate_neighbors(vectors.repartition(3), k=5)) == found
 
 
+@pytest.mark.parametrize("size", [3_000, 24_000])
+def test_among_clustered_vectors_the_work_for_each_does_not_grow(spark, size):
+    dice = np.random.default_rng(2)
+    matrix = dice.normal(size=(size // 50, 32)).repeat(50, axis=0) + dice.normal(0, 0.3, (size, 32))
+    vectors = spark.createDataFrame(pa.table({"id": range(size), "vector": list(matrix)}))
+    sides = neighbors.inverted_file(vectors.coalesce(4), 10, recall=0.6, similarity_share=0.93)
+    probed, filed = (dict(side.select("id", "cells").collect()) for side in sides)
+    members = Counter(cell for cells in filed.values() for cell in cells)
+    comparisons = sum(members[cell] for cells in probed.values() for cell in cells)
+    assert comparisons < 4 * neighbors.CELL_ROWS * size
+
+    nearest = np.argsort(-cosines(matrix[::100], matrix), axis=1)[:, 1:11]
+    met = [{*probed[100 * row]} & {*filed[other]} for (row, _), other in np.ndenumerate(nearest)]
+    assert sum(map(bool, met)) >= len(met) / 2
+
+
 @pytest.mark.parametrize("count", [0, 1, 2, 3])
 def test_approximate_search_among_fewer_vectors_than_asked_for(spark, count):
     vectors = frame(spark, [[1, 0], [1, 1], [-1, 0]][:count])
