@@ -76,3 +76,27 @@ class LiveMarts:
         return products.product_performance(
             self.staged("products"), self.staged("order_items"), self.snapshot_date
         )
+
+    def training_datasets_since(self, earlier_date: date) -> DataFrame:
+        """The training mart and, marked ``rewound``, the same as it was on an earlier date.
+
+        Every customer counts as two, one for each date, so each table is read and shuffled once.
+        """
+
+        def doubled(table: str) -> DataFrame:
+            time = _ACTIVITY_TIMES.get(table)
+            early = F.col(time) < timestamp_of(earlier_date) if time else F.lit(True)
+            sides = F.explode(F.when(early, F.lit([False, True])).otherwise(F.lit([False])))
+            rows = self.staged(table).withColumn("rewound", sides)
+            return rows.withColumn("customer_id", F.struct("customer_id", "rewound"))
+
+        stats = customers.customer_stats(doubled("customers"), doubled("orders"), self.snapshot_date)
+        had_ordered = F.col("rewound") & (F.col("total_orders") > 0)
+        days_back = F.when(had_ordered, (self.snapshot_date - earlier_date).days).otherwise(0)
+        profile = customers.churn_profile(
+            stats.withColumn("days_since_last_order", F.col("days_since_last_order") - days_back),
+            doubled("support_tickets"),
+            behavior.engagement(doubled("events")),
+        )
+        dataset = customers.churn_training_dataset(profile)
+        return dataset.select("customer_id.*", *dataset.columns[1:])

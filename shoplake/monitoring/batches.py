@@ -27,10 +27,15 @@ def side_by_side(baseline: DataFrame, current: DataFrame) -> DataFrame:
     )
 
 
+def split_by(rows: DataFrame, is_baseline: Column) -> DataFrame:
+    """The rows that meet a condition are the baseline, and all others current."""
+    return rows.withColumn(BATCH, F.when(is_baseline, BASELINE).otherwise(CURRENT))
+
+
 def split_at(rows: DataFrame, time: str, cutoff: date) -> DataFrame:
     """Rows from before the cutoff are the baseline. Those without a time belong to neither."""
     timed = rows.where(F.col(time).isNotNull())
-    return timed.withColumn(BATCH, _batch(F.col(time) < timestamp_of(cutoff)))
+    return split_by(timed, F.col(time) < timestamp_of(cutoff))
 
 
 def split_by_position(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
@@ -40,8 +45,4 @@ def split_by_position(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
     """
     baseline_rows = max(MIN_BASELINE_ROWS, rows.count() // 2)
     numbered = with_position(rows, order_by)
-    return numbered.withColumn(BATCH, _batch(F.col("row_position") <= baseline_rows))
-
-
-def _batch(is_baseline: Column) -> Column:
-    return F.when(is_baseline, BASELINE).otherwise(CURRENT)
+    return split_by(numbered, F.col("row_position") <= baseline_rows)

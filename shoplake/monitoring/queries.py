@@ -159,9 +159,8 @@ def snapshot_drift_report(
     snapshot_date: date = SNAPSHOT_DATE,
 ) -> DataFrame:
     """Drift of the features and the label between an earlier training mart and today's."""
-    earlier = LiveMarts(spark, data_dir, baseline_date, rewound=True).churn_training_dataset()
-    today = LiveMarts(spark, data_dir, snapshot_date).churn_training_dataset()
-    both = batches.side_by_side(earlier, today)
+    datasets = LiveMarts(spark, data_dir, snapshot_date).training_datasets_since(baseline_date)
+    both = batches.split_by(datasets, F.col("rewound"))
     return drift.drift_report(number_counts(both, [*MODEL_FEATURES, LABEL]))
 
 

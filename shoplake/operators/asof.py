@@ -5,11 +5,12 @@ instead, and the newest version is carried forward, which takes one shuffle and
 order is cut into slices, so even a key with a third of all rows is spread over many tasks.
 """
 
+from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplake.operators.latest import latest_per_key
@@ -44,23 +45,30 @@ def as_of_join(requests: DataFrame, time: str, *histories: History) -> DataFrame
 
     All requests are kept, repeated ones too. Without a match the added columns are null, and a
     null key or time matches nothing. A history's columns all come from one version, so a null in
-    that version is not filled from an older one.
+    that version is not filled from an older one. Histories with the same keys and tie-break share
+    one timeline, so the requests are shuffled once for all of them.
     """
     # ``_request`` is null on versions, which so sort before the requests of their instant. On
     # requests it is a hash, by which those with one key and time can still be cut into slices.
     marked = requests.withColumn("_request", F.pmod(row_hash(requests), MAX_SLICES))
+    names = Counter([*requests.columns, *(name for each in histories for name in each.columns)])
+    if clashes := sorted(name for name, count in names.items() if count > 1):
+        raise ValueError(f"The as-of join would replace the columns {clashes}")
+    timelines: dict[tuple, dict[str, History]] = defaultdict(dict)
+    for number, history in enumerate(histories):
+        timelines[tuple(history.keys), history.tie_break][f"_version_{number}"] = history
+
     joined = marked
-    for history in histories:
-        if clashes := sorted(set(history.columns) & set(joined.columns)):
-            raise ValueError(f"The as-of join would replace the columns {clashes}")
-        versions = _versions(history, time)
-        order = [*history.keys, time, "_request", "_tie"]
-        slices = Slices.fit(union_all([marked, versions]), order)
-        joined = _carry_forward(joined, versions, slices, history, time)
+    for (keys, _), sharing in timelines.items():
+        versions = {slot: _versions(history, time, slot) for slot, history in sharing.items()}
+        order = [*keys, time, "_request", "_tie"]
+        slices = Slices.fit(union_all([marked, *versions.values()]), order)
+        added = [column for slot in sharing for column in _matched(sharing[slot], time, slot)]
+        joined = _carry_forward(joined, versions, slices, keys, time).select(*joined.columns, *added)
     return joined.drop("_request")
 
 
-def _versions(history: History, time: str) -> DataFrame:
+def _versions(history: History, time: str, slot: str) -> DataFrame:
     fields = [F.col(source).alias(name) for name, source in history.columns.items()]
     if history.max_age is not None:
         fields.append((F.col(history.time) + F.lit(history.max_age)).alias("_valid_until"))
@@ -69,48 +77,56 @@ def _versions(history: History, time: str) -> DataFrame:
         F.col(history.time).alias(time),
         F.lit(None).cast("bigint").alias("_request"),
         (F.col(history.tie_break) if history.tie_break else F.lit(0)).alias("_tie"),
-        F.struct(*fields).alias("_version"),
+        F.struct(*fields).alias(slot),
     )
 
 
+def _matched(history: History, time: str, slot: str) -> list[Column]:
+    version = F.col(slot)
+    if history.max_age is not None:
+        version = F.when(F.col(time) <= version["_valid_until"], version)
+    return [version[name].alias(name) for name in history.columns]
+
+
 def _carry_forward(
-    requests: DataFrame, versions: DataFrame, slices: Slices, history: History, time: str
+    requests: DataFrame,
+    versions: Mapping[str, DataFrame],
+    slices: Slices,
+    keys: Sequence[str],
+    time: str,
 ) -> DataFrame:
     timeline = union_all(
         [
-            slices.assign(union_all([requests, versions])),
-            _opening_versions(versions, slices, history.keys, time),
+            slices.assign(union_all([requests, *versions.values()])),
+            _opening_versions(versions, slices, keys, time),
         ]
     )
     so_far = (
-        Window.partitionBy(*history.keys, SLICE)
+        Window.partitionBy(*keys, SLICE)
         .orderBy(time, "_request", "_tie")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    version = F.col("_version")
-    if history.max_age is not None:
-        version = F.when(F.col(time) <= version["_valid_until"], version)
-    return (
-        timeline.withColumn("_version", F.last("_version", ignorenulls=True).over(so_far))
-        .where(F.col("_request").isNotNull())
-        .select(*requests.columns, *(version[name].alias(name) for name in history.columns))
-    )
+    newest = {slot: F.last(slot, ignorenulls=True).over(so_far) for slot in versions}
+    return timeline.withColumns(newest).where(F.col("_request").isNotNull())
 
 
 def _opening_versions(
-    versions: DataFrame, slices: Slices, keys: Sequence[str], time: str
+    versions: Mapping[str, DataFrame], slices: Slices, keys: Sequence[str], time: str
 ) -> DataFrame:
     """For each slice that starts inside a key, that key's newest version in the earlier slices.
 
     These rows have no time, so they sort first in their slice. There is at most one per slice,
     which also bounds the broadcast.
     """
-    starts = slices.starts(versions.sparkSession).select(*keys, SLICE)
-    of_cut_keys = slices.assign(versions.join(F.broadcast(starts), list(keys), "left_semi"))
-    closing = latest_per_key(of_cut_keys, [*keys, SLICE], [time, "_tie"])
+    starts = slices.starts(next(iter(versions.values())).sparkSession).select(*keys, SLICE)
+
+    def closing(rows: DataFrame) -> DataFrame:
+        of_cut_keys = slices.assign(rows.join(F.broadcast(starts), list(keys), "left_semi"))
+        return latest_per_key(of_cut_keys, [*keys, SLICE], [time, "_tie"])
+
     earlier = Window.partitionBy(*keys).orderBy(SLICE).rangeBetween(Window.unboundedPreceding, -1)
     return (
-        union_all([starts, closing])
-        .withColumn("_version", F.last("_version", ignorenulls=True).over(earlier))
+        union_all([starts, *map(closing, versions.values())])
+        .withColumns({slot: F.last(slot, ignorenulls=True).over(earlier) for slot in versions})
         .where(F.col(time).isNull())
     )

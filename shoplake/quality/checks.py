@@ -1,6 +1,7 @@
 """Checks that list what is wrong with a table. An empty result means that it passed."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,18 +30,31 @@ def unique_failures(rows: DataFrame, column: str) -> DataFrame:
     )
 
 
-def may_repeat(rows: DataFrame, column: str) -> bool:
-    """False if a cheap test proves that no non-null value occurs twice.
-
-    Integers are grouped into blocks of 64, each with a bit per value; a block with more rows than
-    bits has a repeat. For serial ids this shuffles a small part of what counting each id would.
-    """
-    if not isinstance(rows.schema[column].dataType, IntegralType):
-        return True
-    value = F.col(column).cast("bigint")
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), value.bitwiseAND(63).cast("int"))
-    surplus = (F.count(value) - F.bit_count(F.bit_or(bit))).alias("surplus")
-    return rows.groupBy(F.shiftright(value, 6)).agg(surplus).where("surplus > 0").count() > 0
+@dataclass(frozen=True)
+class Census:
+    """What a single cheap aggregate shows of a table."""
+
+    rows: int
+    nulls: Mapping[str, int]
+    proven_unique: str | None
+
+    @classmethod
+    def take(cls, rows: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> "Census":
+        """Count the rows and the nulls of ``columns``, and test the first integer among ``keys``.
+
+        Its values are grouped into blocks of 64, each with a bit per value; a block with more rows
+        than bits has a repeat. For serial ids this shuffles a small part of what counting would.
+        """
+        key = next((k for k in keys if isinstance(rows.schema[k].dataType, IntegralType)), None)
+        value = (F.col(key) if key else F.lit(None)).cast("bigint")
+        place = value.bitwiseAND(63).cast("int")
+        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+        counts = [F.count("*"), F.count(value) - F.bit_count(F.bit_or(bit)), *map(F.count, columns)]
+        named = (count.alias(f"count_{number}") for number, count in enumerate(counts))
+        blocks = rows.groupBy(F.shiftright(value, 6).alias("block")).agg(*named).drop("block")
+        total, surplus, *filled = (count or 0 for count in blocks.groupBy().sum().first())
+        nulls = {name: total - count for name, count in zip(columns, filled, strict=True)}
+        return cls(total, nulls, None if surplus else key)
 
 
 def accepted_values_failures(rows: DataFrame, column: str, accepted: Sequence) -> DataFrame:

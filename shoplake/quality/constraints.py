@@ -8,7 +8,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.operators.rows import labelled, literal_rows, table_row_counts, union_all
+from shoplake.operators.rows import labelled, literal_rows, union_all
 from shoplake.quality import checks
 from shoplake.session import run_concurrently
 
@@ -27,6 +27,10 @@ class Constraint(ABC):
     def violations(self, tables: Tables) -> DataFrame:
         """What breaks the rule, as rows that count ``failures`` and their ``failing_rows``."""
 
+    def settled(self, census: checks.Census) -> int | None:
+        """The number of failures, each a row, if the table's census already tells it."""
+        return None
+
 
 @dataclass(frozen=True)
 class NotNull(Constraint):
@@ -38,6 +42,9 @@ class NotNull(Constraint):
         nulls = tables[self.table].where(F.col(self.column).isNull())
         return nulls.selectExpr("1 AS failures", "1 AS failing_rows")
 
+    def settled(self, census: checks.Census) -> int | None:
+        return census.nulls[self.column]
+
 
 @dataclass(frozen=True)
 class Unique(Constraint):
@@ -49,6 +56,9 @@ class Unique(Constraint):
         repeated = checks.unique_failures(tables[self.table], self.column)
         return repeated.selectExpr("1 AS failures", "n_records AS failing_rows")
 
+    def settled(self, census: checks.Census) -> int | None:
+        return 0 if census.proven_unique == self.column else None
+
 
 @dataclass(frozen=True)
 class PrimaryKey(Constraint):
@@ -57,11 +67,12 @@ class PrimaryKey(Constraint):
     kind = "primary_key"
 
     def violations(self, tables: Tables) -> DataFrame:
-        parts = [NotNull(self.table, self.column)]
-        if checks.may_repeat(tables[self.table], self.column):
-            parts.append(Unique(self.table, self.column))
+        parts = (NotNull(self.table, self.column), Unique(self.table, self.column))
         return union_all(part.violations(tables) for part in parts)
 
+    def settled(self, census: checks.Census) -> int | None:
+        return census.nulls[self.column] if census.proven_unique == self.column else None
+
 
 @dataclass(frozen=True)
 class AcceptedValues(Constraint):
@@ -89,23 +100,33 @@ class ForeignKey(Constraint):
 
 
 def audit(tables: Tables, constraints: Sequence[Constraint]) -> DataFrame:
-    """One row per constraint: the rows checked, its failures, the rows in them, and ``passed``."""
+    """One row per constraint: the rows checked, its failures, the rows in them, and ``passed``.
+
+    One aggregate per table gives its size and settles its null checks and, as a rule, its key.
+    """
     spark = next(iter(tables.values())).sparkSession
 
+    def take_census(table: str) -> tuple[str, checks.Census]:
+        own = [rule for rule in constraints if rule.table == table]
+        required = [rule.column for rule in own if isinstance(rule, NotNull | PrimaryKey)]
+        keys = [rule.column for rule in own if isinstance(rule, Unique | PrimaryKey)]
+        return table, checks.Census.take(tables[table], required, keys)
+
     def located(rule: Constraint) -> DataFrame:
         names = {"table_name": rule.table, "column_name": rule.column, "constraint_type": rule.kind}
         return labelled(rule.violations(tables), **names)
 
+    censuses = dict(run_concurrently(spark, take_census, {rule.table for rule in constraints}))
+    known = {rule: rule.settled(censuses[rule.table]) for rule in constraints}
     listed = literal_rows(
         spark,
-        [(rule.table, rule.column, rule.kind) for rule in constraints],
-        "table_name string, column_name string, constraint_type string",
+        [(r.table, r.column, r.kind, censuses[r.table].rows, n, n) for r, n in known.items()],
+        "table_name string, column_name string, constraint_type string, "
+        "row_count bigint, failures bigint, failing_rows bigint",
     )
-    sizes = table_row_counts({rule.table: tables[rule.table] for rule in constraints})
-    sized = listed.join(sizes, "table_name")
     return (
-        union_all([sized, *run_concurrently(spark, located, constraints)])
-        .groupBy(listed.columns)
+        union_all([listed, *(located(rule) for rule in constraints if known[rule] is None)])
+        .groupBy(listed.columns[:3])
         .agg(
             F.max("row_count").alias("checked_rows"),
             *(F.zeroifnull(F.sum(name)).alias(name) for name in ("failures", "failing_rows")),
