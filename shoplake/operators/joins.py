@@ -32,6 +32,19 @@ def lookup_join(rows: DataFrame, table: DataFrame, key: str, how: str = "left")
     return rows.withColumn("_salt", salt).join(copied, [key, "_salt"], how).drop("_salt")
 
 
+def join_totals(rows: DataFrame, totals: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join rows to an aggregate with one row per integer key, so that Spark can split a hot key.
+
+    Adaptive execution splits an oversized partition only if both sides come straight from a
+    shuffle, and an aggregate by the key needs none. Joining on the key's complement gives it one.
+    Unlike ``lookup_join``, this needs no look at the rows beforehand.
+    """
+    complement = F.bitwise_not(key)
+    mirrored = totals.withColumn("_complement", complement).drop(key)
+    joined = rows.join(mirrored, complement == F.col("_complement"), how)
+    return joined.drop("_complement")
+
+
 def hot_keys(rows: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS) -> list:
     """The most frequent values of a column, null included, that have ``min_rows`` or more.
 

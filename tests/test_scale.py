@@ -2,7 +2,7 @@
 
 import re
 from collections import Counter
-from datetime import timedelta
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from shoplake import plain_sql
 from shoplake.cli import all_queries
 from shoplake.features.online import OnlineStore
 from shoplake.features.views import CUSTOMER_STATS
+from shoplake.marts.live import LiveMarts
 from shoplake.metrics import counters
 from shoplake.operators import joins
 from shoplake.operators.asof import History, as_of_join
@@ -88,6 +89,30 @@ def test_each_table_of_the_training_mart_is_shuffled_once(spark, small_dir):
     assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) == 4
 
 
+def nodes(rows, kind: str) -> int:
+    return len(re.findall(rf"^\(\d+\) {kind}", plan_of(rows), re.MULTILINE))
+
+
+def test_two_snapshots_of_the_training_mart_take_one_pass(spark, small_dir):
+    with configured(spark, AS_IF_HUGE):
+        both = LiveMarts(spark, small_dir).training_datasets_since(date(2024, 1, 1))
+        assert (nodes(both, "Scan parquet"), nodes(both, "Exchange")) == (4, 4)
+
+
+def test_the_audit_does_not_scan_again_for_sizes_nulls_and_keys(spark, small_dir):
+    with configured(spark, AS_IF_HUGE):
+        report = all_queries()["check_source_constraints"](spark, small_dir)
+        assert (nodes(report, "Scan parquet"), nodes(report, "Exchange")) == (16, 17)
+
+
+def test_histories_with_one_key_share_one_timeline(spark):
+    events, orders = (generated(spark, SHOP_TABLES[name]) for name in ("events", "orders"))
+    histories = [History(orders, ["customer_id"], "order_date", {n: n}) for n in ("order_id", "status")]
+    with configured(spark, AS_IF_HUGE):
+        one, both = (as_of_join(events, "event_ts", *histories[:count]) for count in (1, 2))
+        assert nodes(both, "Window") == nodes(one, "Window")
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "left_anti"])
 def test_a_salted_lookup_equals_the_plain_join_and_no_task_gets_a_hot_key(spark, how):
     key = "CASE id % 4 WHEN 0 THEN 7 WHEN 1 THEN -1 WHEN 2 THEN 2 * id END"
@@ -99,6 +124,21 @@ def test_a_salted_lookup_equals_the_plain_join_and_no_task_gets_a_hot_key(spark,
         assert busiest_task_share(joined) < 0.1 < busiest_task_share(rows.join(table, "key", how))
 
 
+def test_spark_can_split_a_hot_key_in_a_join_to_its_totals(spark):
+    rows = generated(spark, {"row": "bigint", "key": "bigint"}, key=HOT_KEY)
+    totals = rows.groupBy("key").count()
+    adaptive = {
+        "spark.sql.adaptive.enabled": True,
+        "spark.sql.adaptive.coalescePartitions.enabled": False,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+    }
+    with configured(spark, AS_IF_HUGE | adaptive):
+        joined, plain = joins.join_totals(rows, totals, "key"), rows.join(totals, "key")
+        assert tuples(joined) == tuples(plain, *joined.columns)
+        assert busiest_task_share(joined) < 0.2 < busiest_task_share(plain)
+
+
 def test_only_counted_inputs_are_broadcast(spark, monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 10)
     with configured(spark, AS_IF_HUGE):
