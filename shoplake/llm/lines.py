@@ -41,6 +41,7 @@ from shoplake.llm.edit_distance import within_edits
 from shoplake.llm.hashing import GOLDEN, SubstringHashes, mix
 from shoplake.llm.texts import Texts
 from shoplake.llm.workspace import scratch_tables
+from shoplake.operators.joins import join_totals
 from shoplake.scratch import checkpointed
 
 # This many neighbouring lengths share one way of cutting, so that most lines probe one index.
@@ -163,7 +164,7 @@ def _meeting_probes(distinct: DataFrame) -> DataFrame:
     )
     sizes = entries.groupBy("key").agg(F.count("*").alias("lines"), F.sum("places").alias("size"))
     shared = sizes.where(F.col("lines") > 1).drop("lines")
-    return entries.drop("places").join(shared, "key")
+    return join_totals(entries.drop("places"), shared, "key")
 
 
 def _fetch_lines(batches: Batches) -> Iterator[Columns]:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from shoplake.llm.documents import Columns, map_texts, transform, with_computed
 from shoplake.llm.text_statistics import STATISTICS, text_statistics
 from shoplake.llm.texts import Texts
+from shoplake.operators.joins import join_totals
 
 ACCEPTED_SCORE = 0.3
 
@@ -89,7 +90,7 @@ def fit_quality_model(
     described = map_texts(
         docs.select("doc_id", "text"), _describe, "doc_id long, statistics array<double>"
     )
-    examples = described.join(agreed, "doc_id").select("label", "statistics")
+    examples = join_totals(described, agreed, "doc_id").select("label", "statistics")
     partial = transform(examples, lambda batches: map(_moments, batches), "cell int, total double")
     moments = np.zeros((2, len(STATISTICS) + 1, len(STATISTICS) + 1))
     for cell, total in partial.groupBy("cell").sum("total").collect():

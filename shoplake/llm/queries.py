@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.llm import bpe
+from shoplake.llm.fingerprints import OrderMinHash
 from shoplake.llm.language_model import fit_language_model
 from shoplake.llm.lines import remove_repeated_lines
 from shoplake.llm.near_duplicates import jaccard_classes
@@ -73,6 +74,11 @@ def bpe_round_trip(
     )
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's fingerprint, which changes the more the text is edited."""
+    return OrderMinHash().with_fingerprints(read_texts(spark, data_dir)).drop("text")
+
+
 def exact_top_k(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """For every fiftieth embedding, the ``k`` others with the highest quantised inner product."""
     vectors = read_table(spark, data_dir, "embeddings").select(

@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from shoplake.llm.__main__ import main
 from shoplake.llm.fingerprints import OrderMinHash
 from tests.llm.corpora import assert_extras_kept, corpus, odd_documents, prose, words
 
@@ -45,3 +46,9 @@ def test_a_fingerprint_depends_on_its_text_alone(spark):
     assert len(found) == len(dict(found)) == len(set(dict(found).values()))
     assert_extras_kept(result)
     assert hasher.with_fingerprints(corpus(spark, [])).count() == 0
+
+
+def test_the_job_runs_from_the_command_line(spark, small_dir, tmp_path):
+    main(["document_fingerprints", "--data", small_dir, "--save", str(tmp_path / "prints")])
+    saved = spark.read.parquet(str(tmp_path / "prints"))
+    assert saved.count() == spark.read.parquet(f"{small_dir}/documents.parquet").count()
