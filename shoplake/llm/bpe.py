@@ -61,7 +61,8 @@ def decode(rows: DataFrame, tokens: Sequence[bytes]) -> DataFrame:
 
     def spell(lists: pa.Array) -> pa.Array:
         ids = lists.flatten().fill_null(unknown).to_numpy()
-        spelled = Texts.as_bytes(spellings.take(np.where((ids < 0) | (ids > unknown), unknown, ids)))
+        ids = np.where((ids < 0) | (ids > unknown), unknown, ids)
+        spelled = Texts.as_bytes(spellings.take(ids))
         offsets = offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())
         return Texts(spelled.symbols, spelled.offsets[offsets]).to_binary()
 

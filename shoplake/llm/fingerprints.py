@@ -84,7 +84,7 @@ class OrderMinHash:
         return tuples >> 32
 
     def _minimal_positions(self, kmers: np.ndarray, origins: np.ndarray) -> np.ndarray:
-        """For each origin on the circle, where the numbered k-mers after it stand, in text order."""
+        """For each origin on the circle, the sorted positions of the numbered k-mers after it."""
         places = np.arange(len(kmers))
         entries = kmers & _HASH | places.view(np.uint64)
         entries.sort()

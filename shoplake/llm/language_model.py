@@ -51,10 +51,9 @@ class LanguageModel:
         schema = "doc_id long, n_tokens long, log_counts double, lift double, rare array<long>"
         task = partial(_score_frequent, tree=self.tree, counts=self.frequent_counts)
         partly = transform(docs.select("doc_id", "text"), task, schema)
+        partly = partly.withColumn("n_rare", F.size("rare"))
         with scratch_tables(docs.sparkSession) as stored:
-            partly = stored(
-                partly.withColumns({"row": F.monotonically_increasing_id(), "n_rare": F.size("rare")})
-            )
+            partly = stored(partly.withColumn("row", F.monotonically_increasing_id()))
             rare = partly.select("row", F.explode("rare").alias("token"))
             looked_up = (
                 rare.join(self.vocabulary, "token")

@@ -120,7 +120,7 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH) -> DataFrame:
 
 
 def packed_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence: its ``token_ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
+    """One row per sequence: its ``token_ids``, and its pieces' ``doc_ids`` and ``offsets``."""
     members = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "token_ids")))
     return (
         packed.groupBy("sequence_id")

@@ -38,7 +38,7 @@ _LOWEST = np.iinfo(np.int64).min
 
 
 def quantised(vector: Column | str, scale: int) -> Column:
-    """``floor(scale * x)`` of each component; null for one that is null, not finite or too large."""
+    """``floor(scale * x)`` of each component; null where x is null, not finite or too large."""
 
     def component(value: Column) -> Column:
         scaled = value.cast("double") * scale
@@ -121,7 +121,7 @@ class SegmentStatistics:
 def surviving_pairs(
     queries: SegmentStatistics, candidates: SegmentStatistics, needed: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs of query and candidate that no level shows to score below the query's ``needed``."""
+    """The pairs of query and candidate that no level shows to score below what is ``needed``."""
     columns = np.arange(len(candidates.vectors))
     norms = queries.squared_norms[:, None] + candidates.squared_norms
     reach = norms * (1 + ROUNDING) - 2 * needed[:, None]

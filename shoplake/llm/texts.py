@@ -64,8 +64,9 @@ class Texts:
         return Texts(self.symbols[ranges(starts, lengths)], offsets_of(lengths))
 
     def without(self, starts: np.ndarray, ends: np.ndarray) -> "Texts":
-        """The texts less some ascending, disjoint stretches of ``symbols``, each inside one text."""
-        lengths = np.diff(np.column_stack([starts, ends]).ravel(), prepend=0, append=self.offsets[-1])
+        """The texts less some ascending, disjoint stretches of ``symbols``, each in one text."""
+        bounds = np.column_stack([starts, ends]).ravel()
+        lengths = np.diff(bounds, prepend=0, append=self.offsets[-1])
         kept = np.repeat(np.arange(len(lengths)) % 2 == 0, lengths)
         removed = offsets_of(ends - starts)[np.searchsorted(starts, self.offsets)]
         return Texts(self.symbols[kept], self.offsets - removed)

@@ -43,4 +43,5 @@ class CachedEncoder:
         if self._words.nbytes + unseen.nbytes + ids.nbytes <= CACHE_BYTES:
             self._words, self._ids = pa.concat_arrays([self._words, unseen]), ids
         by_word = ids.take(places[encoded.indices.to_numpy()])
-        return Texts(by_word.values.to_numpy(), by_word.offsets.to_numpy()[offsets].astype(np.int64))
+        starts = by_word.offsets.to_numpy()[offsets]
+        return Texts(by_word.values.to_numpy(), starts.astype(np.int64))

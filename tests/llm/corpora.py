@@ -71,7 +71,9 @@ def id_order(doc_id: int | None) -> float:
 def overlapping_documents() -> list[Document]:
     """Copies, edited copies, and a passage that many otherwise different documents share."""
     passage, original = prose(1, 30), words(2, 60)
-    documents = [(n, f"{prose(100 + n, 15)} {passage}\n{prose(200 + n // 2, 15)}") for n in range(40)]
+    documents = [
+        (n, f"{prose(100 + n, 15)} {passage}\n{prose(200 + n // 2, 15)}") for n in range(40)
+    ]
     documents += [(100 + n, " ".join(original)) for n in range(20)]
     documents += [(200 + n, "\t ".join([*original[:n], "x", *original[n:]])) for n in range(60)]
     return [*documents, (300, prose(3, 20)), (301, prose(4, 20)), (302, prose(3, 5) + prose(4, 5))]

@@ -67,7 +67,8 @@ def test_sequences_hold_the_very_ids_of_odd_documents(spark):
     rows = packed.collect()
     assert_same_rows([row[:5] for row in rows], expected_pieces(documents, 64))
     sequences = {row.sequence_id: row.token_ids for row in packed_sequences(packed).collect()}
-    assert all(sequences[row.sequence_id][4 * row.offset :].startswith(row.token_ids) for row in rows)
+    for row in rows:
+        assert sequences[row.sequence_id][4 * row.offset :].startswith(row.token_ids)
 
 
 def test_a_tokenizer_that_encodes_white_space_is_refused(spark):
