@@ -23,8 +23,9 @@ def sync_by_cursor(
     neither gap. Since the rows themselves are the cursor, it is right after any stop, and starts
     over when the target is loaded anew.
     """
-    stored = target.read()
-    cursor = stored.agg(F.max(cursor_column)).first()[0] if cursor_column in stored.columns else None
+    stored, cursor = target.read(), None
+    if cursor_column in stored.columns:
+        (cursor,) = stored.agg(F.max(cursor_column)).first()
 
     def from_cursor(rows: DataFrame) -> DataFrame:
         return rows.where(F.col(cursor_column) >= timestamp_of(cursor)) if cursor else rows

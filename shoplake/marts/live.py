@@ -90,7 +90,9 @@ class LiveMarts:
             rows = self.staged(table).withColumn("rewound", sides)
             return rows.withColumn("customer_id", F.struct("customer_id", "rewound"))
 
-        stats = customers.customer_stats(doubled("customers"), doubled("orders"), self.snapshot_date)
+        stats = customers.customer_stats(
+            doubled("customers"), doubled("orders"), self.snapshot_date
+        )
         had_ordered = F.col("rewound") & (F.col("total_orders") > 0)
         days_back = F.when(had_ordered, (self.snapshot_date - earlier_date).days).otherwise(0)
         profile = customers.churn_profile(

@@ -64,7 +64,8 @@ def as_of_join(requests: DataFrame, time: str, *histories: History) -> DataFrame
         order = [*keys, time, "_request", "_tie"]
         slices = Slices.fit(union_all([marked, *versions.values()]), order)
         added = [column for slot in sharing for column in _matched(sharing[slot], time, slot)]
-        joined = _carry_forward(joined, versions, slices, keys, time).select(*joined.columns, *added)
+        carried = _carry_forward(joined, versions, slices, keys, time)
+        joined = carried.select(*joined.columns, *added)
     return joined.drop("_request")
 
 

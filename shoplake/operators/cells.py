@@ -73,4 +73,5 @@ class Cells:
 
 
 def _squared_distances(vectors: np.ndarray, centroids: np.ndarray) -> np.ndarray:
-    return (vectors**2).sum(axis=1)[:, None] - 2 * vectors @ centroids.T + (centroids**2).sum(axis=1)
+    squared_norms = (vectors**2).sum(axis=1)[:, None] + (centroids**2).sum(axis=1)
+    return squared_norms - 2 * vectors @ centroids.T

@@ -65,7 +65,8 @@ def approximate_neighbors(
     neighbours and ``similarity_share`` of their summed similarity. Clustered data needs very few,
     so the work for one vector does not grow with the table. A rerun gives the same rows.
     """
-    pairs = _search_cells(*inverted_file(vectors, k, recall, similarity_share), k + 1, _NOISE_DIGITS)
+    probes, members = inverted_file(vectors, k, recall, similarity_share)
+    pairs = _search_cells(probes, members, k + 1, _NOISE_DIGITS)
     distinct_pairs = (
         pairs.where(F.col("id") != F.col("neighbor_id"))
         .repartition("id")

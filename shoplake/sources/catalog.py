@@ -51,7 +51,8 @@ class CatalogTables:
 def list_tables(spark: SparkSession, namespaces: Sequence[str] | None = None) -> DataFrame:
     """``namespace`` and ``table_name`` of every table in the given namespaces, or in all."""
     if namespaces is None:
-        namespaces = sorted({each.name for each in spark.catalog.listDatabases()} - {PARTS_NAMESPACE})
+        known = {each.name for each in spark.catalog.listDatabases()}
+        namespaces = sorted(known - {PARTS_NAMESPACE})
     listed = [
         (namespace, name)
         for namespace in namespaces

@@ -205,7 +205,7 @@ class Table:
         return reader.parquet(*(folder.path for folder in folders))
 
     def _fitted(self, rows: DataFrame, pointer: _Pointer) -> tuple[DataFrame, _Pointer]:
-        """``rows`` spelled and typed as the table is, and the table widened by their new columns."""
+        """``rows`` spelled and typed as the table is, and the table widened by their columns."""
         spelling = {name.lower(): name for name in pointer.columns}
         rows = rows.toDF(*(spelling.get(name.lower(), name) for name in rows.columns))
         subject = f"The batch for {self.name}"
@@ -242,7 +242,9 @@ class Table:
     def _fold(self, rows: DataFrame, pointer: _Pointer) -> None:
         """Write ``rows`` as the new bulk, and once more if they outgrow the expected buckets."""
         buckets = self._buckets_for(sum((self.home / f).size() for f in pointer.folders() if f))
-        folded = replace(pointer, bulk=_new_folder(), recent=None, buckets=buckets, upserted_bytes=0)
+        folded = replace(
+            pointer, bulk=_new_folder(), recent=None, buckets=buckets, upserted_bytes=0
+        )
         size = self._write_part(rows, folded)
         self._point_to(folded)
         if self._buckets_for(size) > 2 * buckets:

@@ -148,7 +148,9 @@ def test_the_cursor_is_kept_between_runs_and_survives_a_stop(spark, tmp_path, mo
     assert sync() == sync() == [(1, "second"), (3, "at the cursor")]
 
 
-@pytest.mark.parametrize("keep_current", [queries.sync_orders_by_cursor, stream_apply_order_changes])
+@pytest.mark.parametrize(
+    "keep_current", [queries.sync_orders_by_cursor, stream_apply_order_changes]
+)
 def test_after_a_full_refresh_all_changes_are_taken_in_again(spark, tmp_path, keep_current):
     feed = [change(1, "update", 1, "changed"), change(2, "insert", 2, "new", day=5, synced=6)]
     data_dir = make_data(tmp_path, raw_orders=[{"order_id": 1}], order_changes=feed)
@@ -171,7 +173,8 @@ def test_a_cursor_sync_cannot_revive_what_the_feed_deleted(spark, tmp_path, lake
 
 
 def one_order(data_dir: Path) -> pa.Table:
-    return pq.read_table(Path(make_data(data_dir, raw_orders=[{"order_id": 1}]), "raw_orders.parquet"))
+    make_data(data_dir, raw_orders=[{"order_id": 1}])
+    return pq.read_table(data_dir / "raw_orders.parquet")
 
 
 def test_a_full_refresh_keeps_a_column_that_only_later_files_have(spark, tmp_path, lake):
@@ -188,7 +191,9 @@ def test_a_full_refresh_keeps_a_column_that_only_later_files_have(spark, tmp_pat
         (daily_retail_run, "customer_360"),
     ],
 )
-def test_a_file_without_a_column_is_refused_and_the_old_table_kept(spark, tmp_path, lake, job, output):
+def test_a_file_without_a_column_is_refused_and_the_old_table_kept(
+    spark, tmp_path, lake, job, output
+):
     land(tmp_path, "raw_orders", one_order(tmp_path).drop_columns("status"))
     lake.analytics.table(output).replace(spark.range(3))
     with pytest.raises((SchemaError, BuildError), match="status is missing|Failed: stg_orders"):

@@ -33,7 +33,8 @@ def scraped(folder, series: dict[int, dict[float, float | None]]) -> str:
 def test_the_latest_gauge_is_the_last_real_value_up_to_the_end(spark, tmp_path):
     series = {1: {-30: 4, -15: 5, 0: math.nan}, 2: {0: 7, 1: 8}, 3: {-5: None}, 9: {0: 1}}
     latest = queries.latest_gauge(spark, scraped(tmp_path, series), metric="m")
-    assert sorted((row[0], *row[-2:]) for row in latest.collect()) == [(1, at(-15), 5), (2, at(0), 7)]
+    found = sorted((row[0], *row[-2:]) for row in latest.collect())
+    assert found == [(1, at(-15), 5), (2, at(0), 7)]
 
 
 def test_a_series_counts_for_five_minutes_after_each_sample(spark, tmp_path):
@@ -50,7 +51,9 @@ def test_a_chart_shows_the_last_real_value_of_each_step_that_has_one(spark, tmp_
 
 
 @pytest.mark.parametrize("crowded", [[], ["a crowded block"]], ids=["blocks", "slices"])
-def test_a_huge_value_outside_the_window_does_not_touch_a_rate(spark, tmp_path, monkeypatch, crowded):
+def test_a_huge_value_outside_the_window_does_not_touch_a_rate(
+    spark, tmp_path, monkeypatch, crowded
+):
     monkeypatch.setattr(counters, "hot_keys", lambda *_: crowded)
     series = {
         1: {0: 1.8e19, 15: 5, 400: 100, 415: 2},

@@ -35,7 +35,8 @@ def test_reports_and_sql_read_the_stored_mart(spark, small_dir, lake):
 
 
 def test_a_view_can_be_named_by_a_parameter_and_is_never_left_over(spark, small_dir):
-    asked = {"statement": "SELECT count(*) FROM IDENTIFIER(:t)", "parameters": {"t": "customer_360"}}
+    statement = "SELECT count(*) FROM IDENTIFIER(:t)"
+    asked = {"statement": statement, "parameters": {"t": "customer_360"}}
     assert tuples(reports.adhoc_sql_report(spark, small_dir, **asked)) == [(120,)]
     with pytest.raises(AnalysisException, match="TABLE_OR_VIEW_NOT_FOUND"):
         run_sql(StoredMarts(Lake(spark)), **asked)

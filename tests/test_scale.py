@@ -107,7 +107,10 @@ def test_the_audit_does_not_scan_again_for_sizes_nulls_and_keys(spark, small_dir
 
 def test_histories_with_one_key_share_one_timeline(spark):
     events, orders = (generated(spark, SHOP_TABLES[name]) for name in ("events", "orders"))
-    histories = [History(orders, ["customer_id"], "order_date", {n: n}) for n in ("order_id", "status")]
+    histories = [
+        History(orders, ["customer_id"], "order_date", {name: name})
+        for name in ("order_id", "status")
+    ]
     with configured(spark, AS_IF_HUGE):
         one, both = (as_of_join(events, "event_ts", *histories[:count]) for count in (1, 2))
         assert nodes(both, "Window") == nodes(one, "Window")

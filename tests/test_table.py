@@ -119,7 +119,8 @@ def test_compacting_leaves_a_plain_scan_with_the_same_rows(spark):
 
 def test_a_reader_keeps_its_rows_through_upserts_and_a_fold(spark, table, monkeypatch):
     def write(version: int) -> None:
-        table.upsert(spark.range(version, version + 2).withColumn("version", F.lit(version)), ["id"])
+        rows = spark.range(version, version + 2).withColumn("version", F.lit(version))
+        table.upsert(rows, ["id"])
 
     write(0)
     write(1)
