@@ -17,6 +17,9 @@ from shoplake.llm.repeats import remove_repeated_bytes
 from shoplake.llm.vocabulary import tokenizer_file
 from shoplake.llm.workspace import scratch_tables
 
+# Fifty words of prose take a little more than this, so no repeated passage of that length stays.
+PASSAGE_BYTES = 250
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a quality classifier, fitted on the folder's labels, rejects."""
@@ -34,8 +37,8 @@ def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def dedup_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every 400 bytes that still occur twice."""
-    return _shortened(remove_repeated_bytes(_carrying(docs)), F.col("n_removed") > 0)
+    """Cut out every passage that still occurs twice."""
+    return _shortened(remove_repeated_bytes(_carrying(docs), PASSAGE_BYTES), F.col("n_removed") > 0)
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
