@@ -141,6 +141,12 @@ def _sql(lake: Lake, arguments: Arguments) -> DataFrame:
     return run_sql(StoredMarts(lake), arguments.statement, arguments.parameters)
 
 
+def _export(lake: Lake, arguments: Arguments) -> DataFrame:
+    """Copy the staging tables and marts into a namespace of the deployment's own catalog."""
+    lake.analytics.copy_to(arguments.to)
+    return list_tables(lake.spark, [arguments.to])
+
+
 def _unused_folders(lake: Lake, _: Arguments) -> DataFrame:
     """List the folders of replaced versions, which can be expired once no reader is that old."""
     unused = [(each.name, path) for each in lake.stored_tables() for path in each.unused_folders()]
@@ -194,6 +200,7 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("statement")
     sql.add_argument("--parameters", type=json.loads, help="values of :name markers, as JSON")
     add_job("tables", _tables)
+    add_job("export", _export).add_argument("--to", required=True, metavar="CATALOG.NAMESPACE")
     add_job("unused-folders", _unused_folders)
 
     query = commands.add_parser("query", help="Run one query over a data folder.")

@@ -2,9 +2,11 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoplake.defaults import SNAPSHOT_DATE
 from shoplake.marts.live import LiveMarts
 from shoplake.sources.lake import Lake
 from shoplake.sources.table import Table
@@ -61,3 +63,11 @@ class StoredMarts:
 
 
 Marts = LiveMarts | StoredMarts
+
+
+def open_marts(
+    spark: SparkSession, data_dir: str, lake_dir: str | None, snapshot_date: date = SNAPSHOT_DATE
+) -> Marts:
+    """The marts of a data folder, taken from the lake where one is given and holds them."""
+    live = LiveMarts(spark, data_dir, snapshot_date)
+    return StoredMarts(Lake(spark, lake_dir), live) if lake_dir else live

@@ -10,6 +10,7 @@ from shoplake.defaults import SNAPSHOT_DATE
 from shoplake.functions.numeric import capped, is_finite, nan_to_null
 from shoplake.marts.customers import LABEL, MODEL_FEATURES
 from shoplake.marts.live import LiveMarts
+from shoplake.marts.stored import open_marts
 from shoplake.ml import requests
 from shoplake.ml.evaluation import DECISION_THRESHOLD
 from shoplake.ml.runs import RUN_KEY, distinct_predictions
@@ -165,10 +166,14 @@ def snapshot_drift_report(
 
 
 def serving_feature_drift(
-    spark: SparkSession, data_dir: str, *, snapshot_date: date = SNAPSHOT_DATE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    lake_dir: str | None = None,
+    snapshot_date: date = SNAPSHOT_DATE,
 ) -> DataFrame:
     """Drift between the features that the model was trained on and those that callers send."""
-    trained = LiveMarts(spark, data_dir, snapshot_date).churn_training_dataset()
+    trained = open_marts(spark, data_dir, lake_dir, snapshot_date).churn_training_dataset()
     decoded = requests.decode(read_dataset(spark, data_dir, "inference_requests"))
     sent = decoded.withColumns(requests.named_features(MODEL_FEATURES))
     both = batches.side_by_side(trained.select(*MODEL_FEATURES), sent.select(*MODEL_FEATURES))

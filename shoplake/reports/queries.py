@@ -12,9 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from shoplake.defaults import SNAPSHOT_DATE
 from shoplake.marts.customers import LABEL
 from shoplake.marts.live import LiveMarts
-from shoplake.marts.stored import Marts, StoredMarts
+from shoplake.marts.stored import open_marts
 from shoplake.reports import adhoc, breakdowns, rankings, views
-from shoplake.sources.lake import Lake
 from shoplake.sources.parquet import read_dataset
 
 
@@ -49,7 +48,7 @@ def orders_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ltv_by_country(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
     """Customers and mean lifetime value per country, the highest mean first."""
-    return breakdowns.ltv_by_country(_marts(spark, data_dir, lake_dir).customer_stats())
+    return breakdowns.ltv_by_country(open_marts(spark, data_dir, lake_dir).customer_stats())
 
 
 def label_distribution(
@@ -60,7 +59,7 @@ def label_distribution(
     snapshot_date: date = SNAPSHOT_DATE,
 ) -> DataFrame:
     """Customers per churn label, to see the class balance before training."""
-    dataset = _marts(spark, data_dir, lake_dir, snapshot_date).churn_training_dataset()
+    dataset = open_marts(spark, data_dir, lake_dir, snapshot_date).churn_training_dataset()
     return breakdowns.label_distribution(dataset, LABEL)
 
 
@@ -69,7 +68,7 @@ def value_at_risk_by_country(
 ) -> DataFrame:
     """Per country, the lifetime value of the customers whose latest score predicts churn."""
     return breakdowns.value_at_risk_by_country(
-        _marts(spark, data_dir, lake_dir).customer_stats(),
+        open_marts(spark, data_dir, lake_dir).customer_stats(),
         read_dataset(spark, data_dir, "prediction_log"),
     )
 
@@ -83,7 +82,7 @@ def top_customers(
     snapshot_date: date = SNAPSHOT_DATE,
 ) -> DataFrame:
     """The most valuable customers, and whether they have churned."""
-    shop = _marts(spark, data_dir, lake_dir, snapshot_date)
+    shop = open_marts(spark, data_dir, lake_dir, snapshot_date)
     return rankings.top_customers(shop.churn_profile(), k)
 
 
@@ -91,7 +90,7 @@ def top_products(
     spark: SparkSession, data_dir: str, *, lake_dir: str | None = None, k: int = 10
 ) -> DataFrame:
     """The products with the highest revenue."""
-    return rankings.top_products(_marts(spark, data_dir, lake_dir).product_performance(), k)
+    return rankings.top_products(open_marts(spark, data_dir, lake_dir).product_performance(), k)
 
 
 def top_orders(spark: SparkSession, data_dir: str, *, k: int = 10) -> DataFrame:
@@ -112,11 +111,5 @@ def adhoc_sql_report(
     """Run an analyst's SQL over the marts and views; by default, churners' failed payments."""
     if parameters is None:
         parameters = {"label": 1, "min_orders": 3}
-    return adhoc.run_sql(_marts(spark, data_dir, lake_dir, snapshot_date), statement, parameters)
-
-
-def _marts(
-    spark: SparkSession, data_dir: str, lake_dir: str | None, snapshot_date: date = SNAPSHOT_DATE
-) -> Marts:
-    live = LiveMarts(spark, data_dir, snapshot_date)
-    return StoredMarts(Lake(spark, lake_dir), live) if lake_dir else live
+    shop = open_marts(spark, data_dir, lake_dir, snapshot_date)
+    return adhoc.run_sql(shop, statement, parameters)

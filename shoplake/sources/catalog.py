@@ -6,6 +6,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplake.operators.rows import literal_rows
+from shoplake.session import run_concurrently
 from shoplake.sources.entries import PARTS_NAMESPACE
 from shoplake.sources.files import Location
 from shoplake.sources.table import Table
@@ -28,6 +29,17 @@ class Namespace:
         """The tables that storage holds, whether or not this session's catalog knows them."""
         return [table for table in map(self.table, self.home.names()) if table.exists()]
 
+    def copy_to(self, namespace: str) -> None:
+        """Replace the tables of the same names in a namespace of another catalog.
+
+        That catalog chooses the table format, and whether its readers see the change in one step.
+        """
+
+        def copy(table: Table) -> None:
+            table.read().writeTo(namespace + table.name.removeprefix(self.name)).createOrReplace()
+
+        run_concurrently(self.spark, copy, self.stored_tables())
+
 
 @dataclass(frozen=True)
 class CatalogTables:

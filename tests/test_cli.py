@@ -5,6 +5,8 @@ import pytest
 from shoplake.cli import all_queries, main
 from tests.support import tuples
 
+JDBC_CATALOG = "org.apache.spark.sql.execution.datasources.v2.jdbc.JDBCTableCatalog"
+
 
 def test_the_jobs_hand_over_through_the_lake(spark, small_dir, tmp_path, capsys):
     def run(*arguments: str) -> str:
@@ -34,6 +36,15 @@ def test_a_query_takes_its_parameters_as_options_and_can_be_saved(spark, small_d
     assert tuples(spark.read.parquet(saved), "place", "churn_label") == [(1, 1), (2, 1)]
 
 
+def test_marts_are_exported_into_another_catalog_and_replaced_there(spark, lake):
+    spark.conf.set("spark.sql.catalog.other", JDBC_CATALOG)
+    spark.conf.set("spark.sql.catalog.other.url", "jdbc:derby:memory:exported;create=true")
+    for size in (3, 2):
+        lake.analytics.table("things").replace(spark.range(size))
+        assert main(["export", "--lake-dir", lake.root.path, "--to", "other.APP"]) == 0
+    assert tuples(spark.table("other.APP.things")) == [(0,), (1,)]
+
+
 def test_a_job_whose_input_is_missing_exits_with_a_plain_message(spark, tmp_path, capsys):
     assert main(["retrain", "--lake-dir", str(tmp_path)]) == 1
     assert "churn_training_dataset has not been built" in capsys.readouterr().err
