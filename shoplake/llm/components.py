@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplake.operators.joins import join_totals
 from shoplake.scratch import checkpointed
 
 
@@ -17,10 +18,10 @@ def component_roots(edges: DataFrame) -> DataFrame:
     edges = checkpointed(edges.select("node", "root").distinct())
     while not _are_stars(edges):
         lowest = edges.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("lowest"))
-        lifted = edges.join(lowest, "root", "left")
+        lifted = join_totals(edges, lowest, "root", "left")
         lifted = lifted.select("node", F.coalesce("lowest", "root").alias("root"))
         lowest = lifted.groupBy("node").agg(F.min("root").alias("lowest"))
-        joined = lifted.join(lowest, "node").where(F.col("root") != F.col("lowest"))
+        joined = join_totals(lifted, lowest, "node").where(F.col("root") != F.col("lowest"))
         edges = checkpointed(
             lowest.union(joined.select("root", "lowest")).toDF("node", "root").distinct()
         )

@@ -1,7 +1,7 @@
 """A self-join of a corpus on the Jaccard similarity of word shingles, and the classes it forms.
 
 Copies are reduced to one node first. Nodes that share a MinHash band are candidates; each of them
-moves into a block with the other members of its largest band, and every two blocks that share a
+joins a block of the most crowded band that it or a neighbour has, and two blocks that share a
 band make a tile. A task compares a tile's MinHash values in steps, drops a pair as soon as its
 posterior chance of reaching the threshold is negligible, and verifies the others on their shingles.
 
@@ -39,6 +39,7 @@ from shoplake.llm.documents import (
 from shoplake.llm.minhash import Similarity
 from shoplake.llm.texts import Texts
 from shoplake.llm.workspace import scratch_tables
+from shoplake.operators.joins import join_totals
 from shoplake.scratch import checkpointed
 
 BLOCK_PLACES = 400
@@ -89,7 +90,7 @@ def _classified(rows: DataFrame, similarity: Similarity, block_places: int) -> D
         )
         blocks, tiles = _blocks_and_tiles(nodes, block_places, stored)
         members = transform(
-            rows.join(blocks, KEY),
+            rows.join(blocks.hint("merge"), KEY),
             partial(_sign, similarity=similarity),
             "block long, node long, copies long, signature binary, shingles binary",
         )
@@ -114,12 +115,18 @@ def _blocks_and_tiles(
     """The ``block`` of each node that shares a band, and the tiles that each block is part of."""
     banded = nodes.select("node", F.explode("bands").alias("band"))
     crowds = banded.groupBy("band").count().where(F.col("count") > 1)
-    shared = stored(banded.join(crowds, "band"))
-    homes = shared.groupBy("node").agg(F.max(F.struct("count", "band"))["band"].alias("home"))
-    homes = homes.join(nodes.select("node", "first.*", "copies", "places"), "node")
+    # Of two homes the greater is that of the more crowded band.
+    home = F.shiftleft(F.floor(4 * F.log2("count")), 54) + F.shiftrightunsigned("band", 10)
+    shared = stored(join_totals(banded, crowds, "band").select("node", "band", home.alias("home")))
+
+    # A node follows its neighbours to their home, or each straggler would add a tile to their block.
+    homes = _greatest_home(shared, "node")
+    followed = _greatest_home(join_totals(shared.drop("home"), homes, "node"), "band")
+    homes = _greatest_home(join_totals(shared.drop("home"), followed, "band"), "node")
+    homes = stored(homes.join(nodes.select("node", "first.*", "copies", "places"), "node"))
     parts = homes.groupBy("home").agg(F.ceil(F.sum("places") / block_places).alias("parts"))
     block = F.xxhash64("home", F.pmod("digest", "parts")).alias("block")
-    blocks = stored(homes.join(parts, "home").select(*KEY, "node", "copies", block))
+    blocks = stored(join_totals(homes, parts, "home").select(*KEY, "node", "copies", block))
 
     touched = shared.join(blocks, "node").select("band", "block").distinct()
     tiles = touched.toDF("band", "low").join(touched.toDF("band", "high"), "band")
@@ -127,6 +134,10 @@ def _blocks_and_tiles(
     return blocks, tiles.withColumn("block", F.explode(F.array_distinct(F.array(*_TILE))))
 
 
+def _greatest_home(rows: DataFrame, key: str) -> DataFrame:
+    return rows.groupBy(key).agg(F.max("home").alias("home"))
+
+
 def _classes(nodes: DataFrame, linked: DataFrame) -> DataFrame:
     """For each node's ``content``: the ``first`` key of its component, and one copy's links."""
     edges = linked.where(F.col("node") != F.col("root")).select(
@@ -137,7 +148,8 @@ def _classes(nodes: DataFrame, linked: DataFrame) -> DataFrame:
     rooted = rooted.withColumn("root", F.coalesce("root", "node"))
     firsts = rooted.groupBy("root").agg(F.min("first").alias("first"))
     n_links = (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")
-    return rooted.join(links, "node", "left").select("content", "root", n_links).join(firsts, "root")
+    counted = rooted.join(links, "node", "left").select("content", "root", n_links)
+    return join_totals(counted, firsts, "root")
 
 
 def _describe(batch: pa.RecordBatch, similarity: Similarity) -> Columns:
