@@ -8,9 +8,12 @@ posterior chance of reaching the threshold is negligible, and verifies the other
 A pair is in exactly one tile and never leaves its task. A tile returns one row for each node: its
 number of links, and one edge that keeps its component together. So rows grow with the documents,
 while the time to count the links of n different texts that are all alike grows with n squared.
+Where only the classes are wanted, such a crowd is first compared with one of its blocks, and texts
+that this has connected are not compared with each other.
 """
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
 
@@ -43,6 +46,7 @@ from shoplake.operators.joins import join_totals
 from shoplake.scratch import checkpointed
 
 BLOCK_PLACES = 400
+CROWDED_BLOCKS = 16
 
 # A text takes one place in a block for each of this many shingles.
 SHINGLES_PER_PLACE = 1000
@@ -59,7 +63,10 @@ def jaccard_classes(
     texts are similar to nothing. Repeated rows are linked like any copies, and so are rows with a
     null or shared id; a class of null ids alone has a null name. Other columns are ignored.
     """
-    return _classified(keyed(docs), similarity, block_places).select(
+    with scratch_tables(docs.sparkSession) as stored:
+        join = _Join(keyed(docs).drop("rest"), similarity, block_places, stored)
+        classified = join.classified(count_links=True)
+    return classified.select(
         F.nullif("id", F.lit(NULL_ID)).alias("doc_id"),
         F.nullif("first.id", F.lit(NULL_ID)).alias("class_id"),
         "n_links",
@@ -71,80 +78,117 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One unchanged row of each of the ``jaccard_classes``: one that has the smallest id."""
     rows = keyed(docs)
-    firsts = _classified(rows, similarity, block_places).where(F.struct(*KEY) == F.col("first"))
+    with scratch_tables(docs.sparkSession) as stored:
+        join = _Join(rows.drop("rest"), similarity, block_places, stored)
+        firsts = join.classified(count_links=False).where(F.struct(*KEY) == F.col("first"))
     return restored(rows.join(firsts, KEY, "left_semi").dropDuplicates(KEY), docs, ["text"])
 
 
-def _classified(rows: DataFrame, similarity: Similarity, block_places: int) -> DataFrame:
-    """Each row's ``KEY``, its ``n_links`` and the ``first`` key of its class."""
-    rows = rows.drop("rest")
-    with scratch_tables(rows.sparkSession) as stored:
+@dataclass(frozen=True)
+class _Join:
+    """One run of the join over keyed texts, with ``stored`` for its intermediate tables."""
+
+    texts: DataFrame
+    similarity: Similarity
+    block_places: int
+    stored: Callable[[DataFrame], DataFrame]
+
+    def classified(self, count_links: bool) -> DataFrame:
+        """Each row's ``KEY``, its class's ``first`` key and, if they are counted, ``n_links``."""
         schema = "id long, digest long, content binary, places int, bands array<long>"
-        described = stored(map_texts(rows, partial(_describe, similarity=similarity), schema))
+        describe = partial(_describe, similarity=self.similarity)
+        described = self.stored(map_texts(self.texts, describe, schema))
         worded = F.col("places") > 0
-        nodes = stored(
+        nodes = self.stored(
             described.where(worded)
             .groupBy("content", "places", "bands")
             .agg(F.min(F.struct(*KEY)).alias("first"), F.count("*").alias("copies"))
             .withColumn("node", F.monotonically_increasing_id())
         )
-        blocks, tiles = _blocks_and_tiles(nodes, block_places, stored)
+        classes = _classes(nodes, self._links(nodes, count_links))
+        similar = described.where(worded).join(classes, "content").select(*KEY, "first", "n_links")
+        rows = similar.union(described.where(~worded).select(*KEY, F.struct(*KEY), F.lit(0)))
+        return checkpointed(rows if count_links else rows.drop("n_links"))
+
+    def _links(self, nodes: DataFrame, count_links: bool) -> DataFrame:
+        shared = self.stored(_shared_bands(nodes))
+        members = _homes(shared).join(nodes.select("node", "first.*", "copies", "places"), "node")
+        blocks = self._blocks(members.withColumn("settled", F.lit(None).cast("long")))
+        crowded = blocks.where(F.col("parts") > CROWDED_BLOCKS)
+        if count_links or crowded.isEmpty():
+            return self._compare(blocks, _tiles(shared, blocks))
+
+        hub = F.xxhash64("home", F.lit(0).cast("long"))
+        early = self._compare(crowded, crowded.select(hub, "block").toDF(*_TILE).distinct())
+        settled = component_roots(_edges(early)).toDF("node", "settled")
+        members = members.join(settled, "node", "left")
+        blocks = self._blocks(members.withColumn("home", F.coalesce("settled", "home")))
+        return self._compare(blocks, _tiles(shared, blocks)).union(early)
+
+    def _blocks(self, members: DataFrame) -> DataFrame:
+        """Cut each home into ``parts`` blocks of bounded size, and add each member's ``block``."""
+        members = self.stored(members)
+        parts = F.ceil(F.sum("places") / self.block_places).alias("parts")
+        sized = join_totals(members, members.groupBy("home").agg(parts), "home")
+        return self.stored(sized.withColumn("block", F.xxhash64("home", F.pmod("digest", "parts"))))
+
+    def _compare(self, blocks: DataFrame, tiles: DataFrame) -> DataFrame:
+        """Fetch the members' texts, and send their MinHash values and shingles to their tiles."""
+        wanted = blocks.select(*KEY, "block", "node", "copies").hint("merge")
         members = transform(
-            rows.join(blocks.hint("merge"), KEY),
-            partial(_sign, similarity=similarity),
+            self.texts.join(wanted, KEY),
+            partial(_sign, similarity=self.similarity),
             "block long, node long, copies long, signature binary, shingles binary",
         )
-        linked = stored(
+        sides = tiles.withColumn("block", F.explode(F.array_distinct(F.array(*_TILE))))
+        return self.stored(
             map_groups(
-                members.join(tiles, "block"),
+                members.join(sides, "block"),
                 _TILE,
-                partial(_join_tiles, similarity=similarity),
+                partial(_join_tiles, similarity=self.similarity),
                 "node long, root long, links long",
                 payload="shingles",
                 order=["block", "node"],
             )
         )
-        similar = described.where(worded).join(_classes(nodes, linked), "content")
-        blank = described.where(~worded).select(*KEY, F.struct(*KEY), F.lit(0))
-        return checkpointed(similar.select(*KEY, "first", "n_links").union(blank))
 
 
-def _blocks_and_tiles(
-    nodes: DataFrame, block_places: int, stored: Callable[[DataFrame], DataFrame]
-) -> tuple[DataFrame, DataFrame]:
-    """The ``block`` of each node that shares a band, and the tiles that each block is part of."""
+def _shared_bands(nodes: DataFrame) -> DataFrame:
+    """The bands that several nodes have. A more crowded band is a greater, always negative home."""
     banded = nodes.select("node", F.explode("bands").alias("band"))
     crowds = banded.groupBy("band").count().where(F.col("count") > 1)
-    # Of two homes the greater is that of the more crowded band.
-    home = F.shiftleft(F.floor(4 * F.log2("count")), 54) + F.shiftrightunsigned("band", 10)
-    shared = stored(join_totals(banded, crowds, "band").select("node", "band", home.alias("home")))
+    home = F.shiftleft(F.floor(4 * F.log2("count")) - 256, 54) + F.shiftrightunsigned("band", 10)
+    return join_totals(banded, crowds, "band").select("node", "band", home.alias("home"))
 
-    # A node follows its neighbours to their home, or each straggler would add a tile to their block.
-    homes = _greatest_home(shared, "node")
-    followed = _greatest_home(join_totals(shared.drop("home"), homes, "node"), "band")
-    homes = _greatest_home(join_totals(shared.drop("home"), followed, "band"), "node")
-    homes = stored(homes.join(nodes.select("node", "first.*", "copies", "places"), "node"))
-    parts = homes.groupBy("home").agg(F.ceil(F.sum("places") / block_places).alias("parts"))
-    block = F.xxhash64("home", F.pmod("digest", "parts")).alias("block")
-    blocks = stored(join_totals(homes, parts, "home").select(*KEY, "node", "copies", block))
 
-    touched = shared.join(blocks, "node").select("band", "block").distinct()
-    tiles = touched.toDF("band", "low").join(touched.toDF("band", "high"), "band")
-    tiles = tiles.where(F.col("low") <= F.col("high")).select(*_TILE).distinct()
-    return blocks, tiles.withColumn("block", F.explode(F.array_distinct(F.array(*_TILE))))
+def _homes(shared: DataFrame) -> DataFrame:
+    """A node follows its neighbours to their home, or each straggler would add a tile to theirs."""
+    own = _greatest_home(shared, "node")
+    followed = _greatest_home(join_totals(shared.drop("home"), own, "node"), "band")
+    return _greatest_home(join_totals(shared.drop("home"), followed, "band"), "node")
 
 
 def _greatest_home(rows: DataFrame, key: str) -> DataFrame:
     return rows.groupBy(key).agg(F.max("home").alias("home"))
 
 
-def _classes(nodes: DataFrame, linked: DataFrame) -> DataFrame:
-    """For each node's ``content``: the ``first`` key of its component, and one copy's links."""
-    edges = linked.where(F.col("node") != F.col("root")).select(
+def _tiles(shared: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The pairs of blocks that share a band, unless both are settled in the same component."""
+    touched = shared.join(blocks, "node").select("band", "block", "settled").distinct()
+    pairs = touched.toDF("band", "low", "one").join(touched.toDF("band", "high", "other"), "band")
+    return pairs.where("low <= high AND (one = other) IS NOT TRUE").select(*_TILE).distinct()
+
+
+def _edges(linked: DataFrame) -> DataFrame:
+    return linked.where(F.col("node") != F.col("root")).select(
         F.greatest("node", "root").alias("node"), F.least("node", "root").alias("root")
     )
+
+
+def _classes(nodes: DataFrame, linked: DataFrame) -> DataFrame:
+    """For each node's ``content``: the ``first`` key of its component, and one copy's links."""
     links = linked.groupBy("node").agg(F.sum("links").alias("links"))
-    rooted = nodes.join(component_roots(edges), "node", "left")
+    rooted = nodes.join(component_roots(_edges(linked)), "node", "left")
     rooted = rooted.withColumn("root", F.coalesce("root", "node"))
     firsts = rooted.groupBy("root").agg(F.min("first").alias("first"))
     n_links = (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")
@@ -175,7 +219,7 @@ def _sign(batches: Batches, similarity: Similarity) -> Iterator[Columns]:
 
 
 def _join_tiles(batch: pa.RecordBatch, similarity: Similarity) -> Iterator[Columns]:
-    """For each node with a link in a tile: a ``root`` that it is connected to, and its ``links``."""
+    """For each node with a link in a tile: a ``root`` connected to it, and its ``links``."""
     batch = batch.filter(group_starts(batch, [*_TILE, "node"]))
     nodes, blocks, copies = (batch[name].to_numpy() for name in ("node", "block", "copies"))
     signatures = Texts.as_bytes(batch["signature"]).symbols.view(np.uint32).reshape(len(batch), -1)

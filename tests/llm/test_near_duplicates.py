@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from shoplake.llm import queries
+from shoplake.llm import near_duplicates, queries
 from shoplake.llm.components import component_roots, local_roots
 from shoplake.llm.minhash import Similarity
 from shoplake.llm.near_duplicates import drop_near_duplicates, jaccard_classes
@@ -59,6 +59,24 @@ def test_one_row_of_each_class_stays(spark):
     assert_same_rows([(row.doc_id, row.text) for row in kept], expected)
 
 
+def test_a_crowd_of_near_copies_is_reduced_without_comparing_all_its_blocks(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "CROWDED_BLOCKS", 2)
+    tiles, compare = [], near_duplicates._Join._compare
+
+    def counting(join, blocks, wanted):
+        tiles.append(wanted.count())
+        return compare(join, blocks, wanted)
+
+    monkeypatch.setattr(near_duplicates._Join, "_compare", counting)
+    base = words(8, 240)
+    documents = [(n, " ".join([*base[:200], str(n)])) for n in range(1, 401)]
+    documents += [(500, " ".join(base[15:215])), (0, " ".join(base[30:230]))]
+    documents += [(501, " ".join(base[:150]))]
+    kept = drop_near_duplicates(corpus(spark, documents), block_places=10)
+    assert tuples(kept, "doc_id") == [(0,), (501,)]
+    assert len(tiles) == 2 and sum(tiles) < 200
+
+
 def test_the_posterior_is_the_tail_of_a_beta_distribution():
     grid = np.linspace(0, 1, 200_001)
     density = grid**22 * (1 - grid) ** 10
