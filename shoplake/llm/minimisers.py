@@ -35,6 +35,7 @@ from shoplake.llm.documents import (
 from shoplake.llm.hashing import SubstringHashes
 from shoplake.llm.texts import Texts
 from shoplake.llm.workspace import scratch_tables
+from shoplake.operators.joins import join_totals
 from shoplake.scratch import checkpointed
 
 SHARD = ["minimiser", "shard"]
@@ -114,7 +115,7 @@ class SuperKmers:
         shards = F.ceil(F.sum("length") / self.shard_size).cast("int").alias("shards")
         counted = runs.groupBy("minimiser").agg(F.sum("occurrences").alias("total"), shards)
         shard = F.pmod(F.xxhash64(*KEY, "start"), "shards").cast("int").alias("shard")
-        return runs.join(counted.where(F.col("total") > 1), "minimiser").select(
+        return join_totals(runs, counted.where(F.col("total") > 1), "minimiser").select(
             *KEY, "minimiser", "start", "length", "shards", shard
         )
 
