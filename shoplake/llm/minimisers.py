@@ -48,6 +48,10 @@ _POSITION = np.uint64(0xFFFFFFFF)
 _RUNS = "id long, digest long, minimiser long, start int, length int, occurrences int"
 _PIECES = "id long, digest long, minimiser long, shard int, shards int, start int, piece binary"
 
+# Turns a column of texts into their symbols, and a function that packs stretches of those symbols,
+# given by starts and lengths, into strings.
+Parser = Callable[[pa.Array], tuple[Texts, Callable[[np.ndarray, np.ndarray], pa.Array]]]
+
 
 def minimiser_runs(texts: Texts, window: int, span: int) -> tuple[np.ndarray, dict]:
     """Split each text's windows into runs that share a minimiser.
@@ -83,48 +87,47 @@ def minimiser_runs(texts: Texts, window: int, span: int) -> tuple[np.ndarray, di
     }
 
 
-@dataclass(frozen=True)
-class SuperKmers:
-    """The partitioning for windows of ``window`` symbols, into shards of about ``shard_size``.
+def super_kmers(rows: DataFrame, window: int, shard_size: int, parse: Parser) -> DataFrame:
+    """Of keyed documents, every run that may hold a repeated window, as a packed ``piece``.
 
-    ``parse`` turns a column of texts into their symbols and a function that packs stretches of
-    those symbols, given by starts and lengths, into strings.
+    Equal windows are in pieces with the same ``minimiser``, whose pieces are spread over as many
+    ``shards`` as it takes for each to have about ``shard_size`` symbols.
     """
+    if window < 1:
+        raise ValueError("The window must be positive")
+    cutter = _Cutter(window, parse)
+    with scratch_tables(rows.sparkSession) as stored:
+        found = stored(map_texts(rows.drop("rest"), cutter.find_runs, _RUNS))
+        runs = checkpointed(_shared(found, shard_size))
+    crowded = runs.where(F.col("shards") > 1)
+    if not crowded.isEmpty():
+        regrouped = _shared(_at_runs(rows, crowded, cutter.regroup, _RUNS), shard_size)
+        runs = runs.where(F.col("shards") == 1).unionByName(regrouped)
+    return _at_runs(rows, runs, cutter.pack, _PIECES)
+
+
+def _shared(runs: DataFrame, shard_size: int) -> DataFrame:
+    shards = F.ceil(F.sum("length") / shard_size).cast("int").alias("shards")
+    counted = runs.groupBy("minimiser").agg(F.sum("occurrences").alias("total"), shards)
+    shard = F.pmod(F.xxhash64(*KEY, "start"), "shards").cast("int").alias("shard")
+    return join_totals(runs, counted.where(F.col("total") > 1), "minimiser").select(
+        *KEY, "minimiser", "start", "length", "shards", shard
+    )
+
+
+@dataclass(frozen=True)
+class _Cutter:
+    """What tasks do with a batch of documents at each of their visits."""
 
     window: int
-    shard_size: int
-    parse: Callable[[pa.Array], tuple[Texts, Callable[[np.ndarray, np.ndarray], pa.Array]]]
-
-    def pieces(self, rows: DataFrame) -> DataFrame:
-        """Of keyed documents, every run that may hold a repeated window, as a packed ``piece``.
-
-        Equal windows are in pieces with the same ``minimiser``, spread over that many ``shards``.
-        """
-        if self.window < 1:
-            raise ValueError("The window must be positive")
-        with scratch_tables(rows.sparkSession) as stored:
-            found = stored(map_texts(rows.drop("rest"), self._find_runs, _RUNS))
-            runs = checkpointed(self._shared(found))
-        crowded = runs.where(F.col("shards") > 1)
-        if not crowded.isEmpty():
-            regrouped = self._shared(_at_runs(rows, crowded, self._regroup, _RUNS))
-            runs = runs.where(F.col("shards") == 1).unionByName(regrouped)
-        return _at_runs(rows, runs, self._pack, _PIECES)
-
-    def _shared(self, runs: DataFrame) -> DataFrame:
-        shards = F.ceil(F.sum("length") / self.shard_size).cast("int").alias("shards")
-        counted = runs.groupBy("minimiser").agg(F.sum("occurrences").alias("total"), shards)
-        shard = F.pmod(F.xxhash64(*KEY, "start"), "shards").cast("int").alias("shard")
-        return join_totals(runs, counted.where(F.col("total") > 1), "minimiser").select(
-            *KEY, "minimiser", "start", "length", "shards", shard
-        )
-
-    def _find_runs(self, batch: pa.RecordBatch) -> Columns:
+    parse: Parser
+
+    def find_runs(self, batch: pa.RecordBatch) -> Columns:
         texts, _ = self.parse(batch["text"])
         rows, runs = minimiser_runs(texts, self.window, span=(self.window + 2) // 3)
         return keys_at(batch, rows) | runs
 
-    def _regroup(self, batch: pa.RecordBatch) -> Iterator[Columns]:
+    def regroup(self, batch: pa.RecordBatch) -> Iterator[Columns]:
         texts, _ = self.parse(batch["text"])
         for rows, runs in _listed_runs(batch):
             stretches = texts.cut(texts.offsets[rows] + runs["start"], runs["length"])
@@ -132,7 +135,7 @@ class SuperKmers:
             finer["start"] += runs["start"][parents]
             yield keys_at(batch, rows[parents]) | finer
 
-    def _pack(self, batch: pa.RecordBatch) -> Iterator[Columns]:
+    def pack(self, batch: pa.RecordBatch) -> Iterator[Columns]:
         texts, packed = self.parse(batch["text"])
         for rows, runs in _listed_runs(batch):
             pieces = packed(texts.offsets[rows] + runs["start"], runs["length"])

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from shoplake.llm.arrays import ranges, run_offsets
 from shoplake.llm.documents import BATCH_BYTES, Columns, group_starts, keyed, keys_at, map_groups
-from shoplake.llm.minimisers import SHARD, SuperKmers
+from shoplake.llm.minimisers import SHARD, super_kmers
 from shoplake.llm.spans import Spans, covered, cut_out
 from shoplake.llm.suffix_array import common_prefix_array, shared_between_runs, suffix_array
 from shoplake.llm.texts import Texts
@@ -45,7 +45,7 @@ def remove_repeated_bytes(
     rows = keyed(docs)
     run_columns = "".join(f", {name} {kind}" for name, kind in _RUN_COLUMNS.items())
     searched = map_groups(
-        SuperKmers(length, shard_bytes, _parse).pieces(rows),
+        super_kmers(rows, length, shard_bytes, _parse),
         SHARD,
         partial(_search_shard, length=length),
         f"{_SPANS}{run_columns}, string binary",

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shoplake.llm.arrays import ranges
 from shoplake.llm.documents import Columns, keyed, keys_at, map_groups
-from shoplake.llm.minimisers import SHARD, SuperKmers
+from shoplake.llm.minimisers import SHARD, super_kmers
 from shoplake.llm.spans import Spans, covered, cut_out
 from shoplake.llm.texts import Texts
 
@@ -35,7 +35,7 @@ def remove_repeated_passages(
     """
     rows = keyed(docs)
     judged = map_groups(
-        SuperKmers(window, bucket_words, _parse).pieces(rows),
+        super_kmers(rows, window, bucket_words, _parse),
         SHARD,
         partial(_judge_bucket, window=window),
         "id long, digest long, start int, end int, undecided binary",
