@@ -26,10 +26,13 @@ def test_likeness_falls_with_the_number_of_edits(spark):
 
 
 def test_order_counts_for_tuples_but_not_for_single_kmers(spark):
-    parts = [prose(n, 100) for n in range(20)]
-    pair = [(" ".join(parts), " ".join(random.Random(1).sample(parts, len(parts))))]
-    assert likenesses(spark, OrderMinHash(tuple_size=1), pair)[0] > 0.9
-    assert likenesses(spark, OrderMinHash(), pair)[0] == pytest.approx(0.5, abs=0.15)
+    dice = random.Random(1)
+    parts, order = [dice.randbytes(1000).hex() for _ in range(20)], dice.sample(range(20), 20)
+    pair = [("".join(parts), "".join(parts[place] for place in order))]
+    unmoved = [(i < j) == (order[i] < order[j]) for i in range(20) for j in range(20)]
+    assert likenesses(spark, OrderMinHash(tuple_size=1), pair)[0] > 0.95
+    found = likenesses(spark, OrderMinHash(slots=2048), pair)[0]
+    assert found == pytest.approx(sum(unmoved) / len(unmoved), abs=0.04)
 
 
 def test_repetition_counts_as_in_the_jaccard_similarity_of_multisets(spark):
