@@ -5,6 +5,8 @@ import numpy as np
 from shoplake.llm.arrays import common_prefixes
 from shoplake.llm.texts import Texts
 
+_COLUMNS_PER_SKIP = 16
+
 
 def within_edits(texts: Texts, left: np.ndarray, right: np.ndarray, edits: int) -> np.ndarray:
     """For pairs of text numbers, whether ``edits`` insertions, deletions or changes suffice.
@@ -30,6 +32,9 @@ def _band_holds(symbols: np.ndarray, pairs: np.ndarray, edits: int) -> np.ndarra
     After Hyyrö, "A bit-vector algorithm for computing Levenshtein and Damerau edit distances"
     (2003). Two words say in which of the band's cells the distance rises or falls from the cell
     above. It never falls along the diagonal that ends in the last cell, so most pairs leave early.
+
+    ``pairs`` has four rows: where the longer and the shorter string start, the shorter one's
+    length, and by how much the other exceeds it.
     """
     band = np.arange(2 * edits + 1)
     all_bits, above_matrix = (1 << len(band)) - 1, (1 << edits) - 1
@@ -53,4 +58,23 @@ def _band_holds(symbols: np.ndarray, pairs: np.ndarray, edits: int) -> np.ndarra
         falls = level >> 1 & rises_across
         distances = distances + 1 - (level >> (edits + excess) & 1)
         column += 1
+        if column % _COLUMNS_PER_SKIP == 0:
+            holding = equal & (level == all_bits)[:, None]
+            skipped = _steady_columns(symbols, pairs, holding, column, edits)
+            pairs[:3] += [skipped, skipped, -skipped]
     return holds
+
+
+def _steady_columns(
+    symbols: np.ndarray, pairs: np.ndarray, holding: np.ndarray, column: int, edits: int
+) -> np.ndarray:
+    """How many columns each pair can skip, which makes the text between two edits cheap.
+
+    A step that changed no distance in the band repeats while the same diagonals keep matching.
+    """
+    rows, diagonals = np.nonzero(holding)
+    down, across, columns, _ = pairs[:, rows]
+    down += column - edits + diagonals
+    skipped = pairs[2] * holding.any(axis=1)
+    np.minimum.at(skipped, rows, common_prefixes(symbols, down, across + column, columns - column))
+    return skipped

@@ -57,6 +57,25 @@ def test_the_band_agrees_with_the_full_matrix(strings, edits):
     assert found.tolist() == [distance(a, b) <= edits for a in strings for b in strings]
 
 
+@pytest.mark.parametrize("letters", ["aaaaaab", "ab", "abcdefgh"])
+def test_long_equal_stretches_between_edits_are_skipped_without_error(letters):
+    rng = random.Random(letters)
+    lines = ["".join(rng.choices(letters, k=rng.randrange(120))) for _ in range(150)]
+    others = [edited(line, rng.randrange(8), rng) for line in lines]
+    texts = Texts.as_code_points(pa.array(lines + others))
+    distances = np.array(list(map(distance, lines, others)))
+    for edits in range(6):
+        found = within_edits(texts, np.arange(150), np.arange(150, 300), edits)
+        assert found.tolist() == (distances <= edits).tolist()
+
+
+def test_very_long_lines_that_differ_at_both_ends_are_close():
+    line = prose(1, 100_000)
+    texts = Texts.as_code_points(pa.array([line, f"X{line[:-1]}Y"]))
+    found = [within_edits(texts, np.array([0]), np.array([1]), edits)[0] for edits in (1, 2)]
+    assert found == [False, True]
+
+
 @pytest.mark.parametrize("edits", range(6))
 def test_close_lines_always_meet_at_a_segment(edits):
     rng = random.Random(edits)
