@@ -87,7 +87,7 @@ def inverted_file(
     total = candidates.count()
     if not total:
         nothing = candidates.withColumn("cells", F.array(F.lit(0)))
-        return checkpointed(nothing), checkpointed(nothing)
+        return nothing, nothing
 
     count = math.ceil(total * CELLS_PER_VECTOR / CELL_ROWS)
     training_rows = Cells.layout(count)[1] * TRAINING_ROWS_PER_CENTROID
@@ -144,7 +144,8 @@ def _search_cells(probes: DataFrame, members: DataFrame, k: int, digits: int) ->
             .fillna(1, ["probe_shards", "member_shards"])
             .withColumn(side, F.pmod(F.xxhash64("id"), f"{side}_shards"))
             .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}_shards") - 1)))
-            .select("id", "vector", F.struct("cell", *sides).alias("tile"))
+            .select("id", "vector", F.struct("cell", *sides))
+            .toDF("id", "vector", "tile")
         )
 
     def search(probe_rows: pa.Table, member_rows: pa.Table) -> pa.Table:
