@@ -62,6 +62,8 @@ def transform(
         for columns in task(batches):
             arrays = [_as_arrow(columns[field.name], field.type) for field in fields]
             yield pa.RecordBatch.from_arrays(arrays, schema=fields)
+        # The worker is kept for other tasks, and should not hold this one's peak while it idles.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.llm.documents import Columns, map_texts, transform, with_computed
+from shoplake.llm.documents import Columns, map_texts, with_computed
 from shoplake.llm.text_statistics import STATISTICS, text_statistics
 from shoplake.llm.texts import Texts
 from shoplake.operators.joins import join_totals
@@ -90,11 +90,13 @@ def fit_quality_model(
     described = map_texts(
         docs.select("doc_id", "text"), _describe, "doc_id long, statistics array<double>"
     )
-    examples = join_totals(described, agreed, "doc_id").select("label", "statistics")
-    partial = transform(examples, lambda batches: map(_moments, batches), "cell int, total double")
+    examples = join_totals(described, agreed, "doc_id")
+    examples = examples.selectExpr("label", "array_prepend(statistics, 1D) AS x")
     moments = np.zeros((2, len(STATISTICS) + 1, len(STATISTICS) + 1))
-    for cell, total in partial.groupBy("cell").sum("total").collect():
-        moments.flat[cell] = total
+    rows, columns = np.triu_indices_from(moments[0])
+    products = ", ".join(f"sum(x[{i}] * x[{j}])" for i, j in zip(rows, columns, strict=True))
+    for label, totals in examples.groupBy("label").agg(F.expr(f"array({products})")).collect():
+        moments[label, rows, columns] = moments[label, columns, rows] = totals
     return model_from_moments(moments, pooling, shrinkage)
 
 
@@ -123,11 +125,3 @@ def _describe(batch: pa.RecordBatch) -> Columns:
     offsets = np.arange(len(batch) + 1) * len(STATISTICS)
     statistics = Texts(text_statistics(batch["text"]).ravel(), offsets)
     return {"doc_id": batch["doc_id"], "statistics": statistics.to_lists()}
-
-
-def _moments(batch: pa.RecordBatch) -> Columns:
-    statistics = batch["statistics"].flatten().to_numpy().reshape(len(batch), len(STATISTICS))
-    rows = np.column_stack([np.ones(len(batch)), statistics])
-    classes = [rows[batch["label"].to_numpy() == label] for label in (0, 1)]
-    totals = np.ravel([members.T @ members for members in classes])
-    return {"cell": np.arange(len(totals)), "total": totals}
