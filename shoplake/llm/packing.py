@@ -3,8 +3,9 @@
 Packing runs in bulk-synchronous steps over one small row per waiting piece and per open gap:
 
 1. Range-sort pieces and gaps by size and give each row its rank.
-2. Sweep from the longest pieces to the shortest. A piece wants its successor, the smallest gap
-   that holds it. Equal sizes want the same, so each partition reports only its runs of one size.
+2. Each task sweeps its range from the longest pieces to the shortest. A piece wants its successor,
+   the smallest gap that holds it. Equal sizes want the same, so ranges exchange only their runs of
+   one size, and a task replays those before its own to learn which gaps are left for it.
 3. Resolve conflicts by rank: the n-th piece of a run goes to the n-th gap of the run it wants.
    Every piece works that out for itself, so a size that a third of all pieces have is no hot key.
 4. Update the gaps, and repeat for the pieces whose best gap has only now come to be.
@@ -14,8 +15,8 @@ steps pack any number of pieces, about as tightly as best-fit decreasing on one
 """
 
 from bisect import bisect_left, insort
-from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator
+from collections import Counter, defaultdict, deque
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial, reduce
 from pathlib import Path
 from typing import NamedTuple
@@ -97,17 +98,20 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH) -> DataFrame:
 
     placed, gaps, opened = [], [], 0
     while True:
-        ranked = _ranked(state).withColumn("step", F.lit(len(placed)))
-        sweep = Sweep(*_runs(ranked), capacity, opened)
-        matched = _matched(ranked.where(~F.col("is_gap")), sweep.claims)
-        placed.append(matched.where(F.col("gap").isNotNull()))
-        gaps.append(ranked.where("is_gap").withColumnsRenamed({"rank": "gap", "id": "sequence"}))
-        if sweep.shortest_waiting is None:
+        ranked, step = _ranked(state), F.lit(len(placed)).alias("step")
+        matched = _matched(ranked, partial(Sweep, *_runs(ranked), capacity, opened))
+        waits = F.col("gap").isNull()
+        placed.append(matched.where(~waits).select("*", step))
+        open_gaps = ranked.where("is_gap").select("*", step)
+        gaps.append(open_gaps.withColumnsRenamed({"rank": "gap", "id": "sequence"}))
+        progress = matched.agg(F.min(F.when(waits, F.col("size"))), F.max("gap"))
+        shortest_waiting, last_gap = progress.first()
+        if shortest_waiting is None:
             break
         updated = _updated(gaps[-1], placed[-1], capacity)
-        waiting = matched.where(F.col("gap").isNull()).select(*state.columns)
-        state = waiting.unionByName(updated.where(F.col("size") >= sweep.shortest_waiting))
-        opened = sweep.opened
+        waiting = matched.where(waits).withColumn("is_gap", F.lit(False)).select(*state.columns)
+        state = waiting.unionByName(updated.where(F.col("size") >= shortest_waiting))
+        opened = max(opened, last_gap + 1 - _UNOPENED)
 
     sequences = reduce(DataFrame.union, gaps).select("step", "gap", "sequence")
     places = reduce(DataFrame.union, placed).join(sequences, ["step", "gap"], "left")
@@ -147,7 +151,6 @@ class Run(NamedTuple):
 class Claim(NamedTuple):
     """Pieces with consecutive ranks go, ``per_gap`` at a time, into gaps with consecutive ranks."""
 
-    length: int
     first_piece: int
     last_piece: int
     first_gap: int
@@ -156,28 +159,38 @@ class Claim(NamedTuple):
 
 
 class Sweep:
-    """One step's successor sweep over runs, of which there are few however many the rows are.
-
-    It leaves the ``claims``, the number of sequences ``opened`` so far, and the length of the
-    shortest piece that waits for the next step, if any does.
-    """
+    """One task's successor sweep over runs, of which there are few however many the rows are."""
 
     def __init__(
         self, pieces: Iterable[Run], gaps: Iterable[Run], capacity: int, opened: int
     ) -> None:
-        self.claims: list[Claim] = []
-        self.shortest_waiting: int | None = None
         self._capacity = capacity
+        self._ahead = deque(sorted(pieces, key=lambda run: run.rank))
+        self._claims: list[Claim] = []
         self._sizes: list[int] = []
         self._free: dict[int, list[Run]] = defaultdict(list)
         self._coming: Counter[int] = Counter()
         for run in [*sorted(gaps, reverse=True), Run(capacity, _UNOPENED + opened, _UNOPENED)]:
             self._offer(run)
-        for run in sorted(pieces, key=lambda run: (-run.size, run.rank)):
+
+    def match(self, ranks: np.ndarray, lengths: np.ndarray) -> Columns:
+        """Sweep on to these pieces, and give each its ``gap`` and ``offset``; null if it waits."""
+        self._advance(int(ranks.max()))
+        claims = np.array(self._claims, np.int64)
+        own = Claim(*claims[np.searchsorted(claims[:, 0], ranks, "right") - 1].T)
+        nth_gap, nth_piece = np.divmod(ranks - own.first_piece, own.per_gap)
+        waits = ranks > own.last_piece
+        return {
+            "gap": pa.array(own.first_gap + nth_gap, mask=waits),
+            "offset": pa.array(own.first_offset + nth_piece * lengths, mask=waits),
+        }
+
+    def _advance(self, last_rank: int) -> None:
+        while self._ahead and self._ahead[0].rank <= last_rank:
+            run = self._ahead.popleft()
             while run.rows:
                 served = self._serve(run)
                 run = Run(run.size, run.rank + served, run.rows - served)
-        self.opened = self._free[capacity][0].rank - _UNOPENED
 
     def _serve(self, pieces: Run) -> int:
         """Match the first of these pieces with one run of gaps, and return how many."""
@@ -189,16 +202,13 @@ class Sweep:
             gaps = self._free[size].pop()
             used = min(gaps.rows, pieces.rows // per_gap)
             last = pieces.rank + used * per_gap - 1
-            self.claims.append(
-                Claim(length, pieces.rank, last, gaps.rank, per_gap, self._capacity - size)
-            )
+            self._claims.append(Claim(pieces.rank, last, gaps.rank, per_gap, self._capacity - size))
             self._offer(Run(size, gaps.rank + used, gaps.rows - used))
             self._offer(Run(rest, gaps.rank, used), now=rest >= length)
         else:
             used = min(self._coming[size], pieces.rows // per_gap)
             self._coming[size] -= used
             self._offer(Run(rest, 0, used), now=False)
-            self.shortest_waiting = length
         return used * per_gap
 
     def _offer(self, gaps: Run, now: bool = True) -> None:
@@ -233,16 +243,17 @@ def _runs(ranked: DataFrame) -> tuple[list[Run], list[Run]]:
     return runs
 
 
-def _matched(pieces: DataFrame, claims: list[Claim]) -> DataFrame:
+def _matched(ranked: DataFrame, start_sweep: Callable[[], Sweep]) -> DataFrame:
     """The pieces with the rank of their ``gap`` and their ``offset``; null for those that wait."""
-    columns = np.array(claims, np.int64).reshape(-1, len(Claim._fields)).T
-    claimed = pieces.sparkSession.createDataFrame(pa.table(list(columns), list(Claim._fields)))
-    own = (F.col("size") == F.col("length")) & F.expr("rank BETWEEN first_piece AND last_piece")
-    return pieces.join(F.broadcast(claimed), own, "left").selectExpr(
-        *pieces.columns,
-        "first_gap + (rank - first_piece) DIV per_gap AS gap",
-        "first_offset + (rank - first_piece) % per_gap * size AS offset",
-    )
+
+    def task(batches: Batches) -> Iterator[Columns]:
+        sweep = start_sweep()
+        for batch in batches:
+            places = sweep.match(batch["rank"].to_numpy(), batch["size"].to_numpy())
+            yield {**places, **{name: batch[name] for name in ("size", "tie", "id")}}
+
+    schema = "size long, tie long, id long, gap long, offset long"
+    return checkpointed(transform(ranked.where(~F.col("is_gap")), task, schema))
 
 
 def _updated(gaps: DataFrame, placed: DataFrame, capacity: int) -> DataFrame:

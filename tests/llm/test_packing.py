@@ -13,7 +13,7 @@ from shoplake.llm import queries
 from shoplake.llm.packing import pack, packed_sequences, token_pieces
 from shoplake.llm.vocabulary import tokenizer_file
 from tests.llm.corpora import corpus, odd_documents
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, configured
 
 PIECES = "doc_id long, length long, offset string, id string"
 
@@ -60,6 +60,20 @@ def test_packing_is_as_tight_as_best_fit_decreasing(spark, lengths):
     assert_tightly_packed(placed, 100)
 
 
+def test_the_sweeps_of_many_ranges_never_claim_the_same_space(spark):
+    lengths = random.Random(2).choices(range(1, 101), k=3000) + [17] * 1500
+    pieces = spark.createDataFrame(enumerate(lengths), "doc_id long, length long")
+    settings = {
+        "spark.sql.shuffle.partitions": 13,
+        "spark.sql.adaptive.coalescePartitions.enabled": False,
+        "spark.sql.execution.arrow.maxRecordsPerBatch": 50,
+    }
+    with configured(spark, settings):
+        rows = pack(pieces, 100).collect()
+    assert sorted(row.doc_id for row in rows) == list(range(len(lengths)))
+    assert_tightly_packed(rows, 100)
+
+
 def test_sequences_hold_the_very_ids_of_odd_documents(spark):
     documents = [*odd_documents(), (1, "a " * 63), (2, "a " * 64), (3, "ΟΔΟΣ e ́ <|endoftext|>")]
     tokenizer = tokenizer_file(queries.PACKING_TOKENIZER)
