@@ -28,7 +28,7 @@ def library(tokens):
 
 @pytest.fixture(scope="module")
 def encode_texts(tokens):
-    return bpe.text_encoder(bpe.PairMerges(tokens))
+    return bpe.text_encoder(bpe.PairMerges(tokens), bpe.splitter())
 
 
 @settings(deadline=None, max_examples=60)
@@ -37,6 +37,12 @@ def test_any_texts_are_encoded_as_tiktoken_does(encode_texts, library, texts):
     assert encode_texts(pa.array(texts)).to_pylist() == list(map(library.encode_ordinary, texts))
 
 
+def test_every_character_is_a_letter_digit_or_space_as_it_is_for_tiktoken(encode_texts, library):
+    texts = [f"{chr(point)}'s" for point in [*range(0xD800), *range(0xE000, 0x40000)]]
+    encoded = zip(texts, encode_texts(pa.array(texts)).to_pylist(), strict=True)
+    assert not [text for text, ids in encoded if ids != library.encode_ordinary(text)]
+
+
 def test_pieces_too_long_for_a_matrix_are_encoded_alike(encode_texts, library):
     texts = ["a" * 30_001, "".join(words(1, 3000)), " " * 5000 + "x", "=" * (bpe.WIDEST_ROW + 1)]
     assert encode_texts(pa.array(texts)).to_pylist() == list(map(library.encode_ordinary, texts))
