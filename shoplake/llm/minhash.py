@@ -7,7 +7,7 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 
-from shoplake.llm.arrays import offsets_of, owners, ranges
+from shoplake.llm.arrays import offsets_of, owners, ranges, sums
 from shoplake.llm.hashing import GOLDEN, SubstringHashes, mix
 from shoplake.llm.texts import Texts
 
@@ -97,6 +97,16 @@ class Similarity:
         common = _intersections(sets, pairs)
         return pairs[:, common / (sets.lengths[pairs].sum(axis=0) - common) >= self.threshold]
 
+    def in_core(self, sets: Texts, centre: np.ndarray) -> np.ndarray:
+        """Flags shingle sets so close to the set ``centre`` that any two of them are linked.
+
+        Two sets share at least the centre less what either lacks, and their union is at most the
+        centre plus what either adds. Each may use up half of the slack that the threshold leaves.
+        """
+        common = sums(np.isin(sets.symbols, centre).astype(np.int64), sets.offsets)
+        used = len(centre) - common + self.threshold * (sets.lengths - common)
+        return 2 * used < (1 - self.threshold) * len(centre)
+
     def plausible(self, signatures: np.ndarray, pairs: np.ndarray) -> np.ndarray:
         """The pairs whose posterior stays above the tolerance at every look."""
         matches = np.zeros(pairs.shape[1], np.int64)
@@ -114,6 +124,12 @@ class Similarity:
         return np.stack([left, right + split])
 
 
+def consensus(sets: Texts) -> np.ndarray:
+    """The shingles that more than half of the sets have."""
+    shingles, counts = np.unique(sets.symbols, return_counts=True)
+    return shingles[2 * counts > len(sets)]
+
+
 def _intersections(sets: Texts, pairs: np.ndarray) -> np.ndarray:
     """How many shingles each pair shares: a product of the texts' incidence matrices.
 

@@ -6,10 +6,12 @@ band make a tile. A task compares a tile's MinHash values in steps, drops a pair
 posterior chance of reaching the threshold is negligible, and verifies the others on their shingles.
 
 A pair is in exactly one tile and never leaves its task. A tile returns one row for each node: its
-number of links, and one edge that keeps its component together. So rows grow with the documents,
-while the time to count the links of n different texts that are all alike grows with n squared.
-Where only the classes are wanted, such a crowd is first compared with one of its blocks, and texts
-that this has connected are not compared with each other.
+number of links, and one edge that keeps its component together. So rows grow with the documents.
+
+A crowd of near copies is settled before that, and texts that were settled together share no tile.
+For the classes alone, the crowd is compared with one of its blocks, its hub. To count links, it is
+compared with the shingles that most of the hub has: any two texts close enough to those are certain
+to be linked. Only the texts outside that core are compared with the whole crowd.
 """
 
 from collections.abc import Callable, Iterator
@@ -39,7 +41,7 @@ from shoplake.llm.documents import (
     small_batches,
     transform,
 )
-from shoplake.llm.minhash import Similarity
+from shoplake.llm.minhash import Similarity, consensus
 from shoplake.llm.texts import Texts
 from shoplake.llm.workspace import scratch_tables
 from shoplake.operators.joins import join_totals
@@ -52,6 +54,7 @@ CROWDED_BLOCKS = 16
 SHINGLES_PER_PLACE = 1000
 
 _TILE = ["low", "high"]
+_UNSETTLED = -1
 
 
 def jaccard_classes(
@@ -113,18 +116,47 @@ class _Join:
     def _links(self, nodes: DataFrame, count_links: bool) -> DataFrame:
         shared = self.stored(_shared_bands(nodes))
         members = _homes(shared).join(nodes.select("node", "first.*", "copies", "places"), "node")
-        blocks = self._blocks(members.withColumn("settled", F.lit(None).cast("long")))
+        blocks = self._blocks(members.withColumn("settled", F.lit(_UNSETTLED).cast("long")))
         crowded = blocks.where(F.col("parts") > CROWDED_BLOCKS)
-        if count_links or crowded.isEmpty():
+        if crowded.isEmpty():
             return self._compare(blocks, _tiles(shared, blocks))
 
-        hub = F.xxhash64("home", F.lit(0).cast("long"))
-        early = self._compare(crowded, crowded.select(hub, "block").toDF(*_TILE).distinct())
-        settled = component_roots(_edges(early)).toDF("node", "settled")
-        members = members.join(settled, "node", "left")
-        blocks = self._blocks(members.withColumn("home", F.coalesce("settled", "home")))
+        hubs = crowded.groupBy("home").agg(F.min("block").alias("hub"))
+        spokes = join_totals(crowded.select("home", "block").distinct(), hubs, "home")
+        if count_links:
+            early = self._core_links(crowded, spokes)
+            roots = early.select("node", "root")
+        else:
+            early = self._compare(crowded, spokes.select("hub", "block").toDF(*_TILE))
+            roots = component_roots(_edges(early))
+        regrouped = {
+            "home": F.coalesce("root", "home"),
+            "settled": F.coalesce("root", F.lit(_UNSETTLED)),
+        }
+        blocks = self._blocks(members.join(roots, "node", "left").withColumns(regrouped))
         return self._compare(blocks, _tiles(shared, blocks)).union(early)
 
+    def _core_links(self, crowded: DataFrame, spokes: DataFrame) -> DataFrame:
+        """For each node in a crowd's core: the core's ``root``, and its ``links`` within it."""
+        hub_blocks = spokes.where(F.col("block") == F.col("hub"))
+        centres = map_groups(
+            self._signed(crowded.join(hub_blocks, "block", "left_semi")),
+            ["block"],
+            _centres,
+            "hub long, centre binary",
+            payload="shingles",
+        )
+        core = self.stored(
+            transform(
+                self._signed(crowded).join(join_totals(spokes, centres, "hub"), "block"),
+                partial(_near_centre, similarity=self.similarity),
+                "hub long, node long, copies long",
+            )
+        )
+        totals = core.groupBy("hub").agg(F.min("node").alias("root"), F.sum("copies").alias("rows"))
+        links = (F.col("rows") - F.col("copies")).alias("links")
+        return join_totals(core, totals, "hub").select("node", "root", links)
+
     def _blocks(self, members: DataFrame) -> DataFrame:
         """Cut each home into ``parts`` blocks of bounded size, and add each member's ``block``."""
         members = self.stored(members)
@@ -132,18 +164,21 @@ class _Join:
         sized = join_totals(members, members.groupBy("home").agg(parts), "home")
         return self.stored(sized.withColumn("block", F.xxhash64("home", F.pmod("digest", "parts"))))
 
-    def _compare(self, blocks: DataFrame, tiles: DataFrame) -> DataFrame:
-        """Fetch the members' texts, and send their MinHash values and shingles to their tiles."""
+    def _signed(self, blocks: DataFrame) -> DataFrame:
+        """Fetch the members' texts, and work out their MinHash values and sorted shingles."""
         wanted = blocks.select(*KEY, "block", "node", "copies").hint("merge")
-        members = transform(
+        return transform(
             self.texts.join(wanted, KEY),
             partial(_sign, similarity=self.similarity),
             "block long, node long, copies long, signature binary, shingles binary",
         )
+
+    def _compare(self, blocks: DataFrame, tiles: DataFrame) -> DataFrame:
+        """Send the members of blocks to their tiles, and find the links there."""
         sides = tiles.withColumn("block", F.explode(F.array_distinct(F.array(*_TILE))))
         return self.stored(
             map_groups(
-                members.join(sides, "block"),
+                self._signed(blocks).join(sides, "block"),
                 _TILE,
                 partial(_join_tiles, similarity=self.similarity),
                 "node long, root long, links long",
@@ -173,10 +208,16 @@ def _greatest_home(rows: DataFrame, key: str) -> DataFrame:
 
 
 def _tiles(shared: DataFrame, blocks: DataFrame) -> DataFrame:
-    """The pairs of blocks that share a band, unless both are settled in the same component."""
+    """The pairs of blocks that share a band, unless both were settled together.
+
+    A block first meets each settled group as a whole, so a group's own pairs are never formed.
+    """
     touched = shared.join(blocks, "node").select("band", "block", "settled").distinct()
-    pairs = touched.toDF("band", "low", "one").join(touched.toDF("band", "high", "other"), "band")
-    return pairs.where("low <= high AND (one = other) IS NOT TRUE").select(*_TILE).distinct()
+    groups = touched.select("band", F.col("settled").alias("other")).distinct()
+    apart = (F.col("one") != F.col("other")) | (F.col("one") == _UNSETTLED)
+    wanted = touched.toDF("band", "low", "one").join(groups, "band").where(apart)
+    pairs = wanted.join(touched.toDF("band", "high", "other"), ["band", "other"])
+    return pairs.where(F.col("low") <= F.col("high")).select(*_TILE).distinct()
 
 
 def _edges(linked: DataFrame) -> DataFrame:
@@ -218,19 +259,38 @@ def _sign(batches: Batches, similarity: Similarity) -> Iterator[Columns]:
         }
 
 
+def _shingle_sets(column: pa.Array) -> Texts:
+    packed = Texts.as_bytes(column)
+    return Texts(packed.symbols.view(np.uint64), packed.offsets // 8)
+
+
+def _centres(batch: pa.RecordBatch) -> Iterator[Columns]:
+    bounds = run_offsets(group_starts(batch, ["block"]))
+    hubs = (_shingle_sets(batch["shingles"][start:stop]) for start, stop in pairwise(bounds))
+    centres = [consensus(hub).tobytes() for hub in hubs]
+    yield {"hub": batch["block"].take(bounds[:-1]), "centre": centres}
+
+
+def _near_centre(batches: Batches, similarity: Similarity) -> Iterator[Columns]:
+    for batch in small_batches(batches, "shingles"):
+        for start, stop in pairwise(run_offsets(group_starts(batch, ["hub"]))):
+            members = batch[start:stop]
+            centre = np.frombuffer(members["centre"][0].as_py(), np.uint64)
+            yield members.filter(similarity.in_core(_shingle_sets(members["shingles"]), centre))
+
+
 def _join_tiles(batch: pa.RecordBatch, similarity: Similarity) -> Iterator[Columns]:
     """For each node with a link in a tile: a ``root`` connected to it, and its ``links``."""
     batch = batch.filter(group_starts(batch, [*_TILE, "node"]))
     nodes, blocks, copies = (batch[name].to_numpy() for name in ("node", "block", "copies"))
     signatures = Texts.as_bytes(batch["signature"]).symbols.view(np.uint32).reshape(len(batch), -1)
-    packed = Texts.as_bytes(batch["shingles"])
-    shingles, offsets = packed.symbols.view(np.uint64), packed.offsets // 8
+    shingles = _shingle_sets(batch["shingles"])
 
     roots, links = nodes.copy(), np.zeros(len(batch), np.int64)
     for start, stop in pairwise(run_offsets(group_starts(batch, _TILE))):
         tile = slice(start, stop)
         split = np.searchsorted(blocks[tile], blocks[stop - 1])
-        sets = Texts(shingles, offsets[start : stop + 1])
+        sets = Texts(shingles.symbols, shingles.offsets[start : stop + 1])
         pairs = similarity.links(signatures[tile], sets, split)
         roots[tile] = nodes[tile][local_roots(stop - start, *pairs)]
         links[tile] = np.bincount(pairs.ravel(), copies[tile][pairs[::-1]].ravel(), stop - start)

@@ -1,15 +1,18 @@
 """The Jaccard join finds the links and classes that comparing all pairs finds."""
 
 import random
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from shoplake.llm import near_duplicates, queries
+from shoplake.llm.arrays import offsets_of
 from shoplake.llm.components import component_roots, local_roots
 from shoplake.llm.minhash import Similarity
 from shoplake.llm.near_duplicates import drop_near_duplicates, jaccard_classes
+from shoplake.llm.texts import Texts
 from tests.llm.corpora import (
     assert_extras_kept,
     corpus,
@@ -59,15 +62,45 @@ def test_one_row_of_each_class_stays(spark):
     assert_same_rows([(row.doc_id, row.text) for row in kept], expected)
 
 
-def test_a_crowd_of_near_copies_is_reduced_without_comparing_all_its_blocks(spark, monkeypatch):
+@pytest.fixture
+def tiles(monkeypatch):
+    """How many tiles each comparison had, where three blocks already make a crowd."""
     monkeypatch.setattr(near_duplicates, "CROWDED_BLOCKS", 2)
-    tiles, compare = [], near_duplicates._Join._compare
+    counts, compare = [], near_duplicates._Join._compare
 
     def counting(join, blocks, wanted):
-        tiles.append(wanted.count())
+        counts.append(wanted.count())
         return compare(join, blocks, wanted)
 
     monkeypatch.setattr(near_duplicates._Join, "_compare", counting)
+    return counts
+
+
+def test_the_links_in_a_crowds_core_are_counted_without_comparing_its_blocks(spark, tiles):
+    base = words(8, 240)
+    documents = [(n, " ".join([*base[:200], str(n % 400)])) for n in range(1, 431)]
+    documents += [(500 + n, " ".join(base[n : n + 200])) for n in range(0, 40, 3)]
+    documents += [(600 + n, " ".join([*words(9, 100), str(n)])) for n in range(40)]
+    found = jaccard_classes(corpus(spark, documents), block_places=10)
+    assert_same_rows(found.collect(), brute_force(documents))
+    assert sum(tiles) < 200
+
+
+@pytest.mark.parametrize("threshold", [0.5, 0.8, 0.9])
+def test_any_two_sets_of_a_core_reach_the_threshold(threshold):
+    rng = random.Random(threshold)
+    sets = [
+        {*rng.sample(range(100), 100 - lacking), *rng.sample(range(100, 10**6), added)}
+        for lacking in range(26)
+        for added in range(0, 52, 2)
+    ]
+    flat = Texts(np.concatenate([list(x) for x in sets]), offsets_of([len(x) for x in sets]))
+    core = list(compress(sets, Similarity(threshold).in_core(flat, np.arange(100))))
+    lowest = min(len(a & b) / len(a | b) for a in core for b in core)
+    assert threshold <= lowest < threshold + 0.02
+
+
+def test_a_crowd_of_near_copies_is_reduced_without_comparing_all_its_blocks(spark, tiles):
     base = words(8, 240)
     documents = [(n, " ".join([*base[:200], str(n)])) for n in range(1, 401)]
     documents += [(500, " ".join(base[15:215])), (0, " ".join(base[30:230]))]
