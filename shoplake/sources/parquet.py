@@ -1,6 +1,7 @@
 """Parquet input. In a data folder, data set NAME is the file or folder ``NAME.parquet``."""
 
 import math
+from contextlib import suppress
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
@@ -38,7 +39,12 @@ def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_dataset(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The same data set as a stream of the files that land in it."""
+    """The same data set as a stream of the files that land in it.
+
+    The files that are there at the start are checked as ``read_dataset`` checks them.
+    """
+    with suppress(MissingTablesError):
+        read_dataset(spark, data_dir, name)
     reader = spark.readStream.schema(ddl(DATASETS[name]))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

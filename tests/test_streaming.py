@@ -9,7 +9,7 @@ import pytest
 
 from shoplake import plain_sql
 from shoplake.cli import all_queries
-from shoplake.errors import ShoplakeError
+from shoplake.errors import SchemaError, ShoplakeError
 from shoplake.marts.queries import churn_training_dataset
 from shoplake.ml import queries as ml_queries
 from shoplake.ml.model import PROBABILITY
@@ -101,6 +101,16 @@ def test_a_running_stream_takes_in_files_as_they_land(spark, tmp_path, lake):
     assert tuples(table.read(), "customer_id", "page_views_30d") == [(1, 2)]
 
 
+def test_a_stream_refuses_a_file_that_lacks_a_column_and_keeps_its_table(spark, tmp_path, lake):
+    data_dir = make_data(tmp_path / "data", raw_events=[{"event_id": 1, "event_type": "search"}])
+    queries.stream_ingest_events(spark, data_dir, lake_dir=lake.root.path)
+    landed = pq.read_table(Path(data_dir) / "raw_events.parquet")
+    land(Path(data_dir), "raw_events", landed.drop_columns("event_type"))
+    with pytest.raises(SchemaError, match="event_type is missing"):
+        queries.stream_ingest_events(spark, data_dir, lake_dir=lake.root.path)
+    assert tuples(lake.raw.table("events").read(), "event_id", "event_type") == [(1, "search")]
+
+
 def test_a_stream_refuses_a_table_whose_rows_it_would_hide(spark, messy_dir, lake):
     lake.raw.table("events").replace(read_dataset(spark, messy_dir, "raw_events"))
     with pytest.raises(ShoplakeError, match="did not write"):
