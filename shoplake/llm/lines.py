@@ -5,21 +5,22 @@ line within that distance contains one of them unchanged, and close to its place
 line indexes its segments under its length, and probes with the few substrings that could be
 another line's segment. Only lines that meet under such a key are fetched and compared.
 
-Exact copies are reduced to their first occurrence before the join. A key that very many different
-lines share is cut into blocks, whose pairs are separate tasks.
+Exact copies are reduced to their first occurrence before the join. Where very many different lines
+share a key, they are cut anew at the places where they differ (see ``templates``). A key that is
+still large is cut into blocks, whose pairs are separate tasks.
 """
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import compress
+from itertools import compress, pairwise
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.llm.arrays import offsets_of, owners, ranges, run_firsts
+from shoplake.llm.arrays import offsets_of, owners, ranges, run_firsts, run_offsets
 from shoplake.llm.documents import (
     KEY,
     Batches,
@@ -39,6 +40,7 @@ from shoplake.llm.documents import (
 )
 from shoplake.llm.edit_distance import within_edits
 from shoplake.llm.hashing import GOLDEN, SubstringHashes, mix
+from shoplake.llm.templates import cut_entries, selective_cuts
 from shoplake.llm.texts import Texts
 from shoplake.llm.workspace import scratch_tables
 from shoplake.operators.joins import join_totals
@@ -50,6 +52,9 @@ LENGTHS_PER_INDEX = 16
 # A line takes one place in a block for each of this many characters.
 CHARACTERS_PER_PLACE = 1000
 
+# The lines of a key that fills more blocks than this are cut anew.
+CROWDED_BLOCKS = 4
+
 _PAIRS_AT_ONCE = 1 << 17
 _LETTER_BINS = 32
 _PLACE = [*KEY, "number"]
@@ -84,15 +89,16 @@ def remove_repeated_lines(
             .select("first.*", "places", "entries")
         )
         firsts = checkpointed(distinct.groupBy(*KEY).agg(F.collect_list("number").alias("firsts")))
-        probes = checkpointed(per_document(_meeting_probes(distinct), "probes"))
+        meeting = stored(_meeting_probes(distinct))
+        crowded = F.col("size") > CROWDED_BLOCKS * block_lines
+        if not meeting.where(crowded).isEmpty():
+            crowds = stored(_with_lines(rows, per_document(meeting.where(crowded), "probes")))
+            recut = stored(_recut(crowds, edits, block_lines))
+            meeting = meeting.where(~crowded).unionByName(_meeting_probes(recut))
+        probes = checkpointed(per_document(meeting, "probes"))
 
-    candidates = transform(
-        rows.join(probes, KEY),
-        _fetch_lines,
-        "id long, digest long, number int, key long, indexed boolean, size long, line string",
-    )
     near_copies = map_groups(
-        _tiled(candidates, block_lines),
+        _tiled(_with_lines(rows, probes), block_lines),
         _TILE,
         partial(_later_copies, edits=edits),
         "id long, digest long, number int",
@@ -136,6 +142,10 @@ def _lines(text: str | None) -> list[str]:
     return text.split("\n") if text else []
 
 
+def _places(lines: Texts) -> np.ndarray:
+    return lines.lengths // CHARACTERS_PER_PLACE + 1
+
+
 def _describe_lines(batch: pa.RecordBatch, edits: int, min_length: int) -> Columns:
     filled = [
         (row, number, line)
@@ -149,22 +159,54 @@ def _describe_lines(batch: pa.RecordBatch, edits: int, min_length: int) -> Colum
     return keys_at(batch, np.array(rows, np.int64)) | {
         "number": numbers,
         "line": hashes.view(np.int64),
-        "places": lines.lengths // CHARACTERS_PER_PLACE + 1,
+        "places": _places(lines),
         "entries": segment_entries(lines, edits, min_length).to_lists(),
     }
 
 
 def _meeting_probes(distinct: DataFrame) -> DataFrame:
-    """The entries whose key has another entry, with the ``size`` of all the key's lines."""
+    """The entries whose key is a segment and has another entry, with the ``size`` of them all."""
     entries = distinct.select(*_PLACE, "places", F.explode("entries").alias("entry")).select(
         *_PLACE,
         "places",
         F.shiftright("entry", 1).alias("key"),
         (F.col("entry").bitwiseAND(1) == 1).alias("indexed"),
     )
-    sizes = entries.groupBy("key").agg(F.count("*").alias("lines"), F.sum("places").alias("size"))
-    shared = sizes.where(F.col("lines") > 1).drop("lines")
-    return join_totals(entries.drop("places"), shared, "key")
+    meets = ((F.count("*") > 1) & F.max("indexed")).alias("meets")
+    sizes = entries.groupBy("key").agg(meets, F.sum("places").alias("size"))
+    return join_totals(entries.drop("places"), sizes.where("meets").drop("meets"), "key")
+
+
+def _recut(crowds: DataFrame, edits: int, block_lines: int) -> DataFrame:
+    """New ``entries`` for the lines of crowded keys, by cuts that one block of each key chooses."""
+
+    def choose(batch: pa.RecordBatch) -> Iterator[Columns]:
+        bounds = run_offsets(group_starts(batch, ["key"]))
+        samples = (Texts.as_code_points(batch["line"][a:b]) for a, b in pairwise(bounds))
+        cuts = [selective_cuts(sample, edits) for sample in samples]
+        yield {"key": batch["key"].take(bounds[:-1]), "cuts": cuts}
+
+    def apply(batches: Batches) -> Iterator[Columns]:
+        for batch in small_batches(batches, "line"):
+            lines = Texts.as_code_points(batch["line"])
+            cuts = batch["cuts"].flatten().to_numpy().reshape(len(batch), -1)
+            yield {name: batch[name] for name in _PLACE} | {
+                "places": _places(lines),
+                "entries": cut_entries(lines, batch["key"].to_numpy(), cuts).to_lists(),
+            }
+
+    blocks = crowds.select("key", _block(block_lines).alias("block"), "line")
+    lowest = blocks.groupBy("key").agg(F.min("block").alias("block"))
+    samples = blocks.join(lowest, ["key", "block"], "left_semi")
+    chosen = map_groups(samples, ["key"], choose, "key long, cuts array<long>", payload="line")
+    schema = "id long, digest long, number int, places int, entries array<long>"
+    return transform(join_totals(crowds, chosen, "key"), apply, schema)
+
+
+def _with_lines(rows: DataFrame, probes: DataFrame) -> DataFrame:
+    """One row for each of the documents' ``probes``, with its ``line``."""
+    schema = "id long, digest long, number int, key long, indexed boolean, size long, line string"
+    return transform(rows.join(probes, KEY), _fetch_lines, schema)
 
 
 def _fetch_lines(batches: Batches) -> Iterator[Columns]:
@@ -175,10 +217,17 @@ def _fetch_lines(batches: Batches) -> Iterator[Columns]:
         yield keys_at(batch, rows) | probes | {"line": lines.values.take(wanted)}
 
 
+def _blocks(block_lines: int) -> Column:
+    return F.ceil(F.col("size") / block_lines)
+
+
+def _block(block_lines: int) -> Column:
+    return F.pmod(F.xxhash64(*_PLACE), _blocks(block_lines))
+
+
 def _tiled(candidates: DataFrame, block_lines: int) -> DataFrame:
     """Send each line to every pair of blocks that its own is part of. Most keys have one block."""
-    blocks = F.ceil(F.col("size") / block_lines)
-    own = F.pmod(F.xxhash64(*_PLACE), blocks)
+    blocks, own = _blocks(block_lines), _block(block_lines)
     paired = candidates.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
     low, high = F.least(own, "other").alias("low"), F.greatest(own, "other").alias("high")
     return paired.select("key", low, high, *_PLACE, "indexed", "line")

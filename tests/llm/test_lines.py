@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from shoplake.llm import queries
 from shoplake.llm.edit_distance import within_edits
 from shoplake.llm.lines import remove_repeated_lines, segment_entries
+from shoplake.llm.templates import cut_entries, selective_cuts
 from shoplake.llm.texts import Texts
 from tests.llm.corpora import assert_extras_kept, corpus, id_order, odd_documents, prose
 from tests.support import assert_same_rows
@@ -99,6 +100,42 @@ def test_odd_and_crowded_documents_match_brute_force(spark, edits, block_lines):
     assert_same_rows(found, brute_force(documents, edits, 12))
 
 
+def log_lines(count, rng):
+    """Made-up log lines that differ only in a short field."""
+    fields = (f"{rng.getrandbits(rng.choice([56, 64])):x}" for _ in range(count))
+    return [f"the request with the number {field} was answered in good time" for field in fields]
+
+
+@pytest.mark.parametrize("edits", range(5))
+def test_close_lines_meet_wherever_their_crowd_is_cut(edits):
+    rng = random.Random(edits)
+    lines = [prose(n, 30)[: rng.randrange(6, 40)] for n in range(2000)]
+    cuts = np.array([[0, *sorted(rng.choices(range(45), k=edits + 1))] for _ in lines])
+    sides = (lines, [edited(line, edits, rng) for line in lines])
+    entries = (cut_entries(Texts.as_code_points(pa.array(x)), np.arange(2000), cuts) for x in sides)
+    for left, right in zip(*(side.to_lists().to_pylist() for side in entries), strict=True):
+        assert any(a >> 1 == b >> 1 and (a | b) & 1 for a in left for b in right)
+
+
+def test_cuts_from_a_sample_break_up_a_crowd_that_even_cuts_leave_whole():
+    crowd = pa.array(log_lines(50_000, random.Random(1)))
+    lines = Texts.as_code_points(crowd)
+    cuts = np.tile(selective_cuts(Texts.as_code_points(crowd[:1000]), 2), (len(crowd), 1))
+    entries = (segment_entries(lines, 2, 24), cut_entries(lines, np.zeros(len(crowd), int), cuts))
+    even, chosen = (np.unique(x.symbols >> 1, return_counts=True)[1].max() for x in entries)
+    assert even > 40_000 and chosen < 50
+
+
+def test_a_crowd_of_filled_in_templates_matches_brute_force(spark):
+    rng = random.Random(2)
+    lines = log_lines(50, rng)
+    lines += [edited(rng.choice(lines), rng.randrange(1, 5), rng) for _ in range(40)]
+    documents = [(n, "\n".join(lines[n::30])) for n in range(30)]
+    result = remove_repeated_lines(corpus(spark, documents), block_lines=8)
+    found = [(r.doc_id, r.text, r.n_lines, r.removed_lines) for r in result.collect()]
+    assert_same_rows(found, brute_force(documents, 2, 24))
+
+
 def test_the_job_leaves_no_line_twice_and_most_lines_alone(spark, sample_dir):
     rows = queries.line_dedup(spark, sample_dir).collect()
     kept = [line for row in rows for line in row.text.split("\n") if line.strip()]
