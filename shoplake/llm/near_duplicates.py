@@ -119,7 +119,7 @@ class _Join:
         blocks = self._blocks(members.withColumn("settled", F.lit(_UNSETTLED).cast("long")))
         crowded = blocks.where(F.col("parts") > CROWDED_BLOCKS)
         if crowded.isEmpty():
-            return self._compare(blocks, _tiles(shared, blocks))
+            return self._compare(blocks, self._tiles(shared, blocks))
 
         hubs = crowded.groupBy("home").agg(F.min("block").alias("hub"))
         spokes = join_totals(crowded.select("home", "block").distinct(), hubs, "home")
@@ -134,7 +134,7 @@ class _Join:
             "settled": F.coalesce("root", F.lit(_UNSETTLED)),
         }
         blocks = self._blocks(members.join(roots, "node", "left").withColumns(regrouped))
-        return self._compare(blocks, _tiles(shared, blocks)).union(early)
+        return self._compare(blocks, self._tiles(shared, blocks)).union(early)
 
     def _core_links(self, crowded: DataFrame, spokes: DataFrame) -> DataFrame:
         """For each node in a crowd's core: the core's ``root``, and its ``links`` within it."""
@@ -164,6 +164,19 @@ class _Join:
         sized = join_totals(members, members.groupBy("home").agg(parts), "home")
         return self.stored(sized.withColumn("block", F.xxhash64("home", F.pmod("digest", "parts"))))
 
+    def _tiles(self, shared: DataFrame, blocks: DataFrame) -> DataFrame:
+        """The pairs of blocks that share a band, unless both were settled together.
+
+        A block first meets each settled group as a whole, so a group's own pairs are never formed.
+        """
+        banded = shared.join(blocks, "node").select("band", "block", "settled")
+        touched = self.stored(banded.distinct())
+        groups = touched.select("band", F.col("settled").alias("other")).distinct()
+        apart = (F.col("one") != F.col("other")) | (F.col("one") == _UNSETTLED)
+        wanted = touched.toDF("band", "low", "one").join(groups, "band").where(apart)
+        pairs = wanted.join(touched.toDF("band", "high", "other"), ["band", "other"])
+        return pairs.where(F.col("low") <= F.col("high")).select(*_TILE).distinct()
+
     def _signed(self, blocks: DataFrame) -> DataFrame:
         """Fetch the members' texts, and work out their MinHash values and sorted shingles."""
         wanted = blocks.select(*KEY, "block", "node", "copies").hint("merge")
@@ -207,19 +220,6 @@ def _greatest_home(rows: DataFrame, key: str) -> DataFrame:
     return rows.groupBy(key).agg(F.max("home").alias("home"))
 
 
-def _tiles(shared: DataFrame, blocks: DataFrame) -> DataFrame:
-    """The pairs of blocks that share a band, unless both were settled together.
-
-    A block first meets each settled group as a whole, so a group's own pairs are never formed.
-    """
-    touched = shared.join(blocks, "node").select("band", "block", "settled").distinct()
-    groups = touched.select("band", F.col("settled").alias("other")).distinct()
-    apart = (F.col("one") != F.col("other")) | (F.col("one") == _UNSETTLED)
-    wanted = touched.toDF("band", "low", "one").join(groups, "band").where(apart)
-    pairs = wanted.join(touched.toDF("band", "high", "other"), ["band", "other"])
-    return pairs.where(F.col("low") <= F.col("high")).select(*_TILE).distinct()
-
-
 def _edges(linked: DataFrame) -> DataFrame:
     return linked.where(F.col("node") != F.col("root")).select(
         F.greatest("node", "root").alias("node"), F.least("node", "root").alias("root")
