@@ -9,7 +9,7 @@ import base64
 import heapq
 import re
 import sys
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import cache, partial
 from itertools import chain, pairwise
 from pathlib import Path
@@ -71,45 +71,26 @@ def decode(rows: DataFrame, tokens: Sequence[bytes]) -> DataFrame:
     return with_computed(rows, "token_ids", lambda: spell, "decoded binary")
 
 
-class PairMerges:
-    """Which token each pair of tokens merges into. A token's id is its rank."""
+class MergeTable:
+    """Which id each pair ``left << 32 | right`` merges into. The lowest such id merges first."""
 
-    def __init__(self, tokens: Sequence[bytes]) -> None:
-        ranks = {token: rank for rank, token in enumerate(tokens)}
-        if any(bytes([byte]) not in ranks for byte in range(256)):
-            raise ValueError("A byte-level vocabulary needs a token for every single byte")
-        merged = {
-            ranks[token[:cut]] << 32 | ranks[token[cut:]]: rank
-            for token, rank in ranks.items()
-            for cut in range(1, len(token))
-            if token[:cut] in ranks and token[cut:] in ranks
-        }
-        self._ranks = ranks
-        self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
+    def __init__(self, merged: Mapping[int, int]) -> None:
         self._pairs = HashIndex(np.array(list(merged), np.int64))
         self._merged = np.array([*merged.values(), PAD], np.int32)
 
-    def encode(self, pieces: pa.Array) -> pa.Array:
-        """The ids of each non-empty byte string."""
-        texts = Texts.as_bytes(pieces)
-        ids = self._byte_ids[texts.symbols]
-        starts, lengths = texts.offsets[:-1], texts.lengths
-        buckets = np.ceil(2 * np.log2(lengths))
-        too_wide = lengths > WIDEST_ROW
-        for piece in np.flatnonzero(too_wide):
-            merged = self._merge_from_heap(pieces[piece].as_py())
-            lengths[piece] = len(merged)
-            ids[starts[piece] : starts[piece] + len(merged)] = merged
-        for bucket in np.unique(buckets[~too_wide]):
-            members = np.flatnonzero((buckets == bucket) & ~too_wide)
+    def merge(self, ids: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Merge these non-empty stretches of ``ids`` in place, and return their new lengths."""
+        buckets, shortened = np.ceil(2 * np.log2(lengths)), np.empty_like(lengths)
+        for bucket in np.unique(buckets):
+            members = np.flatnonzero(buckets == bucket)
             filled = np.arange(lengths[members].max() + 1) < lengths[members, None]
             matrix = np.full(filled.shape, PAD, np.int32)
             matrix[filled] = ids[ranges(starts[members], lengths[members])]
             for rows, merged in self._merge(matrix):
                 done, used = members[rows], merged != PAD
-                lengths[done] = used.sum(axis=1)
-                ids[ranges(starts[done], lengths[done])] = merged[used]
-        return Texts(ids[ranges(starts, lengths)], offsets_of(lengths)).to_lists()
+                shortened[done] = used.sum(axis=1)
+                ids[ranges(starts[done], shortened[done])] = merged[used]
+        return shortened
 
     def _merge(self, ids: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Yield the numbers and ids of rows as they finish. Every row ends in padding."""
@@ -132,6 +113,40 @@ class PairMerges:
             # Before the first column comes the padding at the row's end, which merges with nothing.
             ranks[rows, at - 1] = self._rank(ids[rows, at - 1], best)
 
+    def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return self._merged[self._pairs.find(left.astype(np.int64) << 32 | right)]
+
+
+class PairMerges:
+    """The merges of a vocabulary in which a token's id is its rank."""
+
+    def __init__(self, tokens: Sequence[bytes]) -> None:
+        ranks = {token: rank for rank, token in enumerate(tokens)}
+        if any(bytes([byte]) not in ranks for byte in range(256)):
+            raise ValueError("A byte-level vocabulary needs a token for every single byte")
+        merged = {
+            ranks[token[:cut]] << 32 | ranks[token[cut:]]: rank
+            for token, rank in ranks.items()
+            for cut in range(1, len(token))
+            if token[:cut] in ranks and token[cut:] in ranks
+        }
+        self._ranks = ranks
+        self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
+        self._table = MergeTable(merged)
+
+    def encode(self, pieces: pa.Array) -> pa.Array:
+        """The ids of each non-empty byte string."""
+        texts = Texts.as_bytes(pieces)
+        ids = self._byte_ids[texts.symbols]
+        starts, lengths = texts.offsets[:-1], texts.lengths
+        too_wide = lengths > WIDEST_ROW
+        for piece in np.flatnonzero(too_wide):
+            merged = self._merge_from_heap(pieces[piece].as_py())
+            lengths[piece] = len(merged)
+            ids[starts[piece] : starts[piece] + len(merged)] = merged
+        lengths[~too_wide] = self._table.merge(ids, starts[~too_wide], lengths[~too_wide])
+        return Texts(ids[ranges(starts, lengths)], offsets_of(lengths)).to_lists()
+
     def _merge_from_heap(self, piece: bytes) -> list[int]:
         """The token at ``start`` ends at ``ends[start]``, which is 0 once it has been absorbed."""
         size, pairs = len(piece), []
@@ -152,9 +167,6 @@ class PairMerges:
                 offer(end)
         return [self._ranks[piece[start:end]] for start, end in enumerate(ends) if end]
 
-    def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        return self._merged[self._pairs.find(left.astype(np.int64) << 32 | right)]
-
 
 @cache
 def splitter() -> re.Pattern:

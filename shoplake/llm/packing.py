@@ -25,19 +25,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from shoplake.llm.arrays import bounded_slices, offsets_of, ranges
+from shoplake.llm.arrays import offsets_of, ranges
 from shoplake.llm.documents import Batches, Columns, small_batches, transform
 from shoplake.llm.texts import Texts
 from shoplake.llm.vocabulary import ENCODING_BATCH_BYTES, CachedEncoder
+from shoplake.llm.word_encoder import WordEncoder
 from shoplake.scratch import checkpointed
 
 SEQUENCE_LENGTH = 2048
 
-# The tokenizer keeps over a hundred bytes for each byte of a call.
-_TOKENIZED_AT_ONCE = 1 << 15
-
 # Sequences that are not yet opened are gaps too. Sequence n has this rank plus n.
 _UNOPENED = 1 << 62
 
@@ -53,13 +50,10 @@ def token_pieces(
 
     The tokenizer must drop white space between words, since each distinct word is encoded once.
     """
-    definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    probe = partial(Tokenizer.from_str(definition).encode, add_special_tokens=False)
-    if probe("to be\n or").ids != probe(["to", "be", "or"], is_pretokenized=True).ids:
-        raise ValueError(f"{tokenizer_path} does not encode each word on its own")
+    encoder = WordEncoder(Path(tokenizer_path).read_text(encoding="utf-8"))
 
     def task(batches: Batches) -> Iterator[Columns]:
-        encode = CachedEncoder(partial(_encode_words, Tokenizer.from_str(definition)))
+        encode = CachedEncoder(encoder.start())
         for batch in small_batches(batches, limit=ENCODING_BATCH_BYTES):
             words = Texts.as_bytes(batch["text"]).words()
             encoded = encode(words.spelled(), words.offsets)
@@ -267,13 +261,3 @@ def _updated(gaps: DataFrame, placed: DataFrame, capacity: int) -> DataFrame:
         .agg(F.min("size").alias("size"), sequence.alias("id"))
         .select(F.lit(True).alias("is_gap"), "size", F.col("id").alias("tie"), "id")
     )
-
-
-def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
-    ids, counts = [], []
-    for part in bounded_slices(Texts.as_bytes(words).lengths, _TOKENIZED_AT_ONCE):
-        strings = words[part].cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
-        encoding = tokenizer.encode(strings, is_pretokenized=True, add_special_tokens=False)
-        ids.append(np.array(encoding.ids, np.int32))
-        counts.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(strings)))
-    return Texts(np.concatenate(ids), offsets_of(np.concatenate(counts))).to_lists()
