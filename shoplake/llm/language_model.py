@@ -1,14 +1,13 @@
 """Scoring documents with a probabilistic suffix tree over words.
 
-The root of the tree is the whole vocabulary. It grows with the corpus, so it stays a table, and
-rare words get their counts by a join. Above the root are the strings that make up at least a given
-share of all tokens. They are counted exactly and level by level, since a string can be frequent
-only if its two shorter parts are. No level can have more strings than the inverse of that share,
-which bounds what is sent to the tasks.
+The root of the tree is the whole vocabulary, and above it are all strings that occur a fixed
+number of times. Both grow with the corpus, so they are counted, smoothed and pruned as tables, and
+texts are joined to them. The most frequent strings are sent to the tasks as a cache, which keeps
+hot keys out of those joins and changes no score.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -17,29 +16,58 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.llm.arrays import changes, offsets_of, run_offsets, sums
-from shoplake.llm.documents import Batches, Columns, small_batches, transform
-from shoplake.llm.hashing import mix
-from shoplake.llm.suffix_tree import END, START, Level, Matcher, SuffixTree
+from shoplake.llm.arrays import offsets_of, sums
+from shoplake.llm.documents import Batches, Columns, map_groups, small_batches, transform
+from shoplake.llm.hashing import HashIndex
+from shoplake.llm.string_tables import (
+    BUCKETED,
+    COUNTS,
+    KEYS_AT_ONCE,
+    PARTIAL_COUNTS,
+    Arrays,
+    Codebook,
+    bucketed,
+    gathered,
+    homes,
+    partial_counts,
+    summed_weights,
+    total_counts,
+)
+from shoplake.llm.suffix_tree import (
+    END,
+    START,
+    Matcher,
+    SuffixTree,
+    inheriting,
+    retained_weights,
+    smoothed,
+)
 from shoplake.llm.texts import Texts
-from shoplake.llm.workspace import scratch_tables
+from shoplake.llm.workspace import scratch_tables, short_lived_shuffles
 from shoplake.scratch import checkpointed
 
 # At the root, this is added to the count of every known token and of one unknown token.
 PSEUDOCOUNT = 0.1
 
-_KEYS_AT_ONCE = 1 << 21
+# Texts meet the tree one range of keys after another, so only one range's shuffle is on disk.
+_JOIN_PASSES = 6
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A fitted model. ``vocabulary`` has the ``count`` of every ``token`` of the training texts."""
+    """A fitted model. ``vocabulary`` has the ``count`` of every ``token`` of the training texts.
+
+    ``tree`` is the cache. The weights of all other strings, if there are any, are in the
+    ``buckets`` of ``uncached``.
+    """
 
     vocabulary: DataFrame
     train_tokens: int
     distinct_tokens: int
     frequent_counts: np.ndarray
     tree: SuffixTree
+    uncached: DataFrame | None
+    buckets: int
 
     def score(self, docs: DataFrame) -> DataFrame:
         """For every row: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
@@ -48,15 +76,27 @@ class LanguageModel:
         A null text is empty, and has the end as its one token. Rows with a null or repeated id
         are scored like any other, and other columns are ignored.
         """
-        schema = "doc_id long, n_tokens long, log_counts double, lift double, rare array<long>"
-        task = partial(_score_frequent, tree=self.tree, counts=self.frequent_counts)
+        schema = (
+            "doc_id long, n_tokens long, log_counts double, lift double, n_rare long, "
+            "codes binary, uncoded binary"
+        )
+        words, counts = self.tree.keys[0], self.frequent_counts
+        codebook = Codebook(words, counts)
+        task = partial(_score_cached, tree=self.tree, counts=counts, codebook=codebook)
         partly = transform(docs.select("doc_id", "text"), task, schema)
-        partly = partly.withColumn("n_rare", F.size("rare"))
-        with scratch_tables(docs.sparkSession) as stored:
+        with short_lived_shuffles(docs.sparkSession), scratch_tables(docs.sparkSession) as stored:
             partly = stored(partly.withColumn("row", F.monotonically_increasing_id()))
-            rare = partly.select("row", F.explode("rare").alias("token"))
+            packed = partly.select("row", "codes", "uncoded")
+            lifts = partly.select("row", "lift")
+            if self.uncached is not None:
+                for part in range(_JOIN_PASSES):
+                    lifts = lifts.union(stored(self._uncached_lifts(packed, codebook, part)))
+            lifts = lifts.groupBy("row").agg(F.sum("lift").alias("whole_lift"))
+
+            task = partial(_rare_tokens, frequent=words, codebook=codebook)
             looked_up = (
-                rare.join(self.vocabulary, "token")
+                transform(packed, task, "row long, token long")
+                .join(self.vocabulary, "token")
                 .groupBy("row")
                 .agg(
                     F.count("*").alias("n_found"),
@@ -71,46 +111,89 @@ class LanguageModel:
                 - F.col("n_tokens") * math.log10(_mass(self.train_tokens, self.distinct_tokens))
             )
             return checkpointed(
-                partly.join(looked_up, "row", "left").select(
+                partly.join(lifts, "row")
+                .join(looked_up, "row", "left")
+                .select(
                     "doc_id",
                     "n_tokens",
                     (F.col("n_tokens") - unknown).alias("n_known"),
                     base.alias("base_score"),
-                    (base + F.col("lift")).alias("score"),
+                    (base + F.col("whole_lift")).alias("score"),
                 )
             )
 
+    def _uncached_lifts(self, packed: DataFrame, codebook: Codebook, part: int) -> DataFrame:
+        """What the strings outside the cache add to each ``row``, for one range of their keys."""
+        cached, buckets = self.tree.keys, self.buckets
+
+        def in_range(keys: np.ndarray) -> np.ndarray:
+            return homes(keys, _JOIN_PASSES) == part
+
+        def misses(batches: Batches) -> Iterator[Arrays]:
+            matcher = Matcher(cached)
+            for rows, tokens in _unpacked(batches, codebook):
+                for ends, keys in matcher.misses(tokens, in_range):
+                    yield keys, rows[ends]
+
+        asked = transform(packed, lambda batches: bucketed(misses(batches), buckets), BUCKETED)
+        weights = self.uncached.where(f"bucket DIV {buckets // _JOIN_PASSES} = {part}")
+        return summed_weights(weights, asked)
+
 
 def fit_language_model(
     docs: DataFrame,
     max_context: int = 3,
-    min_share: float = 5e-7,
+    cache_share: float = 5e-7,
     min_count: int = 2,
     min_divergence: float = 1.0,
 ) -> LanguageModel:
     """Learn from every token of every row's ``text``: its words with A to Z lowered, then an end.
 
     Contexts have up to ``max_context`` tokens. A context lists the continuations with which it
-    makes up ``min_share`` of all tokens and occurs ``min_count`` times, and is retained by the
-    test of ``SuffixTree.grow``. Null texts are empty, repeated rows count each time, and a model
+    occurs ``min_count`` times, however large the corpus, and is retained by the test of
+    ``smoothed``. Strings that make up ``cache_share`` of all tokens are cached, so no level caches
+    much more than its inverse. Null texts are empty, repeated rows count each time, and a model
     of no rows gives every text the score 0.
     """
-    texts = docs.select("text")
-    partial_counts = transform(texts, _count_tokens, "token long, count long")
-    vocabulary = checkpointed(partial_counts.groupBy("token").agg(F.sum("count").alias("count")))
-    ends = F.max(F.when(F.col("token") == END, F.col("count")))
-    totals = vocabulary.agg(F.sum("count"), F.count("*"), ends).first()
-    total, distinct, documents = (value or 0 for value in totals)
-
-    needed = max(min_count, math.ceil(min_share * total))
-    words = _fetched(vocabulary.where(F.col("count") >= needed))
-    levels = [Level(np.append(words.keys, START), np.append(words.counts, documents))]
-    buckets = max(docs.sparkSession.sparkContext.defaultParallelism, 2 * total // _KEYS_AT_ONCE)
-    while len(levels) <= max_context and len(levels[-1].keys):
-        levels.append(_next_level(texts, [level.keys for level in levels], needed, buckets))
-    root = (levels[0].counts + PSEUDOCOUNT) / _mass(total, distinct)
-    tree = SuffixTree.grow(levels, root, min_divergence)
-    return LanguageModel(vocabulary, total, distinct, levels[0].counts, tree)
+    spark, texts = docs.sparkSession, docs.select("text")
+    tallies = transform(texts, _count_tokens, "token long, count long")
+    with short_lived_shuffles(spark), scratch_tables(spark) as stored:
+        tokens = checkpointed(tallies.groupBy("token").agg(F.sum("count").alias("count")))
+        vocabulary = tokens.where(F.col("token") != START)
+        total, distinct = (n or 0 for n in vocabulary.agg(F.sum("count"), F.count("*")).first())
+        buckets = max(spark.sparkContext.defaultParallelism, 2 * total // KEYS_AT_ONCE)
+        buckets = _JOIN_PASSES * math.ceil(buckets / _JOIN_PASSES)
+
+        root = tokens.where(F.col("count") >= min_count).select(
+            F.col("token").alias("key"),
+            "count",
+            F.lit(None).cast("long").alias("context"),
+            F.lit(True).alias("diverges"),
+            ((F.col("count") + PSEUDOCOUNT) / _mass(total, distinct)).alias("probability"),
+        )
+        cached = F.col("count") >= math.ceil(cache_share * total)
+        words, counts = _fetched(root.where(cached))
+        codebook = Codebook(words, counts)
+
+        def grown(length: int) -> list[DataFrame]:
+            """The levels up to a length. Counting takes the most disk, so it all comes first."""
+            if length == 1:
+                return [root]
+            with scratch_tables(spark) as until_smoothed:
+                with scratch_tables(spark) as until_joined:
+                    strings = until_joined(_counted(texts, length, min_count, buckets, codebook))
+                    below = grown(length - 1)
+                    strings = until_smoothed(inheriting(strings, below[-1]))
+                top = smoothed(strings, below[-1], min_divergence)
+                return [*below, stored(top.drop("probability") if length > max_context else top)]
+
+        levels = grown(max_context + 1)
+        weights = retained_weights(levels, stored)
+        keys = [words, *(_fetched(level.where(cached))[0] for level in levels[1:])]
+        tree = SuffixTree.fetch(keys, weights.where(cached))
+        rest = weights.where(~cached)
+        uncached = None if rest.isEmpty() else checkpointed(_in_buckets(rest, buckets))
+    return LanguageModel(vocabulary, total, distinct, counts, tree, uncached, buckets)
 
 
 def tokens_of(column: pa.Array) -> Texts:
@@ -125,67 +208,74 @@ def _mass(total: int, distinct: int) -> float:
     return total + PSEUDOCOUNT * (distinct + 1)
 
 
+def _streams(batches: Batches) -> Iterator[np.ndarray]:
+    """The tokens of whole texts, about ``KEYS_AT_ONCE`` at a time."""
+    parts = ((tokens_of(batch["text"]).symbols,) for batch in small_batches(batches))
+    return (tokens for (tokens,) in gathered(parts))
+
+
 def _count_tokens(batches: Batches) -> Iterator[Columns]:
-    streams = (tokens_of(batch["text"]).symbols for batch in small_batches(batches))
-    for tokens, counts in _tallies(streams):
-        yield {"token": tokens[tokens != START], "count": counts[tokens != START]}
+    for stream in _streams(batches):
+        tokens, counts = np.unique(stream, return_counts=True)
+        yield {"token": tokens, "count": counts}
 
 
-def _next_level(texts: DataFrame, keys: list[np.ndarray], needed: int, buckets: int) -> Level:
-    """Count the strings one token longer. Partial counts travel as one list for each bucket."""
+def _counted(
+    texts: DataFrame, length: int, min_count: int, buckets: int, codebook: Codebook
+) -> DataFrame:
+    """All strings of ``length`` tokens that occur ``min_count`` times."""
 
     def count(batches: Batches) -> Iterator[Columns]:
-        matcher = Matcher(keys)
-        streams = (tokens_of(batch["text"]).symbols for batch in small_batches(batches))
-        for found, counts in _tallies(list(matcher.walk(tokens))[-1][1] for tokens in streams):
-            homes = (mix(found) % buckets).astype(np.min_scalar_type(buckets))
-            order = np.argsort(homes, kind="stable")
-            offsets = run_offsets(changes(homes[order]))
-            yield {
-                "bucket": homes[order[offsets[:-1]]],
-                "key": Texts(found[order], offsets).to_lists(),
-                "count": Texts(counts[order], offsets).to_lists(),
-            }
-
-    def add_up(parts: pa.Table) -> pa.Table:
-        flat = pa.table({name: parts[name].combine_chunks().flatten() for name in ("key", "count")})
-        totals = flat.group_by("key", use_threads=False).aggregate([("count", "sum")])
-        return totals.filter(totals["count_sum"].to_numpy() >= needed)
-
-    parts = transform(texts, count, "bucket long, key array<long>, count array<int>")
-    return _fetched(parts.groupBy("bucket").applyInArrow(add_up, "key long, count_sum long"))
-
-
-def _fetched(frequent: DataFrame) -> Level:
-    keys, counts = (column.to_numpy() for column in frequent.toArrow().columns)
+        return (partial_counts(stream, length, buckets, codebook) for stream in _streams(batches))
+
+    add_up = partial(total_counts, length=length, min_count=min_count, codebook=codebook)
+    return map_groups(transform(texts, count, PARTIAL_COUNTS), ["bucket"], add_up, COUNTS, "codes")
+
+
+def _fetched(frequent: DataFrame) -> Arrays:
+    keys, counts = (column.to_numpy() for column in frequent.select("key", "count").toArrow())
     order = np.argsort(keys)
-    return Level(keys[order], counts[order])
+    return keys[order], counts[order]
+
+
+def _in_buckets(weights: DataFrame, buckets: int) -> DataFrame:
+    """A token follows every context, so a text gets both weights wherever a string occurs."""
 
+    def pack(batches: Batches) -> Iterator[Columns]:
+        pairs = ((batch["key"].to_numpy(), batch["weight"].to_numpy()) for batch in batches)
+        return bucketed(pairs, buckets)
 
-def _tallies(streams: Iterable[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Distinct keys with their counts, for a few million keys at a time."""
-    held, size = [], 0
-    for keys in streams:
-        held.append(keys)
-        if (size := size + len(keys)) >= _KEYS_AT_ONCE:
-            yield np.unique(np.concatenate(held), return_counts=True)
-            held, size = [], 0
-    if size:
-        yield np.unique(np.concatenate(held), return_counts=True)
+    return transform(weights.selectExpr("key", "gain + backoff AS weight"), pack, BUCKETED)
 
 
-def _score_frequent(batches: Batches, tree: SuffixTree, counts: np.ndarray) -> Iterator[Columns]:
-    """All of a text's score that the tree knows, and the rare tokens that it does not."""
+def _score_cached(
+    batches: Batches, tree: SuffixTree, counts: np.ndarray, codebook: Codebook
+) -> Iterator[Columns]:
+    """All of a text's score that the cache knows, and its packed tokens for the joins."""
     matcher = Matcher(tree.keys)
     log_counts = np.append(np.log10(counts + PSEUDOCOUNT) * (tree.keys[0] != START), 0)
     for batch in small_batches(batches):
         tokens = tokens_of(batch["text"])
         nodes = [found for found, _ in matcher.walk(tokens.symbols)]
-        rare = nodes[0] < 0
         yield {
             "doc_id": batch["doc_id"],
             "n_tokens": tokens.lengths - 1,
             "log_counts": np.add.reduceat(log_counts[nodes[0]], tokens.offsets[:-1]),
             "lift": np.add.reduceat(tree.lifts(tokens.symbols, nodes), tokens.offsets[:-1]),
-            "rare": Texts(tokens.symbols[rare], offsets_of(sums(rare, tokens.offsets))).to_lists(),
+            "n_rare": sums((nodes[0] < 0) & (tokens.symbols != START), tokens.offsets),
+            **codebook.pack(tokens),
         }
+
+
+def _unpacked(batches: Batches, codebook: Codebook) -> Iterator[Arrays]:
+    """The tokens of packed texts, each after the number of its row."""
+    for batch in small_batches(batches, "codes"):
+        tokens = codebook.unpack(batch)
+        yield np.repeat(batch["row"].to_numpy(), tokens.lengths), tokens.symbols
+
+
+def _rare_tokens(batches: Batches, frequent: np.ndarray, codebook: Codebook) -> Iterator[Columns]:
+    index = HashIndex(frequent)
+    for rows, tokens in _unpacked(batches, codebook):
+        rare = (index.find(tokens) < 0) & (tokens != START)
+        yield {"row": rows[rare], "token": tokens[rare]}

@@ -1,59 +1,149 @@
 """The contexts of a probabilistic suffix tree, and what they add to a token's log probability.
 
-After Ron, Singer and Tishby, "The power of amnesia" (1996). Level n of the tree holds the frequent
-strings of n + 1 tokens. Such a string is both a context and, without its last token, a context's
-continuation. It is known by the two strings of the level below that it starts and ends with.
+After Ron, Singer and Tishby, "The power of amnesia" (1996). Level n of the tree is a table of the
+repeated strings of n + 1 tokens. Such a string is both a context and, without its last token, a
+context's continuation. Like a word, it is known by a 64-bit hash, its ``key``.
+
+A context's distribution is kept as base-10 logarithms of its ratio to that of its parent, the
+context without its oldest token. Every token gets the context's ``backoff``, which makes the
+distribution add up to one, and a listed continuation gets its ``gain`` on top.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from shoplake.llm.hashing import HashIndex
+from shoplake.llm.hashing import GOLDEN, HashIndex, mix
 
 # The tokens around every text. Only the end is ever predicted; words are known by their hashes.
 START, END = 0, 1
 
+# The key of a string that would reach back beyond the start of its text.
+NO_STRING = 2
+
 # Smoothing: taken off each listed continuation's count, and the weight of the shorter context.
 DISCOUNT = 0.9
 PRIOR_TOKENS = 2.0
 
 
-@dataclass(frozen=True)
-class Level:
-    """The ``keys`` and ``counts`` of all frequent strings of one length."""
+def extended(keys: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    """The keys of strings after a token is appended to each."""
+    return mix(keys.view(np.uint64) + GOLDEN).view(np.int64) + tokens
+
+
+def string_keys(tokens: np.ndarray, longest: int) -> Iterator[np.ndarray]:
+    """For each length from 1 to ``longest``, the key of the string that ends at each token."""
+    keys, starts = tokens, tokens == START
+    yield keys
+    for _ in range(longest - 1):
+        before = np.roll(keys, 1)
+        keys = extended(before, tokens)
+        keys[starts | (before == NO_STRING)] = NO_STRING
+        yield keys
+
+
+def inheriting(strings: DataFrame, shorter: DataFrame) -> DataFrame:
+    """Replace each string's ``suffix``, a key in the level ``shorter``, by what it hands down.
+
+    That is the last token's ``inherited`` probability, and the ``parent`` of the string's context
+    if that would not be retained for its own sake.
+    """
+    suffixes = shorter.select("key", "probability", F.when(~F.col("diverges"), F.col("context")))
+    return strings.join(suffixes.toDF("suffix", "inherited", "parent"), "suffix").drop("suffix")
+
 
-    keys: np.ndarray
-    counts: np.ndarray
+def smoothed(strings: DataFrame, shorter: DataFrame, min_divergence: float) -> DataFrame:
+    """A level of the tree, from ``inheriting`` strings whose ``context`` is a key in ``shorter``.
+
+    A context ``diverges`` if its count times its Kullback-Leibler divergence from its parent, in
+    nats, is at least ``min_divergence`` for each continuation that it lists. Only one row of each
+    context has its ``backoff`` and ``parent``, and if it diverges, only that row names it.
+    """
+    contexts = shorter.select("key", "count").toDF("context", "context_count")
+    inherited, probability = F.col("inherited"), F.col("probability")
+    mass = F.col("count") - DISCOUNT + PRIOR_TOKENS * inherited
+    listed = strings.join(contexts, "context")
+    listed = listed.withColumn("probability", mass / (F.col("context_count") + PRIOR_TOKENS))
+
+    siblings = Window.partitionBy("context")
+    listed = listed.select(
+        "*",
+        (1 - F.sum(probability).over(siblings)).alias("unlisted"),
+        (1 - F.sum(inherited).over(siblings)).alias("parent_unlisted"),
+        F.sum(probability * F.log(probability / inherited)).over(siblings).alias("divergence"),
+        F.count("*").over(siblings).alias("n_listed"),
+        (F.col("key") == F.min("key").over(siblings)).alias("first"),
+    )
+    ratio = F.col("unlisted") / F.col("parent_unlisted")
+    divergence = F.col("context_count") * (F.col("divergence") + F.col("unlisted") * F.log(ratio))
+    diverges = divergence >= min_divergence * F.col("n_listed")
+    return listed.select(
+        "key",
+        "count",
+        "probability",
+        F.when(F.col("first") | ~diverges, F.col("context")).alias("context"),
+        "context_count",
+        F.log10(probability / inherited / ratio).alias("gain"),
+        F.when(F.col("first"), F.log10(ratio)).alias("backoff"),
+        F.when(F.col("first"), F.col("parent")).alias("parent"),
+        diverges.alias("diverges"),
+    )
+
+
+def retained_weights(
+    levels: Sequence[DataFrame], stored: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """What the contexts that diverge, and the suffixes of those, add to a log probability.
+
+    The columns are ``level``, ``key``, ``count``, ``gain`` and ``backoff``. A string can have one
+    row as a continuation and another as a context.
+    """
+    schema = "level int, key long, count long, gain double, backoff double"
+    weights, parents = levels[0].sparkSession.createDataFrame([], schema).limit(0), None
+    for depth in range(len(levels) - 1, 0, -1):
+        kept = levels[depth].where("diverges")
+        if parents is not None:
+            needed = levels[depth].where("NOT diverges").join(parents, "context", "left_semi")
+            kept = kept.unionByName(stored(needed))
+        contexts = kept.where(F.col("backoff").isNotNull())
+        parents = contexts.select(F.col("parent").alias("context")).dropna().distinct()
+        weights = weights.union(kept.select(F.lit(depth), "key", "count", "gain", F.lit(0.0)))
+        weights = weights.union(
+            contexts.select(F.lit(depth - 1), "context", "context_count", F.lit(0.0), "backoff")
+        )
+    return weights
 
 
 class Matcher:
     """Finds the strings of some levels in a stream of tokens."""
 
     def __init__(self, keys: Sequence[np.ndarray]) -> None:
-        self._levels = [(HashIndex(level), len(level)) for level in keys]
+        self._levels = [HashIndex(level) for level in keys]
 
     def walk(self, tokens: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each level, the string that ends at each token or -1, and the next level's keys."""
-        places, keys = np.arange(len(tokens)), tokens
-        predicted = tokens[1:] != START
-        for index, size in self._levels:
-            nodes = np.full(len(tokens), -1)
-            nodes[places] = index.find(keys)
-            places = np.flatnonzero((nodes[:-1] >= 0) & (nodes[1:] >= 0) & predicted) + 1
-            keys = nodes[places - 1] * size + nodes[places]
-            yield nodes, keys
+        """For each level, the string that ends at each token or -1, and that string's key."""
+        for index, keys in zip(self._levels, string_keys(tokens, len(self._levels)), strict=True):
+            yield index.find(keys), keys
+
+    def misses(
+        self, tokens: np.ndarray, wanted: Callable[[np.ndarray], np.ndarray]
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each level, the ends and the keys of the ``wanted`` strings that it does not have."""
+        for index, keys in zip(self._levels, string_keys(tokens, len(self._levels)), strict=True):
+            ends = np.flatnonzero(wanted(keys) & (keys != NO_STRING))
+            ends = ends[index.find(keys[ends]) < 0]
+            yield ends, keys[ends]
 
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """Each context's distribution, as base-10 logarithms of its ratio to its parent's.
+    """The frequent strings of each level, as a cache that tasks can hold.
 
-    The parent is the context without its oldest token. A continuation in level n has the ratio
-    ``gains[n - 1]``, and all other tokens share their context's ``backoffs[n - 1]``, which makes
-    the distribution add up to one. Both are 0 for a context that was not retained, and both end
-    in a 0 for strings that are not in the tree.
+    ``gains`` and ``backoffs`` are 0 where the context was not retained, and both end in a 0 for
+    strings that are not cached.
     """
 
     keys: list[np.ndarray]
@@ -61,46 +151,24 @@ class SuffixTree:
     backoffs: list[np.ndarray]
 
     @classmethod
-    def grow(cls, levels: Sequence[Level], root: np.ndarray, min_divergence: float) -> "SuffixTree":
-        """Smooth every context, and retain those that diverge and the suffixes of those.
-
-        ``root`` has the probabilities of the first level's tokens. A context diverges if its
-        count times its Kullback-Leibler divergence from its parent, in nats, is at least
-        ``min_divergence`` for each continuation that it lists.
-        """
-        tables, probabilities = [], root
-        for shorter, level in zip(levels, levels[1:], strict=False):
-            size = len(shorter.keys)
-            contexts, suffixes = np.divmod(level.keys, size)
-            inherited = probabilities[suffixes]
-            probabilities = level.counts - DISCOUNT + PRIOR_TOKENS * inherited
-            probabilities /= shorter.counts[contexts] + PRIOR_TOKENS
-            unlisted = 1 - np.bincount(contexts, probabilities, size)
-            gains = np.log(probabilities / inherited)
-            backoffs = np.log(unlisted / (1 - np.bincount(contexts, inherited, size)))
-            divergences = np.bincount(contexts, probabilities * gains, size) + unlisted * backoffs
-            listed = np.maximum(np.bincount(contexts, minlength=size), 1)
-            diverges = shorter.counts * divergences >= min_divergence * listed
-            tables.append((contexts, suffixes, gains, backoffs, diverges))
-
-        tree = cls([level.keys for level in levels], [], [])
-        longer = np.zeros(len(levels[-1].keys), bool)
-        for contexts, suffixes, gains, backoffs, retained in reversed(tables):
-            retained[suffixes[longer]] = True
-            tree.gains.insert(0, np.append(gains * retained[contexts], 0) / np.log(10))
-            tree.backoffs.insert(0, np.append(backoffs * retained, 0) / np.log(10))
-            longer = retained
+    def fetch(cls, keys: list[np.ndarray], weights: DataFrame) -> "SuffixTree":
+        """The cache for each level's ascending ``keys``, from their ``retained_weights``."""
+        table = weights.toArrow()
+        tree = cls(keys, [], [])
+        for depth, level in enumerate(keys):
+            rows = table.filter(table["level"].to_numpy() == depth)
+            nodes = np.searchsorted(level, rows["key"].to_numpy())
+            tree.gains.append(np.bincount(nodes, rows["gain"].to_numpy(), len(level) + 1))
+            tree.backoffs.append(np.bincount(nodes, rows["backoff"].to_numpy(), len(level) + 1))
         return tree
 
     def lifts(self, tokens: np.ndarray, nodes: Sequence[np.ndarray]) -> np.ndarray:
-        """Each token's log probability after its longest retained context, less that at the root.
+        """What the cached strings add to each token's log probability at the root.
 
-        That is the sum of the ratios along the path from the root to this context. ``nodes`` has
-        what a ``Matcher`` finds at each level.
+        Over all strings, that is the sum of the ratios along the path from the root to the token's
+        longest retained context. ``nodes`` has what a ``Matcher`` finds at each level.
         """
         lifts = np.zeros(len(tokens))
-        for depth, (gains, backoffs) in enumerate(zip(self.gains, self.backoffs, strict=True)):
-            contexts, continuations = nodes[depth][:-1], nodes[depth + 1][1:]
-            lifts[1:] += np.where(continuations >= 0, gains[continuations], backoffs[contexts])
-        lifts[tokens == START] = 0
+        for found, gains, backoffs in zip(nodes, self.gains, self.backoffs, strict=True):
+            lifts[1:] += gains[found[1:]] + backoffs[found[:-1]]
         return lifts

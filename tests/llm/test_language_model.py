@@ -3,7 +3,7 @@
 import math
 import random
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +31,38 @@ def root_scores(training, documents):
         yield doc_id, len(own), sum(map(bool, own)), base
 
 
+def tree_scores(training, documents, max_context):
+    """Each text's score by its tokens' longest retained contexts, from whole distributions."""
+
+    def steps(text):
+        stream = ["start", *tokens(text)]
+        for at in range(1, len(stream)):
+            yield [tuple(stream[at - n : at]) for n in range(min(at, max_context) + 1)], stream[at]
+
+    following = defaultdict(Counter)
+    for _, text in training:
+        for contexts, token in steps(text):
+            for context in contexts:
+                following[context][token] += 1
+    root = following.pop(())
+    mass = root.total() + 0.1 * (len(root) + 1)
+    models, retained = {(): {t: (root[t] + 0.1) / mass for t in [*root, "unknown"]}}, {()}
+    for context in sorted(following, key=len):
+        seen, parent = following[context], models[context[1:]]
+        own = {t: (n - 0.9 + 2 * parent[t]) / (seen.total() + 2) for t, n in seen.items() if n > 1}
+        backoff = (1 - sum(own.values())) / (1 - sum(parent[t] for t in own))
+        models[context] = model = {t: own.get(t, backoff * p) for t, p in parent.items()}
+        divergence = sum(p * math.log(p / parent[t]) for t, p in model.items())
+        if seen.total() * divergence >= max(len(own), 1):
+            retained.update(context[n:] for n in range(len(context)))
+    for doc_id, text in documents:
+        score = 0.0
+        for contexts, token in steps(text):
+            model = models[max(retained.intersection(contexts), key=len)]
+            score += math.log10(model.get(token, model["unknown"]))
+        yield doc_id, score
+
+
 @pytest.fixture(scope="module")
 def next_word(spark):
     """A model of made-up texts in which the word after "x" depends on the word before it."""
@@ -62,6 +94,27 @@ def test_contexts_are_as_long_as_they_need_to_be(next_word):
     assert next_word("e f", "g") == next_word("unseen f", "g")
 
 
+@pytest.mark.parametrize("max_context, share", [(3, 0.0), (3, 0.005), (3, 1.0), (0, 0.005)])
+def test_scores_are_those_of_the_whole_tree_whatever_is_cached(spark, max_context, share):
+    rng = random.Random(2)
+    phrases = ["a x b", "c x d", "a y x d", *FILLERS, *(f"p{n} q{n}" for n in range(40))]
+    weights = [1 / rank for rank in range(1, len(phrases) + 1)]
+    texts = [" ".join(rng.choices(phrases, weights, k=rng.randrange(30))) for _ in range(200)]
+    documents = [*enumerate(texts), (0, texts[0]), (None, None), (None, "unseen a x unseen")]
+    model = fit_language_model(corpus(spark, documents[:150]), max_context, share)
+    rows = model.score(corpus(spark, documents)).select("doc_id", "score").collect()
+    assert_same_rows(rows, tree_scores(documents[:150], documents, max_context))
+
+
+def test_a_phrase_seen_twice_is_learnt_among_millions_of_tokens(spark):
+    phrase = [(0, "p q r s")]
+    filler = [(n, "e f g h " * 2_500) for n in range(1, 450)]
+    model = fit_language_model(corpus(spark, [*filler, *phrase, *phrase]))
+    assert model.train_tokens > 4_000_000
+    row = model.score(corpus(spark, phrase)).first()
+    assert row.base_score < -25 and row.score > -5
+
+
 @pytest.mark.parametrize("training", [odd_documents()[::2], []], ids=["odd", "empty"])
 def test_odd_documents_get_exact_root_scores(spark, training):
     model = fit_language_model(corpus(spark, training))
