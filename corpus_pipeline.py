@@ -17,7 +17,8 @@ from shoplake.llm.repeats import remove_repeated_bytes
 from shoplake.llm.vocabulary import tokenizer_file
 from shoplake.llm.workspace import scratch_tables
 
-# Fifty words of prose take a little more than this, so no repeated passage of that length stays.
+# Repeats are measured in bytes, not words. Fifty words of prose usually take more than this, but a
+# repeated passage of fifty or more short words stays if it takes less.
 PASSAGE_BYTES = 250
 
 
