@@ -55,7 +55,7 @@ def exact_neighbors(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame
 
 
 def approximate_neighbors(
-    vectors: DataFrame, k: int, recall: float = 0.6, similarity_share: float = 0.93
+    vectors: DataFrame, k: int, recall: float = 0.9, similarity_share: float = 0.95
 ) -> DataFrame:
     """Up to ``k`` similar other vectors for every vector, found through an inverted file.
 

@@ -70,6 +70,16 @@ def test_approximate_search_finds_most_neighbours(spark, request, folder):
     assert_good_neighbors(found, ids, np.array(matrix), k=10)
 
 
+def test_approximate_search_finds_nine_tenths_even_among_random_vectors(spark):
+    matrix = np.random.default_rng(3).normal(size=(2_000, 64))
+    similarity = cosines(matrix, matrix)
+    np.fill_diagonal(similarity, -2)
+    best = np.argsort(-similarity, axis=1)[:, :10]
+    found = tuples(neighbors.approximate_neighbors(frame(spark, matrix), k=10))
+    assert sum(neighbor in best[id_] for id_, _, neighbor, _ in found) >= 0.9 * best.size
+    assert sum(row[3] for row in found) >= 0.95 * np.take_along_axis(similarity, best, 1).sum()
+
+
 def test_approximate_search_ignores_the_layout_and_spreads_crowded_cells(spark, monkeypatch):
     monkeypatch.setattr(neighbors, "TILE_ROWS", 100)
     dice = np.random.default_rng(1)
