@@ -2,6 +2,7 @@
 
 import math
 import random
+import uuid
 import zlib
 from collections import Counter, defaultdict
 
@@ -115,6 +116,49 @@ def test_a_phrase_seen_twice_is_learnt_among_millions_of_tokens(spark):
     assert row.base_score < -25 and row.score > -5
 
 
+def shuffled_rows(spark, action):
+    """What ``action`` returns, and how many rows its jobs wrote to shuffles."""
+    context, group = spark.sparkContext, str(uuid.uuid4())
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        result = action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
+    return result, sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
+def test_neither_strings_nor_their_matches_are_shuffled_row_by_row(spark):
+    rng = random.Random(3)
+    vocabulary = [f"w{n}" for n in range(300)]
+    texts = [" ".join(rng.choices(vocabulary, k=200)) for _ in range(1000)]
+    docs = corpus(spark, list(enumerate(texts * 2)))
+    rows, shuffled = shuffled_rows(
+        spark, lambda: fit_language_model(docs, cache_share=0.001).score(docs).collect()
+    )
+    assert all(row.score > row.base_score / 2 for row in rows)
+    assert shuffled < sum(row.n_tokens for row in rows) / 10
+
+
+def test_phrases_too_frequent_for_one_bucket_are_counted_exactly(spark):
+    rng = random.Random(4)
+    phrases = ["a b c d " * 8, "a a a a a a", *(f"p{n} c d" for n in range(30)), *FILLERS]
+    documents = [(n, " ".join(rng.choices(phrases, k=150))) for n in range(120)]
+    model = fit_language_model(corpus(spark, documents[:100]), cache_share=0.002)
+    rows = model.score(corpus(spark, documents)).select("doc_id", "score").collect()
+    assert all(map(len, model.tree.hot)) and model.uncached is not None
+    assert_same_rows(rows, tree_scores(documents[:100], documents, 3))
+
+
+def test_words_that_differ_only_in_length_or_in_their_last_byte_are_different_tokens():
+    words = [fill * n + end for n in range(1, 140) for fill in "\0a" for end in ("", "b")]
+    first, second = tokens_of(pa.array([" ".join(words), "\n".join(words)])).to_lists().to_pylist()
+    assert first == second and len(set(first)) == len(words) + 2
+
+
 @pytest.mark.parametrize("training", [odd_documents()[::2], []], ids=["odd", "empty"])
 def test_odd_documents_get_exact_root_scores(spark, training):
     model = fit_language_model(corpus(spark, training))
