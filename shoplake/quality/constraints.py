@@ -14,6 +14,9 @@ from shoplake.session import run_concurrently
 
 Tables = Mapping[str, DataFrame]
 
+# A parent with more rows than this has too many keys to be joined in a few merged tasks.
+LARGE_PARENT_ROWS = 1_000_000
+
 
 @dataclass(frozen=True)
 class Constraint(ABC):
@@ -93,9 +96,18 @@ class ForeignKey(Constraint):
     kind = "foreign_key"
     parent: str
 
-    def violations(self, tables: Tables) -> DataFrame:
+    def violations(self, tables: Tables, *, spread: bool = False) -> DataFrame:
+        """With ``spread``, the join keeps all of the session's shuffle partitions.
+
+        Spark would merge them by their compressed size. A key takes a few bytes there, but over a
+        hundred in the hash table and the sorts of the task that gets it.
+        """
         used = tables[self.table].where(F.col(self.column).isNotNull()).groupBy(self.column).count()
-        unknown = used.join(tables[self.parent], self.column, "left_anti")
+        known = tables[self.parent].select(self.column)
+        if spread:
+            partitions = int(known.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            known = known.dropna().repartition(partitions, self.column)
+        unknown = used.join(known, self.column, "left_anti")
         return unknown.selectExpr("count AS failures", "count AS failing_rows")
 
 
@@ -114,9 +126,13 @@ def audit(tables: Tables, constraints: Sequence[Constraint]) -> DataFrame:
 
     def located(rule: Constraint) -> DataFrame:
         names = {"table_name": rule.table, "column_name": rule.column, "constraint_type": rule.kind}
+        if isinstance(rule, ForeignKey) and censuses[rule.parent].rows > LARGE_PARENT_ROWS:
+            return labelled(rule.violations(tables, spread=True), **names)
         return labelled(rule.violations(tables), **names)
 
-    censuses = dict(run_concurrently(spark, take_census, {rule.table for rule in constraints}))
+    parents = {rule.parent for rule in constraints if isinstance(rule, ForeignKey)}
+    involved = parents | {rule.table for rule in constraints}
+    censuses = dict(run_concurrently(spark, take_census, involved))
     known = {rule: rule.settled(censuses[rule.table]) for rule in constraints}
     listed = literal_rows(
         spark,

@@ -18,6 +18,7 @@ from shoplake.operators.asof import History, as_of_join
 from shoplake.operators.joins import lookup_join
 from shoplake.operators.ordering import with_position
 from shoplake.quality.checks import orphan_rows
+from shoplake.quality.constraints import ForeignKey, audit
 from shoplake.reports.views import order_ops_overview
 from shoplake.sources.schemas import SHOP_TABLES
 from tests.support import assert_matches_sql, configured, plan_of, tuples
@@ -105,6 +106,23 @@ def test_the_audit_does_not_scan_again_for_sizes_nulls_and_keys(spark, small_dir
         assert (nodes(report, "Scan parquet"), nodes(report, "Exchange")) == (16, 17)
 
 
+def test_the_keys_of_a_large_parent_are_not_merged_into_few_tasks(spark):
+    tables = {"parent": spark.range(1_200_000), "child": spark.range(5, 1_200_003)}
+    settings = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.shuffle.partitions": 101}
+    context, group = spark.sparkContext, "audit of a large parent"
+    with configured(spark, settings):
+        report = audit(tables, [ForeignKey("child", "id", "parent")])
+        context.setLocalProperty("spark.jobGroup.id", group)
+        try:
+            assert tuples(report, "checked_rows", "failures") == [(1_199_998, 3)]
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = filter(None, (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds))
+    assert max(stage.numTasks for stage in stages) >= 101
+
+
 def test_histories_with_one_key_share_one_timeline(spark):
     events, orders = (generated(spark, SHOP_TABLES[name]) for name in ("events", "orders"))
     histories = [
