@@ -1,7 +1,9 @@
 """Byte-pair encoding equals tiktoken's, and decoding undoes it."""
 
 import hashlib
+import timeit
 
+import numpy as np
 import pyarrow as pa
 import pytest
 import tiktoken
@@ -9,7 +11,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from shoplake.llm import bpe, queries
-from shoplake.llm.vocabulary import tokenizer_file
+from shoplake.llm.texts import Texts
+from shoplake.llm.vocabulary import CachedEncoder, tokenizer_file
 from tests.llm.corpora import assert_extras_kept, corpus, odd_documents, words
 from tests.support import plan_of, tuples
 
@@ -48,6 +51,35 @@ def test_pieces_too_long_for_a_matrix_are_encoded_alike(encode_texts, library):
     assert encode_texts(pa.array(texts)).to_pylist() == list(map(library.encode_ordinary, texts))
 
 
+def test_no_piece_reaches_into_the_next_text(encode_texts, library):
+    texts = ["it'", "s", "we'l", "l ", "x", "a\u3000\u3000b", "  ", "'re'd!'t 'm\n've", "", "'"]
+    assert encode_texts(pa.array(texts)).to_pylist() == list(map(library.encode_ordinary, texts))
+
+
+def bytes_as_ids(pieces):
+    texts = Texts.as_bytes(pieces)
+    return Texts(texts.symbols.astype(np.int32), texts.offsets).to_lists()
+
+
+def test_the_cache_tells_apart_words_that_differ_only_in_length_or_in_their_last_byte():
+    pieces = [fill * n + end for n in range(40) for fill in (b"\0", b"a") for end in (b"", b"\xff")]
+    encode = CachedEncoder(bytes_as_ids)
+    for batch in (pieces[::2], pieces, pieces[::-1]):
+        ids = encode(pa.array(batch), np.arange(len(batch) + 1)).to_lists()
+        assert ids.to_pylist() == list(map(list, batch))
+
+
+def test_a_full_cache_answers_as_fast_as_an_almost_empty_one():
+    encode, common = CachedEncoder(bytes_as_ids), pa.array([b"the", b"of"] * 500)
+
+    def seconds():
+        return min(timeit.repeat(lambda: encode(common, np.array([0, 1000])), number=1, repeat=9))
+
+    almost_empty = seconds()
+    encode(pa.array(np.arange(500_000)).cast(pa.string()).cast(pa.binary()), np.array([0]))
+    assert seconds() < 20 * almost_empty
+
+
 def test_the_leftmost_of_equal_pairs_merges_first():
     merges = bpe.PairMerges([*(bytes([byte]) for byte in range(256)), b"aa", b"ab", b"aaab"])
     encoded = merges.encode(pa.array([b"aaa", b"aaab", b"b"]))
